@@ -1,0 +1,46 @@
+"""Working with a Spark session: starting one, small result tables, and jobs that run side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def start_session(name: str = "titlemill") -> SparkSession:
+    """The session for command-line runs. Master, memory and folders come from Spark's own settings."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few computed rows, handed over as Arrow so that reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that one's tail does not idle the cluster.
+
+    Results keep the order of ``calls``. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        return [future.result() for future in futures]

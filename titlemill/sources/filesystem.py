@@ -1,0 +1,43 @@
+"""The few file operations that jobs need, on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears whole or not at all. Fails if it already exists."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. Refuses a path that already exists."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,48 @@
+"""Scratch space on the cluster's shared storage."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from titlemill.session import concurrently, is_local
+from titlemill.sources import filesystem
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+    return root or tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared scratch space, which lasts until the application ends."""
+    folder = filesystem.join(scratch_root(spark), f"titlemill-{uuid.uuid4().hex}")
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job stores its results: ``output``, or scratch space if the caller named no folder."""
+    return str(output) if output else scratch_folder(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them back.
+
+    This cuts the lineage, survives the loss of any executor, and lets later passes read single columns.
+    """
+    spark = rows.sparkSession
+    path = filesystem.join(scratch_folder(spark), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
