@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.binning import sql_double
+from titlemill.session import concurrently
 
-_ROWS_PER_TASK = 50_000
+_GROVES = 8
+_DEPTHS = range(7, 13)
+
+# Each task builds histograms for all open nodes, so it only pays off with many rows.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -23,43 +31,72 @@ class ForestSettings:
     trees: int = 200
     min_leaf_rows: int = 1
     seed: int = 42
-    max_depth: int = 10
-    max_thresholds: int = 32
+    max_thresholds: int = 64
+    max_depth: int | None = None
+
+    def depth_for(self, rows: int) -> int:
+        """``max_depth``, or by default one more level for every fourfold of rows, from 7 up to 12.
+
+        Deeper trees mostly fit noise, while their cost and the size of the model double with each level.
+        """
+        suited = round(math.log(6 * rows, 4))
+        return self.max_depth or min(max(suited, _DEPTHS[0]), _DEPTHS[-1])
 
 
 class Forest:
-    """A forest trained on ``rows``, which ``key`` tells apart. Without rows it predicts null."""
+    """A forest trained on all of ``rows``, which ``key`` tells apart. Without rows it predicts null.
+
+    MLlib prepares each level of all its trees on one thread while the cluster waits. The trees are
+    independent, so they are grown as a few groves side by side, each distributed over all rows.
+    """
 
     def __init__(self, rows: DataFrame, key: str, features: Sequence[str], label: str, settings: ForestSettings):
         self._features = list(features)
         self._assembler = VectorAssembler(inputCols=self._features, outputCol="features")
         n, self._low, self._high = rows.agg(F.count(label), F.min(label), F.max(label)).first()
-        self._model = None
-        if n:
-            tasks = min(math.ceil(n / _ROWS_PER_TASK), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-            arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
-            examples = self._assembler.transform(arranged).selectExpr(
-                "features", f"{label} - {sql_double(self._low)} AS label"
-            )
-            self._model = RandomForestRegressor(
-                numTrees=settings.trees,
-                minInstancesPerNode=settings.min_leaf_rows,
-                seed=settings.seed,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_thresholds,
-                featureSubsetStrategy="all",
-            ).fit(examples)
+        self._groves = self._grow(rows.where(f"{label} IS NOT NULL"), n, key, label, settings) if n else []
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a ``prediction``, which stays within the range of the training labels."""
-        if self._model is None:
+        """``rows`` with the trees' mean ``prediction``, which stays within the range of the training labels."""
+        if not self._groves:
             return rows.selectExpr("*", "double(NULL) AS prediction")
-        low, high = sql_double(self._low), sql_double(self._high)
-        scored = self._model.transform(self._assembler.transform(rows)).drop("features")
-        return scored.withColumn("prediction", F.expr(f"least(greatest(prediction + {low}, {low}), {high})"))
+        scored = self._assembler.transform(rows)
+        for grove in self._groves:
+            scored = grove.transform(scored)
+        total = " + ".join(f"{grove.getPredictionCol()} * {grove.getNumTrees}" for grove in self._groves)
+        mean = f"{sql_double(self._low)} + ({total}) / {sum(grove.getNumTrees for grove in self._groves)}"
+        bounded = f"least(greatest({mean}, {sql_double(self._low)}), {sql_double(self._high)})"
+        return scored.selectExpr(*rows.columns, f"{bounded} AS prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction of squared error, averaged over the trees."""
-        if self._model is None:
-            return dict.fromkeys(self._features, 0.0)
-        return dict(zip(self._features, self._model.featureImportances.toArray().tolist()))
+        shares = np.zeros(len(self._features))
+        for grove in self._groves:
+            shares += grove.featureImportances.toArray() * grove.getNumTrees
+        return dict(zip(self._features, (shares / (shares.sum() or 1)).tolist()))
+
+    def _grow(
+        self, rows: DataFrame, n: int, key: str, label: str, settings: ForestSettings
+    ) -> list[RandomForestRegressionModel]:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(n // _MIN_TASK_ROWS, cores), math.ceil(n / _MAX_TASK_ROWS))
+        # Resamples are drawn in row order, so a partition that is computed again must keep that order.
+        arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
+        # Measured from its minimum, a constant label is exactly 0 and rounding cannot make a tree split.
+        examples = self._assembler.transform(arranged).selectExpr(
+            "features", f"{label} - {sql_double(self._low)} AS label"
+        )
+        seeds = random.Random(settings.seed)
+        trainers = [
+            RandomForestRegressor(
+                numTrees=len(range(grove, settings.trees, _GROVES)),
+                minInstancesPerNode=settings.min_leaf_rows,
+                maxDepth=settings.depth_for(n),
+                maxBins=settings.max_thresholds,
+                featureSubsetStrategy="all",
+                seed=seeds.getrandbits(62),
+                predictionCol=f"grove_{grove}",
+            )
+            for grove in range(min(_GROVES, settings.trees))
+        ]
+        return concurrently(rows.sparkSession, [partial(trainer.fit, examples) for trainer in trainers])

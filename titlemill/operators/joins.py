@@ -11,6 +11,8 @@ TILE_ROWS = 2_000
 MAX_SLICES = 4_096
 MAX_HOT_KEYS = 10_000
 
+_SAMPLED_PER_TILE = 8
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with few rows per key, in a form whose hot keys Spark will split.
@@ -53,26 +55,30 @@ def fanout_join(
     by the hash of ``left_by`` or ``right_by``, and repeated once for each slice of the other side. Every
     pair of rows meets in exactly one tile.
 
-    Only the ``MAX_HOT_KEYS`` largest products are tiled, which bounds the broadcast. All other keys are
-    joined whole, and none of them can hold more than one part in ``MAX_HOT_KEYS`` of the result.
+    The counts are estimated from a hashed sample, which only steers the tiling and never the result. Just
+    the ``MAX_HOT_KEYS`` largest products are tiled, which bounds the broadcast. All other keys are joined
+    whole, and none of them holds much more than one part in ``MAX_HOT_KEYS`` of the result.
     """
+    per_tile = min(_SAMPLED_PER_TILE, tile_rows)
+    highest_hash = 2**64 * per_tile // tile_rows - 2**63 - 1
+    samples = (rows.where(f"xxhash64({on}, {by}) <= {highest_hash}") for rows, by in ((left, left_by), (right, right_by)))
     hot = (
-        side_sizes(left, right, on)
-        .where(f"least(lefts, rights) > 0 AND greatest(lefts, rights) > {tile_rows}")
-        .orderBy(F.expr("-double(lefts) * rights"), on)
+        side_sizes(*samples, on)
+        .where(f"greatest(lefts, rights) > {per_tile}")
+        .orderBy(F.expr("-(lefts + 1D) * (rights + 1D)"), on)
         .limit(MAX_HOT_KEYS)
         .selectExpr(
             on,
-            f"int(least(ceil(lefts / {tile_rows}), {MAX_SLICES})) AS left_slices",
-            f"int(least(ceil(rights / {tile_rows}), {MAX_SLICES})) AS right_slices",
+            f"int(least(ceil(lefts / {per_tile}), {MAX_SLICES})) AS left_slices",
+            f"int(least(ceil(rights / {per_tile}), {MAX_SLICES})) AS right_slices",
         )
     )
 
     def tiled(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
         return rows.join(F.broadcast(hot), on, "left").selectExpr(
             *rows.columns,
-            f"pmod(hash({by}), coalesce({own}_slices, 1)) AS {own}_slice",
-            f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
+            f"pmod(hash({by}), greatest({own}_slices, 1)) AS {own}_slice",
+            f"explode(sequence(0, greatest({other}_slices, 1) - 1)) AS {other}_slice",
         )
 
     left_tiles, right_tiles = tiled(left, left_by, "left", "right"), tiled(right, right_by, "right", "left")

@@ -14,25 +14,26 @@ from pyspark.sql import functions as F
 from titlemill.operators.joins import lookup_join
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The whole row with the lowest ``order``, a SQL expression, for each key. Tied rows must be copies."""
-    return _pick(rows, keys, order, "min_by")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, apart: str = "") -> DataFrame:
+    """The whole row with the lowest ``order``, a SQL expression, for each key. Tied rows must be copies.
 
+    Rows that meet the condition ``apart`` do not compete and are all kept, which saves a second scan for them.
+    """
+    return _pick(rows, keys, order, apart, "min_by")
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The whole row with the highest ``order``, a SQL expression, for each key. Tied rows must be copies."""
-    return _pick(rows, keys, order, "max_by")
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, apart: str = "") -> DataFrame:
+    """As ``first_per_key``, but the highest ``order`` wins."""
+    return _pick(rows, keys, order, apart, "max_by")
 
-def distinct_in_order(rows: DataFrame, order: str) -> DataFrame:
-    """Rows that are equal apart from the column ``order``, once each, at their first position."""
-    values = [name for name in rows.columns if name != order]
-    return rows.groupBy(*values).agg(F.expr(f"min({order}) AS {order}"))
 
+def last_new_version(rows: DataFrame, keys: Sequence[str], order: str, apart: str = "") -> DataFrame:
+    """For each key, the version that was the last to appear for the first time: A, B, A gives B.
 
-def last_new_version(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the version that was the last to appear for the first time: A, B, A gives B."""
-    return last_per_key(distinct_in_order(rows, order), keys, order)
+    A version is a row apart from its column ``order``.
+    """
+    versions = first_per_key(rows, [name for name in rows.columns if name != order], order, apart)
+    return last_per_key(versions, keys, order, apart)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +93,8 @@ def backfill(rows: DataFrame, source: DataFrame, on: str, column: str) -> DataFr
     return lookup_join(rows.where(f"{column} IS NULL").drop(column), smallest, on).selectExpr(*rows.columns)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
-    values = [F.expr(f"{pick}(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values) if values else rows.distinct()
+def _pick(rows: DataFrame, keys: Sequence[str], order: str, apart: str, pick: str) -> DataFrame:
+    values = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
+    if not apart:
+        return rows.groupBy(*keys).agg(*values)
+    return rows.groupBy(*keys, F.expr(f"IF({apart}, {order}, NULL) AS own_group")).agg(*values).drop("own_group")

@@ -8,9 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.operators.constraints import REASON
+from titlemill.operators.constraints import REASON, TableSpec
 from titlemill.operators.joins import only_known
-from titlemill.operators.merge import first_per_key
+from titlemill.operators.merge import first_per_key, upsert
 from titlemill.plans import cleaning, schema
 from titlemill.plans.warehouse import Warehouse
 from titlemill.sources import filesystem
@@ -23,10 +23,14 @@ from titlemill.sources.exports import (
     TITLE_FEED,
     Exports,
 )
+from titlemill.sources.scratch import materialize_apart
 
 
 class Catalog(Protocol):
-    """The warehouse's tables as DataFrames. ``genre_id`` only ties ``genre_links`` to ``genres``."""
+    """The warehouse's tables as DataFrames, and ``castings``: the voice credits without their titles.
+
+    Of a master, count only on id and name; of ``genre_id``, only that it ties ``genre_links`` to ``genres``.
+    """
 
     titles: DataFrame
     genres: DataFrame
@@ -72,9 +76,10 @@ class StoredCatalog:
 
 
 class ExportCatalog:
-    """What loading the exports into an empty warehouse would store, as lazy plans that write nothing.
+    """What loading the exports into an empty warehouse would store, as lazy plans.
 
-    A job pays only for the feeds and columns that it uses.
+    A job pays only for the feeds and columns that it uses. Just the ids and names of entities are put in
+    scratch space, as most links are checked against them.
     """
 
     def __init__(self, exports: Exports, check_titles: bool = True):
@@ -86,7 +91,7 @@ class ExportCatalog:
         """The listing that each title is loaded from, with its ``line_no`` and ``raw_start_date``."""
         # A flag, unlike the reason's text, has a fixed width, so picking only numbers needs no sort.
         rows = cleaning.title_rows(self._exports[TITLE_FEED]).selectExpr("*", f"{REASON} IS NULL AS accepted")
-        return cleaning.first_listings(rows).where("accepted")
+        return first_per_key(rows, schema.TITLES.keys, "line_no").where("accepted")
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -104,15 +109,16 @@ class ExportCatalog:
 
     @cached_property
     def companies(self) -> DataFrame:
-        return cleaning.current_companies(cleaning.listed_company_rows(self._exports[ENTITY_FEED]), self._entities)
+        listed = cleaning.accepted(cleaning.listed_companies(self._exports[ENTITY_FEED]))
+        return upsert(listed.select("company_id", "name"), self._master(schema.COMPANIES), schema.COMPANIES.keys)
 
     @cached_property
     def characters(self) -> DataFrame:
-        return cleaning.route(self._entities, schema.CHARACTERS)
+        return self._master(schema.CHARACTERS)
 
     @cached_property
     def voice_actors(self) -> DataFrame:
-        return cleaning.route(self._entities, schema.VOICE_ACTORS)
+        return self._master(schema.VOICE_ACTORS)
 
     @cached_property
     def credits(self) -> DataFrame:
@@ -134,8 +140,13 @@ class ExportCatalog:
         return cleaning.credit_voices(self.appearances.drop("role"), self.castings)
 
     @cached_property
-    def _entities(self) -> DataFrame:
-        return cleaning.current_entities(cleaning.entity_rows(self._exports[ENTITY_FEED]))
+    def _staged(self) -> dict[str, DataFrame]:
+        entities = cleaning.accepted(cleaning.current_entities(self._exports[ENTITY_FEED]))
+        routed = entities.select("entity_id", "name", cleaning.master_name().alias("master"))
+        return materialize_apart(routed, "master", [spec.name for spec in schema.MASTER_TYPES])
+
+    def _master(self, spec: TableSpec) -> DataFrame:
+        return self._staged[spec.name].withColumnRenamed("entity_id", spec.keys[0])
 
     def _of_titles(self, links: DataFrame) -> DataFrame:
         return only_known(links, self.titles, "anime_id") if self._check_titles else links

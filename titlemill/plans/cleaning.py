@@ -15,7 +15,7 @@ from titlemill.functions.parsing import calendar_date, int_or_zero, nan_to_null
 from titlemill.functions.text import PRINTED_NULLS, fold, null_tokens, strip_space, undouble
 from titlemill.operators.constraints import REASON, TableSpec, first_missing, first_violation
 from titlemill.operators.joins import fanout_join
-from titlemill.operators.merge import first_per_key, last_new_version, last_per_key, upsert
+from titlemill.operators.merge import first_per_key, last_new_version, last_per_key
 from titlemill.plans.schema import (
     APPEARANCES,
     COMPANIES,
@@ -28,6 +28,7 @@ from titlemill.plans.schema import (
 )
 
 CASTING_KEYS = ("character_id", "person_id", "language_key")
+IS_REJECTED = f"{REASON} IS NOT NULL"
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{REASON} IS NOT NULL")
+    return rows.where(IS_REJECTED)
 
 
 def without_markers(raw: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +60,7 @@ def title_rows(anime: DataFrame) -> DataFrame:
 
 def first_listings(titles: DataFrame) -> DataFrame:
     """The first of the ``title_rows`` of each id. If it is rejected, no later listing stands in for it."""
-    return first_per_key(titles.where("anime_id IS NOT NULL"), ["anime_id"], "line_no")
+    return first_per_key(titles, TITLES.keys, "line_no", apart="anime_id IS NULL")
 
 
 def genre_rows(anime_genres: DataFrame) -> DataFrame:
@@ -86,9 +87,8 @@ def entity_rows(entities: DataFrame) -> DataFrame:
 
 
 def current_entities(entities: DataFrame) -> DataFrame:
-    """One row per id from the accepted ``entity_rows``. Listing a version again does not bring it back."""
-    versions = accepted(entities).select(*ENTITIES.columns, "line_no")
-    return last_new_version(versions, ENTITIES.keys, "line_no")
+    """The accepted version of each id, and the rejected rows. Listing a version again does not bring it back."""
+    return last_new_version(entity_rows(entities).drop("export_date"), ENTITIES.keys, "line_no", apart=IS_REJECTED)
 
 
 def master_name() -> Column:
@@ -103,20 +103,15 @@ def route(entities: DataFrame, master: TableSpec) -> DataFrame:
     return routed.withColumnRenamed("entity_id", master.keys[0]).selectExpr(*master.columns)
 
 
-def listed_company_rows(entities: DataFrame) -> DataFrame:
-    """Raw listings whose type is exactly a company type. They stay unstripped, and may lack a name."""
-    listed = without_markers(entities.where(f"entity_type IN {MASTER_TYPES[COMPANIES]}"))
-    return listed.withColumnRenamed("entity_id", "company_id").withColumn(REASON, first_violation(COMPANIES))
+def listed_companies(entities: DataFrame) -> DataFrame:
+    """As ``current_entities``, for the listings whose raw type is exactly a company type.
 
-
-def current_companies(listed: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``listed_company_rows``, overlaid with the companies among the ``staged`` entities.
-
-    A company thus survives without a name, or after an entity of another type has taken its id.
+    They stay unstripped and may lack a name. The cleaned companies are upserted over them, so a company
+    survives without a name, or after an entity of another type has taken its id.
     """
-    versions = accepted(listed).select(*COMPANIES.columns, "line_no")
-    first_pass = last_new_version(versions, COMPANIES.keys, "line_no").drop("line_no")
-    return upsert(first_pass, route(staged, COMPANIES), COMPANIES.keys)
+    listed = without_markers(entities.where(f"entity_type IN {MASTER_TYPES[COMPANIES]}").drop("export_date"))
+    checked = listed.withColumnRenamed("entity_id", "company_id").withColumn(REASON, first_violation(COMPANIES))
+    return last_new_version(checked, COMPANIES.keys, "line_no", apart=IS_REJECTED)
 
 
 def credit_rows(anime_companies: DataFrame) -> DataFrame:

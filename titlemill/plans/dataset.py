@@ -135,7 +135,7 @@ def open_dataset(spark: SparkSession, source: str, also: Sequence[str] = ()) ->
 
 def make_dataset(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the feature view into saved training and test sets, and give their rows as read back."""
-    folder = filesystem.join(output_folder(spark, output), "dataset")
+    folder = output_folder(spark, output, "dataset")
     Dataset.of(define_view(title_features(spark, source))).save(folder)
     saved = Dataset.load(spark, folder)
     indicators = [F.when(F.expr(f"{f.column} = 1"), f.name) for f in saved.features if f.level is not None]
@@ -149,5 +149,5 @@ def standardize_features(spark: SparkSession, source: str, output: str | None =
     learnt = dataset.moments.train.select(BASE_FEATURES)
     figures = zip(BASE_FEATURES, learnt.mean, learnt.scale) if learnt.n else []
     scaler = small_frame(spark, figures, "feature string, mean double, deviation double")
-    save_report(scaler, filesystem.join(output_folder(spark, output), "scaler"))
+    save_report(scaler, output_folder(spark, output, "scaler"))
     return dataset.rows.select(KEY, "split", *standardized(learnt, BASE_FEATURES))

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.constraints import Field, TableSpec
-from titlemill.operators.frames import count_rows, stack, union_all
+from titlemill.operators.frames import count_rows, stack
 from titlemill.operators.merge import backfill, last_per_key
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog
@@ -53,9 +53,9 @@ def load_titles_last_wins(spark: SparkSession, source: str, output: str | None =
     exports = Exports(spark, source)
     exports.validate([TITLE_FEED])
     rows = cleaning.title_rows(exports[TITLE_FEED]).drop("raw_start_date")
-    winners = last_per_key(cleaning.accepted(rows), schema.TITLES.keys, "line_no")
+    winners = last_per_key(rows, schema.TITLES.keys, "line_no", apart=cleaning.IS_REJECTED)
     titles = KeyedTable(spark, output_folder(spark, output), schema.TITLES)
-    titles.upsert(union_all([winners, cleaning.rejected(rows)]), f"{exports.fingerprint([TITLE_FEED])}-last-wins")
+    titles.upsert(winners, f"{exports.fingerprint([TITLE_FEED])}-last-wins")
     return titles.read()
 
 

@@ -27,7 +27,6 @@ from titlemill.plans.dataset import BASE_FEATURES, IS_USABLE, KEY, LABEL, Datase
 from titlemill.plans.features import company_counts
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.session import small_frame
-from titlemill.sources import filesystem
 from titlemill.sources.csv_files import save_report
 from titlemill.sources.scratch import output_folder
 
@@ -173,7 +172,7 @@ def inflation_table(dataset: Dataset) -> DataFrame:
 
 def saved_report(report: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write a short report as CSV into the folder ``name`` of ``output``, and hand it on."""
-    save_report(report, filesystem.join(output_folder(report.sparkSession, output), name))
+    save_report(report, output_folder(report.sparkSession, output, name))
     return report
 
 

@@ -16,7 +16,6 @@ from titlemill.operators.merge import first_per_key
 from titlemill.plans import cleaning
 from titlemill.plans.catalog import ExportCatalog
 from titlemill.plans.schema import APPEARANCES
-from titlemill.sources import filesystem
 from titlemill.sources.csv_text import cell_named, split_records
 from titlemill.sources.exports import APPEARANCE_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
 from titlemill.sources.parquet_files import save_parquet
@@ -114,5 +113,5 @@ def _bind_by_position(spark: SparkSession, source: str, feed: Feed, max_length:
 
 
 def _save_records(records: DataFrame, output: str | None, feed: Feed) -> DataFrame:
-    folder = filesystem.join(output_folder(records.sparkSession, output), f"{feed.name}_uploads")
+    folder = output_folder(records.sparkSession, output, f"{feed.name}_uploads")
     return save_parquet(records.selectExpr("*", "IF(status = 'ok', 'good', 'quarantine') AS part"), folder, "part")

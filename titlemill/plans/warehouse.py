@@ -13,7 +13,7 @@ from titlemill.operators.constraints import REASON, TableSpec, first_missing, ma
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import lookup_join
-from titlemill.operators.merge import first_per_key
+from titlemill.operators.merge import first_per_key, upsert
 from titlemill.plans import cleaning
 from titlemill.plans.schema import (
     APPEARANCES,
@@ -83,8 +83,7 @@ class _Loader:
 
     def titles(self) -> None:
         rows = cleaning.title_rows(self.delivery[TITLE_FEED]).drop("raw_start_date")
-        batch = union_all([cleaning.first_listings(rows), rows.where("anime_id IS NULL")])
-        self.warehouse[TITLES].upsert(batch, self.run)
+        self.warehouse[TITLES].upsert(cleaning.first_listings(rows), self.run)
 
     def genres(self) -> None:
         dictionary = self.warehouse[GENRES]
@@ -98,12 +97,12 @@ class _Loader:
         self.warehouse[GENRE_LINKS].insert_new(checked, self.run)
 
     def entities(self) -> None:
-        rows = cleaning.entity_rows(self.delivery[ENTITY_FEED])
-        self.warehouse[ENTITIES].upsert(union_all([cleaning.current_entities(rows), cleaning.rejected(rows)]), self.run)
+        self.warehouse[ENTITIES].upsert(cleaning.current_entities(self.delivery[ENTITY_FEED]), self.run)
 
     def companies(self) -> None:
-        listed = cleaning.listed_company_rows(self.delivery[ENTITY_FEED])
-        companies = cleaning.current_companies(listed, self.warehouse[ENTITIES].read())
+        listed = cleaning.listed_companies(self.delivery[ENTITY_FEED])
+        staged = cleaning.route(self.warehouse[ENTITIES].read(), COMPANIES)
+        companies = upsert(cleaning.accepted(listed).drop("line_no"), staged, COMPANIES.keys)
         self.warehouse[COMPANIES].upsert(union_all([companies, cleaning.rejected(listed)]), self.run)
 
     def master(self, spec: TableSpec) -> None:

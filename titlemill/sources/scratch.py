@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.session import concurrently, is_local
+from titlemill.session import concurrently, is_local, small_frame
 from titlemill.sources import filesystem
 
 
@@ -27,9 +28,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job stores its results: ``output``, or scratch space if the caller named no folder."""
-    return str(output) if output else scratch_folder(spark)
+def output_folder(spark: SparkSession, output: str | None, *subfolders: str) -> str:
+    """Where a job stores a result: below ``output``, or in scratch space if the caller named no folder."""
+    return filesystem.join(output or scratch_folder(spark), *subfolders)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +47,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames at the same time."""
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+def materialize_apart(rows: DataFrame, by: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """``materialize`` in one pass a table for each of the plain ``names`` that the column ``by`` may hold.
+
+    Spark then knows the size of each on its own, and can plan to broadcast the small ones.
+    """
+    spark, schema = rows.sparkSession, rows.drop(by).schema
+    path = filesystem.join(scratch_folder(spark), "rows")
+    rows.write.partitionBy(by).parquet(path)
+    written = filesystem.list_names(spark, path)
+    return {
+        name: spark.read.schema(schema).parquet(filesystem.join(path, f"{by}={name}"))
+        if f"{by}={name}" in written
+        else small_frame(spark, [], schema.toDDL())
+        for name in names
+    }

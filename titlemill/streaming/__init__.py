@@ -2,5 +2,5 @@
 
 Each job takes in the files that have arrived since it last ran on the same ``output`` folder, and
 returns its stored result. No row is ever too late, so the jobs keep their state in keyed tables
-instead of behind watermarks.
+instead of behind watermarks: in a subfolder named after the job, together with its progress.
 """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,39 +11,45 @@ from titlemill.operators.frames import union_all
 from titlemill.sources import filesystem
 from titlemill.sources.exports import Feed
 
-Batch = Mapping[Feed, DataFrame]
 
+@dataclass(frozen=True)
+class Pace:
+    """How many files of a feed make a batch, and how often to look for more, such as ``"1 minute"``.
 
-def process_arrivals(
-    spark: SparkSession,
-    source: str,
-    feeds: Sequence[Feed],
-    folder: str,
-    apply: Callable[[Batch, str], None],
-    files_per_batch: int | None = None,
-) -> None:
-    """Call ``apply(batch, run)`` on the feeds' Parquet files that are new since the progress saved in ``folder``.
+    Without an ``interval``, a job takes in what has arrived and ends; with one, it runs until stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+def arrivals(spark: SparkSession, source: str, feed: Feed, pace: Pace) -> DataFrame:
+    """The feed's Parquet files in ``source`` as a stream, under the declared schema."""
+    # By default Spark passes over files that are dated a week before the newest.
+    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    # As a pattern, the path matches a single file, a folder of files, or nothing so far.
+    return reader.parquet(filesystem.join(source, f"{{{feed.name}.parquet}}"))
 
-    The feeds form one stream, so they share one sequence of batches. After a stop, Spark repeats the
+
+def for_each_batch(streams: Sequence[DataFrame], apply: Callable[..., None], folder: str, pace: Pace) -> None:
+    """Call ``apply(run, *rows)`` with each stream's new rows, going on from the progress saved in ``folder``.
+
+    The streams are read as one, so they share one sequence of batches. After a stop, Spark repeats the
     unfinished batch with the same files and the same ``run``; writes committed under that name are not
     made again, so nothing is lost or doubled.
     """
-    streams = [_arrivals(spark, source, feed, files_per_batch).selectExpr(f"struct(*) AS {feed.name}") for feed in feeds]
+    names = [f"stream_{number}" for number in range(len(streams))]
 
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            apply({f: rows.where(f"{f.name} IS NOT NULL").select(f"{f.name}.*") for f in feeds}, f"batch-{batch_id}")
+            apply(f"batch-{batch_id}", *(batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names))
         finally:
-            rows.unpersist()
-
-    writer = union_all(streams).writeStream.option("checkpointLocation", filesystem.join(folder, "progress"))
-    writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
-
+            batch.unpersist()
 
-def _arrivals(spark: SparkSession, source: str, feed: Feed, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a pattern, the path matches a single file, a folder of files, or nothing so far.
-    return reader.parquet(filesystem.join(source, f"{{{feed.name}.parquet}}"))
+    together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in zip(names, streams))
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = together.writeStream.option("checkpointLocation", filesystem.join(folder, "progress"))
+    writer.foreachBatch(apply_batch).trigger(**trigger).start().awaitTermination()

@@ -17,7 +17,7 @@ from titlemill.session import concurrently
 from titlemill.sources.exports import ENTITY_FEED
 from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
-from titlemill.streaming.batches import Batch, process_arrivals
+from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
 MASTERS = tuple(
     replace(spec, fields=(*spec.fields, Field("export_date", "date"), Field("line_no", "bigint"))) for spec in MASTER_TYPES
@@ -27,26 +27,26 @@ _PRECEDENCE = "struct(export_date, line_no)"
 
 
 def stream_entity_masters(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Route entity listings into the character, voice-actor and company masters; the latest listing wins.
 
     Listings that are rejected or belong in no master go to the quarantine of the table ``entities``.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_entity_masters")
     masters = [KeyedTable(spark, folder, spec) for spec in MASTERS]
 
     def update(master: KeyedTable, listings: DataFrame, run: str) -> None:
         latest = last_per_key(cleaning.route(listings, master.spec), master.spec.keys, _PRECEDENCE)
         master.upsert(superseding(latest, master.read(), master.spec.keys, _PRECEDENCE), run)
 
-    def apply(batch: Batch, run: str) -> None:
-        unroutable = F.when(F.isnull(cleaning.master_name()), "entity_type: no master")
-        rows = cleaning.entity_rows(batch[ENTITY_FEED])
-        set_aside = cleaning.rejected(rows.withColumn(REASON, F.coalesce(REASON, unroutable)))
-        updates = [partial(update, master, cleaning.accepted(rows), run) for master in masters]
-        concurrently(spark, [*updates, partial(KeyedTable(spark, folder, ENTITIES).append, set_aside, run)])
+    def apply(run: str, listings: DataFrame) -> None:
+        updates = [partial(update, master, cleaning.accepted(listings), run) for master in masters]
+        set_aside = partial(KeyedTable(spark, folder, ENTITIES).append, cleaning.rejected(listings), run)
+        concurrently(spark, [*updates, set_aside])
 
-    process_arrivals(spark, source, [ENTITY_FEED], folder, apply, files_per_batch)
+    unroutable = F.when(F.isnull(cleaning.master_name()), "entity_type: no master")
+    rows = cleaning.entity_rows(arrivals(spark, source, ENTITY_FEED, pace))
+    for_each_batch([rows.withColumn(REASON, F.coalesce(REASON, unroutable))], apply, folder, pace)
     stored = {m.spec.name: m.read().withColumnRenamed(m.spec.keys[0], "master_id") for m in masters}
     return stack(stored, "master").select("master", "master_id", "name", "image_url", "export_date")

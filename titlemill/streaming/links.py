@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.operators.constraints import REASON, Field, TableSpec
+from titlemill.operators.constraints import Field, TableSpec
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import stack, union_all
 from titlemill.operators.joins import flag_known, lookup_join, only_known
@@ -19,7 +19,7 @@ from titlemill.session import concurrently
 from titlemill.sources.exports import APPEARANCE_FEED, CASTING_FEED, CREDIT_FEED, GENRE_FEED, TITLE_FEED
 from titlemill.sources.scratch import materialize, output_folder
 from titlemill.sources.tables import KeyedTable
-from titlemill.streaming.batches import Batch, process_arrivals
+from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
 _ANIME_ID, _CHARACTER_ID, _PERSON_ID = map(schema.VOICE_CREDITS.field, ("anime_id", "character_id", "person_id"))
 _LINE_NO = Field("line_no", "bigint")
@@ -41,41 +41,38 @@ INTAKE_AUDIT = TableSpec(
 )
 
 
-def stream_genres(spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_genres(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Grow the genre dictionary and its title links, and give each genre's number of titles.
 
     A genre keeps its id for good, but takes on a smaller spelling when one arrives.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_genres")
     dictionary, links = KeyedTable(spark, folder, schema.GENRES), KeyedTable(spark, folder, schema.GENRE_LINKS)
 
-    def apply(batch: Batch, run: str) -> None:
-        rows = batch[GENRE_FEED].where("anime_id IS NOT NULL")
-        spellings = cleaning.genre_labels(rows.select("genre").distinct())
+    def apply(run: str, labels: DataFrame) -> None:
+        spellings = labels.select("genre_key", "genre_name").distinct()
         stored = dictionary.read()
         smallest = spellings.groupBy("genre_key").agg(F.expr("min(genre_name) AS smallest"))
         respelled = stored.join(smallest, "genre_key").where("smallest < genre_name")
-        dictionary.upsert(
-            union_all([
-                new_entries(spellings, stored, "genre_key", "genre_name", "genre_id"),
-                respelled.selectExpr("genre_id", "smallest AS genre_name", "genre_key"),
-            ]),
-            run,
-        )
-        pairs = cleaning.genre_labels(rows).select("anime_id", "genre_key").distinct()
-        links.insert_new(lookup_join(pairs, dictionary.read(), "genre_key").select("anime_id", "genre_id"), run)
-
-    process_arrivals(spark, source, [GENRE_FEED], folder, apply, files_per_batch)
+        entries = [
+            new_entries(spellings, stored, "genre_key", "genre_name", "genre_id"),
+            respelled.selectExpr("genre_id", "smallest AS genre_name", "genre_key"),
+        ]
+        dictionary.upsert(union_all(entries), run)
+        links.insert_new(lookup_join(labels, dictionary.read(), "genre_key").select(*links.spec.keys).distinct(), run)
+
+    rows = arrivals(spark, source, GENRE_FEED, pace).where("anime_id IS NOT NULL").drop("export_date")
+    for_each_batch([cleaning.genre_labels(rows)], apply, folder, pace)
     titles = links.read().groupBy("genre_id").agg(F.expr("count(*) AS titles"))
     return dictionary.read().join(titles, "genre_id").select("genre_name", "genre_id", "titles")
 
 
-def stream_credits(spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_credits(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Load company credits, holding each back until its title has arrived, and give every credit's status.
 
     The first run stores the companies. Credits of other companies are held for good.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_credits")
     companies, titles, stored, held = (
         KeyedTable(spark, folder, spec) for spec in (schema.COMPANIES, ARRIVED_TITLES, STORED_CREDITS, HELD_CREDITS)
     )
@@ -83,9 +80,8 @@ def stream_credits(spark: SparkSession, source: str, output: str | None = None,
         load_companies(spark, source, folder)
     keys = STORED_CREDITS.keys
 
-    def apply(batch: Batch, run: str) -> None:
-        titles.insert_new(cleaning.accepted(cleaning.title_rows(batch[TITLE_FEED])).select("anime_id").distinct(), run)
-        arrived = cleaning.accepted(cleaning.credit_rows(batch[CREDIT_FEED]))
+    def apply(run: str, listed: DataFrame, arrived: DataFrame) -> None:
+        titles.insert_new(listed.distinct(), run)
         released = only_known(held.read(before=run).where("status = 'waiting'"), titles.written(run), "anime_id")
         credits = first_per_key(union_all([arrived, released]).select(*STORED_CREDITS.columns), keys, "line_no")
         credits = flag_known(credits, companies.keys(), "company_id", "has_company")
@@ -99,27 +95,29 @@ def stream_credits(spark: SparkSession, source: str, output: str | None = None,
         still_held = superseding(not_ready, held.read(), keys, "~line_no")
         held.upsert(union_all([still_held, released.withColumn("status", F.lit("released"))]), run)
 
-    process_arrivals(spark, source, [TITLE_FEED, CREDIT_FEED], folder, apply, files_per_batch)
+    streams = [
+        cleaning.accepted(cleaning.title_rows(arrivals(spark, source, TITLE_FEED, pace))).select("anime_id"),
+        cleaning.accepted(cleaning.credit_rows(arrivals(spark, source, CREDIT_FEED, pace))),
+    ]
+    for_each_batch(streams, apply, folder, pace)
     credits = union_all([stored.read().selectExpr("*", "'stored' AS status"), held.read().where("status <> 'released'")])
     return credits.select("anime_id", "company_id", "role", "status")
 
 
-def stream_castings(spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_castings(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Join character appearances and voice castings into title credits, whichever side arrives first.
 
     Each batch matches its new appearances with all voices, and its changed voices with earlier appearances.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_castings")
     appearances, voices, credits = (
         KeyedTable(spark, folder, spec) for spec in (ARRIVED_APPEARANCES, ARRIVED_VOICES, CAST_CREDITS)
     )
 
-    def apply(batch: Batch, run: str) -> None:
-        pairs = batch[APPEARANCE_FEED].select(*ARRIVED_APPEARANCES.keys).dropna().distinct()
-        castings = cleaning.accepted(cleaning.casting_rows(batch[CASTING_FEED]))
+    def apply(run: str, pairs: DataFrame, castings: DataFrame) -> None:
         heard = castings.groupBy(*ARRIVED_VOICES.keys).agg(F.expr(f"bool_or({schema.IS_JAPANESE}) AS is_japanese"))
         concurrently(spark, [
-            partial(appearances.insert_new, pairs, run),
+            partial(appearances.insert_new, pairs.distinct(), run),
             partial(voices.upsert, superseding(heard, voices.read(), ARRIVED_VOICES.keys, "is_japanese"), run),
         ])
         matches = [
@@ -128,21 +126,24 @@ def stream_castings(spark: SparkSession, source: str, output: str | None = None,
         ]
         credits.upsert(union_all(matches), run)
 
-    process_arrivals(spark, source, [APPEARANCE_FEED, CASTING_FEED], folder, apply, files_per_batch)
+    castings = cleaning.accepted(cleaning.casting_rows(arrivals(spark, source, CASTING_FEED, pace)))
+    streams = [
+        arrivals(spark, source, APPEARANCE_FEED, pace).select(*ARRIVED_APPEARANCES.keys).dropna(),
+        castings.select(*cleaning.CASTING_KEYS),
+    ]
+    for_each_batch(streams, apply, folder, pace)
     return credits.read()
 
 
 def stream_intake_audit(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count, as link rows arrive, how many each export delivered, sent twice or left incomplete."""
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_intake_audit")
     seen, audit = KeyedTable(spark, folder, SEEN_RECORDS), KeyedTable(spark, folder, INTAKE_AUDIT)
     cleaners = {CREDIT_FEED: cleaning.credit_rows, APPEARANCE_FEED: cleaning.appearance_rows, CASTING_FEED: cleaning.casting_rows}
 
-    def apply(batch: Batch, run: str) -> None:
-        cleaned = stack({feed.name: clean(batch[feed]) for feed, clean in cleaners.items()}, "table_name")
-        rows = cleaned.selectExpr("table_name", "export_date", "line_no", f"{REASON} IS NOT NULL AS incomplete")
+    def apply(run: str, rows: DataFrame) -> None:
         seen.insert_new(rows.distinct(), run)
         # Every row counts as resent, until its record is found to be new.
         changes = union_all([
@@ -155,5 +156,7 @@ def stream_intake_audit(
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _INTAKE_COUNTS]
         audit.replace(changes.groupBy(*INTAKE_AUDIT.keys).agg(*sums), run)
 
-    process_arrivals(spark, source, list(cleaners), folder, apply, files_per_batch)
+    cleaned = stack({feed.name: clean(arrivals(spark, source, feed, pace)) for feed, clean in cleaners.items()}, "table_name")
+    records = cleaned.selectExpr("table_name", "export_date", "line_no", f"{cleaning.IS_REJECTED} AS incomplete")
+    for_each_batch([records], apply, folder, pace)
     return audit.read()

@@ -21,7 +21,7 @@ from titlemill.sources.exports import TITLE_FEED
 from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.sources.versions import VersionedFolder
-from titlemill.streaming.batches import Batch, process_arrivals
+from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
 _POSITION = (Field("export_date", "date"), Field("line_no", "bigint"))
 
@@ -48,31 +48,30 @@ _PRECEDENCE = "struct(export_date, ~line_no AS earliness)"
 _SETUP = "setup"
 
 
-def stream_titles(spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_titles(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the title table current, so that the newest export wins however late older rows arrive."""
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_titles")
     titles = KeyedTable(spark, folder, CURRENT_TITLES)
 
-    def apply(batch: Batch, run: str) -> None:
-        rows = cleaning.title_rows(batch[TITLE_FEED])
-        titles.upsert(union_all([_newer_listings(rows, titles), cleaning.rejected(rows)]), run)
+    def apply(run: str, listings: DataFrame) -> None:
+        titles.upsert(union_all([_newer_listings(cleaning.accepted(listings), titles), cleaning.rejected(listings)]), run)
 
-    process_arrivals(spark, source, [TITLE_FEED], folder, apply, files_per_batch)
+    for_each_batch([_listings(spark, source, pace).drop("raw_start_date")], apply, folder, pace)
     return titles.read().drop("line_no")
 
 
 def stream_type_report(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the report by type current while titles are added, rescored and retyped.
 
     Each batch adds the figures of its winning listings to stored totals, and withdraws those they displace.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_type_report")
     titles, totals, report = (KeyedTable(spark, folder, spec) for spec in (REPORTED_TITLES, TYPE_TOTALS, TYPE_REPORT))
 
-    def apply(batch: Batch, run: str) -> None:
-        titles.upsert(_newer_listings(cleaning.title_rows(batch[TITLE_FEED]), titles), run)
+    def apply(run: str, listings: DataFrame) -> None:
+        titles.upsert(_newer_listings(listings, titles), run)
         winners = titles.written(run)
         displaced = matching(titles.read(before=run), winners, TITLES.keys)
         withdrawn = type_totals(displaced).selectExpr("type", *(f"-{name} AS {name}" for name in TOTALS))
@@ -81,18 +80,18 @@ def stream_type_report(
         totals.replace(summed.where("cnt > 0"), run)
         report.replace(type_report(totals.read()), run)
 
-    process_arrivals(spark, source, [TITLE_FEED], folder, apply, files_per_batch)
+    for_each_batch([cleaning.accepted(_listings(spark, source, pace)).select(*REPORTED_TITLES.columns)], apply, folder, pace)
     return report.read()
 
 
 def stream_predictions(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Predict the log audience of each arriving listing from its own figures and its title's stored counts.
 
     The first run stores the features and saves the linear model. Later runs keep scoring with those.
     """
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "stream_predictions")
     features, predictions = KeyedTable(spark, folder, FEATURES), KeyedTable(spark, folder, PREDICTIONS)
     saved_model = VersionedFolder(spark, filesystem.join(folder, "model"))
     if not saved_model.has_run(_SETUP):
@@ -102,17 +101,22 @@ def stream_predictions(
     model, model_features = load_linear_model(spark, saved_model.path)
     counts = features.read().select("anime_id", *COUNT_COLUMNS)
 
-    def apply(batch: Batch, run: str) -> None:
-        listings = cleaning.accepted(cleaning.title_rows(batch[TITLE_FEED])).dropna(subset=["score", "start_date", "type"])
-        own = listings.selectExpr("line_no", "anime_id", "type", "double(score) AS score", "year(start_date) AS year")
-        rows = with_indicators(lookup_join(own, counts, "anime_id", "left").fillna(0, COUNT_COLUMNS), "type", model_features)
+    def apply(run: str, listings: DataFrame) -> None:
+        counted = lookup_join(listings, counts, "anime_id", "left").fillna(0, COUNT_COLUMNS)
+        rows = with_indicators(counted, "type", model_features)
         predictions.append(rows.select("line_no", "anime_id", model.prediction().alias("prediction")), run)
 
-    process_arrivals(spark, source, [TITLE_FEED], folder, apply, files_per_batch)
+    complete = cleaning.accepted(_listings(spark, source, pace)).dropna(subset=["score", "start_date", "type"])
+    figures = complete.selectExpr("line_no", "anime_id", "type", "double(score) AS score", "year(start_date) AS year")
+    for_each_batch([figures], apply, folder, pace)
     return predictions.read()
 
 
-def _newer_listings(rows: DataFrame, table: KeyedTable) -> DataFrame:
+def _listings(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    return cleaning.title_rows(arrivals(spark, source, TITLE_FEED, pace))
+
+
+def _newer_listings(listings: DataFrame, table: KeyedTable) -> DataFrame:
     """The batch's best listing of each title, where it beats the stored one."""
-    best = last_per_key(cleaning.accepted(rows).selectExpr(*table.spec.columns), TITLES.keys, _PRECEDENCE)
+    best = last_per_key(listings, TITLES.keys, _PRECEDENCE)
     return superseding(best, table.read(), TITLES.keys, _PRECEDENCE)
