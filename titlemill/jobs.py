@@ -16,6 +16,7 @@ from titlemill.plans import (
     reports,
     residuals,
     scorecards,
+    stored,
     studies,
     uploads,
 )
@@ -38,6 +39,9 @@ _JOBS = (
     refresh.append_character_links,
     refresh.extend_genre_dictionary,
     refresh.refresh_features,
+    stored.check_warehouse,
+    stored.quarantine_summary,
+    stored.run_sql,
     features.build_features,
     features.export_features,
     reports.report_by_type,

@@ -23,10 +23,11 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Exactly the columns of ``types``, in that order; those that ``rows`` lacks are typed nulls."""
-    present = set(rows.columns)
+    """Exactly the columns of ``types``, in that order and of those types. Absent ones are null."""
+    if rows.dtypes == list(types.items()):
+        return rows
     return rows.selectExpr(
-        *(f"`{name}`" if name in present else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+        *(f"CAST({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
     )
 
 

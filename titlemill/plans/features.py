@@ -11,8 +11,8 @@ from titlemill.operators.constraints import Field, TableSpec
 from titlemill.operators.merge import patch_values
 from titlemill.operators.rollup import Relation, count_members
 from titlemill.plans import cleaning, schema
-from titlemill.plans.catalog import is_warehouse, open_catalog
-from titlemill.plans.loads import load_tables
+from titlemill.plans.catalog import open_catalog
+from titlemill.plans.loads import open_warehouse
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.plans.warehouse import Warehouse
 from titlemill.session import concurrently
@@ -41,12 +41,7 @@ def build_features(spark: SparkSession, source: str, output: str | None = None)
 
     Raw exports are first loaded into a warehouse in ``output``.
     """
-    if is_warehouse(spark, source):
-        warehouse = Warehouse(spark, source)
-    else:
-        warehouse = Warehouse(spark, output_folder(spark, output))
-        load_tables(Exports(spark, source), warehouse, FEATURE_INPUTS)
-    return define_view(stored_features(warehouse))
+    return define_view(stored_features(open_warehouse(spark, source, output, FEATURE_INPUTS)))
 
 
 def export_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from titlemill.operators.constraints import Field, TableSpec
 from titlemill.operators.frames import count_rows, stack
 from titlemill.operators.merge import backfill, last_per_key
 from titlemill.plans import cleaning, schema
-from titlemill.plans.catalog import ExportCatalog
+from titlemill.plans.catalog import ExportCatalog, is_warehouse
 from titlemill.plans.warehouse import LOADS, Warehouse, feeds_of
 from titlemill.session import concurrently, small_frame
 from titlemill.sources.exports import CASTING_FEED, TITLE_FEED, Exports
@@ -33,12 +33,16 @@ STAGED_CASTINGS = TableSpec(
 )
 
 
-def load_warehouse(spark: SparkSession, source: str, output: str | None = None, recreate: bool = False) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, source: str, output: str | None = None, recreate: bool = False, strict: bool = False
+) -> DataFrame:
     """Load all six exports into the ten tables, and give each table's source and stored row counts.
 
-    With ``recreate``, the tables start again empty.
+    With ``recreate``, the tables start again empty. With ``strict``, an unreadable number or export date in
+    a CSV feed fails the load instead of counting as missing.
     """
-    counts = load_tables(Exports(spark, source), Warehouse(spark, output_folder(spark, output)), schema.TABLES, recreate)
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    counts = load_tables(Exports(spark, source, strict), warehouse, schema.TABLES, recreate)
     audit = [(spec.name, counts[spec, "source"], counts[spec, "stored"]) for spec in schema.TABLES]
     return small_frame(spark, audit, "table_name string, source_rows bigint, stored_rows bigint")
 
@@ -117,6 +121,13 @@ def backfill_casting_titles(spark: SparkSession, source: str, output: str | None
     return staged.read()
 
 
+def open_warehouse(
+    spark: SparkSession, source: str, output: str | None, tables: Sequence[TableSpec] = schema.TABLES
+) -> Warehouse:
+    """``source`` if it is a warehouse; otherwise the one in ``output``, once ``tables`` are loaded into it."""
+    return Warehouse(spark, source) if is_warehouse(spark, source) else _loaded(spark, source, output, *tables)
+
+
 def load_tables(
     exports: Exports, warehouse: Warehouse, tables: Sequence[TableSpec], recreate: bool = False
 ) -> dict[tuple[TableSpec, str], int]:
@@ -140,7 +151,7 @@ def load_tables(
     return counts
 
 
-def _loaded(spark: SparkSession, source: str, output: str | None, table: TableSpec) -> Warehouse:
+def _loaded(spark: SparkSession, source: str, output: str | None, *tables: TableSpec) -> Warehouse:
     warehouse = Warehouse(spark, output_folder(spark, output))
-    load_tables(Exports(spark, source), warehouse, [table])
+    load_tables(Exports(spark, source), warehouse, tables)
     return warehouse

@@ -1,11 +1,10 @@
-"""Headered CSV files that survive a round trip, and CSV files from elsewhere read in file order."""
+"""Headered CSV files that read back without loss, and CSV files from elsewhere."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlemill.operators.ranking import number_scanned_rows
 from titlemill.sources.versions import VersionedFolder
 
 # RFC 4180: quotes are doubled, and backslashes and surrounding white space are plain text.
@@ -44,8 +43,3 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     ``multi_line`` allows line breaks in quoted cells, at the price that one task reads each file.
     """
     return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-
-
-def scan_csv_in_order(spark: SparkSession, path: str, position: str, multi_line: bool = True) -> DataFrame:
-    """``scan_csv`` with a column that numbers the records from 1, by file name and then file order."""
-    return number_scanned_rows(scan_csv(spark, path, multi_line), position)

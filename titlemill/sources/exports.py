@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from titlemill.functions.parsing import parse_as
 from titlemill.functions.text import null_tokens
 from titlemill.operators.frames import ensure_columns, union_all
+from titlemill.operators.ranking import number_scanned_rows
 from titlemill.session import concurrently, small_frame
 from titlemill.sources import filesystem
-from titlemill.sources.csv_files import scan_csv, scan_csv_in_order
+from titlemill.sources.csv_files import scan_csv
 
 
 @dataclass(frozen=True)
@@ -81,29 +82,31 @@ class Exports:
         self.spark = spark
         self.folder = str(folder)
         self.strict = strict
-        self._opened: dict[Feed, DataFrame] = {}
+        self._names = filesystem.list_names(spark, self.folder)
+        self._stored: dict[Feed, DataFrame] = {}
+        self._declared: dict[Feed, DataFrame] = {}
 
     def __getitem__(self, feed: Feed) -> DataFrame:
-        if feed not in self._opened:
-            self._opened[feed] = self._open(feed)
-        return self._opened[feed]
+        if feed not in self._declared:
+            self._check_columns(feed)
+            rows = self._parse_csv(feed) if self._is_csv(feed) else self.as_stored(feed)
+            self._declared[feed] = ensure_columns(rows, feed.types)
+        return self._declared[feed]
 
     def path(self, feed: Feed) -> str | None:
         """Where the feed lies; ``None`` for an optional feed that is absent."""
-        for suffix in (".parquet", ".csv"):
-            path = filesystem.join(self.folder, feed.name + suffix)
-            if filesystem.exists(self.spark, path):
-                return path
+        for name in (f"{feed.name}.parquet", f"{feed.name}.csv"):
+            if name in self._names:
+                return filesystem.join(self.folder, name)
         if feed.optional:
             return None
         raise FileNotFoundError(f"{self.folder} has neither {feed.name}.parquet nor {feed.name}.csv")
 
     def as_stored(self, feed: Feed) -> DataFrame:
         """The feed with the columns and types that its files have."""
-        path = self.path(feed)
-        if path is None:
-            return self[feed]
-        return scan_csv(self.spark, path, feed.free_text) if path.endswith(".csv") else self.spark.read.parquet(path)
+        if feed not in self._stored:
+            self._stored[feed] = self._scan(feed)
+        return self._stored[feed]
 
     def validate(self, feeds: Sequence[Feed] = CATALOG_FEEDS) -> None:
         """Fail if a required feed or column is absent. Reads headers only and writes nothing."""
@@ -131,23 +134,26 @@ class Exports:
 
     def _check_columns(self, feed: Feed) -> None:
         optional = {"export_date", *feed.optional_columns}
-        if (self.path(feed) or "").endswith(".csv"):
+        if self._is_csv(feed):
             optional.add("line_no")
         missing = sorted(set(feed.types) - optional - set(self.as_stored(feed).columns))
         if missing:
             raise ValueError(f"Feed {feed.name} in {self.folder} lacks the columns {', '.join(missing)}")
 
-    def _open(self, feed: Feed) -> DataFrame:
+    def _is_csv(self, feed: Feed) -> bool:
+        return (self.path(feed) or "").endswith(".csv")
+
+    def _scan(self, feed: Feed) -> DataFrame:
         path = self.path(feed)
         if path is None:
             return small_frame(self.spark, [], feed.schema)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(feed.schema).parquet(path)
+        return scan_csv(self.spark, path, feed.free_text) if self._is_csv(feed) else self.spark.read.parquet(path)
+
+    def _parse_csv(self, feed: Feed) -> DataFrame:
         text = self.as_stored(feed)
         if "line_no" in feed.types and "line_no" not in text.columns:
-            text = scan_csv_in_order(self.spark, path, "line_no", feed.free_text)
-        typed = [name for name, kind in text.dtypes if kind == "string" != feed.types.get(name, "string")]
-        parsed = text.withColumns({name: null_tokens(name) for name in typed}).withColumns(
+            text = number_scanned_rows(text, "line_no")
+        typed = [name for name, kind in text.dtypes if kind == "string" and feed.types.get(name, kind) != kind]
+        return text.withColumns({name: null_tokens(name) for name in typed}).withColumns(
             {name: parse_as(name, feed.types[name], self.strict) for name in typed}
         )
-        return ensure_columns(parsed, feed.types)
