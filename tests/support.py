@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.catalogue import FEEDS
 from titlemill.jobs import JOBS
+from titlemill.sources import filesystem
 from titlemill.sql_specs import duckdb_sql
 
 
@@ -47,7 +51,8 @@ def query(source: str, name: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for feed in FEEDS:
         path = Path(source, f"{feed}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
     return duckdb.from_arrow(connection.sql(f"FROM {name}" if name in FEEDS else duckdb_sql(name)).to_arrow_table())
 
 
@@ -59,6 +64,29 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def stopping_before(*markers: str) -> Iterator[list[str]]:
+    """Fail, once for each pattern, a write that has stored its files and is about to mark them finished.
+
+    Yields the patterns that have not struck yet.
+    """
+    touch, waiting = filesystem.touch, list(markers)
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        for pattern in list(waiting):
+            if re.search(pattern, path):
+                waiting.remove(pattern)
+                raise InterruptedError("stopped by the test")
+        touch(spark, path)
+
+    with mock.patch.object(filesystem, "touch", touch_or_stop):
+        yield waiting
+
+
+def finished_writes(folder: Path) -> set[Path]:
+    return set(Path(folder).rglob("_done.*"))
+
+
 def final_plan(frame: DataFrame) -> str:
     """The plan as it was actually run."""
     frame.collect()
