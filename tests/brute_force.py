@@ -56,7 +56,8 @@ class Fit:
                 self.terms.append(name)
         self.x, self.y = rows[self.terms].to_numpy(float), rows[label].to_numpy(float)
         self.n, self.k = self.x.shape
-        self.solver = np.linalg.pinv(self.x)
+        norms = np.linalg.norm(self.x, axis=0)
+        self.solver = np.linalg.pinv(self.x / norms) / norms[:, None]
         self.coef = dict(zip(self.terms, self.solver @ self.y))
         self.residuals = self.y - self.predict(rows)
         self.ssr = self.residuals @ self.residuals
@@ -64,7 +65,9 @@ class Fit:
         self.variance = self.ssr / (self.n - self.k)
         self.error = dict(zip(self.terms, np.sqrt(self.variance * np.sum(self.solver**2, axis=1))))
         self.adj_r2 = 1 - (1 - self.r2) * (self.n - 1) / (self.n - self.k)
-        self.log_likelihood = sum(np.log([NormalDist(0, math.sqrt(self.ssr / self.n) or 1).pdf(e) for e in self.residuals]))
+        self.log_likelihood = sum(
+            np.log([NormalDist(0, math.sqrt(self.ssr / self.n) or 1).pdf(e) for e in self.residuals])
+        )
         self.aic, self.bic = (self.k * weight - 2 * self.log_likelihood for weight in (2, math.log(self.n)))
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
@@ -95,8 +98,8 @@ class Study:
 
     def __init__(self, source: str, table: str = "build_features"):
         self.source = source
-        titles = query(source, table).filter("members >= 0").project("* EXCLUDE (start_date), year(start_date) AS began").df()
-        self.titles = titles.assign(const=1.0, year=titles.began, log_members=np.log1p(titles.members.astype(float)))
+        titles = query(source, table).filter("members >= 0").project("* REPLACE (year(start_date) AS start_date)").df()
+        self.titles = titles.assign(const=1.0, year=titles.start_date, log_members=np.log1p(titles.members * 1.0))
         rows = self.titles.dropna(subset=["score", "year", "type"])
         digests = [hashlib.md5(f"42:{anime_id}".encode()).hexdigest()[:8] for anime_id in rows.anime_id]
         self.types = sorted(set(rows.type))[1:]
@@ -146,7 +149,8 @@ class Study:
         x = (kurtosis - 3 * (n - 1) / (n + 1)) * (n + 1) / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5)))
         b1 = 216 * (n**2 - 5 * n + 2) ** 2 * (n + 3) * (n + 5) / (((n + 7) * (n + 9)) ** 2 * n * (n - 2) * (n - 3))
         a = 6 + 16 / b1 + 8 * math.sqrt(b1 + 4) / b1
-        kurtosis_score = (1 - 2 / (9 * a) - np.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) * math.sqrt(4.5 * a)
+        root = np.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))
+        kurtosis_score = (1 - 2 / (9 * a) - root) * math.sqrt(4.5 * a)
         omnibus = skew_score**2 + kurtosis_score**2
 
         tails = [p if (p := math.exp(-statistic / 2)) >= 1e-12 else 0.0 for statistic in (jarque_bera, omnibus)]
@@ -227,7 +231,8 @@ class Study:
 
     def stream_predictions(self):
         complete = "accepted AND score IS NOT NULL AND start_date IS NOT NULL AND type IS NOT NULL"
-        listings = query(self.source, "title_rows").filter(complete).project("line_no, anime_id, score, type, year(start_date) AS year")
+        listings = query(self.source, "title_rows").filter(complete)
+        listings = listings.project("line_no, anime_id, score, type, year(start_date) AS year")
         counts = query(self.source, "build_features").project("anime_id, COLUMNS('_count')")
         rows = self.encoded(listings.df().merge(counts.df(), how="left").fillna(0))
         return zip(rows.line_no, rows.anime_id, self.fit.predict(rows))
@@ -239,7 +244,9 @@ class Study:
 
     def ols_interactions(self):
         train, test = (
-            rows.assign(a=(rows.score - 7.5).clip(lower=0), b=rows.score * rows.producer_count, c=(rows.year - 2010) ** 2)
+            rows.assign(
+                a=(rows.score - 7.5).clip(lower=0), b=rows.score * rows.producer_count, c=(rows.year - 2010) ** 2
+            )
             for rows in (self.train, self.test)
         )
         extended = Fit(train, [*self.features, *"abc"])
@@ -256,7 +263,9 @@ class Study:
             yield kind, int(year), len(rows), *figures
 
     def backward_elimination(self):
-        candidates = list(dict.fromkeys([*self.features, *self.all_features, "company_count", "japanese_va_count", "episodes"]))
+        candidates = list(
+            dict.fromkeys([*self.features, *self.all_features, "company_count", "japanese_va_count", "episodes"])
+        )
         fit = Fit(self.train, candidates)
         yield from ((name, 0, None, None) for name in candidates if name not in fit.coef)
         for step in range(1, fit.k):

@@ -71,12 +71,15 @@ def awkward_feeds(titles: int = 240, seed: int = 7) -> dict[str, list[dict]]:
     genres = [
         *["Action", "Comedy", "Drama", "Sci-Fi", "Mêlée"] * 6, "melee", "MÊLÉE Mêlée", "Action action", " Drama\t",
         f"Comedy{WIDE_SPACE}COMEDY", f"Cafe{ACUTE} Life", "Café Life", f"Café{NBSP}Life", "Café  Life", "Go Go Go",
-        "Ghost Story Ghost Story", f"{STAR} {STAR}", "Éa Ea", "x" * 100 + "a", "X" * 100 + "b", " N/A", "N/A", NBSP, None,
+        "Ghost Story Ghost Story", f"{STAR} {STAR}", "Éa Ea",
+        "x" * 100 + "a", "X" * 100 + "b", " N/A", "N/A", NBSP, None,
     ]
     roles = [*["Studio", "Producer", "Producer"] * 5, "STÚDIO", "producer", "Studio ", "Licensor", "null", None,
              "r" * 50 + "1", "R" * 50 + "2"]
     parts = [*["Supporting"] * 14, "Main", "MAÍN", "Main ", "NA", None, STAR * 51]
-    languages = [*["Japanese", "English", "Português"] * 4, "JAPANESE", "Japanese ", "portugues", "", "nan", None, "l" * 60]
+    languages = [
+        *["Japanese", "English", "Português"] * 4, "JAPANESE", "Japanese ", "portugues", "", "nan", None, "l" * 60
+    ]
     sequels = [
         {"anime_id": anime_id + step, "character_id": 2000 + anime_id, "role": "Main"}
         for anime_id in range(100, 160) for step in (0, 1)
@@ -96,7 +99,9 @@ def awkward_feeds(titles: int = 240, seed: int = 7) -> dict[str, list[dict]]:
             rows += rng.sample(rows, 20)
         rng.shuffle(rows)
     fixes = ["2009-04-01", "1999-1-2", "about 2009", "2009-02-30", None]
-    feeds["date_fixes"] = [{"fix_no": n, **fix} for n, fix in enumerate(links(80, anime_id=title_ids[:60], start_date=fixes))]
+    feeds["date_fixes"] = [
+        {"fix_no": n, **fix} for n, fix in enumerate(links(80, anime_id=title_ids[:60], start_date=fixes))
+    ]
     feeds["csv_uploads"] = _uploads()
     return feeds
 
@@ -106,17 +111,23 @@ def _titles(rng: random.Random, ids: Sequence[int]) -> list[dict]:
         score, year = round(rng.gauss(7, 0.7), 2), rng.choice([1998, 2011, 2012])
         kind = rng.choice(["TV", "TV", "TV", "tv", "Movie", "TV Special", "O.V`A's ${x}"])
         members = int(math.exp(1.4 * score + 0.5 * (kind == "TV") + rng.gauss(0, 0.8)))
-        return title(anime_id, score=score, members=members, type=kind, start_date=f"{year}-04-01", episodes="12", rank=5)
+        return title(
+            anime_id, score=score, members=members, type=kind, start_date=f"{year}-04-01", episodes="12", rank=5
+        )
 
     oddities = {
         "title": [None, "NA", STAR * 255, STAR * 256, '  "Quoted", \\ and\r\nbroken\r ', "#first"],
         "score": [None, math.nan, math.inf, 99.994, 99.995, -99.995, 8.125, 2.675, -1.005, 1e-7],
         "members": [None, -1, 0, 10**15],
         "type": [None, "n/a", "t" * 51, "TV ", "Móvie"],
-        "start_date": [None, "", "2011", "2011-4-7", "2011-02-30", " 2011-04-07", "2011-04-07\n", "0000-01-01", "1500-1-1"],
+        "start_date": [
+            None, "", "2011", "2011-4-7", "2011-02-30", " 2011-04-07", "2011-04-07\n", "0000-01-01", "1500-1-1"
+        ],
         "end_date": ["2012-2-29", "2011-04", "07/04/2011", "2011-04-07 10:00", "12011-01-01"],
-        "episodes": ["12.0", "12.7", "-1.9", " 13 ", "1e2", ".5", "12d", "1,024", "NaN", "inf", "2147483647", "2147483648",
-                     "-2147483648.5", "1e400", "0x1F", None],
+        "episodes": [
+            "12.0", "12.7", "-1.9", " 13 ", "1e2", ".5", "12d", "1,024", "NaN", "inf",
+            "2147483647", "2147483648", "-2147483648.5", "1e400", "0x1F", None,
+        ],
         "image_url": ["u" * 500, "u" * 501],
         "synopsis": ['Line one,\n"line" two\\', "word " * 20_000, "None", " "],
     }
@@ -130,8 +141,14 @@ def _titles(rng: random.Random, ids: Sequence[int]) -> list[dict]:
 def _entities(rng: random.Random, companies: range, characters: range, people: range) -> list[dict]:
     names = ["Studio Écho", "STUDIO ECHO", "Studio Echo ", f"Studio{NBSP}Echo", None, " nan ", "NAN", " N/A", "n" * 256]
     rows = [
-        *(entity(i, rng.choice(["studio", "producer"]), (names[at:] or [f"Firm {i}"])[0]) for at, i in enumerate(companies)),
-        *(entity(i, rng.choice(["character"] * 8 + ["Cháracter", f"{WIDE_SPACE}character\t", "staff"])) for i in characters),
+        *(
+            entity(i, rng.choice(["studio", "producer"]), (names[at:] or [f"Firm {i}"])[0])
+            for at, i in enumerate(companies)
+        ),
+        *(
+            entity(i, rng.choice(["character"] * 8 + ["Cháracter", f"{WIDE_SPACE}character\t", "staff"]))
+            for i in characters
+        ),
         *(entity(i, rng.choice(["voice_actor"] * 12 + ["VOICE_ACTOR", "voice actor"]), f"Voice {i}") for i in people),
     ]
     return [
@@ -158,15 +175,20 @@ def _uploads() -> list[dict]:
     contents = {
         "anime": [
             csv_text([columns, full, [], ["2.00", "Short"], [*full, "extra"], ["12x", *full[1:]], ["", *full[1:]]]),
-            csv_text([["title", "anime_id", "remark", "score"], ["Swapped", "+3", "x", "1e1"], ["n/a", "4", "", " 7"]], "\r\n"),
+            csv_text(
+                [["title", "anime_id", "remark", "score"], ["Swapped", "+3", "x", "1e1"], ["n/a", "4", "", " 7"]],
+                "\r\n"
+            ),
             csv_text([columns[:-1], full[:-1], ["5", "x" * 50_000 + '"' * 9_000]], quoting=csv.QUOTE_ALL).rstrip(),
             csv_text([columns]),
             None,
         ],
         "anime_characters": [
-            csv_text([link, ["1", "2000", "Main"], ["1", "2000.0", "Later"], ["7", "2003"], ["7", "2000", "None", "extra"],
-                      [], ["", "2000", ""], ["12.5", "2000", ""], [str(HUGE_ID), "2000", ""], [str(2**63), "1", ""],
-                      [" 8", "2000", ""], ["70", "2000", STAR * 60], [""]]),
+            csv_text([
+                link, ["1", "2000", "Main"], ["1", "2000.0", "Later"], ["7", "2003"], ["7", "2000", "None", "extra"],
+                [], ["", "2000", ""], ["12.5", "2000", ""], [str(HUGE_ID), "2000", ""], [str(2**63), "1", ""],
+                [" 8", "2000", ""], ["70", "2000", STAR * 60], [""],
+            ]),
             csv_text([["character_id", "anime_id"], ["2000", "71"], ["NA", "x"]], "\r\n"),
             csv_text([[*link, "role", ""], ["72", "2000", " first ", "second", "1"], ["1", "2000", "Last"]]),
             "",

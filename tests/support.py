@@ -19,6 +19,8 @@ from titlemill.jobs import JOBS
 from titlemill.sources import filesystem
 from titlemill.sql_specs import duckdb_sql
 
+Rows = DataFrame | duckdb.DuckDBPyRelation | Iterable[Sequence]
+
 
 class Result(NamedTuple):
     columns: list[str]
@@ -56,11 +58,11 @@ def query(source: str, name: str) -> duckdb.DuckDBPyRelation:
     return duckdb.from_arrow(connection.sql(f"FROM {name}" if name in FEEDS else duckdb_sql(name)).to_arrow_table())
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-8) -> None:
     """Both hold the same rows in any order, floats within ``tolerance``."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(found, wanted)), (found, wanted)
+        assert all(_close(a, b, tolerance) for a, b in zip(found, wanted, strict=True)), (found, wanted)
     assert len(actual) == len(expected)
 
 
@@ -93,6 +95,14 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _sorted_rows(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.collect()
+    elif isinstance(rows, duckdb.DuckDBPyRelation):
+        rows = rows.fetchall()
+    return sorted(map(tuple, rows), key=_sort_key)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, float)]
     return exact, [cell for cell in row if isinstance(cell, float)]

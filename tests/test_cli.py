@@ -4,7 +4,7 @@ import functools
 
 import pytest
 
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, query
 from titlemill import cli
 from titlemill.jobs import JOBS
 from titlemill.models.forest import ForestSettings
@@ -21,7 +21,7 @@ def test_help_lists_every_job():
 def test_a_result_can_be_saved(spark, awkward, tmp_path):
     cli.main(["report_top_studios", "--source", awkward, "--top", "3", "--save", str(tmp_path)])
     expected = query(awkward, "report_top_studios").filter("place <= 3").fetchall()
-    assert_same_rows(rows_of(load_csv(spark, tmp_path, "place int, name string, cnt bigint")), expected)
+    assert_same_rows(load_csv(spark, tmp_path, "place int, name string, cnt bigint"), expected)
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,7 @@ def test_any_text_reads_back_and_replaces_the_earlier_export(spark, tmp_path):
     rows = [(n, random_cell(rng, 1), rng.choice([random_cell(rng, 1), None])) for n in range(3000)]
     save_csv(small_frame(spark, [(-1, "old", "old")], schema), tmp_path)
     save_csv(small_frame(spark, rows, schema), tmp_path)
-    assert_same_rows(rows_of(load_csv(spark, tmp_path, schema)), rows)
+    assert_same_rows(load_csv(spark, tmp_path, schema), rows)
 
 
 def test_files_in_a_column_split_as_the_csv_module_splits_them(spark):
@@ -75,11 +75,13 @@ def test_files_in_a_column_split_as_the_csv_module_splits_them(spark):
     files = [(n, random_file()) for n in range(600)] + [(600, None)]
     found = split_records(small_frame(spark, files, "id int, content string"))
     expected = [(n, parse(text)[0], at, cells) for n, text in files for at, cells in enumerate(parse(text)) if at]
-    assert_same_rows(rows_of(found.select("id", "header", "record_no", "cells")), expected)
+    assert_same_rows(found.select("id", "header", "record_no", "cells"), expected)
 
 
 def test_broken_quoting_stays_within_its_file(spark):
-    files = small_frame(spark, [(1, 'a,b\n"open,2\n"'), (2, 'a,b\n5" disc,"x"y\n3,4'), (3, "a\n1")], "id int, content string")
+    files = small_frame(
+        spark, [(1, 'a,b\n"open,2\n"'), (2, 'a,b\n5" disc,"x"y\n3,4'), (3, "a\n1")], "id int, content string"
+    )
     last_cells = {row.id: row.cells for row in split_records(files).orderBy("record_no").collect()}
     assert (last_cells[2], last_cells[3]) == (["3", "4"], ["1"])
 
@@ -93,7 +95,7 @@ def test_csv_feeds_keep_file_order_across_files_and_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     found = Exports(session, tmp_path, strict=True)[CASTING_FEED]
-    assert_same_rows(rows_of(found), [(n, None, n, None, None) for n in range(1, 3200)])
+    assert_same_rows(found, [(n, None, n, None, None) for n in range(1, 3200)])
 
 
 def test_feeds_that_are_absent_incomplete_or_unreadable(spark, tmp_path):
@@ -110,6 +112,12 @@ def test_feeds_that_are_absent_incomplete_or_unreadable(spark, tmp_path):
         Exports(spark, tmp_path, strict=True)[ENTITY_FEED].collect()
 
 
+def test_a_csv_feed_can_be_bound_by_position(spark, tmp_path):
+    (tmp_path / "anime_voice_actors.csv").write_text("person_id,whatever\n1,2,Japanese,extra\n3,4\n")
+    found = Exports(spark, tmp_path, by_position=True)[CASTING_FEED]
+    assert_same_rows(found, [(1, 1, 2, "Japanese", None), (2, 3, 4, None, None)])
+
+
 def test_inferred_schemas(spark, source):
     files, columns = defaultdict(int), defaultdict(list)
     for _, feed, content in query(source, "csv_uploads").fetchall():
@@ -121,23 +129,26 @@ def test_inferred_schemas(spark, source):
     for key, cells in columns.items():
         values = [cell for cell in cells if cell is not None]
         texts = sum(decimal(cell) is None for cell in values)
-        kind = "string" if texts else "bigint" if all(whole(v) is not None and "." not in v for v in values) else "double"
+        integers = all(whole(cell) is not None and "." not in cell for cell in values)
+        kind = "string" if texts else "bigint" if integers else "double"
         expected.append((*key, files[key], len(cells), len(values), texts, kind if values else None))
-    assert_same_rows(rows_of(uploads.infer_upload_schemas(spark, source)), expected)
+    assert_same_rows(uploads.infer_upload_schemas(spark, source), expected)
 
 
 def test_title_uploads_and_their_quarantine(spark, source, tmp_path):
     readers = {"bigint": whole, "double": decimal, "string": present}
     good, bad = [], []
     for upload_id, number, header, cells in uploaded_records(source, TITLE_FEED):
-        values = [readers[kind](by_name(header, cells).get(name)) for name, kind in list(TITLE_FEED.types.items())[1:-1]]
+        values = [
+            readers[kind](by_name(header, cells).get(name)) for name, kind in list(TITLE_FEED.types.items())[1:-1]
+        ]
         if len(cells) <= len(header) and values[0] is not None:
             good.append((upload_id, number, *values))
         else:
             bad.append((upload_id, number))
-    assert_same_rows(rows_of(uploads.read_title_uploads(spark, source, tmp_path)), good)
+    assert_same_rows(uploads.read_title_uploads(spark, source, tmp_path), good)
     saved = load_parquet(spark, tmp_path / "anime_uploads", "upload_id bigint, record_no int, part string")
-    assert_same_rows(rows_of(saved.where("part = 'quarantine'").drop("part")), bad)
+    assert_same_rows(saved.where("part = 'quarantine'").drop("part"), bad)
 
 
 def test_character_uploads(spark, source):
@@ -147,7 +158,7 @@ def test_character_uploads(spark, source):
         faults = {"malformed": len(cells) > len(header), "missing_id": None in ids, "bad_id": None in map(whole, ids)}
         status = next(filter(faults.get, faults), "ok")
         expected.append((upload_id, number, status, *([*map(whole, ids), role] if status == "ok" else [None] * 3)))
-    assert_same_rows(rows_of(uploads.read_character_uploads(spark, source)), expected)
+    assert_same_rows(uploads.read_character_uploads(spark, source), expected)
 
 
 def test_bulk_load_binds_by_position_and_can_be_repeated(spark, source, tmp_path):
@@ -159,5 +170,5 @@ def test_bulk_load_binds_by_position_and_can_be_repeated(spark, source, tmp_path
         if None not in (ids := (whole(title), whole(character))):
             first.setdefault(ids, (*ids, role and role[:50], upload_id, ids[0] in titles and ids[1] in characters))
     for _ in range(2):
-        assert_same_rows(rows_of(uploads.bulk_load_characters(spark, source, tmp_path)), first.values())
-    assert_same_rows(rows_of(KeyedTable(spark, tmp_path, APPEARANCES).read()), [row[:3] for row in first.values() if row[-1]])
+        assert_same_rows(uploads.bulk_load_characters(spark, source, tmp_path), first.values())
+    assert_same_rows(KeyedTable(spark, tmp_path, APPEARANCES).read(), [row[:3] for row in first.values() if row[-1]])

@@ -16,7 +16,9 @@ def test_audience_percentiles_are_values_near_their_rank(spark, source):
     titles = query(source, "load_titles").filter("type IS NOT NULL AND members >= 0")
     audiences = dict(titles.aggregate("type, list(members ORDER BY members)").fetchall())
     found = estimates.approx_audience_quantiles(spark, source).collect()
-    assert sorted(row[:2] for row in found) == [(kind, pct) for kind in sorted(audiences) for pct in estimates.AUDIENCE_PERCENTS]
+    assert sorted(row[:2] for row in found) == [
+        (kind, pct) for kind in sorted(audiences) for pct in estimates.AUDIENCE_PERCENTS
+    ]
     for kind, pct, n, members in found:
         first, last = bisect_left(audiences[kind], members) + 1, bisect_right(audiences[kind], members)
         assert n == len(audiences[kind]) and first <= last
@@ -37,7 +39,9 @@ def test_hot_keys_are_all_found_and_cold_ones_left_out(spark, source):
     found = estimates.approx_hot_keys(spark, source).collect()
     for feed in (CREDIT_FEED, APPEARANCE_FEED, CASTING_FEED):
         for column in feed.id_columns:
-            counts = Counter(value for (value,) in query(source, feed.name).project(column).fetchall() if value is not None)
+            counts = Counter(
+                value for (value,) in query(source, feed.name).project(column).fetchall() if value is not None
+            )
             reported = {row.key_value: row for row in found if row[:2] == (feed.name, column)}
             assert {value for value, rows in counts.items() if rows >= counts.total() / 100} <= reported.keys()
             for value, row in reported.items():

@@ -29,7 +29,9 @@ TEXT_CASES = {
         "12.5": None, "12x": None, " 12": None, "12\n": None, "1e2": None, "１２": None,
     },
     parsing.plain_integer: {"-12": -12, "12.0": None},
-    parsing.decimal_number: {"7.125": 7.125, "-.5e1": -5.0, "3.": 3.0, "12d": None, "Infinity": None, " 1": None, ".": None},
+    parsing.decimal_number: {
+        "7.125": 7.125, "-.5e1": -5.0, "3.": 3.0, "12d": None, "Infinity": None, " 1": None, ".": None
+    },
     parsing.calendar_date: {
         "2003-04-05": date(2003, 4, 5), "2004-2-29": date(2004, 2, 29), "2003": None, "2003-02-30": None,
         "0000-01-01": None, " 2003-04-05": None, "2003-04-05T00": None,
@@ -49,11 +51,15 @@ def test_text_functions(spark, function):
 
 
 def test_episode_counts_are_cut_or_zeroed(spark):
-    expected = {"12": 12, "12.7": 12, "-1.9": -1, " 13 ": 13, "1e2": 100, "12d": 0, "1,024": 0, "2147483648": 0, None: 0}
+    expected = {
+        "12": 12, "12.7": 12, "-1.9": -1, " 13 ": 13, "1e2": 100, "12d": 0, "1,024": 0, "2147483648": 0, None: 0
+    }
     assert evaluate(spark, parsing.int_or_zero, expected) == expected
 
 
-@pytest.mark.parametrize(("kind", "good", "bad"), [("bigint", "12.0", "12.5"), ("double", "1e3", "1d"), ("date", "2003-4-5", "2003")])
+@pytest.mark.parametrize(
+    ("kind", "good", "bad"), [("bigint", "12.0", "12.5"), ("double", "1e3", "1d"), ("date", "2003-4-5", "2003")]
+)
 def test_strict_parsing_passes_nulls_and_fails_on_junk(spark, kind, good, bad):
     def parse(name):
         return parsing.parse_as(name, kind, strict=True)
@@ -80,7 +86,9 @@ def test_normal_quantile_in_the_centre_and_both_tails(spark):
     assert evaluate(spark, normal_quantile, shares, "double") == pytest.approx(expected, rel=1e-13)
 
 
-@pytest.mark.parametrize(("degrees", "limit"), [(1, 12.706205), (2, 4.302653), (10, 2.228139), (120, 1.979930), (10**11, 1.959964)])
+@pytest.mark.parametrize(
+    ("degrees", "limit"), [(1, 12.706205), (2, 4.302653), (10, 2.228139), (120, 1.979930), (10**11, 1.959964)]
+)
 def test_t_limits_match_published_tables(degrees, limit):
     assert t_critical(degrees) == pytest.approx(limit, abs=1e-6)
 

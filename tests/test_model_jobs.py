@@ -1,10 +1,15 @@
 """The linear-model jobs agree with plain matrix algebra on the same rows."""
 
+import math
+
 import pytest
 
 from tests.brute_force import Study
 from tests.support import assert_same_rows, selected_jobs, start_jobs
 from titlemill.jobs import JOBS
+from titlemill.models.encoding import numeric_features
+from titlemill.plans.dataset import Dataset
+from titlemill.session import small_frame
 
 MODEL_JOBS = [name for name in JOBS if hasattr(Study, name)]
 
@@ -22,3 +27,19 @@ def study(populated):
 @pytest.mark.parametrize("job", MODEL_JOBS)
 def test_job_matches_brute_force(results, study, job):
     assert_same_rows(results[job].result().rows, getattr(study, job)(), tolerance=1e-7)
+
+
+def test_saved_sets_give_the_same_results_without_the_exports(spark, populated, study, tmp_path):
+    JOBS["make_dataset"](spark, populated, tmp_path)
+    jobs = ["variance_inflation", "backward_elimination", "ridge_grid_search", "residual_tests", "error_by_segment"]
+    for name, result in start_jobs(spark, tmp_path, jobs).items():
+        assert_same_rows(result.result().rows, getattr(study, name)(), tolerance=1e-7)
+
+
+def test_reloading_zeroes_unreadable_features_but_not_labels(spark, tmp_path):
+    rows = [("train", "7.5", 1.0), ("train", "high", math.nan), ("test", None, None)]
+    frame = small_frame(spark, rows, "split string, score string, log_members double")
+    Dataset(frame, numeric_features(["score"])).save(tmp_path)
+    assert_same_rows(
+        Dataset.load(spark, tmp_path).rows, [("train", 7.5, 1.0), ("train", 0.0, None), ("test", 0.0, None)]
+    )

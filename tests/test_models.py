@@ -65,7 +65,9 @@ def test_inflation_is_undefined_only_for_redundant_terms(five_points):
 
 def test_selection_keeps_the_signal(spark):
     rng = np.random.default_rng(0)
-    drawn = small_frame(spark, rng.normal(size=(400, 4)).tolist(), "signal double, noise double, blur double, error double")
+    drawn = small_frame(
+        spark, rng.normal(size=(400, 4)).tolist(), "signal double, noise double, blur double, error double"
+    )
     rows = drawn.selectExpr("*", "2 * signal AS copy", "signal + blur / 10 AS twin", "3 * signal + error AS y")
     moments = moments_of(rows, rows.columns)
     eliminated = selection.eliminate_backward(moments, ["signal", "copy", "noise"], "y")
@@ -91,8 +93,10 @@ def test_group_fits_leave_out_redundant_features(spark):
         "flat label": [(a, b, 0.7) for a, b in points],
         "small": [(a, b, a) for a, b in points[1:]],
     }
-    rows = small_frame(spark, [(g, *row) for g, group in groups.items() for row in group], "g string, u double, v double, w double")
-    assert_same_rows(rows_of(fit_planes(rows, ["g"], "u", "v", "w", min_rows=10)), [
+    rows = small_frame(
+        spark, [(g, *row) for g, group in groups.items() for row in group], "g string, u double, v double, w double"
+    )
+    assert_same_rows(fit_planes(rows, ["g"], "u", "v", "w", min_rows=10), [
         ("full", 10, 1.0, 2.0, 3.0, 1.0),
         ("flat first", 10, 1.0, None, 3.0, 1.0),
         ("redundant second", 10, 1.0, 2.0, None, 1.0),
@@ -108,7 +112,7 @@ def test_splits_and_folds_follow_the_hash_order_exactly(spark, max_fetched_keys)
     rows = small_frame(spark, [(key,) for key in ids], "id bigint").withColumn(SHUFFLE_HASH, shuffle_hash("id", 42))
     order = ShuffledOrder(rows, "id", max_fetched_keys)
     found = rows.select("id", order.is_among_first(2_000), order.fold_number(5))
-    assert_same_rows(rows_of(found), [(key, at < 2_000, at // 2_000 + 1) for at, key in enumerate(ordered)])
+    assert_same_rows(found, [(key, at < 2_000, at // 2_000 + 1) for at, key in enumerate(ordered)])
 
 
 def test_equal_hashes_are_ordered_by_key(spark):
@@ -120,7 +124,9 @@ def test_indicators_tell_case_apart_and_refuse_free_text(spark, monkeypatch):
     rows = small_frame(spark, [("tv",), ("TV",), ("Movie",), (None,)], "kind string")
     indicators = encoding.find_indicators(rows, "kind")
     assert [feature.name for feature in indicators] == ["kind_TV", "kind_tv"]
-    assert rows_of(encoding.with_indicators(rows, "kind", indicators)) == [("tv", 0, 1), ("TV", 1, 0), ("Movie", 0, 0), (None, 0, 0)]
+    assert rows_of(encoding.with_indicators(rows, "kind", indicators)) == [
+        ("tv", 0, 1), ("TV", 1, 0), ("Movie", 0, 0), (None, 0, 0)
+    ]
     monkeypatch.setattr(encoding, "MAX_LEVELS", 2)
     with pytest.raises(ValueError, match="too many"):
         encoding.find_indicators(rows, "kind")

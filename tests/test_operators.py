@@ -30,25 +30,25 @@ def table(cluster_like):
 
 def test_winners_are_whole_rows_with_their_nulls(table):
     rows = table("id int, value string, line int", [(1, None, 1), (1, "B", 2), (1, None, 3), (2, "C", 4)])
-    assert_same_rows(rows_of(merge.first_per_key(rows, ["id"], "line")), [(1, None, 1), (2, "C", 4)])
-    assert_same_rows(rows_of(merge.last_per_key(rows, ["id"], "line")), [(1, None, 3), (2, "C", 4)])
-    assert_same_rows(rows_of(merge.last_new_version(rows, ["id"], "line")), [(1, "B", 2), (2, "C", 4)])
+    assert_same_rows(merge.first_per_key(rows, ["id"], "line"), [(1, None, 1), (2, "C", 4)])
+    assert_same_rows(merge.last_per_key(rows, ["id"], "line"), [(1, None, 3), (2, "C", 4)])
+    assert_same_rows(merge.last_new_version(rows, ["id"], "line"), [(1, "B", 2), (2, "C", 4)])
 
 
 def test_rows_set_apart_neither_win_nor_vanish(table):
     rows = table("id int, value string, line int", [(1, "A", 1), (1, "B", 2), (1, None, 3), (1, None, 4)])
     kept = merge.last_per_key(rows, ["id"], "line", apart="value IS NULL")
-    assert_same_rows(rows_of(kept), [(1, "B", 2), (1, None, 3), (1, None, 4)])
+    assert_same_rows(kept, [(1, "B", 2), (1, None, 3), (1, None, 4)])
 
 
 def test_merging_a_batch(table):
     stored = table("id int, value string", [(1, "A"), (2, "B"), (3, None), (4, "D")])
     batch = table("id int, value string", [(1, None), (3, None), (4, "d"), (5, "E")])
-    assert_same_rows(rows_of(merge.upsert(stored, batch, ["id"])), [(1, None), (2, "B"), (3, None), (4, "d"), (5, "E")])
-    assert_same_rows(rows_of(merge.patch_values(stored, batch, "id")), [(1, None), (2, "B"), (3, None), (4, "d")])
+    assert_same_rows(merge.upsert(stored, batch, ["id"]), [(1, None), (2, "B"), (3, None), (4, "d"), (5, "E")])
+    assert_same_rows(merge.patch_values(stored, batch, "id"), [(1, None), (2, "B"), (3, None), (4, "d")])
     assert rows_of(merge.unseen(batch, stored, ["id"])) == [(5, "E")]
     outcomes = merge.classify_changes(batch, stored, ["id"]).drop("value")
-    assert_same_rows(rows_of(outcomes), [(1, 1, "updated"), (3, 0, "unchanged"), (4, 1, "updated"), (5, 0, "inserted")])
+    assert_same_rows(outcomes, [(1, 1, "updated"), (3, 0, "unchanged"), (4, 1, "updated"), (5, 0, "inserted")])
 
 
 def test_backfill_takes_the_smallest_match_and_spares_set_values(table):
@@ -60,13 +60,16 @@ def test_backfill_takes_the_smallest_match_and_spares_set_values(table):
 def test_new_labels_get_the_next_ids_in_order(table):
     dictionary = table("key string, name string, id bigint", [("drama", "drama", 4)])
     labels = table("key string, name string", [(name.lower(), name) for name in ("action", "Zen", "Drama", "ZEN")])
-    assert_same_rows(rows_of(new_entries(labels, dictionary, "key", "name", "id")), [("zen", "ZEN", 5), ("action", "action", 6)])
+    assert_same_rows(new_entries(labels, dictionary, "key", "name", "id"), [("zen", "ZEN", 5), ("action", "action", 6)])
 
 
 def test_members_count_once_in_total_and_once_per_condition(table):
-    links = table("id int, firm int, role string", [(1, 7, "a"), (1, 7, "b"), (1, 7, "b"), (1, 8, None), (2, None, "a"), (9, 7, "a")])
+    links = table(
+        "id int, firm int, role string",
+        [(1, 7, "a"), (1, 7, "b"), (1, 7, "b"), (1, 8, None), (2, None, "a"), (9, 7, "a")]
+    )
     relation = Relation(links, "firm", {"firms": "true", "a": "role = 'a'", "b": "role = 'b'"})
-    assert_same_rows(rows_of(count_members(table("id int", [(1,), (2,)]), "id", [relation])), [(1, 2, 1, 1), (2, 0, 0, 0)])
+    assert_same_rows(count_members(table("id int", [(1,), (2,)]), "id", [relation]), [(1, 2, 1, 1), (2, 0, 0, 0)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -101,14 +104,18 @@ def test_fanout_join_spreads_a_hot_product_without_losing_a_pair(table, tile_row
 def test_frequent_pairs_are_exact_however_many_groups_are_crowded(table, crowded_pairs):
     rng = random.Random(3)
     sizes = [30, 14, 9, 7, *[3] * 150]
-    left, right = ([(group, member) for group, n in enumerate(sizes) for member in rng.sample(range(30), n)] for _ in "lr")
+    left, right = (
+        [(group, member) for group, n in enumerate(sizes) for member in rng.sample(range(30), n)] for _ in "lr"
+    )
     shared = {}
     for (group, a), (other, b) in product(left, right):
         if group == other and a != b:
             shared.setdefault((a, b), []).append(group)
     weighted = table("g int, a int", left).selectExpr("*", "g AS weight")
-    found = frequent_pairs(weighted, table("g int, b int", right), "g", ("a", "b"), "a <> b", 3, [F.sum("weight")], crowded_pairs)
-    assert_same_rows(rows_of(found), [(*pair, len(groups), sum(groups)) for pair, groups in shared.items() if len(groups) >= 3])
+    found = frequent_pairs(
+        weighted, table("g int, b int", right), "g", ("a", "b"), "a <> b", 3, [F.sum("weight")], crowded_pairs
+    )
+    assert_same_rows(found, [(*pair, len(groups), sum(groups)) for pair, groups in shared.items() if len(groups) >= 3])
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
@@ -131,7 +138,7 @@ def test_rows_are_numbered_across_slices(cluster_like):
 def test_top_rows_per_group_are_cut_before_the_shuffle(cluster_like):
     leaders = top_k(cluster_like.range(100).selectExpr("id", "id < 2 AS grp"), [F.desc("id")], 3, by=["grp"])
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(leaders))
-    assert_same_rows(rows_of(leaders.drop("grp")), [(1, 99), (2, 98), (3, 97), (1, 1), (2, 0)])
+    assert_same_rows(leaders.drop("grp"), [(1, 99), (2, 98), (3, 97), (1, 1), (2, 0)])
 
 
 def test_exact_quantiles_with_ties_a_hot_group_and_a_null_group(table):
@@ -140,7 +147,7 @@ def test_exact_quantiles_with_ties_a_hot_group_and_a_null_group(table):
     rows = [(name, value) for name, values in groups.items() for value in (*values, None)] + [("blank", None)]
     shares = {"least": 0, "low": 0.1, "middle": 0.5, "high": 0.75, "most": 1}
     found = Distribution(table("name string, x double", rows), "x", ["name"]).quantiles(shares)
-    assert_same_rows(rows_of(found), [(n, len(v), *np.quantile(v, list(shares.values()))) for n, v in groups.items()])
+    assert_same_rows(found, [(n, len(v), *np.quantile(v, list(shares.values()))) for n, v in groups.items()])
 
 
 def test_whiskers_end_at_observed_values(table):
@@ -153,10 +160,14 @@ def test_charts_of_values_without_spread(table):
     assert rows_of(histogram(constant, "x", "n")) == [(1, 2, 2, 8)]
     assert kernel_density(constant, "x").isEmpty()
     lopsided = table("x double", [(0.0,)] * 7 + [(4.0,)])
-    assert_same_rows(rows_of(histogram(lopsided, "x", "n")), [(1, 0.0, 1.0, 7), (2, 1.0, 2.0, 0), (3, 2.0, 3.0, 0), (4, 3.0, 4.0, 1)])
+    assert_same_rows(
+        histogram(lopsided, "x", "n"), [(1, 0.0, 1.0, 7), (2, 1.0, 2.0, 0), (3, 2.0, 3.0, 0), (4, 3.0, 4.0, 1)]
+    )
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2 WHEN id % 300 = 5 THEN -3 ELSE id END"
-    found = heavy_hitters(spark.range(0, 300_000, 1, 6).selectExpr("0 AS grp", f"{value} AS value"), "value", ["grp"], 0.01)
+    found = heavy_hitters(
+        spark.range(0, 300_000, 1, 6).selectExpr("0 AS grp", f"{value} AS value"), "value", ["grp"], 0.01
+    )
     assert {row.value: row.approx_rows for row in found.collect()} == pytest.approx({-1: 100_000, -2: 3_000}, abs=750)

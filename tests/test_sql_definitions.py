@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, query, rows_of, selected_jobs, start_jobs
+from tests.support import assert_same_rows, query, selected_jobs, start_jobs
 from titlemill.jobs import JOBS
 from titlemill.sql_specs import statements
 
@@ -21,9 +21,9 @@ def results(request, spark, source):
 def test_job_matches_its_statement(results, source, job):
     found, expected = results[job].result(), query(source, STATEMENT_OF[job])
     assert found.columns == expected.columns
-    assert_same_rows(found.rows, expected.fetchall())
+    assert_same_rows(found.rows, expected)
 
 
 def test_features_of_the_sample_exports_without_broadcasts(cluster_like, sample_data):
     exports = str(sample_data / "sf0.001")
-    assert_same_rows(rows_of(JOBS["export_features"](cluster_like, exports)), query(exports, "export_features").fetchall())
+    assert_same_rows(JOBS["export_features"](cluster_like, exports), query(exports, "export_features"))

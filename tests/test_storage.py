@@ -10,10 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, rows_of
 from titlemill.operators.constraints import Field, TableSpec
-from titlemill.session import small_frame
-from titlemill.sources import tables
+from titlemill.session import concurrently, small_frame
+from titlemill.sources import filesystem, tables
 from titlemill.sources.database import Database
-from titlemill.sources.scratch import scratch_folder, scratch_root
+from titlemill.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from titlemill.sources.tables import KeyedTable
 from titlemill.sources.versions import Change
 
@@ -83,7 +83,11 @@ def test_compaction_keeps_rows_runs_and_earlier_reads(notes, batch, monkeypatch)
 
 
 def test_rows_with_a_reason_go_to_quarantine(spark, notes):
-    notes.upsert(small_frame(spark, [(1, "A", 5, None), (2, "B", 6, "note: bad")], f"{NOTES.schema}, line_no bigint, reason string"))
+    notes.upsert(
+        small_frame(
+            spark, [(1, "A", 5, None), (2, "B", 6, "note: bad")], f"{NOTES.schema}, line_no bigint, reason string"
+        )
+    )
     assert content(notes.read()) == {1: "A"}
     assert rows_of(notes.quarantined()) == [(2, "B", 6, "note: bad")]
 
@@ -101,7 +105,7 @@ def test_a_table_that_a_retry_doubled_is_sent_again(spark, batch, monkeypatch):
     database, rows = Database.embedded(spark), {-(2**63): "a", 5: "a ", 9: "Á"}
     assert database.publish(batch(rows), "notes", "note VARCHAR(9)") == 3
     assert len(sends) == 2
-    assert_same_rows(rows_of(database.read(spark, "notes", "id", [5, 5, 7])), rows.items())
+    assert_same_rows(database.read(spark, "notes", "id", [5, 5, 7]), rows.items())
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
@@ -109,6 +113,13 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert Path(urlparse(scratch_folder(spark)).path).parent == Path(urlparse(root).path)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *concurrently(spark, [lambda: scratch_folder(spark)])]
+    assert [filesystem.exists(spark, path) for path in (earlier, *inside)] == [True, False, False]
+
+
 def test_a_cluster_gets_no_stand_ins_that_only_one_machine_sees():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

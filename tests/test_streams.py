@@ -57,7 +57,7 @@ def results(request, spark, scattered, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STOPS)
 def test_shuffled_batches_with_a_stop(results, scattered, job):
-    assert_same_rows(results[job].result(), query(scattered, job).fetchall())
+    assert_same_rows(results[job].result(), query(scattered, job))
 
 
 def test_genres_keep_their_ids_while_their_spelling_improves(spark, tmp_path):
@@ -82,7 +82,7 @@ def test_a_retyped_title_leaves_its_old_type(spark, tmp_path):
     JOBS["stream_type_report"](spark, tmp_path, tmp_path)
     deliver(tmp_path, "anime", [title(n, type=None, score=float(n), export_date=FEBRUARY) for n in (1, 2)])
     report = JOBS["stream_type_report"](spark, tmp_path, tmp_path)
-    assert_same_rows(rows_of(report), [(1, None, 2, 1.5, 100.0), (2, "tv", 1, None, 100.0)])
+    assert_same_rows(report, [(1, None, 2, 1.5, 100.0), (2, "tv", 1, None, 100.0)])
 
 
 def test_later_listings_are_scored_once_and_by_the_same_model(spark, tmp_path):
@@ -90,7 +90,9 @@ def test_later_listings_are_scored_once_and_by_the_same_model(spark, tmp_path):
         deliver(tmp_path, name, [])
     deliver(tmp_path, "anime", [title(n, score=float(n), members=2**n) for n in range(10)])
     before = {row.anime_id: row.prediction for row in JOBS["stream_predictions"](spark, tmp_path, tmp_path).collect()}
-    deliver(tmp_path, "anime", [title(100 + n, score=float(n), members=0, type="New", line_no=100 + n) for n in range(10)])
+    deliver(
+        tmp_path, "anime", [title(100 + n, score=float(n), members=0, type="New", line_no=100 + n) for n in range(10)]
+    )
     with stopping_before("predictions/_done"), pytest.raises(StreamingQueryException):
         JOBS["stream_predictions"](spark, tmp_path, tmp_path)
     after = JOBS["stream_predictions"](spark, tmp_path, tmp_path).collect()

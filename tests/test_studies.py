@@ -13,11 +13,14 @@ from titlemill.jobs import JOBS
 from titlemill.models.forest import Forest, ForestSettings
 from titlemill.plans import dataset, prediction, regression, residuals, studies
 from titlemill.plans.features import FEATURES
+from titlemill.plans.schema import TABLES
 from titlemill.session import small_frame
 from titlemill.sources.csv_files import load_csv
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
-DATASET_JOBS = [name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (prediction, regression, residuals)}]
+DATASET_JOBS = [
+    name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (prediction, regression, residuals)}
+]
 
 
 def test_the_forest_is_as_good_as_a_fully_grown_one(spark, sample_data):
@@ -27,8 +30,9 @@ def test_the_forest_is_as_good_as_a_fully_grown_one(spark, sample_data):
     expected, expected_importances = grown_forest(x, y, points, trees=60)
 
     columns = [f"x{at}" for at in range(x.shape[1])]
+    schema = ", ".join(f"{name} double" for name in ("id", "y", *columns))
     train, test = (
-        small_frame(spark, np.column_stack([range(len(labels)), labels, rows]).tolist(), ", ".join(f"{n} double" for n in ("id", "y", *columns)))
+        small_frame(spark, np.column_stack([range(len(labels)), labels, rows]).tolist(), schema)
         for rows, labels in ((x, y), (points, actual))
     )
     forest = Forest(train, "id", columns, "y", prediction.STANDARD_FOREST)
@@ -43,7 +47,8 @@ def test_a_stopped_study_resumes_with_the_same_outputs(spark, awkward, tmp_path)
     with stopping_before("rf_feature_importance/"), pytest.raises(InterruptedError):
         studies.run_study(spark, awkward, tmp_path, SMALL_FOREST)
     manifest = rows_of(studies.run_study(spark, awkward, tmp_path, SMALL_FOREST))
-    assert len(finished_writes(tmp_path / "warehouse") | finished_writes(tmp_path / "dataset")) == 12
+    stages = [*(spec.name for spec in TABLES), "feature_anime", "dataset"]
+    assert [len(finished_writes(tmp_path / name)) for name in stages] == [1] * 12
     writes = finished_writes(tmp_path)
     assert rows_of(studies.run_study(spark, awkward, tmp_path, SMALL_FOREST)) == manifest
     assert finished_writes(tmp_path) == writes
@@ -54,12 +59,13 @@ def test_a_stopped_study_resumes_with_the_same_outputs(spark, awkward, tmp_path)
         "feature_anime": tables["anime_dim"], "train": sizes[0], "test": sizes[1],
         "feature_columns": k, "ols_summary": k + 1, "rf_feature_importance": k,
     }
-    shares = [row[1] for row in load_csv(spark, tmp_path / "reports/rf_feature_importance", "feature string, importance double").collect()]
+    importances = load_csv(spark, tmp_path / "rf_feature_importance", "feature string, importance double")
+    shares = [row.importance for row in importances.collect()]
     assert shares == sorted(shares, reverse=True)
 
     linear = {"ols": study.fit.predict(study.test), "ridge": apply(ridge(study.train, study.features, 10), study.test)}
     scores = studies.train_and_report(spark, tmp_path, forest=SMALL_FOREST).where("model <> 'random_forest'")
-    assert_same_rows(rows_of(scores), [(name, *sizes, *r2_and_rmse(study.test[LABEL], p)) for name, p in linear.items()])
+    assert_same_rows(scores, [(name, *sizes, *r2_and_rmse(study.test[LABEL], p)) for name, p in linear.items()])
 
 
 def test_a_study_without_its_inputs_writes_nothing(spark, tmp_path):
@@ -72,7 +78,8 @@ def test_the_comparison_ranks_the_predictions_that_it_saves(spark, awkward, tmp_
     ranking = sorted(studies.compare_models(spark, awkward, tmp_path, SMALL_FOREST).collect())
     columns = f"anime_id bigint, {LABEL} double, ols double, ridge double, random_forest double"
     study = Study(awkward, "export_features")
-    saved = load_csv(spark, tmp_path / "test_predictions", columns).toPandas().set_index("anime_id").loc[study.test.anime_id]
+    saved = load_csv(spark, tmp_path / "test_predictions", columns).toPandas()
+    saved = saved.set_index("anime_id").loc[study.test.anime_id]
     alpha = next(study.tuned_ridge_coefficients())[-1]
     assert list(saved.ols) == pytest.approx(study.fit.predict(study.test))
     assert list(saved.ridge) == pytest.approx(apply(ridge(study.train, study.features, alpha, scaled=True), study.test))
@@ -84,15 +91,22 @@ def test_the_comparison_ranks_the_predictions_that_it_saves(spark, awkward, tmp_
 
 def run_on_titles(spark, empty, monkeypatch, titles, jobs) -> dict[str, list[tuple]]:
     """Run jobs on a feature table of these ``(score, members)``."""
-    rows = [(n, "t", Decimal(score), members, "TV", 1, date(2000, 1, 1), 1, *[0] * 6) for n, (score, members) in enumerate(titles)]
+    rows = [
+        (n, "t", Decimal(score), members, "TV", 1, date(2000, 1, 1), 1, *[0] * 6)
+        for n, (score, members) in enumerate(titles)
+    ]
     monkeypatch.setattr(dataset, "title_features", lambda session, _: small_frame(session, rows, FEATURES.schema))
     return {job: result.result().rows for job, result in start_jobs(spark, empty, jobs).items()}
 
 
-@pytest.mark.parametrize("titles", [[], [(7, 5)], [(7, 5), (8, 6), (9, 9)], [(7, 5)] * 15], ids=["none", "one", "three", "alike"])
+@pytest.mark.parametrize(
+    "titles", [[], [(7, 5)], [(7, 5), (8, 6), (9, 9)], [(7, 5)] * 15], ids=["none", "one", "three", "alike"]
+)
 def test_degenerate_data_gives_nulls_and_no_errors(spark, empty, monkeypatch, titles):
     found = run_on_titles(spark, empty, monkeypatch, titles, DATASET_JOBS)
-    assert all(math.isfinite(cell) for rows in found.values() for row in rows for cell in row if isinstance(cell, float))
+    assert all(
+        math.isfinite(cell) for rows in found.values() for row in rows for cell in row if isinstance(cell, float)
+    )
     assert found["ols_fit_stats"][0][5:10] == (None,) * 5
     assert found["residual_tests"][0][1:] == (None,) * 7
     assert found["influential_titles"] == found["residual_density"] == []

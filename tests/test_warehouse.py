@@ -40,11 +40,11 @@ def results(request, spark, loaded):
 
 @pytest.mark.parametrize("job", ANALYSES)
 def test_analyses_read_a_warehouse_like_its_exports(results, awkward, job):
-    assert_same_rows(results[job].result().rows, query(awkward, job).fetchall())
+    assert_same_rows(results[job].result().rows, query(awkward, job))
 
 
 def test_loading_again_writes_nothing(spark, awkward, loaded):
-    assert_same_rows(rows_of(loads.load_warehouse(spark, awkward, loaded)), query(awkward, "load_warehouse").fetchall())
+    assert_same_rows(loads.load_warehouse(spark, awkward, loaded), query(awkward, "load_warehouse"))
     assert len(finished_writes(loaded)) == 10
 
 
@@ -53,46 +53,56 @@ def test_every_orphan_and_rejected_entity_is_in_quarantine(spark, awkward, loade
     for table, reason, rows, _ in stored.quarantine_summary(spark, loaded).collect():
         (orphans if reason.endswith("unknown") else rejected)[table] += rows
     funnel = dict(query(awkward, "link_load_funnel").project("table_name, orphan_rows").fetchall())
-    links = {"anime_genre_map": "anime_genres", "anime_company": "anime_companies", "anime_character": "anime_characters"}
+    links = {
+        "anime_genre_map": "anime_genres", "anime_company": "anime_companies", "anime_character": "anime_characters"
+    }
     assert {table: orphans[table] for table in links} == {table: funnel[feed] for table, feed in links.items()}
     assert rejected["entities"] == len(query(awkward, "entity_rows").filter("NOT accepted").fetchall())
 
 
 def test_hand_written_sql_ignores_case_and_accents(spark, awkward, loaded):
-    statement = "SELECT anime_id, company_id FROM anime_company JOIN feature_anime USING (anime_id) WHERE role = 'Studio'"
-    assert_same_rows(rows_of(stored.run_sql(spark.newSession(), loaded, statement)), query(awkward, "studio_credits").fetchall())
+    statement = """
+        SELECT anime_id, company_id FROM anime_company JOIN feature_anime USING (anime_id) WHERE role = 'Studio'
+    """
+    assert_same_rows(stored.run_sql(spark.newSession(), loaded, statement), query(awkward, "studio_credits"))
 
 
 def test_the_check_finds_rows_written_around_the_loads(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.recreate()
-    warehouse[schema.APPEARANCES].append(small_frame(spark, [(1, 2, "a"), (1, 2, "b" * 51), (1, 3, None)], schema.APPEARANCES.schema))
-    assert rows_of(stored.check_warehouse(spark, tmp_path).where("stored_rows > 0")) == [("anime_character", 3, 1, 1, 3)]
+    warehouse[schema.APPEARANCES].append(
+        small_frame(spark, [(1, 2, "a"), (1, 2, "b" * 51), (1, 3, None)], schema.APPEARANCES.schema)
+    )
+    assert rows_of(
+        stored.check_warehouse(spark, tmp_path).where("stored_rows > 0")
+    ) == [("anime_character", 3, 1, 1, 3)]
 
 
 def test_a_later_delivery_overwrites_titles_but_not_links(spark, tmp_path):
     def delivery(name, titles, role):
         links = [{"anime_id": anime_id, "character_id": 9, "role": role} for anime_id in (1, 3)]
-        return write_parquet({"anime": titles, "entities": [entity(9, "character")], "anime_characters": links}, tmp_path / name)
+        return write_parquet(
+            {"anime": titles, "entities": [entity(9, "character")], "anime_characters": links}, tmp_path / name
+        )
 
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     loads.load_characters(spark, delivery("first", [title(1), title(2)], "Main"), warehouse.folder)
     later = delivery("later", [title(1, members=None), title(3)], "Guest")
-    assert_same_rows(rows_of(loads.load_characters(spark, later, warehouse.folder)), [(1, 9, "Main"), (3, 9, "Guest")])
+    assert_same_rows(loads.load_characters(spark, later, warehouse.folder), [(1, 9, "Main"), (3, 9, "Guest")])
     assert dict(warehouse[schema.TITLES].read().select("anime_id", "members").collect()) == {1: None, 2: 100, 3: 100}
 
     loads.load_warehouse(spark, later, warehouse.folder, recreate=True)
-    assert_same_rows(rows_of(warehouse[schema.APPEARANCES].read()), [(1, 9, "Guest"), (3, 9, "Guest")])
+    assert_same_rows(warehouse[schema.APPEARANCES].read(), [(1, 9, "Guest"), (3, 9, "Guest")])
 
 
 def test_a_stopped_refresh_resumes_and_equals_a_rebuild(spark, awkward, tmp_path):
     with stopping_before("feature_anime/.*2026-02"), pytest.raises(InterruptedError):
         refresh.refresh_features(spark, awkward, tmp_path)
     for job in (refresh.refresh_warehouse, refresh.refresh_features):
-        assert_same_rows(rows_of(job(spark, awkward, tmp_path)), query(awkward, job.__name__).fetchall())
+        assert_same_rows(job(spark, awkward, tmp_path), query(awkward, job.__name__))
     assert len(finished_writes(tmp_path)) == 3 * 11
     warehouse = Warehouse(spark, tmp_path)
-    assert_same_rows(rows_of(warehouse[FEATURES].read()), rows_of(stored_features(warehouse)))
+    assert_same_rows(warehouse[FEATURES].read(), stored_features(warehouse))
 
 
 def test_a_backfill_never_overwrites_a_title(spark, tmp_path):
@@ -107,7 +117,7 @@ def test_a_backfill_never_overwrites_a_title(spark, tmp_path):
 
     loads.backfill_casting_titles(spark, delivery(7), tmp_path)
     staged = loads.backfill_casting_titles(spark, delivery(1), tmp_path)
-    assert_same_rows(rows_of(staged.select("line_no", "anime_id")), [(0, 7), (7, 7), (1, 1)])
+    assert_same_rows(staged.select("line_no", "anime_id"), [(0, 7), (7, 7), (1, 1)])
 
 
 def test_valid_and_rejected_rows_together_are_the_input(spark, awkward, tmp_path):
@@ -116,7 +126,7 @@ def test_valid_and_rejected_rows_together_are_the_input(spark, awkward, tmp_path
     assert not list(tmp_path.iterdir())
     audits.constraint_violations(spark, awkward, tmp_path)
     saved = load_parquet(spark, tmp_path / "checked_entities", FEEDS["entities"].schema)
-    assert_same_rows(rows_of(saved.drop("verdict")), query(awkward, "entities").fetchall())
+    assert_same_rows(saved.drop("verdict"), query(awkward, "entities"))
     assert {path.name for path in tmp_path.rglob("verdict=*")} == {"verdict=valid", "verdict=rejected"}
 
 
@@ -128,7 +138,7 @@ def test_profile_counts_nulls_markers_and_values(spark, source):
             nulls = sum(row[at] is None for row in rows)
             markers = sum(row[at] is not None and str(row[at]) in MISSING_MARKERS for row in rows)
             expected.append((feed.name, name, at + 1, kind, len(rows), nulls, markers, len(rows) - nulls - markers))
-    assert_same_rows(rows_of(audits.profile_raw_tables(spark, source)), expected)
+    assert_same_rows(audits.profile_raw_tables(spark, source), expected)
 
 
 def test_preview_shows_the_first_lines(spark, awkward):

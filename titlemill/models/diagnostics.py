@@ -78,7 +78,9 @@ def _squared_steps(rows: DataFrame, key: str, n: int) -> float:
     prefix_bits = min(max((n >> 20).bit_length(), 6), 16)
     stretches = rows.selectExpr("*", f"shiftright({SHUFFLE_HASH}, {HASH_BITS - prefix_bits}) AS stretch")
     order = Window.partitionBy("stretch").orderBy(SHUFFLE_HASH, key)
-    neighbours = stretches.withColumns({"before": F.lag("residual").over(order), "after": F.lead("residual").over(order)})
+    neighbours = stretches.withColumns(
+        {"before": F.lag("residual").over(order), "after": F.lead("residual").over(order)}
+    )
     summaries = neighbours.groupBy("stretch").agg(
         F.expr("coalesce(sum(pow(residual - before, 2)), 0) AS steps"),
         F.expr("max(residual) FILTER (WHERE before IS NULL) AS first"),

@@ -14,7 +14,9 @@ from titlemill.sources.parquet_files import load_parquet, save_parquet
 _TERMS = "position int, name string, column string, level string, weight double"
 
 
-def save_linear_model(spark: SparkSession, model: LinearModel, features: Sequence[Feature], folder: str, run: str = "") -> None:
+def save_linear_model(
+    spark: SparkSession, model: LinearModel, features: Sequence[Feature], folder: str, run: str = ""
+) -> None:
     """Write one row per term, the intercept first. A feature that the fit left out has a null weight."""
     terms = [(0, INTERCEPT, None, None, model.intercept)]
     terms += [(position, *feature, model.weights.get(feature.column)) for position, feature in enumerate(features, 1)]

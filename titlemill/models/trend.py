@@ -106,7 +106,8 @@ def fit_planes(rows: DataFrame, by: Sequence[str], first: str, second: str, labe
         "second_coef": "w_b",
         "r2": "try_divide(coalesce(w_a, 0) * s_ay + coalesce(w_b, 0) * s_by, s_yy)",
     }
-    return solved.selectExpr(*by, "n", *(f"IF(n >= {min_rows}, {sql}, NULL) AS {name}" for name, sql in results.items()))
+    reported = [f"IF(n >= {min_rows}, {figure}, NULL) AS {name}" for name, figure in results.items()]
+    return solved.selectExpr(*by, "n", *reported)
 
 
 def _poisson_draw(chance: str) -> str:

@@ -25,7 +25,7 @@ def value_ranges(rows: DataFrame, *names: str) -> dict[str, tuple[float, float]]
 def count_grid(rows: DataFrame, axes: Mapping[str, EqualBins], count: str) -> DataFrame:
     """The number of rows in each occupied cell, with a column ``<name>_bin`` for each axis."""
     cells = [bins.number_of(name).alias(f"{name}_bin") for name, bins in axes.items()]
-    return rows.groupBy(*cells).agg(F.expr(f"count(*) AS {count}"))
+    return rows.groupBy(*cells).agg(F.count("*").alias(count))
 
 
 def histogram(rows: DataFrame, name: str, count: str) -> DataFrame:
@@ -44,8 +44,9 @@ def histogram(rows: DataFrame, name: str, count: str) -> DataFrame:
 
     hits = rows.where(f"{name} IS NOT NULL").select(bins.number_of(name).alias("bin_no"), F.expr("1 AS hit"))
     every_bin = spark.range(1, bins.count + 1).selectExpr("int(id) AS bin_no", "0 AS hit")
-    counted = hits.union(every_bin).groupBy("bin_no").agg(F.expr(f"sum(hit) AS {count}"))
-    return counted.select("bin_no", bins.edge("bin_no - 1").alias("bin_low"), bins.edge("bin_no").alias("bin_high"), count)
+    counted = hits.union(every_bin).groupBy("bin_no").agg(F.sum("hit").alias(count))
+    edges = bins.edge("bin_no - 1").alias("bin_low"), bins.edge("bin_no").alias("bin_high")
+    return counted.select("bin_no", *edges, count)
 
 
 def kernel_density(rows: DataFrame, name: str, points: int = 200) -> DataFrame:

@@ -47,6 +47,11 @@ class TableSpec:
         return self.fields[self.columns.index(name)]
 
 
+def fields(**types: str) -> tuple[Field, ...]:
+    """Fields without constraints, given as ``name="type"``."""
+    return tuple(Field(name, kind) for name, kind in types.items())
+
+
 def first_violation(spec: TableSpec) -> Column:
     """The first constraint that a row breaks, such as ``title: too_long``; null if it breaks none."""
     branches = " ".join(f"WHEN {broken} THEN '{name}: {reason}'" for name, reason, broken in _checks(spec))

@@ -15,7 +15,7 @@ def new_entries(labels: DataFrame, dictionary: DataFrame, key: str, name: str, i
     Each unseen ``key`` is entered under its smallest ``name``. Ids go on from the highest stored one,
     without gaps, in the order of those names; stored entries are left alone.
     """
-    spellings = labels.groupBy(key).agg(F.expr(f"min({name}) AS {name}"))
+    spellings = labels.groupBy(key).agg(F.min(name).alias(name))
     highest = dictionary.agg(F.max(id_column)).first()[0] or 0
     numbered = number_rows(unseen(spellings, dictionary, [key]), [name], id_column)
     return numbered.withColumn(id_column, F.expr(f"{id_column} + {highest}"))

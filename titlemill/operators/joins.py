@@ -42,7 +42,7 @@ def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFr
 def side_sizes(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Each key of either side, with its number of rows on the left (``lefts``) and right (``rights``)."""
     sides = left.selectExpr(on, "true AS is_left").union(right.selectExpr(on, "false AS is_left"))
-    return sides.groupBy(on).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    return sides.groupBy(on).agg(F.count_if("is_left").alias("lefts"), F.expr("count_if(NOT is_left) AS rights"))
 
 
 def fanout_join(
@@ -61,9 +61,10 @@ def fanout_join(
     """
     per_tile = min(_SAMPLED_PER_TILE, tile_rows)
     highest_hash = 2**64 * per_tile // tile_rows - 2**63 - 1
-    samples = (rows.where(f"xxhash64({on}, {by}) <= {highest_hash}") for rows, by in ((left, left_by), (right, right_by)))
+    left_sample = left.where(f"xxhash64({on}, {left_by}) <= {highest_hash}")
+    right_sample = right.where(f"xxhash64({on}, {right_by}) <= {highest_hash}")
     hot = (
-        side_sizes(*samples, on)
+        side_sizes(left_sample, right_sample, on)
         .where(f"greatest(lefts, rights) > {per_tile}")
         .orderBy(F.expr("-(lefts + 1D) * (rights + 1D)"), on)
         .limit(MAX_HOT_KEYS)

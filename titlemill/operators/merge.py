@@ -89,7 +89,7 @@ def patch_values(rows: DataFrame, corrections: DataFrame, key: str) -> DataFrame
 
 def backfill(rows: DataFrame, source: DataFrame, on: str, column: str) -> DataFrame:
     """The rows whose null ``column`` can be filled, with the smallest value ``source`` has for their ``on``."""
-    smallest = source.groupBy(on).agg(F.expr(f"min({column}) AS {column}"))
+    smallest = source.groupBy(on).agg(F.min(column).alias(column))
     return lookup_join(rows.where(f"{column} IS NULL").drop(column), smallest, on).selectExpr(*rows.columns)
 
 

@@ -39,7 +39,7 @@ def frequent_pairs(
     else:
         meetings = _meetings_around_crowds(left, right, materialize(crowded), group, members, min_groups)
         meetings = meetings.where(condition)
-    pairs = meetings.groupBy(*members).agg(F.expr("count(*) AS shared"), *measures)
+    pairs = meetings.groupBy(*members).agg(F.count("*").alias("shared"), *measures)
     return pairs.where(f"shared >= {min_groups}")
 
 

@@ -15,10 +15,11 @@ from titlemill.operators.ranking import top_k
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its place and type, and how many cells are null, marked missing or present."""
-    counts = [F.expr("count(*) AS row_count")]
+    counts = [F.count("*").alias("row_count")]
     entries = []
     for number, (name, kind) in enumerate(rows.dtypes, start=1):
-        counts += [F.expr(f"count(`{name}`) AS filled_{number}"), F.count(_present(name, kind)).alias(f"present_{number}")]
+        counts.append(F.count(f"`{name}`").alias(f"filled_{number}"))
+        counts.append(F.count(_present(name, kind)).alias(f"present_{number}"))
         entries.append(
             F.struct(
                 F.lit(name).alias("column_name"),

@@ -30,8 +30,8 @@ class Distribution:
         self._by = [f"grp.{name} AS {name}" for name in by]
         group = f"struct({', '.join(by)})" if by else "0"
         values = rows.where(f"{value} IS NOT NULL").selectExpr(f"{group} AS grp", f"double({value}) AS value")
-        counted = values.groupBy("grp", "value").agg(F.expr("count(*) AS weight"))
-        self._values = running_total(counted, ["grp"], "value", "weight", "reached")
+        counted = values.groupBy("grp", "value").agg(F.count("*").alias("weight"))
+        self._values = running_total(counted, "grp", "value", "weight")
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group, its size ``n`` and each named quantile p, interpolated at position p(n - 1)."""
@@ -64,13 +64,12 @@ class Distribution:
             return f"min(value) FILTER (WHERE reached > {position})"
 
         def quantile(share: float) -> str:
-            position, group_position = (f"{sql_double(share)} * ({n} - 1)" for n in ("n", "max(n)"))
+            position, group_position = (f"{sql_double(share)} * ({n} - 1)" for n in ("total", "max(total)"))
             below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
             return f"{below} + ({above} - {below}) * ({group_position} - floor({group_position}))"
 
-        sizes = self._values.groupBy("grp").agg(F.expr("sum(weight) AS n"))
         figures = [F.expr(f"{quantile(share)} AS {name}") for name, share in shares.items()]
-        return lookup_join(self._values, sizes, "grp").groupBy("grp").agg(F.expr("max(n) AS n"), *figures)
+        return self._values.groupBy("grp").agg(F.max("total").alias("n"), *figures)
 
     def _fences(self) -> DataFrame:
         reach = f"{sql_double(FENCE_FACTOR)} * (q3 - q1)"

@@ -40,23 +40,27 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     return rows.select(place.alias("place"), "*").where(f"place <= {k}")
 
 
-def running_total(rows: DataFrame, by: Sequence[str], order: str, weight: str, total: str) -> DataFrame:
-    """Add ``total``: the sum of ``weight`` over the group's rows up to this one. ``order`` must not tie."""
-    ranged = rows.repartitionByRange(*by, order)
-    sliced = materialize(ranged.selectExpr("*", f"struct({', '.join([*by, 'spark_partition_id() AS part'])}) AS slice"))
+def running_total(rows: DataFrame, group: str, order: str, weight: str) -> DataFrame:
+    """Add the sum of ``weight`` that the group has ``reached`` with this row, and the group's ``total``.
+
+    ``order`` must not tie within a group.
+    """
+    ranged = rows.repartitionByRange(group, order)
+    sliced = materialize(ranged.selectExpr("*", f"struct({group}, spark_partition_id() AS part) AS slice"))
+    slices = sliced.groupBy("slice").agg(F.sum(weight).alias("size"), F.expr(f"slice.{group} AS owner"))
+    totals = slices.withColumn("total", F.sum("size").over(Window.partitionBy("owner")))
     in_slice = Window.partitionBy("slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = _earlier_slices(sliced.groupBy("slice").agg(F.sum(weight).alias("size")), [f"slice.{g}" for g in by])
     return (
-        sliced.withColumn(total, F.sum(weight).over(in_slice))
-        .join(offsets, "slice")
-        .selectExpr(*rows.columns, f"earlier + {total} AS {total}")
+        sliced.withColumn("in_slice", F.sum(weight).over(in_slice))
+        .join(_earlier_slices(totals, ["owner"]), "slice")
+        .selectExpr(*rows.columns, "earlier + in_slice AS reached", "total")
     )
 
 
 def _number_slices(rows: DataFrame, slice_id: str, position: str) -> DataFrame:
     """Number rows that already stand in order within their slice, each slice being read by one task."""
     sliced = materialize(rows.selectExpr("*", f"{slice_id} AS slice", "monotonically_increasing_id() AS serial"))
-    slices = sliced.groupBy("slice").agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first_serial"))
+    slices = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
     # One row per task or file split: no more than Spark already lists in order to run the job.
     numbered = sliced.join(F.broadcast(_earlier_slices(slices)), "slice")
     return numbered.selectExpr(*(f"`{n}`" for n in rows.columns), f"earlier + serial - first_serial + 1 AS {position}")

@@ -29,13 +29,13 @@ def count_members(parents: DataFrame, key: str, relations: Sequence[Relation]) -
     """
     names = [name for relation in relations for name in relation.counts]
     members = union_all(_flag_members(relation, key) for relation in relations)
-    counts = members.groupBy(key).agg(*(F.expr(f"count_if({name}) AS {name}") for name in names))
+    counts = members.groupBy(key).agg(*(F.count_if(name).alias(name) for name in names))
     return parents.join(counts, key, "left").selectExpr(
         *parents.columns, *(f"coalesce({name}, 0) AS {name}" for name in names)
     )
 
 
 def _flag_members(relation: Relation, key: str) -> DataFrame:
-    flags = [F.expr(f"bool_or({condition}) AS {name}") for name, condition in relation.counts.items()]
+    flags = [F.bool_or(F.expr(condition)).alias(name) for name, condition in relation.counts.items()]
     links = relation.links.where(f"{relation.member} IS NOT NULL")
     return links.groupBy(key, relation.member).agg(*flags).drop(relation.member)

@@ -19,7 +19,7 @@ def approximate_percentiles(
     listed = ", ".join(map(str, percents))
     shares = ", ".join(f"{percent} / 100" for percent in percents)
     sketched = rows.groupBy(*by).agg(
-        F.expr(f"count({value}) AS n"), F.expr(f"percentile_approx({value}, array({shares}), {accuracy}) AS found")
+        F.count(value).alias("n"), F.expr(f"percentile_approx({value}, array({shares}), {accuracy}) AS found")
     )
     unpacked = sketched.selectExpr(*by, "n", f"inline(arrays_zip(array({listed}), found)) AS (pct, {value})")
     return unpacked.select(*by, "pct", "n", value)
@@ -34,12 +34,12 @@ def heavy_hitters(rows: DataFrame, value: str, by: Sequence[str], share: float)
     tracked = math.ceil(3.5 / (share / 4))
     values = rows.where(f"{value} IS NOT NULL").selectExpr("*", "spark_partition_id() AS task")
     parts = values.groupBy(*by, F.expr(f"task DIV {_TASKS_PER_MERGE}")).agg(
-        F.expr("count(*) AS part_rows"), F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS sketch")
+        F.count("*").alias("part_rows"), F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS sketch")
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)}) AS top"
     return (
         parts.groupBy(*by)
-        .agg(F.expr("sum(part_rows) AS column_rows"), F.expr(top))
+        .agg(F.sum("part_rows").alias("column_rows"), F.expr(top))
         .selectExpr(*by, f"inline(top) AS ({value}, approx_rows)", "column_rows")
         .where(f"approx_rows >= column_rows * {0.75 * share}")
     )

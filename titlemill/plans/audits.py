@@ -17,7 +17,7 @@ from titlemill.operators.joins import lookup_join
 from titlemill.operators.profile import head, profile_columns
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog
-from titlemill.session import concurrently
+from titlemill.session import concurrently, side_by_side
 from titlemill.sources import filesystem
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
@@ -51,7 +51,9 @@ def preview_raw_tables(spark: SparkSession, source: str, rows: int = 3) -> DataF
     return _preview(_as_stored(Exports(spark, source)), rows)
 
 
-def constraint_violations(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def constraint_violations(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """List each constraint that a raw title or entity row breaks, and save valid and rejected rows apart.
 
     If ``strict``, any violation fails the job before it writes.
@@ -64,8 +66,12 @@ def constraint_violations(spark: SparkSession, source: str, output: str | None =
     if strict and (found := _violations(checked).first()):
         raise ConstraintError(f"{found.table_name}, line {found.line_no}: {found.column_name} is {found.reason}")
     folder = output_folder(spark, output)
-    saves = [partial(save_parquet, rows, filesystem.join(folder, f"checked_{name}"), "verdict") for name, rows in checked.items()]
-    return _violations(dict(zip(checked, concurrently(spark, saves))))
+    with side_by_side(spark) as start:
+        saving = {
+            name: start(save_parquet, rows, filesystem.join(folder, f"checked_{name}"), "verdict")
+            for name, rows in checked.items()
+        }
+    return _violations({name: saved.result() for name, saved in saving.items()})
 
 
 def orphan_links(spark: SparkSession, source: str) -> DataFrame:
@@ -86,14 +92,14 @@ def orphan_links(spark: SparkSession, source: str) -> DataFrame:
     orphans = (
         named.where("missing_id IS NOT NULL")
         .groupBy("table_name", "column_name", "missing_id")
-        .agg(F.expr("count(*) AS link_rows"))
+        .agg(F.count("*").alias("link_rows"))
         .join(held, ["column_name", "missing_id"], "left_anti")
         .selectExpr("*", "column_name = 'anime_id' AS is_title")
     )
-    listed = exports[TITLE_FEED].selectExpr("true AS is_title", "anime_id AS missing_id").union(
-        exports[ENTITY_FEED].selectExpr("false", "entity_id")
-    )
-    return orphans.join(listed.distinct().selectExpr("*", "true AS listed"), ["is_title", "missing_id"], "left").selectExpr(
+    title_ids = exports[TITLE_FEED].selectExpr("true AS is_title", "anime_id AS missing_id")
+    entity_ids = exports[ENTITY_FEED].selectExpr("false AS is_title", "entity_id AS missing_id")
+    listed = title_ids.union(entity_ids).distinct().withColumn("listed", F.lit(True))
+    return orphans.join(listed, ["is_title", "missing_id"], "left").selectExpr(
         "table_name", "column_name", "missing_id", "link_rows", "listed IS NOT NULL AS was_listed"
     )
 
@@ -128,13 +134,14 @@ def link_load_funnel(spark: SparkSession, source: str) -> DataFrame:
 def entity_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find the entity ids that are listed in conflicting versions, with the version that loading keeps."""
     rows = cleaning.accepted(cleaning.entity_rows(Exports(spark, source)[ENTITY_FEED]))
-    versions = rows.groupBy(*schema.ENTITIES.columns).agg(F.expr("count(*) AS n"), F.expr("min(line_no) AS line_no"))
-    totals = ["count(*) AS versions", "max(line_no) AS winning_line"]
-    contested = versions.groupBy("entity_id").agg(*map(F.expr, totals)).where("versions > 1")
+    versions = rows.groupBy(*schema.ENTITIES.columns).agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
+    totals = versions.groupBy("entity_id").agg(F.count("*").alias("versions"), F.max("line_no").alias("winning_line"))
+    # Few ids are contested, and only they are worth the costlier distinct counts.
+    contested = totals.where("versions > 1")
     return lookup_join(versions, contested, "entity_id").groupBy("entity_id").agg(
-        F.expr("sum(n) AS listings"),
-        F.expr("count(*) AS versions"),
-        F.expr("count(DISTINCT name) AS name_count"),
+        F.sum("n").alias("listings"),
+        F.count("*").alias("versions"),
+        F.count_distinct("name").alias("name_count"),
         F.count_distinct(fold("entity_type")).alias("type_count"),
         F.expr("max(entity_type) FILTER (WHERE line_no = winning_line) AS winning_type"),
         F.expr("max(name) FILTER (WHERE line_no = winning_line) AS winning_name"),
@@ -156,7 +163,7 @@ def coercion_losses(spark: SparkSession, source: str) -> DataFrame:
         .selectExpr("*", loss)
         .where("loss IS NOT NULL")
         .groupBy("column_name", "raw_value", "loss")
-        .agg(F.expr("count(*) AS row_count"), F.expr("min(line_no) AS first_line_no"))
+        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
     )
 
 
@@ -174,7 +181,10 @@ def _as_stored(exports: Exports) -> dict[str, DataFrame]:
 
 
 def _preview(tables: dict[str, DataFrame], rows: int) -> DataFrame:
-    heads = {name: head(t, ["line_no"] if "line_no" in t.columns else t.columns, rows) for name, t in tables.items()}
+    heads = {
+        name: head(table, ["line_no"] if "line_no" in table.columns else table.columns, rows)
+        for name, table in tables.items()
+    }
     return stack(heads, "table_name")
 
 
@@ -185,12 +195,12 @@ def _with_violations(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], sp
 
 
 def _violations(checked: dict[str, DataFrame]) -> DataFrame:
-    rejected = {name: rows.where("verdict = 'rejected'") for name, rows in checked.items()}
-    return stack({name: rows.selectExpr("line_no", "inline(violations)") for name, rows in rejected.items()}, "table_name")
+    rejected = stack(checked, "table_name").where("verdict = 'rejected'")
+    return rejected.select("table_name", "line_no", F.inline("violations"))
 
 
 def _funnel(rows: DataFrame, keys: tuple[str, ...], parents: dict[str, DataFrame]) -> DataFrame:
-    links = rows.groupBy(*keys, REASON).agg(F.expr("count(*) AS n"), F.expr(f"{REASON} IS NULL AS complete"))
+    links = rows.groupBy(*keys, REASON).agg(F.count("*").alias("n"), F.expr(f"{REASON} IS NULL AS complete"))
     return mark_orphans(links, parents).selectExpr(
         "coalesce(sum(n), 0) AS raw_rows",
         "coalesce(sum(n) FILTER (WHERE NOT complete), 0) AS incomplete_rows",

@@ -27,9 +27,11 @@ from titlemill.sources.scratch import materialize_apart
 
 
 class Catalog(Protocol):
-    """The warehouse's tables as DataFrames, and ``castings``: the voice credits without their titles.
+    """The warehouse's tables as DataFrames, with the voice credits in two narrower forms.
 
-    Of a master, count only on id and name; of ``genre_id``, only that it ties ``genre_links`` to ``genres``.
+    ``castings`` are the distinct credits without their titles. ``casts`` link titles to people, possibly
+    more than once, and say whether the part ``is_japanese``. Of a master, count only on id and name; of
+    ``genre_id``, only that it ties ``genre_links`` to ``genres``.
     """
 
     titles: DataFrame
@@ -41,7 +43,7 @@ class Catalog(Protocol):
     credits: DataFrame
     appearances: DataFrame
     castings: DataFrame
-    voice_credits: DataFrame
+    casts: DataFrame
 
 
 def is_warehouse(spark: SparkSession, source: str) -> bool:
@@ -59,6 +61,10 @@ def open_catalog(spark: SparkSession, source: str, check_titles: bool = True) ->
     return ExportCatalog(Exports(spark, source), check_titles)
 
 
+def casts_of(voice_credits: DataFrame) -> DataFrame:
+    return voice_credits.selectExpr("anime_id", "person_id", f"{schema.IS_JAPANESE} AS is_japanese")
+
+
 class StoredCatalog:
     """What a warehouse holds at the time of opening."""
 
@@ -71,8 +77,9 @@ class StoredCatalog:
         self.voice_actors = warehouse[schema.VOICE_ACTORS].read()
         self.credits = warehouse[schema.CREDITS].read()
         self.appearances = warehouse[schema.APPEARANCES].read()
-        self.voice_credits = warehouse[schema.VOICE_CREDITS].read()
-        self.castings = self.voice_credits.groupBy(*cleaning.CASTING_KEYS).agg(F.expr("min(language) AS language"))
+        voice_credits = warehouse[schema.VOICE_CREDITS].read()
+        self.castings = voice_credits.groupBy(*cleaning.CASTING_KEYS).agg(F.min("language").alias("language"))
+        self.casts = casts_of(voice_credits)
 
 
 class ExportCatalog:
@@ -89,9 +96,10 @@ class ExportCatalog:
     @cached_property
     def loaded_listings(self) -> DataFrame:
         """The listing that each title is loaded from, with its ``line_no`` and ``raw_start_date``."""
+        rows = cleaning.title_rows(self._exports[TITLE_FEED], keep_raw=["start_date"])
         # A flag, unlike the reason's text, has a fixed width, so picking only numbers needs no sort.
-        rows = cleaning.title_rows(self._exports[TITLE_FEED]).selectExpr("*", f"{REASON} IS NULL AS accepted")
-        return first_per_key(rows, schema.TITLES.keys, "line_no").where("accepted")
+        flagged = rows.withColumn("accepted", F.isnull(REASON))
+        return first_per_key(flagged, schema.TITLES.keys, "line_no").where("accepted")
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -100,7 +108,7 @@ class ExportCatalog:
     @cached_property
     def genres(self) -> DataFrame:
         labels = cleaning.genre_labels(self._exports[GENRE_FEED].select("genre").distinct())
-        return labels.groupBy(F.expr("genre_key AS genre_id")).agg(F.expr("min(genre_name) AS genre_name"))
+        return labels.groupBy(F.expr("genre_key AS genre_id")).agg(F.min("genre_name").alias("genre_name"))
 
     @cached_property
     def genre_links(self) -> DataFrame:
@@ -122,22 +130,23 @@ class ExportCatalog:
 
     @cached_property
     def credits(self) -> DataFrame:
-        rows = only_known(cleaning.accepted(cleaning.credit_rows(self._exports[CREDIT_FEED])), self.companies, "company_id")
-        return self._of_titles(_first_links(rows, schema.CREDITS.keys))
+        rows = cleaning.credit_rows(self._exports[CREDIT_FEED])
+        return self._of_titles(only_known(_first_links(rows, schema.CREDITS.keys), self.companies, "company_id"))
 
     @cached_property
     def appearances(self) -> DataFrame:
-        rows = cleaning.accepted(cleaning.appearance_rows(self._exports[APPEARANCE_FEED]))
+        rows = cleaning.appearance_rows(self._exports[APPEARANCE_FEED])
         return self._of_titles(only_known(_first_links(rows, schema.APPEARANCES.keys), self.characters, "character_id"))
 
     @cached_property
     def castings(self) -> DataFrame:
-        rows = cleaning.accepted(cleaning.casting_rows(self._exports[CASTING_FEED]))
+        rows = cleaning.casting_rows(self._exports[CASTING_FEED])
         return only_known(_first_links(rows, cleaning.CASTING_KEYS), self.voice_actors, "person_id")
 
     @cached_property
-    def voice_credits(self) -> DataFrame:
-        return cleaning.credit_voices(self.appearances.drop("role"), self.castings)
+    def casts(self) -> DataFrame:
+        voices = cleaning.voices(cleaning.accepted(cleaning.casting_rows(self._exports[CASTING_FEED])))
+        return cleaning.credit_voices(self.appearances, only_known(voices, self.voice_actors, "person_id"))
 
     @cached_property
     def _staged(self) -> dict[str, DataFrame]:
@@ -153,4 +162,5 @@ class ExportCatalog:
 
 
 def _first_links(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return first_per_key(rows.drop("export_date"), keys, "line_no").drop("line_no")
+    """Repeats go before any join: they compress so well that Spark would not notice them as skew."""
+    return first_per_key(cleaning.accepted(rows).drop("export_date"), keys, "line_no").drop("line_no")

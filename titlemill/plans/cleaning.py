@@ -22,6 +22,7 @@ from titlemill.plans.schema import (
     CREDITS,
     ENTITIES,
     GENRES,
+    IS_JAPANESE,
     MASTER_TYPES,
     TITLES,
     VOICE_CREDITS,
@@ -46,16 +47,18 @@ def without_markers(raw: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
     return raw.withColumns(cleaned | {f"raw_{name}": F.expr(name) for name in keep_raw})
 
 
-def title_rows(anime: DataFrame) -> DataFrame:
-    """Title listings in the table's types. ``raw_start_date`` keeps the cell that the date was read from."""
-    return without_markers(anime, keep_raw=["start_date"]).withColumns({
+def title_rows(anime: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
+    """Title listings in the table's types. ``keep_raw`` columns stay as ``raw_<name>`` too."""
+    converted = without_markers(anime, keep_raw).withColumns({
         REASON: first_violation(TITLES),
         "score": F.expr("try_cast(score AS DECIMAL(4, 2))"),
         "mal_rank": F.expr("rank"),
         "start_date": calendar_date("start_date"),
         "end_date": calendar_date("end_date"),
         "episodes": int_or_zero("episodes"),
-    }).selectExpr(*TITLES.columns, "line_no", "export_date", "raw_start_date", REASON)
+    })
+    kept = [f"raw_{name}" for name in keep_raw]
+    return converted.selectExpr(*TITLES.columns, "line_no", "export_date", *kept, REASON)
 
 
 def first_listings(titles: DataFrame) -> DataFrame:
@@ -134,6 +137,11 @@ def casting_rows(anime_voice_actors: DataFrame) -> DataFrame:
     )
 
 
+def voices(castings: DataFrame) -> DataFrame:
+    """One row per character and person, and whether any of their castings ``is_japanese``."""
+    return castings.groupBy("character_id", "person_id").agg(F.bool_or(F.expr(IS_JAPANESE)).alias("is_japanese"))
+
+
 def credit_voices(appearances: DataFrame, castings: DataFrame) -> DataFrame:
     """Castings name no title, so each is credited on every title that its character appears in."""
     return fanout_join(appearances, castings, "character_id", left_by="anime_id", right_by="person_id")

@@ -6,20 +6,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.parsing import nan_to_null
-from titlemill.models.encoding import Feature, columns_of, find_indicators, numeric_features, standardized, with_indicators
+from titlemill.models.encoding import (
+    Feature,
+    columns_of,
+    find_indicators,
+    numeric_features,
+    standardized,
+    with_indicators,
+)
 from titlemill.models.linear import LeastSquares
 from titlemill.models.moments import Moments, moments_by
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
 from titlemill.plans.features import define_view, title_features
 from titlemill.plans.measures import LOG_MEMBERS
-from titlemill.session import concurrently, small_frame
+from titlemill.session import side_by_side, small_frame
 from titlemill.sources import filesystem
 from titlemill.sources.csv_files import save_report
 from titlemill.sources.scratch import materialize, output_folder
@@ -28,13 +35,13 @@ from titlemill.sources.versions import VersionedFolder
 KEY = "anime_id"
 LABEL = "log_members"
 BASE_FEATURES = ("score", "genre_count", "producer_count", "studio_count", "voice_actor_count", "year")
+FURTHER_CANDIDATES = ("company_count", "japanese_va_count", "episodes")
 IS_USABLE = "score IS NOT NULL AND start_date IS NOT NULL AND type IS NOT NULL AND members >= 0"
-TEST_SHARE = Fraction(1, 5)
-SEED = 42
 
 # This type's audience does not differ significantly from the baseline's, so it gets no term of its own.
 BASELINE_LIKE_TYPE = "TV Special"
 
+SAVED_SETS = "dataset"
 _FEATURE_LIST = "position int, name string, column string, level string"
 
 
@@ -49,51 +56,61 @@ class SplitMoments(NamedTuple):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Titles with their ``split``, label and one numeric column for each of ``all_features``."""
+    """Titles with their ``split``, their label and one numeric column for each of ``all_features``."""
 
     rows: DataFrame
     all_features: Sequence[Feature]
 
     @classmethod
-    def of(cls, features: DataFrame, also: Sequence[str] = (), test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Dataset:
+    def of(
+        cls, features: DataFrame, also: Sequence[str] = (), test_share: Fraction = Fraction(1, 5), seed: int = 42
+    ) -> Dataset:
         """Encode and split the titles of a feature table that have a score, date, type and audience.
 
         ``also`` names further numeric columns to keep.
         """
-        derived = {"year": F.expr("year(start_date)"), LABEL: F.expr(LOG_MEMBERS), SHUFFLE_HASH: shuffle_hash(KEY, seed)}
+        usable = features.where(IS_USABLE).withColumns({
+            "year": F.year("start_date"),
+            LABEL: F.expr(LOG_MEMBERS),
+            SHUFFLE_HASH: shuffle_hash(KEY, seed),
+        })
         numbers = [f"double({name}) AS {name}" for name in (*BASE_FEATURES, *also, LABEL)]
-        rows = materialize(features.where(IS_USABLE).withColumns(derived).selectExpr(KEY, SHUFFLE_HASH, "type", *numbers))
+        rows = materialize(usable.selectExpr(KEY, SHUFFLE_HASH, "type", *numbers))
 
-        order = ShuffledOrder(rows, KEY)
-        indicators, is_test = concurrently(rows.sparkSession, [
-            partial(find_indicators, rows, "type"),
-            lambda: order.is_among_first(math.ceil(order.size * test_share)),
-        ])
-        split = F.when(is_test, "test").otherwise("train")
-        encoded = with_indicators(rows, "type", indicators).withColumn("split", split)
-        return cls(encoded, [*numeric_features(BASE_FEATURES), *indicators])
+        with side_by_side(rows.sparkSession) as start:
+            indicators = start(find_indicators, rows, "type")
+            order = ShuffledOrder(rows, KEY)
+            split = F.when(order.is_among_first(math.ceil(order.size * test_share)), "test").otherwise("train")
+        encoded = with_indicators(rows, "type", indicators.result())
+        return cls(encoded.withColumn("split", split), [*numeric_features(BASE_FEATURES), *indicators.result()])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Dataset:
         """Read the sets that ``save`` last wrote. Unreadable features become 0; labels are never filled."""
         path = VersionedFolder(spark, folder).latest()
-        listed = spark.read.schema(_FEATURE_LIST).parquet(filesystem.join(path, "feature_columns"))
-        features = [Feature(*entry) for _, *entry in sorted(listed.collect())]
-        train, test = (spark.read.parquet(filesystem.join(path, split)) for split in ("train", "test"))
+        listed = spark.read.schema(_FEATURE_LIST).parquet(f"{path}/feature_columns", f"{path}/left_out_columns")
+        features = [Feature(row.name, row.column, row.level) for row in sorted(listed.collect())]
         coerced = {name: F.coalesce(nan_to_null(name), F.lit(0.0)) for name in columns_of(features)}
-        return cls(train.unionByName(test).withColumns(coerced | {LABEL: nan_to_null(LABEL)}), features)
+        rows = spark.read.parquet(f"{path}/train", f"{path}/test")
+        return cls(rows.withColumns(coerced | {LABEL: nan_to_null(LABEL)}), features)
 
     def save(self, folder: str, run: str = "") -> None:
-        """Replace the saved sets and their ordered feature list. Readers see all three change at once."""
+        """Replace the saved sets and their ordered feature list. Readers see all of them change at once."""
         spark = self.rows.sparkSession
-        columns = [KEY, SHUFFLE_HASH, "split", *self.columns, LABEL]
+
+        def listing(features: Sequence[Feature]) -> DataFrame:
+            entries = [(self.all_features.index(feature), *feature) for feature in features]
+            return small_frame(spark, entries, _FEATURE_LIST).coalesce(1)
+
         parts = {
-            "train": self.train.selectExpr(*columns),
-            "test": self.test.selectExpr(*columns),
-            "feature_columns": small_frame(spark, [(at, *f) for at, f in enumerate(self.features, 1)], _FEATURE_LIST).coalesce(1),
+            "train": self.train,
+            "test": self.test,
+            "feature_columns": listing(self.features),
+            "left_out_columns": listing([feature for feature in self.all_features if feature not in self.features]),
         }
-        with VersionedFolder(spark, folder).writing(run=run) as path:
-            concurrently(spark, [partial(rows.write.parquet, filesystem.join(path, name)) for name, rows in parts.items()])
+        with VersionedFolder(spark, folder).writing(run=run) as path, side_by_side(spark) as start:
+            for name, rows in parts.items():
+                start(rows.write.parquet, f"{path}/{name}")
 
     @property
     def features(self) -> list[Feature]:
@@ -128,18 +145,15 @@ class Dataset:
         return next((feature.name for feature in self.all_features if feature.column == column), column)
 
 
-def open_dataset(spark: SparkSession, source: str, also: Sequence[str] = ()) -> Dataset:
-    """The dataset of a warehouse or of raw exports, kept in scratch space only."""
-    return Dataset.of(title_features(spark, source), also)
-
-
 def make_dataset(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn the feature view into saved training and test sets, and give their rows as read back."""
-    folder = output_folder(spark, output, "dataset")
-    Dataset.of(define_view(title_features(spark, source))).save(folder)
-    saved = Dataset.load(spark, folder)
-    indicators = [F.when(F.expr(f"{f.column} = 1"), f.name) for f in saved.features if f.level is not None]
-    type_feature = F.coalesce(*indicators, F.expr("string(NULL)")).alias("type_feature")
+    """Turn the feature view into saved training and test sets, and give their rows as read back.
+
+    The model jobs accept ``output`` as their source, and then skip all work up to the sets.
+    """
+    saved = save_dataset(title_features(spark, source), output_folder(spark, output))
+    indicators = [feature for feature in saved.features if feature.level is not None]
+    names = [F.when(F.expr(f"{feature.column} = 1"), feature.name) for feature in indicators]
+    type_feature = F.coalesce(*names, F.expr("string(NULL)")).alias("type_feature")
     return saved.rows.select(KEY, "split", *BASE_FEATURES, type_feature, LABEL)
 
 
@@ -151,3 +165,26 @@ def standardize_features(spark: SparkSession, source: str, output: str | None =
     scaler = small_frame(spark, figures, "feature string, mean double, deviation double")
     save_report(scaler, output_folder(spark, output, "scaler"))
     return dataset.rows.select(KEY, "split", *standardized(learnt, BASE_FEATURES))
+
+
+def has_saved_sets(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, filesystem.join(folder, SAVED_SETS))
+
+
+def open_dataset(spark: SparkSession, source: str, also: Sequence[str] = ()) -> Dataset:
+    """The sets saved in ``source``; without any, those of its catalogue, kept in scratch space.
+
+    ``also`` names those of the ``FURTHER_CANDIDATES`` that the caller needs.
+    """
+    if has_saved_sets(spark, source):
+        return Dataset.load(spark, filesystem.join(source, SAVED_SETS))
+    return Dataset.of(title_features(spark, source), also)
+
+
+def save_dataset(features: DataFrame, output: str, run: str = "") -> Dataset:
+    """Save the sets of a feature table in ``output``, unless this run already has, and read them back."""
+    folder = VersionedFolder(features.sparkSession, filesystem.join(output, SAVED_SETS))
+    view = define_view(features)
+    if not folder.has_run(run):
+        Dataset.of(view, FURTHER_CANDIDATES).save(folder.path, run)
+    return Dataset.load(folder.spark, folder.path)

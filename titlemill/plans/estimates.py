@@ -31,11 +31,12 @@ def approx_studio_cast(spark: SparkSession, source: str) -> DataFrame:
     the product of studios, characters and voices is never formed.
     """
     catalog = open_catalog(spark, source)
-    merged = F.expr("hll_union_agg(people, true) AS people")
-    of_character = catalog.castings.groupBy("character_id").agg(F.expr(f"hll_sketch_agg(person_id, {_SKETCH_BITS}) AS people"))
+    sketched = F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people")
+    merged = F.hll_union_agg("people", allowDifferentLgConfigK=True).alias("people")
+    of_character = catalog.castings.groupBy("character_id").agg(sketched)
     of_title = lookup_join(catalog.appearances, of_character, "character_id").groupBy("anime_id").agg(merged)
     credits = lookup_join(catalog.credits.where(IS_STUDIO), of_title, "anime_id", "left")
-    studios = credits.groupBy("company_id").agg(F.expr("count(*) AS titles"), merged)
+    studios = credits.groupBy("company_id").agg(F.count("*").alias("titles"), merged)
     return studios.selectExpr("company_id", "titles", "coalesce(hll_sketch_estimate(people), 0) AS approx_people")
 
 

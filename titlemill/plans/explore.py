@@ -14,7 +14,7 @@ from titlemill.operators.ranking import with_place
 from titlemill.operators.rollup import count_members
 from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.features import COUNT_COLUMNS, company_counts, corrected_features, genre_counts, with_corrections
-from titlemill.plans.measures import AVG_LOG_MEMBERS, LOG_MEMBERS
+from titlemill.plans.measures import LOG_MEMBERS, avg_log_members
 from titlemill.session import small_frame
 from titlemill.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def popularity_outliers(spark: SparkSession, source: str) -> DataFrame:
 def popularity_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Mean log audience by year of first release, with corrected dates."""
     dated = with_corrections(open_catalog(spark, source).titles, source).where("year IS NOT NULL")
-    return with_place(dated.groupBy("year").agg(F.expr("count(*) AS titles"), F.expr(AVG_LOG_MEMBERS)), ["year"])
+    return with_place(dated.groupBy("year").agg(F.count("*").alias("titles"), avg_log_members()), ["year"])
 
 
 def popularity_scatter(spark: SparkSession, source: str, bin_height: float = 0.25) -> DataFrame:
@@ -68,7 +68,7 @@ def popularity_scatter(spark: SparkSession, source: str, bin_height: float = 0.2
     titles = count_members(_with_audience(catalog), "anime_id", relations)
     points = titles.unpivot("log_members", ["genre_count", "producer_count"], "feature", "x")
     y_bin = F.expr(f"int(floor(log_members / {bin_height})) AS y_bin")
-    return points.groupBy("feature", "x", y_bin).agg(F.expr("count(*) AS titles"))
+    return points.groupBy("feature", "x", y_bin).agg(F.count("*").alias("titles"))
 
 
 def producer_trend_line(spark: SparkSession, source: str) -> DataFrame:

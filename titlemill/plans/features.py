@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +10,11 @@ from titlemill.operators.constraints import Field, TableSpec
 from titlemill.operators.merge import patch_values
 from titlemill.operators.rollup import Relation, count_members
 from titlemill.plans import cleaning, schema
-from titlemill.plans.catalog import open_catalog
+from titlemill.plans.catalog import casts_of, open_catalog
 from titlemill.plans.loads import open_warehouse
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import concurrently
+from titlemill.session import side_by_side
 from titlemill.sources import filesystem
 from titlemill.sources.csv_files import load_csv, save_csv
 from titlemill.sources.exports import DATE_FIX_FEED, Exports
@@ -51,13 +50,9 @@ def export_features(spark: SparkSession, source: str, output: str | None = None)
     """
     folder = output_folder(spark, output)
     export_folder = filesystem.join(folder, "feature_export")
-    unusable = cleaning.rejected(cleaning.date_fix_rows(Exports(spark, source)[DATE_FIX_FEED]))
-    *_, set_aside = concurrently(spark, [
-        partial(save_csv, corrected_features(spark, source), export_folder),
-        partial(save_csv, unusable.drop("fixed_date"), filesystem.join(folder, "unusable_date_fixes")),
-        unusable.count,
-    ])
-    log.info("%d date corrections cannot be used and were set aside", set_aside)
+    with side_by_side(spark) as start:
+        start(_set_aside_unusable_fixes, Exports(spark, source), filesystem.join(folder, "unusable_date_fixes"))
+        save_csv(corrected_features(spark, source), export_folder)
     return load_csv(spark, export_folder, EXPORT_SCHEMA)
 
 
@@ -70,24 +65,31 @@ def company_counts(credits: DataFrame) -> Relation:
     return Relation(credits, "company_id", counts)
 
 
-def voice_counts(voice_credits: DataFrame) -> Relation:
-    return Relation(voice_credits, "person_id", {"voice_actor_count": "true", "japanese_va_count": schema.IS_JAPANESE})
+def voice_counts(casts: DataFrame) -> Relation:
+    return Relation(casts, "person_id", {"voice_actor_count": "true", "japanese_va_count": "is_japanese"})
 
 
-def feature_table(titles: DataFrame, genre_links: DataFrame, credits: DataFrame, voice_credits: DataFrame) -> DataFrame:
+def feature_table(titles: DataFrame, genre_links: DataFrame, credits: DataFrame, casts: DataFrame) -> DataFrame:
     """A company in two roles counts once in the total and once per role; a person counts once per title."""
-    relations = [genre_counts(genre_links), company_counts(credits), voice_counts(voice_credits)]
+    relations = [genre_counts(genre_links), company_counts(credits), voice_counts(casts)]
     return count_members(titles.selectExpr(*TITLE_COLUMNS), "anime_id", relations)
 
 
+def features_of_tables(
+    titles: DataFrame, genre_links: DataFrame, credits: DataFrame, voice_credits: DataFrame
+) -> DataFrame:
+    """The feature table of rows from the stored ``FEATURE_INPUTS``."""
+    return feature_table(titles, genre_links, credits, casts_of(voice_credits))
+
+
 def stored_features(warehouse: Warehouse) -> DataFrame:
-    return feature_table(*(warehouse[spec].read() for spec in FEATURE_INPUTS))
+    return features_of_tables(*(warehouse[spec].read() for spec in FEATURE_INPUTS))
 
 
 def title_features(spark: SparkSession, source: str) -> DataFrame:
     """The feature table of a warehouse or of raw exports, without storing anything."""
     catalog = open_catalog(spark, source, check_titles=False)
-    return feature_table(catalog.titles, catalog.genre_links, catalog.credits, catalog.voice_credits)
+    return feature_table(catalog.titles, catalog.genre_links, catalog.credits, catalog.casts)
 
 
 def corrected_features(spark: SparkSession, source: str) -> DataFrame:
@@ -106,3 +108,9 @@ def define_view(features: DataFrame) -> DataFrame:
     """Create or replace the view ``feature_anime``, and read it."""
     features.createOrReplaceTempView(FEATURES.name)
     return features.sparkSession.table(FEATURES.name)
+
+
+def _set_aside_unusable_fixes(exports: Exports, folder: str) -> None:
+    unusable = cleaning.rejected(cleaning.date_fix_rows(exports[DATE_FIX_FEED])).drop("fixed_date")
+    save_csv(unusable, folder)
+    log.info("%d date corrections cannot be used and were set aside", unusable.count())

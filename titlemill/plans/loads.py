@@ -10,16 +10,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.operators.constraints import Field, TableSpec
+from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.frames import count_rows, stack
 from titlemill.operators.merge import backfill, last_per_key
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog, is_warehouse
 from titlemill.plans.warehouse import LOADS, Warehouse, feeds_of
-from titlemill.session import concurrently, small_frame
+from titlemill.session import concurrently, side_by_side, small_frame
 from titlemill.sources.exports import CASTING_FEED, TITLE_FEED, Exports
 from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
@@ -28,22 +29,35 @@ log = logging.getLogger(__name__)
 
 STAGED_CASTINGS = TableSpec(
     "staged_castings",
-    (*(Field(name, "bigint") for name in ("line_no", "anime_id", "character_id", "person_id")), Field("language")),
+    fields(line_no="bigint", anime_id="bigint", character_id="bigint", person_id="bigint", language="string"),
     keys=("line_no",),
 )
 
 
+class LoadCounts(NamedTuple):
+    """The rows of a table's feed, those that a load set aside, and those that the table then holds."""
+
+    attempted: int
+    quarantined: int
+    stored: int
+
+
 def load_warehouse(
-    spark: SparkSession, source: str, output: str | None = None, recreate: bool = False, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    recreate: bool = False,
+    strict: bool = False,
+    by_position: bool = False,
 ) -> DataFrame:
     """Load all six exports into the ten tables, and give each table's source and stored row counts.
 
-    With ``recreate``, the tables start again empty. With ``strict``, an unreadable number or export date in
-    a CSV feed fails the load instead of counting as missing.
+    With ``recreate``, the tables start again empty. For CSV feeds, ``strict`` makes an unreadable number
+    fail the load instead of counting as missing, and ``by_position`` ignores what the headers say.
     """
     warehouse = Warehouse(spark, output_folder(spark, output))
-    counts = load_tables(Exports(spark, source, strict), warehouse, schema.TABLES, recreate)
-    audit = [(spec.name, counts[spec, "source"], counts[spec, "stored"]) for spec in schema.TABLES]
+    counts = load_tables(Exports(spark, source, strict, by_position), warehouse, schema.TABLES, recreate)
+    audit = [(spec.name, rows.attempted, rows.stored) for spec, rows in counts.items()]
     return small_frame(spark, audit, "table_name string, source_rows bigint, stored_rows bigint")
 
 
@@ -56,7 +70,7 @@ def load_titles_last_wins(spark: SparkSession, source: str, output: str | None =
     """Upsert titles in file order instead, so that the last acceptable listing of each wins."""
     exports = Exports(spark, source)
     exports.validate([TITLE_FEED])
-    rows = cleaning.title_rows(exports[TITLE_FEED]).drop("raw_start_date")
+    rows = cleaning.title_rows(exports[TITLE_FEED])
     winners = last_per_key(rows, schema.TITLES.keys, "line_no", apart=cleaning.IS_REJECTED)
     titles = KeyedTable(spark, output_folder(spark, output), schema.TITLES)
     titles.upsert(winners, f"{exports.fingerprint([TITLE_FEED])}-last-wins")
@@ -84,14 +98,10 @@ def load_entity_masters(spark: SparkSession, source: str, output: str | None = N
     """Split the staged entities by type into the character, voice-actor and company masters."""
     warehouse = _loaded(spark, source, output, schema.ENTITIES)
     staging = warehouse[schema.ENTITIES]
-    staged, run = staging.read(), f"staging-{staging.folder.versions()[-1].number}"
-
-    def fill(master: TableSpec) -> DataFrame:
-        warehouse[master].upsert(cleaning.route(staged, master), run)
-        return warehouse[master].read().withColumnRenamed(master.keys[0], "master_id")
-
-    filled = concurrently(spark, [partial(fill, master) for master in schema.MASTER_TYPES])
-    masters = stack({master.name: rows for master, rows in zip(schema.MASTER_TYPES, filled)}, "master")
+    with side_by_side(spark) as start:
+        for spec in schema.MASTER_TYPES:
+            start(warehouse[spec].upsert, cleaning.route(staging.read(), spec), f"{staging.runs()[-1]}-routed")
+    masters = stack_masters([warehouse[spec] for spec in schema.MASTER_TYPES])
     return masters.select("master", "master_id", "entity_type", "name", "image_url")
 
 
@@ -121,6 +131,12 @@ def backfill_casting_titles(spark: SparkSession, source: str, output: str | None
     return staged.read()
 
 
+def stack_masters(masters: Sequence[KeyedTable]) -> DataFrame:
+    """The rows of several masters, under the name of their ``master`` and with their key as ``master_id``."""
+    renamed = {table.spec.name: table.read().withColumnRenamed(table.spec.keys[0], "master_id") for table in masters}
+    return stack(renamed, "master")
+
+
 def open_warehouse(
     spark: SparkSession, source: str, output: str | None, tables: Sequence[TableSpec] = schema.TABLES
 ) -> Warehouse:
@@ -130,8 +146,8 @@ def open_warehouse(
 
 def load_tables(
     exports: Exports, warehouse: Warehouse, tables: Sequence[TableSpec], recreate: bool = False
-) -> dict[tuple[TableSpec, str], int]:
-    """Check the feeds, load ``tables``, and log and return their row counts by table and stage."""
+) -> dict[TableSpec, LoadCounts]:
+    """Check the feeds, load ``tables``, and log and return their row counts."""
     feeds = feeds_of(tables)
     _, run = concurrently(exports.spark, [partial(exports.validate, feeds), partial(exports.fingerprint, feeds)])
     if recreate:
@@ -140,14 +156,13 @@ def load_tables(
 
     stages = {}
     for spec in tables:
-        table = warehouse[spec]
-        stages[spec, "source"] = exports[LOADS[spec].feed]
-        stages[spec, "quarantined"] = table.quarantined(run)
-        stages[spec, "stored"] = table.keys()
-    counts = count_rows(stages)
+        stages[spec, "attempted"] = exports[LOADS[spec].feed]
+        stages[spec, "quarantined"] = warehouse[spec].quarantined(run)
+        stages[spec, "stored"] = warehouse[spec].keys()
+    rows = count_rows(stages)
+    counts = {spec: LoadCounts(*(rows[spec, stage] for stage in LoadCounts._fields)) for spec in tables}
     for spec in tables:
-        figures = (counts[spec, stage] for stage in ("source", "quarantined", "stored"))
-        log.info("%s: %d rows attempted, %d dropped or rejected, %d now stored", spec.name, *figures)
+        log.info("%s: %d rows attempted, %d dropped or rejected, %d now stored", spec.name, *counts[spec])
     return counts
 
 

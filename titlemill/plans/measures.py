@@ -1,12 +1,16 @@
-"""The measures of a title that reports and models share, as SQL expressions."""
+"""The measures of a title that reports and models share."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Audience sizes are strongly right-skewed, so they are studied on a log scale.
 LOG_MEMBERS = "IF(members >= 0, log1p(members), NULL)"
 
-# Spark's own mean of a decimal is cut to six places. Dividing whole hundredths loses nothing, and gives
-# groups with the same exact mean the same double.
-AVG_SCORE = "double(sum(score) * 100) / nullif(100 * count(score), 0) AS avg_score"
 
-AVG_MEMBERS = "avg(members) AS avg_members"
+def avg_score() -> Column:
+    """The mean score. Spark's own mean of a decimal is cut to six places; whole hundredths lose nothing."""
+    return F.expr("double(sum(score) * 100) / nullif(100 * count(score), 0)").alias("avg_score")
+
 
-AVG_LOG_MEMBERS = f"avg({LOG_MEMBERS}) AS avg_log_members"
+def avg_log_members() -> Column:
+    return F.avg(F.expr(LOG_MEMBERS)).alias("avg_log_members")

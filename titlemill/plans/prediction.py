@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from titlemill.models.forest import Forest, ForestSettings
 from titlemill.models.linear import fit_ridge
 from titlemill.plans.dataset import KEY, LABEL, Dataset, open_dataset
-from titlemill.plans.regression import RIDGE_ALPHA, saved_report
+from titlemill.plans.regression import RIDGE_ALPHA
 from titlemill.plans.residuals import agreement_grid
 from titlemill.session import small_frame
-from titlemill.sources.scratch import materialize
+from titlemill.sources.csv_files import save_report
+from titlemill.sources.scratch import materialize, output_folder
 
 STANDARD_FOREST = ForestSettings(trees=200, min_leaf_rows=1)
 LARGE_FOREST = ForestSettings(trees=400, min_leaf_rows=2)
-RESPONSE_SCORES = ("6.00", "6.50", "7.00", "7.50", "8.00", "8.50")
+RESPONSE_SCORES = (6.0, 6.5, 7.0, 7.5, 8.0, 8.5)
 TOP_FEATURES = 10
 
 
@@ -25,9 +26,8 @@ def linear_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Score the held-out titles with the least-squares and ridge models."""
     dataset = open_dataset(spark, source)
     ridge = fit_ridge(dataset.moments.train, dataset.columns, LABEL, RIDGE_ALPHA)
-    return dataset.test.select(
-        KEY, LABEL, dataset.least_squares.model.prediction().alias("ols_prediction"), ridge.prediction().alias("ridge_prediction")
-    )
+    models = {"ols_prediction": dataset.least_squares.model, "ridge_prediction": ridge}
+    return dataset.test.select(KEY, LABEL, *(model.prediction().alias(name) for name, model in models.items()))
 
 
 def forest_predictions(spark: SparkSession, source: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
@@ -42,19 +42,19 @@ def forest_importance(
     """Rank the features by how much the random forest relies on them."""
     dataset = open_dataset(spark, source)
     ranking = importance_table(dataset, train_forest(dataset, settings))
-    saved_report(ranking.select("feature", "importance"), output, "rf_feature_importance")
+    save_report(ranking.select("feature", "importance"), output_folder(spark, output, "rf_feature_importance"))
     return ranking
 
 
 def forest_score_response(spark: SparkSession, source: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Trace both models' mean prediction as every test title is given the same score, to reveal a threshold."""
     dataset = open_dataset(spark, source)
-    rescored = dataset.test.withColumn("score", F.expr(f"explode(array({', '.join(f'{s}D' for s in RESPONSE_SCORES)}))"))
+    rescored = dataset.test.withColumn("score", F.explode(F.lit(list(RESPONSE_SCORES))))
     means = train_forest(dataset, settings).predict(rescored).groupBy("score").agg(
         F.avg(dataset.least_squares.model.prediction()), F.avg("prediction")
     )
     found = {score: figures for score, *figures in means.collect()}
-    rows = [(Decimal(s), dataset.moments.test.n, *found.get(float(s), (None, None))) for s in RESPONSE_SCORES]
+    rows = [(Decimal(score), dataset.moments.test.n, *found.get(score, (None, None))) for score in RESPONSE_SCORES]
     return small_frame(spark, rows, "score decimal(4,2), test_rows bigint, ols_mean double, forest_mean double")
 
 
@@ -71,6 +71,10 @@ def train_forest(dataset: Dataset, settings: ForestSettings) -> Forest:
 
 def importance_table(dataset: Dataset, forest: Forest) -> DataFrame:
     """The features from the most important to the least."""
-    ranked = sorted((-share, dataset.name_of(column)) for column, share in forest.importances().items())
-    rows = [(name, abs(share), place, place <= TOP_FEATURES) for place, (share, name) in enumerate(ranked, start=1)]
-    return small_frame(dataset.rows.sparkSession, rows, "feature string, importance double, place int, in_top_ten boolean")
+    shares = {dataset.name_of(column): share for column, share in forest.importances().items()}
+    ranked = sorted(shares, key=lambda name: (-shares[name], name))
+    return small_frame(
+        dataset.rows.sparkSession,
+        [(name, shares[name], place, place <= TOP_FEATURES) for place, name in enumerate(ranked, start=1)],
+        "feature string, importance double, place int, in_top_ten boolean",
+    )

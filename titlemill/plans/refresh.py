@@ -6,8 +6,8 @@ table that is not.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +17,17 @@ from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import stack, union_all
 from titlemill.operators.joins import lookup_join, only_known
 from titlemill.operators.merge import classify_changes, first_per_key
-from titlemill.plans import cleaning, schema
-from titlemill.plans.features import FEATURE_INPUTS, FEATURES, feature_table
+from titlemill.plans import cleaning
+from titlemill.plans.features import FEATURE_INPUTS, FEATURES, features_of_tables
+from titlemill.plans.schema import APPEARANCES, GENRES, TABLES, TITLES
 from titlemill.plans.warehouse import Warehouse
 from titlemill.session import small_frame
-from titlemill.sources.exports import APPEARANCE_FEED, GENRE_FEED, TITLE_FEED, Exports
-from titlemill.sources.scratch import materialize, output_folder
+from titlemill.sources.exports import APPEARANCE_FEED, GENRE_FEED, TITLE_FEED, Exports, rows_of_export
+from titlemill.sources.scratch import materialize, output_folder, scratch_scope
 from titlemill.sources.tables import KeyedTable
 
-CHARACTER_LINKS = TableSpec(
-    "character_links", (*schema.APPEARANCES.fields, Field("export_date", "date")), schema.APPEARANCES.keys
-)
-GENRE_HISTORY = TableSpec("genre_history", (*schema.GENRES.fields, Field("first_export", "date")), schema.GENRES.keys)
+CHARACTER_LINKS = TableSpec("character_links", (*APPEARANCES.fields, Field("export_date", "date")), APPEARANCES.keys)
+GENRE_HISTORY = TableSpec("genre_history", (*GENRES.fields, Field("first_export", "date")), GENRES.keys)
 
 
 def refresh_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -37,18 +36,10 @@ def refresh_warehouse(spark: SparkSession, source: str, output: str | None = Non
     A link is stored only if its parents are by then, and is not tried again unless it is listed again.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
-    dates = exports.export_dates()
-    for export_date in dates:
-        warehouse.load(exports.of_date(export_date), run_of(export_date))
-
-    additions = stack({spec.name: warehouse[spec].additions().select("run") for spec in schema.TABLES}, "table_name")
-    added = {(name, run): rows for name, run, rows in additions.groupBy("table_name", "run").count().collect()}
-    audit = []
-    for spec in schema.TABLES:
-        runs = list(dict.fromkeys(version.run for version in warehouse[spec].folder.versions()))
-        stored = dict(zip(runs, accumulate(added.get((spec.name, run), 0) for run in runs)))
-        audit += [(day, spec.name, stored[run_of(day)], added.get((spec.name, run_of(day)), 0)) for day in dates]
-    return small_frame(spark, sorted(audit), "export_date date, table_name string, stored_rows bigint, added_rows bigint")
+    runs = _runs(exports.export_dates())
+    for run, export_date in runs.items():
+        warehouse.load(exports.of_date(export_date), run)
+    return _growth(warehouse, runs)
 
 
 def refresh_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -58,26 +49,24 @@ def refresh_features(spark: SparkSession, source: str, output: str | None = None
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
     features = warehouse[FEATURES]
-    for export_date in exports.export_dates():
-        run = run_of(export_date)
+    for run, export_date in _runs(exports.export_dates()).items():
         warehouse.load(exports.of_date(export_date), run)
-        if features.has_run(run):
-            continue
-        touched = materialize(union_all(warehouse[spec].written(run).select("anime_id") for spec in FEATURE_INPUTS).distinct())
-        recounted = feature_table(*(only_known(warehouse[spec].read(after=run), touched, "anime_id") for spec in FEATURE_INPUTS))
-        changes = classify_changes(recounted, only_known(features.read(), touched, "anime_id"), FEATURES.keys)
-        features.upsert(changes.where("outcome <> 'unchanged'").withColumn("export_date", F.lit(export_date)), run)
-    return features.written(extra="export_date date, outcome string").select("export_date", "outcome", *FEATURES.columns)
+        if not features.has_run(run):
+            with scratch_scope():
+                features.upsert(_changed_features(warehouse, run).withColumn("export_date", F.lit(export_date)), run)
+    changes = features.written(extra="export_date date, outcome string")
+    return changes.where("outcome IS NOT NULL").select("export_date", "outcome", *FEATURES.columns)
 
 
 def title_upsert_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert each title export, and log for every title whether it was inserted, updated or unchanged."""
     exports = Exports(spark, source)
-    titles = KeyedTable(spark, output_folder(spark, output), schema.TITLES)
-    for export_date in exports.export_dates([TITLE_FEED]):
-        rows = cleaning.title_rows(exports.of_date(export_date, [TITLE_FEED])[TITLE_FEED]).drop("raw_start_date")
-        titles.upsert(classify_changes(cleaning.first_listings(rows), titles.read(), schema.TITLES.keys), run_of(export_date))
-    log = titles.written(extra="export_date date, outcome string, changed_columns int")
+    titles = KeyedTable(spark, output_folder(spark, output), TITLES)
+    rows = cleaning.title_rows(exports[TITLE_FEED])
+    for run, export_date in _runs(exports.export_dates([TITLE_FEED])).items():
+        listings = cleaning.first_listings(rows_of_export(rows, export_date))
+        titles.upsert(classify_changes(listings, titles.read(), TITLES.keys), run)
+    log = titles.written(extra="export_date date, outcome string, changed_columns int").where("outcome IS NOT NULL")
     return log.select("export_date", "anime_id", "outcome", "changed_columns", "score", "members")
 
 
@@ -89,13 +78,17 @@ def append_character_links(spark: SparkSession, source: str, output: str | None
     exports = Exports(spark, source)
     links = KeyedTable(spark, output_folder(spark, output), CHARACTER_LINKS)
     rows = cleaning.accepted(cleaning.appearance_rows(exports[APPEARANCE_FEED]))
-    for export_date in exports.export_dates([APPEARANCE_FEED]):
-        export = rows.where(f"export_date = DATE '{export_date}'")
-        links.insert_new(first_per_key(export, CHARACTER_LINKS.keys, "line_no"), run_of(export_date))
+    for run, export_date in _runs(exports.export_dates([APPEARANCE_FEED])).items():
+        links.insert_new(first_per_key(rows_of_export(rows, export_date), CHARACTER_LINKS.keys, "line_no"), run)
 
-    listed = rows.groupBy(*CHARACTER_LINKS.keys, F.expr("role AS listed_role")).agg(F.expr("count(DISTINCT line_no) AS n"))
+    listed = (
+        rows.withColumnRenamed("role", "listed_role")
+        .groupBy(*CHARACTER_LINKS.keys, "listed_role")
+        .agg(F.count_distinct("line_no").alias("records"))
+    )
     return lookup_join(listed, links.read(), CHARACTER_LINKS.keys).groupBy(*CHARACTER_LINKS.columns).agg(
-        F.expr("sum(n) - 1 AS ignored_rows"), F.expr("sum(IF(listed_role <=> role, 0, n)) AS conflicting_rows")
+        F.expr("sum(records) - 1").alias("ignored_rows"),
+        F.expr("sum(IF(listed_role <=> role, 0, records))").alias("conflicting_rows"),
     )
 
 
@@ -104,15 +97,40 @@ def extend_genre_dictionary(spark: SparkSession, source: str, output: str | None
     exports = Exports(spark, source)
     dictionary = KeyedTable(spark, output_folder(spark, output), GENRE_HISTORY)
     labels = materialize(cleaning.genre_labels(exports[GENRE_FEED].groupBy("export_date", "genre").count()))
-    for export_date in exports.export_dates([GENRE_FEED]):
-        if not dictionary.has_run(run_of(export_date)):
-            export = labels.where(f"export_date = DATE '{export_date}'")
+    for run, export_date in _runs(exports.export_dates([GENRE_FEED])).items():
+        if not dictionary.has_run(run):
+            export = rows_of_export(labels, export_date)
             entries = new_entries(export, dictionary.read(), "genre_key", "genre_name", "genre_id")
-            dictionary.append(entries.withColumn("first_export", F.lit(export_date)), run_of(export_date))
-    usage = labels.groupBy("genre_key").agg(F.expr("sum(count) AS label_rows"))
+            dictionary.append(entries.withColumn("first_export", F.lit(export_date)), run)
+    usage = labels.groupBy("genre_key").agg(F.sum("count").alias("label_rows"))
     return dictionary.read().join(usage, "genre_key").select("genre_id", "genre_name", "first_export", "label_rows")
 
 
-def run_of(export_date: date) -> str:
-    """The name under which an export's merge is committed."""
-    return f"export-{export_date}"
+def _runs(export_dates: list[date]) -> dict[str, date]:
+    """Each export date by the name under which its merge is committed."""
+    return {f"export-{export_date}": export_date for export_date in export_dates}
+
+
+def _growth(warehouse: Warehouse, runs: dict[str, date]) -> DataFrame:
+    """Each table's size and growth after ``runs``, counted from its stored versions in one job."""
+    additions = stack({spec.name: warehouse[spec].additions().select("run") for spec in TABLES}, "table_name")
+    added = Counter({(name, run): rows for name, run, rows in additions.groupBy("table_name", "run").count().collect()})
+    audit = []
+    for spec in TABLES:
+        stored = 0
+        for run in warehouse[spec].runs():
+            stored += added[spec.name, run]
+            if run in runs:
+                audit.append((runs[run], spec.name, stored, added[spec.name, run]))
+    columns = "export_date date, table_name string, stored_rows bigint, added_rows bigint"
+    return small_frame(warehouse.spark, sorted(audit), columns)
+
+
+def _changed_features(warehouse: Warehouse, run: str) -> DataFrame:
+    """The feature rows that a run has added or changed, with their ``outcome``."""
+    written = union_all(warehouse[spec].written(run).select("anime_id") for spec in FEATURE_INPUTS)
+    touched = materialize(written.distinct())
+    *inputs, stored = (
+        only_known(warehouse[spec].read(after=run), touched, "anime_id") for spec in (*FEATURE_INPUTS, FEATURES)
+    )
+    return classify_changes(features_of_tables(*inputs), stored, FEATURES.keys).where("outcome <> 'unchanged'")

@@ -23,7 +23,7 @@ from titlemill.models.shuffle import ShuffledOrder
 from titlemill.models.trend import fit_planes
 from titlemill.operators.rollup import count_members
 from titlemill.plans.catalog import open_catalog
-from titlemill.plans.dataset import BASE_FEATURES, IS_USABLE, KEY, LABEL, Dataset, open_dataset
+from titlemill.plans.dataset import BASE_FEATURES, FURTHER_CANDIDATES, IS_USABLE, KEY, LABEL, Dataset, open_dataset
 from titlemill.plans.features import company_counts
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.session import small_frame
@@ -45,12 +45,16 @@ NON_LINEAR_TERMS = {
 def ols_coefficients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit the linear model of log audience, and report each coefficient with its error, test and interval."""
     dataset = open_dataset(spark, source)
-    return saved_report(coefficient_table(dataset, dataset.least_squares), output, "ols_coefficients")
+    table = coefficient_table(dataset, dataset.least_squares)
+    save_report(table, output_folder(spark, output, "ols_coefficients"))
+    return table
 
 
 def ols_fit_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Report how well the linear model of log audience fits as a whole."""
-    return saved_report(statistics_table(spark, open_dataset(spark, source).least_squares), output, "ols_fit_stats")
+    table = statistics_table(open_dataset(spark, source))
+    save_report(table, output_folder(spark, output, "ols_fit_stats"))
+    return table
 
 
 def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
@@ -68,13 +72,14 @@ def ridge_grid_search(spark: SparkSession, source: str, output: str | None = Non
     """Choose the ridge penalty by cross-validation on standardized features, and save its refit."""
     dataset = open_dataset(spark, source)
     search = search_ridge(dataset)
-    saved_report(_weight_table(dataset, search.model), output, "tuned_ridge_coefficients")
+    save_report(_weight_table(dataset, search.model), output_folder(spark, output, "tuned_ridge_coefficients"))
     scores = [
         (Decimal(f"{alpha:.1f}"), fold, score.rows, score.r2, search.mean_r2(alpha), alpha == search.best_alpha)
         for alpha, folds in search.scores.items()
         for fold, score in enumerate(folds, start=1)
     ]
-    return small_frame(spark, scores, "alpha decimal(4,1), fold int, fold_rows bigint, r2 double, mean_r2 double, is_best boolean")
+    columns = "alpha decimal(4,1), fold int, fold_rows bigint, r2 double, mean_r2 double, is_best boolean"
+    return small_frame(spark, scores, columns)
 
 
 def tuned_ridge_coefficients(spark: SparkSession, source: str) -> DataFrame:
@@ -93,21 +98,27 @@ def score_model(spark: SparkSession, source: str) -> DataFrame:
     dataset = open_dataset(spark, source)
     fit = LeastSquares(dataset.moments.train, [name for name in dataset.columns if name != "score"], "score")
     held_out = fit.model.accuracy(dataset.moments.test, "score")
-    terms = [(dataset.name_of(term), c.coef, c.std_err, held_out.r2, held_out.rmse) for term, c in fit.coefficients().items()]
+    terms = [
+        (dataset.name_of(term), figures.coef, figures.std_err, held_out.r2, held_out.rmse)
+        for term, figures in fit.coefficients().items()
+    ]
     return small_frame(spark, terms, "term string, coef double, std_err double, test_r2 double, test_rmse double")
 
 
 def ols_interactions(spark: SparkSession, source: str) -> DataFrame:
     """Test whether a score threshold, a score-producer interaction and a curved year effect help."""
     plain = open_dataset(spark, source)
-    dataset = replace(plain, rows=plain.rows.withColumns({name: F.expr(sql) for name, sql in NON_LINEAR_TERMS.items()}))
+    added = {name: F.expr(term) for name, term in NON_LINEAR_TERMS.items()}
+    dataset = replace(plain, rows=plain.rows.withColumns(added))
     base = dataset.least_squares
-    fits = {"base": base, "extended": LeastSquares(dataset.moments.train, [*dataset.columns, *NON_LINEAR_TERMS], LABEL)}
-    rows = [
-        (name, fit.terms, fit.r2, *fit.model.accuracy(dataset.moments.test, LABEL)[1:], fit.f_against(base))
-        for name, fit in fits.items()
-    ]
-    return small_frame(spark, rows, "model string, terms int, train_r2 double, test_r2 double, test_rmse double, f_value double")
+    extended = LeastSquares(dataset.moments.train, [*dataset.columns, *added], LABEL)
+
+    comparison = []
+    for name, fit in (("base", base), ("extended", extended)):
+        held_out = fit.model.accuracy(dataset.moments.test, LABEL)
+        comparison.append((name, fit.terms, fit.r2, held_out.r2, held_out.rmse, fit.f_against(base)))
+    columns = "model string, terms int, train_r2 double, test_r2 double, test_rmse double, f_value double"
+    return small_frame(spark, comparison, columns)
 
 
 def ols_by_type_and_year(spark: SparkSession, source: str, min_titles: int = 10) -> DataFrame:
@@ -121,9 +132,8 @@ def ols_by_type_and_year(spark: SparkSession, source: str, min_titles: int = 10)
 
 def backward_elimination(spark: SparkSession, source: str) -> DataFrame:
     """Start from every candidate feature, and drop the least significant until all are significant."""
-    further = ("company_count", "japanese_va_count", "episodes")
-    dataset = open_dataset(spark, source, also=further)
-    candidates = list(dict.fromkeys([*dataset.columns, *columns_of(dataset.all_features), *further]))
+    dataset = open_dataset(spark, source, also=FURTHER_CANDIDATES)
+    candidates = list(dict.fromkeys([*dataset.columns, *columns_of(dataset.all_features), *FURTHER_CANDIDATES]))
     outcome = eliminate_backward(dataset.moments.train, candidates, LABEL)
     rows = [(dataset.name_of(name), step, last.coef, last.p_value) for name, (step, last) in outcome.items()]
     return small_frame(spark, rows, "feature string, dropped_in_round int, coef double, p_value double")
@@ -145,18 +155,19 @@ def search_ridge(dataset: Dataset) -> RidgeSearch:
 
 
 def coefficient_table(dataset: Dataset, fit: LeastSquares) -> DataFrame:
-    terms = [(place, dataset.name_of(term), *figures) for place, (term, figures) in enumerate(fit.coefficients().items())]
+    terms = fit.coefficients().items()
     return small_frame(
         dataset.rows.sparkSession,
-        terms,
-        "place int, term string, coef double, std_err double, t_value double, p_value double, ci_low double, ci_high double",
+        [(place, dataset.name_of(term), *figures) for place, (term, figures) in enumerate(terms)],
+        "place int, term string, coef double, std_err double, t_value double, p_value double, "
+        "ci_low double, ci_high double",
     )
 
 
-def statistics_table(spark: SparkSession, fit: LeastSquares) -> DataFrame:
+def statistics_table(dataset: Dataset) -> DataFrame:
     return small_frame(
-        spark,
-        [fit.statistics()],
+        dataset.rows.sparkSession,
+        [dataset.least_squares.statistics()],
         "n bigint, df_model bigint, df_resid bigint, r2 double, adj_r2 double, f_value double, f_p_value double, "
         "log_likelihood double, aic double, bic double, condition_number double",
     )
@@ -170,12 +181,6 @@ def inflation_table(dataset: Dataset) -> DataFrame:
     return small_frame(dataset.rows.sparkSession, rows, "feature string, vif double, is_high boolean")
 
 
-def saved_report(report: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write a short report as CSV into the folder ``name`` of ``output``, and hand it on."""
-    save_report(report, output_folder(report.sparkSession, output, name))
-    return report
-
-
 def _weight_table(dataset: Dataset, model: LinearModel) -> DataFrame:
     terms = [(INTERCEPT, model.intercept), *((f.name, model.weights.get(f.column)) for f in dataset.features)]
     rows = [(place, *term) for place, term in enumerate(terms)]

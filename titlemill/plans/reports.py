@@ -12,7 +12,7 @@ from titlemill.operators.ranking import number_rows, top_k, with_place
 from titlemill.operators.rollup import count_members
 from titlemill.plans.catalog import open_catalog
 from titlemill.plans.features import genre_counts, voice_counts
-from titlemill.plans.measures import AVG_MEMBERS, AVG_SCORE
+from titlemill.plans.measures import avg_score
 from titlemill.plans.schema import IS_STUDIO
 
 CAST_SIZE_EDGES = (5, 10, 20)
@@ -44,7 +44,7 @@ def report_by_genre_count(spark: SparkSession, source: str) -> DataFrame:
 def report_by_cast_size(spark: SparkSession, source: str) -> DataFrame:
     """How score and audience vary with the size of the voice cast, over scored titles."""
     catalog = open_catalog(spark, source, check_titles=False)
-    titles = count_members(_scored(catalog.titles), "anime_id", [voice_counts(catalog.voice_credits)])
+    titles = count_members(_scored(catalog.titles), "anime_id", [voice_counts(catalog.casts)])
     bucket = bucketize("voice_actor_count", CAST_SIZE_EDGES, CAST_SIZE_LABELS).alias("va_bucket")
     return with_place(_summary(titles, bucket), [F.desc("cnt"), "va_bucket"])
 
@@ -52,7 +52,7 @@ def report_by_cast_size(spark: SparkSession, source: str) -> DataFrame:
 def report_top_studios(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """The studios with the most credits. Companies of the same name count as one."""
     catalog = open_catalog(spark, source)
-    per_company = catalog.credits.where(IS_STUDIO).groupBy("company_id").agg(F.expr("count(*) AS cnt"))
+    per_company = catalog.credits.where(IS_STUDIO).groupBy("company_id").agg(F.count("*").alias("cnt"))
     studios = _merge_spellings(per_company.join(catalog.companies, "company_id"), "name")
     return top_k(studios, [F.desc("cnt"), F.asc_nulls_last("name")], top)
 
@@ -84,11 +84,11 @@ def _scored(titles: DataFrame) -> DataFrame:
 
 
 def _summary(titles: DataFrame, by: Column | str) -> DataFrame:
-    return titles.groupBy(by).agg(*map(F.expr, ["count(*) AS cnt", AVG_SCORE, AVG_MEMBERS]))
+    return titles.groupBy(by).agg(F.count("*").alias("cnt"), avg_score(), F.avg("members").alias("avg_members"))
 
 
 def _totals(titles: DataFrame, by: str) -> DataFrame:
-    return titles.groupBy(by).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in TOTALS.items()))
+    return titles.groupBy(by).agg(*(F.sum(F.expr(term)).alias(name) for name, term in TOTALS.items()))
 
 
 def _merge_spellings(totals: DataFrame, text: str, *measures: str) -> DataFrame:

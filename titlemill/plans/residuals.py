@@ -11,9 +11,10 @@ from titlemill.operators.charts import count_grid, histogram, kernel_density, va
 from titlemill.operators.joins import lookup_join
 from titlemill.plans.catalog import open_catalog
 from titlemill.plans.dataset import KEY, LABEL, Dataset, open_dataset
-from titlemill.plans.regression import saved_report
 from titlemill.plans.schema import IS_STUDIO
 from titlemill.session import small_frame
+from titlemill.sources.csv_files import save_report
+from titlemill.sources.scratch import output_folder
 
 
 def ols_residuals(spark: SparkSession, source: str) -> DataFrame:
@@ -23,7 +24,9 @@ def ols_residuals(spark: SparkSession, source: str) -> DataFrame:
 
 def residual_tests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Test the training residuals for normality and serial correlation."""
-    return saved_report(residual_test_table(open_dataset(spark, source)), output, "residual_tests")
+    table = residual_test_table(open_dataset(spark, source))
+    save_report(table, output_folder(spark, output, "residual_tests"))
+    return table
 
 
 def residuals_vs_fitted(spark: SparkSession, source: str, bins: int = 40) -> DataFrame:
@@ -53,8 +56,9 @@ def residual_density(spark: SparkSession, source: str) -> DataFrame:
 def influential_titles(spark: SparkSession, source: str) -> DataFrame:
     """The training titles that pull the model most: those whose Cook's distance exceeds 4/n."""
     dataset = open_dataset(spark, source)
-    titles = with_influence(dataset.train, dataset.least_squares)
-    return titles.where(f"cooks_distance * {dataset.least_squares.n} > 4").select(KEY, "leverage", "residual", "cooks_distance")
+    fit = dataset.least_squares
+    influential = with_influence(dataset.train, fit).where(f"cooks_distance * {fit.n} > 4")
+    return influential.select(KEY, "leverage", "residual", "cooks_distance")
 
 
 def actual_vs_predicted(spark: SparkSession, source: str, bins: int = 30) -> DataFrame:
@@ -66,12 +70,16 @@ def actual_vs_predicted(spark: SparkSession, source: str, bins: int = 30) -> Dat
 def error_by_segment(spark: SparkSession, source: str) -> DataFrame:
     """How well the model predicts the test titles of each type, of each decade, and overall."""
     dataset = open_dataset(spark, source)
-    segments = "stack(3, 'type', type, 'decade', string(floor(year / 10) * 10), 'all', 'all') AS (dimension, segment)"
-    return _with_errors(dataset, dataset.test).selectExpr(segments, LABEL, "error").groupBy("dimension", "segment").agg(
-        F.expr("count(*) AS titles"),
-        F.expr("avg(error) AS mean_error"),
-        F.expr("sqrt(avg(error * error)) AS rmse"),
-        F.expr(f"IF(min({LABEL}) < max({LABEL}), 1 - try_divide(avg(error * error), var_pop({LABEL})), NULL) AS r2"),
+    errors = _with_errors(dataset, dataset.test).selectExpr(
+        LABEL, "error", "type", "string(floor(year / 10) * 10) AS decade", "'all' AS all"
+    )
+    segments = errors.unpivot([LABEL, "error"], ["type", "decade", "all"], "dimension", "segment")
+    r2 = f"IF(min({LABEL}) < max({LABEL}), 1 - try_divide(avg(error * error), var_pop({LABEL})), NULL)"
+    return segments.groupBy("dimension", "segment").agg(
+        F.count("*").alias("titles"),
+        F.avg("error").alias("mean_error"),
+        F.expr("sqrt(avg(error * error))").alias("rmse"),
+        F.expr(r2).alias("r2"),
     )
 
 
@@ -81,8 +89,8 @@ def studios_beating_model(spark: SparkSession, source: str, min_titles: int = 10
     catalog = open_catalog(spark, source, check_titles=False)
     credits = lookup_join(catalog.credits.where(IS_STUDIO), _with_errors(dataset, dataset.rows), KEY)
     studios = credits.groupBy("company_id").agg(
-        F.expr("count(*) AS titles"),
-        F.expr("avg(error) AS avg_residual"),
+        F.count("*").alias("titles"),
+        F.avg("error").alias("avg_residual"),
         F.expr("stddev_samp(error) / sqrt(count(*)) AS std_err"),
     )
     return catalog.companies.select("company_id", "name").join(studios.where(f"titles >= {min_titles}"), "company_id")

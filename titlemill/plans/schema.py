@@ -6,7 +6,7 @@ and a folded copy, ``<name>_key``, for comparing, joining and filtering.
 
 from __future__ import annotations
 
-from titlemill.operators.constraints import Field, TableSpec
+from titlemill.operators.constraints import Field, TableSpec, fields
 
 _ANIME_ID = Field("anime_id", "bigint", required=True)
 _GENRE_ID = Field("genre_id", "bigint", required=True)
@@ -16,6 +16,9 @@ _PERSON_ID = Field("person_id", "bigint", required=True)
 _NAME = Field("name", max_length=255)
 _IMAGE_URL = Field("image_url", max_length=500)
 
+# Where a row stood in its feed. Tables keep this if a row that arrives later may still have to give way.
+POSITION = fields(export_date="date", line_no="bigint")
+
 TITLES = TableSpec(
     "anime_dim",
     (

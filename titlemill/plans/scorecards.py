@@ -13,7 +13,7 @@ from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import top_k
 from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.cleaning import credit_voices
-from titlemill.plans.measures import AVG_LOG_MEMBERS, AVG_SCORE
+from titlemill.plans.measures import avg_log_members, avg_score
 from titlemill.plans.schema import IS_PRODUCER, IS_STUDIO
 from titlemill.sources.scratch import materialize, materialize_all
 
@@ -22,12 +22,17 @@ def genre_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Compare genres by their number and share of titles, mean rating, and mean and median audience."""
     catalog = open_catalog(spark, source, check_titles=False)
     links = materialize(_with_titles(catalog.genre_links, catalog))
-    figures = ["count(*) AS titles", "count(score) AS scored_titles", AVG_SCORE, AVG_LOG_MEMBERS]
-    genres = links.groupBy("genre_id").agg(*map(F.expr, figures))
-    medians = Distribution(links.where("members >= 0"), "members", ["genre_id"]).quantiles({"median_members": 0.5})
-    share = F.try_divide("titles", catalog.titles.selectExpr("count(*)").scalar()).alias("title_share")
-    return genres.join(medians, "genre_id", "left").join(catalog.genres, "genre_id").select(
-        "genre_name", "titles", "scored_titles", "avg_score", "avg_log_members", "median_members", share
+    means = links.groupBy("genre_id").agg(
+        F.count("*").alias("titles"), F.count("score").alias("scored_titles"), avg_score(), avg_log_members()
+    )
+    audiences = Distribution(links.where("members >= 0"), "members", ["genre_id"])
+    all_titles = catalog.titles.agg(F.count("*")).scalar()
+    return (
+        catalog.genres.select("genre_id", "genre_name")
+        .join(means, "genre_id")
+        .join(audiences.quantiles({"median_members": 0.5}), "genre_id", "left")
+        .withColumn("title_share", F.try_divide("titles", all_titles))
+        .drop("genre_id", "n")
     )
 
 
@@ -35,21 +40,21 @@ def genre_pairs(spark: SparkSession, source: str, min_titles: int = 10) -> DataF
     """The genre combinations that recur, with their titles' audience and their lift over chance."""
     catalog = open_catalog(spark, source, check_titles=False)
     named = lookup_join(_with_titles(catalog.genre_links, catalog), catalog.genres, "genre_id")
-    links = materialize(named.selectExpr("anime_id", "genre_name AS genre_a", "members"))
+    links = materialize(named.select("anime_id", "genre_name", "members"))
     pairs = frequent_pairs(
-        links,
-        links.selectExpr("anime_id", "genre_a AS genre_b"),
+        links.withColumnRenamed("genre_name", "genre_a"),
+        links.selectExpr("anime_id", "genre_name AS genre_b"),
         group="anime_id",
         members=("genre_a", "genre_b"),
         condition="genre_a < genre_b",
         min_groups=min_titles,
-        measures=[F.expr(AVG_LOG_MEMBERS)],
+        measures=[avg_log_members()],
     )
-    sizes = links.groupBy("genre_a").count()
-    return (
-        lookup_join(lookup_join(pairs, sizes.toDF("genre_a", "size_a"), "genre_a"), sizes.toDF("genre_b", "size_b"), "genre_b")
-        .withColumn("labelled", links.selectExpr("count(DISTINCT anime_id)").scalar())
-        .selectExpr("genre_a", "genre_b", "shared AS titles", "shared / size_a * labelled / size_b AS lift", "avg_log_members")
+    sizes = links.groupBy("genre_name").count()
+    for side in ("a", "b"):
+        pairs = lookup_join(pairs, sizes.toDF(f"genre_{side}", f"size_{side}"), f"genre_{side}")
+    return pairs.withColumn("labelled", links.agg(F.count_distinct("anime_id")).scalar()).selectExpr(
+        "genre_a", "genre_b", "shared AS titles", "shared / size_a * labelled / size_b AS lift", "avg_log_members"
     )
 
 
@@ -57,34 +62,37 @@ def top_titles_per_genre(spark: SparkSession, source: str, top: int = 10) -> Dat
     """The titles with the largest audience in each genre."""
     catalog = open_catalog(spark, source, check_titles=False)
     links = _with_titles(catalog.genre_links, catalog, "title").where("members IS NOT NULL")
-    leaders = top_k(links, [F.desc("members"), "anime_id"], top, by=["genre_id"])
-    return leaders.join(catalog.genres, "genre_id").select("genre_name", "place", "anime_id", "title", "members", "score")
+    leaders = top_k(links, [F.desc("members"), "anime_id"], top, by=["genre_id"]).join(catalog.genres, "genre_id")
+    return leaders.select("genre_name", "place", "anime_id", "title", "members", "score")
 
 
 def company_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each company's titles, roles, active years, ratings and biggest hit, also if it has no credits."""
     catalog = open_catalog(spark, source, check_titles=False)
     roles = catalog.credits.groupBy("company_id", "anime_id").agg(
-        F.expr(f"bool_or({IS_STUDIO}) AS as_studio"), F.expr(f"bool_or({IS_PRODUCER}) AS as_producer")
-    )
-    counts = {"titles": "count(*)", "studio_titles": "count_if(as_studio)", "producer_titles": "count_if(as_producer)"}
-    figures = [
-        *(f"{count} AS {name}" for name, count in counts.items()),
-        "year(min(start_date)) AS first_year",
-        "year(max(start_date)) AS last_year",
-        AVG_SCORE,
-        AVG_LOG_MEMBERS,
-        "max_by(anime_id, struct(members, ~anime_id)) FILTER (WHERE members IS NOT NULL) AS top_anime_id",
-    ]
-    work = _with_titles(roles, catalog, "start_date").groupBy("company_id").agg(*map(F.expr, figures))
+        F.bool_or(F.expr(IS_STUDIO)).alias("as_studio"), F.bool_or(F.expr(IS_PRODUCER)).alias("as_producer")
+    )
+    # Inverting the id's bits makes the smallest id the largest, so that it wins a tie.
+    hit_order = F.expr("IF(members IS NULL, NULL, struct(members, ~anime_id))")
+    work = _with_titles(roles, catalog, "start_date").groupBy("company_id").agg(
+        F.count("*").alias("titles"),
+        F.count_if("as_studio").alias("studio_titles"),
+        F.count_if("as_producer").alias("producer_titles"),
+        F.year(F.min("start_date")).alias("first_year"),
+        F.year(F.max("start_date")).alias("last_year"),
+        avg_score(),
+        avg_log_members(),
+        F.max_by("anime_id", hit_order).alias("top_anime_id"),
+    )
     cards = catalog.companies.select("company_id", "name").join(work, "company_id", "left")
-    return cards.fillna(0, list(counts))
+    return cards.fillna(0, ["titles", "studio_titles", "producer_titles"])
 
 
 def studio_producer_pairs(spark: SparkSession, source: str, min_titles: int = 3) -> DataFrame:
     """The recurring partnerships between a studio and a producer, and how their titles fare."""
     catalog = open_catalog(spark, source, check_titles=False)
-    credits = materialize(_with_titles(catalog.credits.where(f"{IS_STUDIO} OR {IS_PRODUCER}").drop("role"), catalog))
+    partners = catalog.credits.where(f"{IS_STUDIO} OR {IS_PRODUCER}").drop("role")
+    credits = materialize(_with_titles(partners, catalog))
     studios = credits.where(IS_STUDIO).selectExpr("anime_id", "company_id AS studio_id", "score", "members")
     pairs = frequent_pairs(
         studios,
@@ -93,10 +101,11 @@ def studio_producer_pairs(spark: SparkSession, source: str, min_titles: int = 3)
         members=("studio_id", "producer_id"),
         condition="studio_id <> producer_id",
         min_groups=min_titles,
-        measures=[F.expr(AVG_SCORE), F.expr(AVG_LOG_MEMBERS)],
+        measures=[avg_score(), avg_log_members()],
     )
-    return lookup_join(pairs, studios.groupBy("studio_id").count(), "studio_id").selectExpr(
-        "studio_id", "producer_id", "shared AS titles", "shared / count AS studio_share", "avg_score", "avg_log_members"
+    sizes = studios.groupBy("studio_id").agg(F.count("*").alias("size"))
+    return lookup_join(pairs, sizes, "studio_id").selectExpr(
+        "studio_id", "producer_id", "shared AS titles", "shared / size AS studio_share", "avg_score", "avg_log_members"
     )
 
 
@@ -107,15 +116,17 @@ def voice_actor_scorecard(spark: SparkSession, source: str) -> DataFrame:
         catalog.appearances.select("anime_id", "character_id", _is_main().alias("is_main")),
         catalog.castings.drop("language"),
     )
-    parts = only_known(castings, appearances, "character_id").groupBy("person_id").agg(
-        F.expr("count(DISTINCT character_id) AS characters"),
-        F.expr("count(DISTINCT nullif(language_key, '')) AS languages"),
+    parts = only_known(castings, appearances.select("character_id").distinct(), "character_id")
+    repertoire = parts.groupBy("person_id").agg(
+        F.count_distinct("character_id").alias("characters"),
+        F.count_distinct(F.nullif("language_key", F.lit(""))).alias("languages"),
     )
     credited = credit_voices(appearances, castings.select("character_id", "person_id").distinct())
-    titles = credited.groupBy("person_id", "anime_id").agg(F.expr("bool_or(is_main) AS is_main"))
-    figures = ["count(*) AS titles", "count_if(is_main) AS main_titles", AVG_SCORE, AVG_LOG_MEMBERS]
-    work = _with_titles(titles, catalog).groupBy("person_id").agg(*map(F.expr, figures))
-    return work.join(parts, "person_id").join(catalog.voice_actors, "person_id").select(
+    titles = credited.groupBy("person_id", "anime_id").agg(F.bool_or("is_main").alias("is_main"))
+    work = _with_titles(titles, catalog).groupBy("person_id").agg(
+        F.count("*").alias("titles"), F.count_if("is_main").alias("main_titles"), avg_score(), avg_log_members()
+    )
+    return work.join(repertoire, "person_id").join(catalog.voice_actors, "person_id").select(
         "person_id", "name", "titles", "characters", "languages", "main_titles", "avg_score", "avg_log_members"
     )
 
@@ -123,17 +134,18 @@ def voice_actor_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def dub_coverage(spark: SparkSession, source: str) -> DataFrame:
     """The share of each year's titles that is voiced in each language, and by how many people."""
     catalog = open_catalog(spark, source, check_titles=False)
-    years = catalog.titles.selectExpr("anime_id", "year(start_date) AS year")
+    years = catalog.titles.select("anime_id", F.year("start_date").alias("year"))
     appearances, castings = materialize_all(
         lookup_join(catalog.appearances.drop("role"), years, "anime_id"), catalog.castings.where("language <> ''")
     )
-    in_use = only_known(castings, appearances, "character_id")
-    spellings = in_use.groupBy("language_key").agg(F.expr("min(language) AS language"))
+    credited = only_known(castings, appearances.select("character_id").distinct(), "character_id")
+    spellings = credited.groupBy("language_key").agg(F.min("language").alias("language"))
     dubs = credit_voices(appearances.where("year IS NOT NULL"), castings).groupBy("year", "language_key").agg(
-        F.expr("count(DISTINCT anime_id) AS titles"), F.expr("count(DISTINCT person_id) AS people")
+        F.count_distinct("anime_id").alias("titles"), F.count_distinct("person_id").alias("people")
     )
-    return lookup_join(dubs.join(spellings, "language_key"), years.groupBy("year").count(), "year").selectExpr(
-        "year", "language", "titles", "people", "titles / count AS title_share"
+    releases = years.groupBy("year").agg(F.count("*").alias("released"))
+    return lookup_join(dubs.join(spellings, "language_key"), releases, "year").selectExpr(
+        "year", "language", "titles", "people", "titles / released AS title_share"
     )
 
 
@@ -143,9 +155,9 @@ def casting_fanout(spark: SparkSession, source: str) -> DataFrame:
     A character's credits are its titles times its castings, so they are counted without being produced.
     """
     catalog = open_catalog(spark, source)
-    titles = catalog.appearances.groupBy("character_id").agg(F.expr("count(*) AS titles"))
+    titles = catalog.appearances.groupBy("character_id").agg(F.count("*").alias("titles"))
     voices = catalog.castings.groupBy("character_id").agg(
-        F.expr("count(DISTINCT person_id) AS people"), F.expr("count(*) AS castings")
+        F.count_distinct("person_id").alias("people"), F.count("*").alias("castings")
     )
     characters = materialize(
         catalog.characters.select("character_id", "name")
@@ -153,24 +165,28 @@ def casting_fanout(spark: SparkSession, source: str) -> DataFrame:
         .join(voices, "character_id")
         .selectExpr("*", "titles * castings AS credit_rows")
     )
-    share = F.try_divide("credit_rows", characters.selectExpr("sum(credit_rows)").scalar())
-    return characters.where("titles >= 2").withColumn("row_share", share)
+    all_credits = characters.agg(F.sum("credit_rows")).scalar()
+    return characters.where("titles >= 2").withColumn("row_share", F.try_divide("credit_rows", all_credits))
 
 
 def franchise_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group all titles into franchises: those connected by chains of shared main characters."""
     catalog = open_catalog(spark, source)
-    leads = materialize(catalog.appearances.where(_is_main()).select("anime_id", "character_id"))
-    # Linking a character's titles to its first one connects the same titles as linking every pair.
-    debuts = leads.groupBy("character_id").agg(F.expr("min(anime_id) AS debut"))
-    components = connected_components(lookup_join(leads, debuts, "character_id").selectExpr("anime_id AS a", "debut AS b"))
-    titles = (
-        catalog.titles.join(components.withColumnRenamed("node", "anime_id"), "anime_id", "left")
-        .selectExpr("anime_id", "start_date", "coalesce(component, anime_id) AS component")
-    )
-    figures = ["min(anime_id) AS franchise_id", "count(*) AS franchise_titles", "min(start_date) AS first_start_date"]
-    franchises = titles.groupBy("component").agg(*map(F.expr, figures))
-    return lookup_join(titles, franchises, "component").drop("component", "start_date")
+    leads, titles = materialize_all(
+        catalog.appearances.where(_is_main()).select("anime_id", "character_id"),
+        catalog.titles.select("anime_id", "start_date"),
+    )
+    # Linking a character's titles to one of them connects the same titles as linking every pair.
+    anchors = leads.groupBy("character_id").agg(F.min("anime_id").alias("anchor"))
+    edges = lookup_join(leads, anchors, "character_id").selectExpr("anime_id AS a", "anchor AS b")
+    linked = connected_components(edges).withColumnRenamed("node", "anime_id")
+    members = titles.join(linked, "anime_id", "left").withColumn("component", F.coalesce("component", "anime_id"))
+    franchises = members.groupBy("component").agg(
+        F.min("anime_id").alias("franchise_id"),
+        F.count("*").alias("franchise_titles"),
+        F.min("start_date").alias("first_start_date"),
+    )
+    return lookup_join(members, franchises, "component").drop("component", "start_date")
 
 
 def _with_titles(links: DataFrame, catalog: Catalog, *columns: str) -> DataFrame:

@@ -6,5 +6,6 @@ SELECT anime_id, title, score, members, type, episodes, start_date, popularity,
        count(DISTINCT person_id) AS voice_actor_count,
        count(DISTINCT person_id) FILTER (lower(strip_accents(language)) = 'japanese') AS japanese_va_count
 FROM load_titles
-LEFT JOIN (FROM load_genres UNION ALL BY NAME FROM load_credits UNION ALL BY NAME FROM load_voice_actors) USING (anime_id)
+LEFT JOIN (FROM load_genres UNION ALL BY NAME FROM load_credits UNION ALL BY NAME FROM load_voice_actors)
+    USING (anime_id)
 GROUP BY ALL

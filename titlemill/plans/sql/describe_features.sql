@@ -7,6 +7,7 @@ WITH names AS (
     UNPIVOT (SELECT COLUMNS(* EXCLUDE (title, type, start_date))::DOUBLE FROM export_features) ON COLUMNS(*)
 )
 SELECT name AS column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-       quantile_cont(value, 0.25) AS p25, median(value) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+       quantile_cont(value, 0.25) AS p25, median(value) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max_value
 FROM names LEFT JOIN cells USING (name)
 GROUP BY name

@@ -7,6 +7,7 @@ WITH RECURSIVE leads AS (
     FROM reached JOIN leads a USING (anime_id) JOIN leads b USING (character_id)
     WHERE origin < b.anime_id
 )
-SELECT anime_id, franchise_id, count(*) OVER franchise AS franchise_titles, min(start_date) OVER franchise AS first_start_date
+SELECT anime_id, franchise_id, count(*) OVER franchise AS franchise_titles,
+       min(start_date) OVER franchise AS first_start_date
 FROM (SELECT anime_id, min(origin) AS franchise_id FROM reached GROUP BY anime_id) JOIN load_titles USING (anime_id)
 WINDOW franchise AS (PARTITION BY franchise_id)

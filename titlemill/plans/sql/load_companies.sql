@@ -1,6 +1,7 @@
 SELECT company_id, entity_type, name, image_url
 FROM (
-    SELECT company_id, entity_type, name, image_url, 1 AS pass, min(line_no) AS line_no FROM listed_companies GROUP BY ALL
+    SELECT company_id, entity_type, name, image_url, 1 AS pass, min(line_no) AS line_no
+    FROM listed_companies GROUP BY ALL
     UNION ALL
     SELECT entity_id, entity_type, name, image_url, 2, 0 FROM staged_entities WHERE master = 'company'
 )

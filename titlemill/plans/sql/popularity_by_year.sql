@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY year)::INTEGER AS place, year, count(*) AS titles, avg(log_members) AS avg_log_members
+SELECT row_number() OVER (ORDER BY year)::INTEGER AS place, year, count(*) AS titles,
+       avg(log_members) AS avg_log_members
 FROM export_features
 WHERE year IS NOT NULL
 GROUP BY year

@@ -2,7 +2,8 @@
 SELECT anime_id, title,
        try_cast(t.score::VARCHAR AS DECIMAL(4, 2)) AS score,
        rank AS mal_rank, popularity, members, synopsis,
-       if(t.start_date SIMILAR TO '$date' AND t.start_date >= '0001', try_cast(t.start_date AS DATE), NULL) AS start_date,
+       if(t.start_date SIMILAR TO '$date' AND t.start_date >= '0001', try_cast(t.start_date AS DATE),
+           NULL) AS start_date,
        if(t.end_date SIMILAR TO '$date' AND t.end_date >= '0001', try_cast(t.end_date AS DATE), NULL) AS end_date,
        type,
        if(t.episodes SIMILAR TO ' *$number *',

@@ -29,7 +29,7 @@ def quarantine_summary(spark: SparkSession, source: str, output: str | None = No
     return (
         stack(set_aside, "table_name")
         .groupBy("table_name", REASON)
-        .agg(F.expr("count(*) AS row_count"), F.expr("min(line_no) AS first_line_no"))
+        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
     )
 
 
@@ -52,7 +52,7 @@ def define_views(warehouse: Warehouse) -> None:
 
 def _integrity(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     keys = warehouse[spec].read().groupBy(*spec.keys).agg(
-        F.expr("count(*) AS n"), F.count(first_violation(spec)).alias("invalid"), F.expr(f"string(NULL) AS {REASON}")
+        F.count("*").alias("n"), F.count(first_violation(spec)).alias("invalid"), F.expr(f"string(NULL) AS {REASON}")
     )
     parents = {parent.keys[0]: warehouse[parent].keys().distinct() for parent in spec.parents}
     return mark_orphans(keys, parents).selectExpr(

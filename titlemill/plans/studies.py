@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +12,15 @@ from titlemill.models.encoding import columns_of
 from titlemill.models.forest import ForestSettings
 from titlemill.models.linear import Accuracy, LeastSquares, fit_ridge, prediction_accuracy
 from titlemill.operators.frames import count_rows
-from titlemill.plans import schema
-from titlemill.plans.dataset import KEY, LABEL, Dataset
-from titlemill.plans.features import FEATURES, define_view, export_features, stored_features, title_features
+from titlemill.plans.dataset import KEY, LABEL, Dataset, has_saved_sets, open_dataset, save_dataset
+from titlemill.plans.features import FEATURES, export_features, stored_features, title_features
 from titlemill.plans.loads import load_tables
 from titlemill.plans.prediction import LARGE_FOREST, STANDARD_FOREST, importance_table, train_forest
 from titlemill.plans.regression import RIDGE_ALPHA, coefficient_table, inflation_table, search_ridge, statistics_table
 from titlemill.plans.residuals import residual_test_table, training_residuals
+from titlemill.plans.schema import TABLES
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import concurrently, small_frame
+from titlemill.session import side_by_side, small_frame
 from titlemill.sources import filesystem
 from titlemill.sources.csv_files import save_csv, save_report, scan_csv
 from titlemill.sources.exports import Exports
@@ -30,7 +29,10 @@ from titlemill.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_TRAINING_REPORTS = ("ols_summary", "ols_fit_stats", "residual_tests", "rf_feature_importance", "model_scores")
+_SCORES = "model string, train_rows bigint, test_rows bigint, test_r2 double, test_rmse double"
+_REFINEMENT = "model string, train_rows bigint, terms int, r2 double, adj_r2 double, aic double, bic double"
+_RANKING = "place int, model string, alpha double, test_rows bigint, test_r2 double, test_rmse double"
+_MANIFEST = "stage string, output_name string, row_count bigint"
 
 
 def train_and_report(
@@ -38,14 +40,14 @@ def train_and_report(
 ) -> DataFrame:
     """Train least squares, ridge and a random forest on the saved sets, and score them on the test set.
 
-    ``source`` may also be the output of ``make_dataset``; otherwise the sets are first saved in ``output``.
+    If ``source`` holds no saved sets, those of its catalogue are first saved in ``output``.
     """
     folder = output_folder(spark, output)
-    saved = filesystem.join(source, "dataset")
-    if not filesystem.exists(spark, saved):
-        saved = filesystem.join(folder, "dataset")
-        Dataset.of(title_features(spark, source)).save(saved)
-    return _train_models(Dataset.load(spark, saved), forest, filesystem.join(folder, "reports"))
+    if has_saved_sets(spark, source):
+        dataset = open_dataset(spark, source)
+    else:
+        dataset = save_dataset(title_features(spark, source), folder)
+    return _train_models(dataset, forest, folder)
 
 
 def refine_ols(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -55,18 +57,23 @@ def refine_ols(spark: SparkSession, source: str, output: str | None = None) -> D
     """
     folder = output_folder(spark, output)
     dataset = Dataset.of(export_features(spark, source, folder))
-    fits = {
-        "initial": LeastSquares(dataset.moments.train, columns_of(dataset.all_features), LABEL),
-        "refined": dataset.least_squares,
+    initial = LeastSquares(dataset.moments.train, columns_of(dataset.all_features), LABEL)
+    refined = dataset.least_squares
+
+    reports = {
+        "initial_coefficients": coefficient_table(dataset, initial),
+        "refined_coefficients": coefficient_table(dataset, refined),
+        "variance_inflation": inflation_table(dataset),
     }
-    reports = {f"{name}_coefficients": coefficient_table(dataset, fit) for name, fit in fits.items()}
-    _save_reports(reports | {"variance_inflation": inflation_table(dataset)}, folder)
+    _save_reports(spark, reports, folder)
     residuals = training_residuals(dataset).select(KEY, LABEL, "fitted", "residual")
     save_csv(residuals, filesystem.join(folder, "refined_residuals"))
 
-    figures = {name: fit.statistics() for name, fit in fits.items()}
-    rows = [(name, s.n, fits[name].terms, s.r2, s.adj_r2, s.aic, s.bic) for name, s in figures.items()]
-    return small_frame(spark, rows, "model string, train_rows bigint, terms int, r2 double, adj_r2 double, aic double, bic double")
+    comparison = []
+    for name, fit in (("initial", initial), ("refined", refined)):
+        figures = fit.statistics()
+        comparison.append((name, fit.n, fit.terms, figures.r2, figures.adj_r2, figures.aic, figures.bic))
+    return small_frame(spark, comparison, _REFINEMENT)
 
 
 def compare_models(
@@ -78,21 +85,24 @@ def compare_models(
     """
     folder = output_folder(spark, output)
     dataset = Dataset.of(export_features(spark, source, folder))
-    trees, search, ols = concurrently(
-        spark, [partial(train_forest, dataset, forest), partial(search_ridge, dataset), lambda: dataset.least_squares]
-    )
-    linear = {"ols": ols.model, "ridge": search.model}
+    with side_by_side(spark) as start:
+        training = start(train_forest, dataset, forest)
+        search = search_ridge(dataset)
+        linear = {"ols": dataset.least_squares.model, "ridge": search.model}
+    trees = training.result()
+
     scored = trees.predict(dataset.test).withColumns({name: model.prediction() for name, model in linear.items()})
     predictions = materialize(scored.selectExpr(KEY, LABEL, *linear, "prediction AS random_forest"))
     scores = {name: model.accuracy(dataset.moments.test, LABEL) for name, model in linear.items()}
-    scores["random_forest"] = prediction_accuracy(predictions, "random_forest", LABEL)
+    scores = _best_first(scores | {"random_forest": prediction_accuracy(predictions, "random_forest", LABEL)})
+    _log_scores(scores, places=3)
 
-    ranked = sorted(scores, key=lambda name: (math.inf if scores[name].r2 is None else -scores[name].r2, name))
-    _log_scores({name: scores[name] for name in ranked}, places=3)
-    rows = [(at, name, search.best_alpha if name == "ridge" else None, *scores[name]) for at, name in enumerate(ranked, 1)]
-    ranking = small_frame(spark, rows, "place int, model string, alpha double, test_rows bigint, test_r2 double, test_rmse double")
+    alphas = {"ridge": search.best_alpha}
+    ranking = small_frame(
+        spark, [(place, name, alphas.get(name), *scores[name]) for place, name in enumerate(scores, 1)], _RANKING
+    )
     leading = importance_table(dataset, trees).where("in_top_ten").select("feature", "importance")
-    _save_reports({"model_comparison": ranking, "top_importances": leading}, folder)
+    _save_reports(spark, {"model_comparison": ranking, "top_importances": leading}, folder)
     save_csv(predictions, filesystem.join(folder, "test_predictions"))
     return ranking
 
@@ -110,35 +120,43 @@ def run_study(
     exports.validate()
     run = exports.fingerprint()
     folder = output_folder(spark, output)
-    warehouse = Warehouse(spark, filesystem.join(folder, "warehouse"))
-    saved_sets = VersionedFolder(spark, filesystem.join(folder, "dataset"))
-    reports = {name: VersionedFolder(spark, filesystem.join(folder, "reports", name)) for name in _TRAINING_REPORTS}
 
-    loaded = load_tables(exports, warehouse, schema.TABLES)
+    warehouse = Warehouse(spark, folder)
+    loaded = load_tables(exports, warehouse, TABLES)
     warehouse[FEATURES].replace(stored_features(warehouse), run)
-    features = define_view(warehouse[FEATURES].read())
-    if not saved_sets.has_run(run):
-        Dataset.of(features).save(saved_sets.path, run)
-    dataset = Dataset.load(spark, saved_sets.path)
-    if not all(report.has_run(run) for report in reports.values()):
-        _train_models(dataset, forest, filesystem.join(folder, "reports"), run)
-
-    counts = count_rows({
-        ("build_features", FEATURES.name): features,
+    dataset = save_dataset(warehouse[FEATURES].read(), folder, run)
+    if not VersionedFolder(spark, filesystem.join(folder, "model_scores")).has_run(run):
+        _train_models(dataset, forest, folder, run)
+
+    outputs = {
+        ("build_features", FEATURES.name): warehouse[FEATURES].read(),
         ("make_dataset", "train"): dataset.train,
         ("make_dataset", "test"): dataset.test,
-        ("train_and_report", "ols_summary"): scan_csv(spark, reports["ols_summary"].latest()),
-        ("train_and_report", "rf_feature_importance"): scan_csv(spark, reports["rf_feature_importance"].latest()),
-    })
-    counts["make_dataset", "feature_columns"] = len(dataset.features)
-    manifest = [("load_warehouse", spec.name, loaded[spec, "stored"]) for spec in schema.TABLES]
-    manifest += [(*name, rows) for name, rows in sorted(counts.items())]
-    return small_frame(spark, manifest, "stage string, output_name string, row_count bigint")
+    }
+    for name in ("ols_summary", "rf_feature_importance"):
+        report = VersionedFolder(spark, filesystem.join(folder, name))
+        outputs["train_and_report", name] = scan_csv(spark, report.latest())
+    manifest = [
+        *(("load_warehouse", spec.name, counts.stored) for spec, counts in loaded.items()),
+        *((stage, name, rows) for (stage, name), rows in count_rows(outputs).items()),
+        ("make_dataset", "feature_columns", len(dataset.features)),
+    ]
+    return small_frame(spark, manifest, _MANIFEST)
 
 
 def _train_models(dataset: Dataset, settings: ForestSettings, folder: str, run: str = "") -> DataFrame:
     spark = dataset.rows.sparkSession
-    forest, residual_tests = concurrently(spark, [partial(train_forest, dataset, settings), partial(residual_test_table, dataset)])
+    with side_by_side(spark) as start:
+        training = start(train_forest, dataset, settings)
+        summary = {
+            "ols_summary": coefficient_table(dataset, dataset.least_squares),
+            "ols_fit_stats": statistics_table(dataset),
+            "residual_tests": residual_test_table(dataset),
+        }
+    forest = training.result()
+    importances = importance_table(dataset, forest).select("feature", "importance")
+    _save_reports(spark, summary | {"rf_feature_importance": importances}, folder, run)
+
     train, test = dataset.moments
     scores = {
         "ols": dataset.least_squares.model.accuracy(test, LABEL),
@@ -146,25 +164,23 @@ def _train_models(dataset: Dataset, settings: ForestSettings, folder: str, run:
         "random_forest": prediction_accuracy(forest.predict(dataset.test), "prediction", LABEL),
     }
     _log_scores(scores, places=4)
-    model_scores = small_frame(
-        spark,
-        [(name, train.n, *score) for name, score in scores.items()],
-        "model string, train_rows bigint, test_rows bigint, test_r2 double, test_rmse double",
-    )
-    tables = [
-        coefficient_table(dataset, dataset.least_squares),
-        statistics_table(spark, dataset.least_squares),
-        residual_tests,
-        importance_table(dataset, forest).select("feature", "importance"),
-        model_scores,
-    ]
-    _save_reports(dict(zip(_TRAINING_REPORTS, tables, strict=True)), folder, run)
-    return model_scores
+    table = small_frame(spark, [(name, train.n, *score) for name, score in scores.items()], _SCORES)
+    # Saved last, so that this report shows that all the others are finished too.
+    save_report(table, filesystem.join(folder, "model_scores"), run)
+    return table
+
+
+def _save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, run: str = "") -> None:
+    with side_by_side(spark) as start:
+        for name, rows in reports.items():
+            start(save_report, rows, filesystem.join(folder, name), run)
+
 
+def _best_first(scores: Mapping[str, Accuracy]) -> dict[str, Accuracy]:
+    def standing(name: str) -> tuple[float, str]:
+        return math.inf if scores[name].r2 is None else -scores[name].r2, name
 
-def _save_reports(reports: Mapping[str, DataFrame], folder: str, run: str = "") -> None:
-    spark = next(iter(reports.values())).sparkSession
-    concurrently(spark, [partial(save_report, rows, filesystem.join(folder, name), run) for name, rows in reports.items()])
+    return {name: scores[name] for name in sorted(scores, key=standing)}
 
 
 def _log_scores(scores: Mapping[str, Accuracy], places: int) -> None:

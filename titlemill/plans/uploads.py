@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from titlemill.plans import cleaning
 from titlemill.plans.catalog import ExportCatalog
 from titlemill.plans.schema import APPEARANCES
 from titlemill.sources.csv_text import cell_named, split_records
-from titlemill.sources.exports import APPEARANCE_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
+from titlemill.sources.exports import APPEARANCE_FEED, ENTITY_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
 from titlemill.sources.parquet_files import save_parquet
 from titlemill.sources.scratch import materialize, output_folder
 from titlemill.sources.tables import KeyedTable
@@ -38,13 +37,18 @@ def infer_upload_schemas(spark: SparkSession, source: str) -> DataFrame:
     )
     cells = columns.withColumn("cell", F.when(F.expr("kept"), null_tokens("cell")))
     counted = cells.groupBy("feed", "column_name").agg(
-        F.expr("count_if(opens_file) AS files"),
-        F.expr("count_if(kept) AS records"),
-        F.expr("count(cell) AS present_count"),
+        F.count_if("opens_file").alias("files"),
+        F.count_if("kept").alias("records"),
+        F.count("cell").alias("present_count"),
         F.count(plain_integer("cell")).alias("integers"),
         F.count(decimal_number("cell")).alias("numbers"),
     )
-    inferred = "CASE present_count WHEN 0 THEN NULL WHEN integers THEN 'bigint' WHEN numbers THEN 'double' ELSE 'string' END"
+    inferred = """CASE present_count
+        WHEN 0 THEN NULL
+        WHEN integers THEN 'bigint'
+        WHEN numbers THEN 'double'
+        ELSE 'string'
+    END"""
     return counted.selectExpr(
         "* EXCEPT (integers, numbers)", "present_count - numbers AS non_numeric_count", f"{inferred} AS inferred_type"
     )
@@ -53,13 +57,13 @@ def infer_upload_schemas(spark: SparkSession, source: str) -> DataFrame:
 def read_title_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read title uploads into the feed's columns by header name, saving bad records apart with their status."""
     records = _save_records(_bind_by_header(spark, source, TITLE_FEED), output, TITLE_FEED)
-    return records.where("part = 'good'").select("upload_id", "record_no", *_file_columns(TITLE_FEED))
+    return records.where("part = 'good'").select("upload_id", "record_no", *TITLE_FEED.file_columns)
 
 
 def read_character_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read character uploads by header name, and give every record a status. Only good ones keep values."""
     records = _save_records(_bind_by_header(spark, source, APPEARANCE_FEED), output, APPEARANCE_FEED)
-    values = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in _file_columns(APPEARANCE_FEED)]
+    values = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in APPEARANCE_FEED.file_columns]
     return records.selectExpr("upload_id", "record_no", "status", *values)
 
 
@@ -68,48 +72,53 @@ def bulk_load_characters(spark: SparkSession, source: str, output: str | None =
 
     Gives the first record of each pair of ids, and whether both its parents exist so that it is stored.
     """
-    catalog = ExportCatalog(Exports(spark, source))
-    records = materialize(_bind_by_position(spark, source, APPEARANCE_FEED, APPEARANCES.field("role").max_length))
+    exports = Exports(spark, source)
+    catalog = ExportCatalog(exports)
+    records = materialize(_appearances_by_position(spark, source))
     pairs = first_per_key(records.where(f"{REASON} IS NULL"), APPEARANCES.keys, "struct(upload_id, record_no)")
     checked = materialize(mark_orphans(pairs, {"anime_id": catalog.titles, "character_id": catalog.characters}))
     skipped = cleaning.rejected(records)
-    KeyedTable(spark, output_folder(spark, output), APPEARANCES).insert_new(union_all([checked, skipped]))
+    links = KeyedTable(spark, output_folder(spark, output), APPEARANCES)
+    links.insert_new(union_all([checked, skipped]), exports.fingerprint([UPLOAD_FEED, TITLE_FEED, ENTITY_FEED]))
     log.info("%d records were skipped, as an id is no whole number", skipped.count())
     return checked.selectExpr(*APPEARANCES.columns, "upload_id", f"{REASON} IS NULL AS is_stored")
 
 
-def _file_columns(feed: Feed) -> Sequence[str]:
-    return [name for name in feed.types if name not in ("line_no", "export_date")]
-
-
 def _records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return split_records(Exports(spark, source)[UPLOAD_FEED].where(f"feed = '{feed.name}'").drop("feed"))
 
 
 def _bind_by_header(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """The feed's records in its declared types, with a ``status``. Bad records also keep their ``cells``."""
-    names = _file_columns(feed)
+    names = feed.file_columns
     records = _records(spark, source, feed).withColumns({name: cell_named(name) for name in names})
     texts = records.withColumns({name: null_tokens(name) for name in names})
     lacks_id = " OR ".join(f"{name} IS NULL" for name in feed.id_columns)
-    typed = texts.withColumns({"lacked_id": F.expr(lacks_id)} | {name: parse_as(name, feed.types[name]) for name in names})
+    # An id that is null only after parsing was there, but unreadable.
+    typed = texts.withColumn("lacked_id", F.expr(lacks_id)).withColumns(
+        {name: parse_as(name, feed.types[name]) for name in names}
+    )
     status = f"""CASE
         WHEN size(cells) > size(header) THEN 'malformed'
         WHEN lacked_id THEN 'missing_id'
         WHEN {lacks_id} THEN 'bad_id'
         ELSE 'ok'
     END"""
-    return typed.selectExpr("upload_id", "record_no", *names, f"{status} AS status", "IF(status = 'ok', NULL, cells) AS cells")
+    return typed.withColumn("status", F.expr(status)).selectExpr(
+        "upload_id", "record_no", *names, "status", "IF(status = 'ok', NULL, cells) AS cells"
+    )
 
 
-def _bind_by_position(spark: SparkSession, source: str, feed: Feed, max_length: int) -> DataFrame:
-    """The feed's records with its columns taken in order, and a ``reason`` where an id cannot be read."""
-    names = _file_columns(feed)
-    cells = _records(spark, source, feed).selectExpr(
-        "upload_id", "record_no", *(f"get(cells, {at}) AS {name}" for at, name in enumerate(names))
+def _appearances_by_position(spark: SparkSession, source: str) -> DataFrame:
+    """The character records with their cells taken in order, and a ``reason`` where an id cannot be read."""
+    cells = {name: F.get("cells", at) for at, name in enumerate(APPEARANCE_FEED.file_columns)}
+    typed = {name: whole_number(name) for name in APPEARANCES.keys}
+    return (
+        _records(spark, source, APPEARANCE_FEED)
+        .withColumns(cells)
+        .withColumns(typed | {"role": F.substring("role", 1, APPEARANCES.field("role").max_length)})
+        .select("upload_id", "record_no", *cells, first_missing(*APPEARANCES.keys).alias(REASON))
     )
-    typed = {name: whole_number(name) if name in feed.id_columns else F.substring(name, 1, max_length) for name in names}
-    return cells.withColumns(typed).withColumn(REASON, first_missing(*feed.id_columns))
 
 
 def _save_records(records: DataFrame, output: str | None, feed: Feed) -> DataFrame:

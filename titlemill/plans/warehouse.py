@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,7 +29,7 @@ from titlemill.plans.schema import (
     VOICE_ACTORS,
     VOICE_CREDITS,
 )
-from titlemill.session import concurrently
+from titlemill.session import concurrently, side_by_side
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,
@@ -66,11 +67,17 @@ class Warehouse:
         does only what a stop left undone.
         """
         loader = _Loader(self, delivery, run)
-        pending = [spec for spec in with_prerequisites(tables) if not self[spec].has_run(run)]
-        while pending:
-            ready = [spec for spec in pending if not set(LOADS[spec].after) & set(pending)]
-            concurrently(self.spark, [partial(LOADS[spec].step, loader) for spec in ready])
-            pending = [spec for spec in pending if spec not in ready]
+
+        def load_table(spec: TableSpec, prerequisites: list[Future]) -> None:
+            for prerequisite in prerequisites:
+                prerequisite.result()
+            if not self[spec].has_run(run):
+                LOADS[spec].step(loader)
+
+        with side_by_side(self.spark) as start:
+            loading: dict[TableSpec, Future] = {}
+            for spec in with_prerequisites(tables):
+                loading[spec] = start(load_table, spec, [loading[other] for other in LOADS[spec].after])
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,7 @@ class _Loader:
     run: str
 
     def titles(self) -> None:
-        rows = cleaning.title_rows(self.delivery[TITLE_FEED]).drop("raw_start_date")
+        rows = cleaning.title_rows(self.delivery[TITLE_FEED])
         self.warehouse[TITLES].upsert(cleaning.first_listings(rows), self.run)
 
     def genres(self) -> None:
@@ -116,7 +123,7 @@ class _Loader:
 
     def voice_credits(self) -> None:
         rows = cleaning.casting_rows(self.delivery[CASTING_FEED])
-        castings = self._check_parents(first_per_key(rows, [*cleaning.CASTING_KEYS, REASON], "line_no"), [VOICE_ACTORS])
+        castings = self._check_parents(first_per_key(rows, cleaning.CASTING_KEYS, "line_no"), [VOICE_ACTORS])
         credits = cleaning.credit_voices(self.warehouse[APPEARANCES].keys(), cleaning.accepted(castings))
         self.warehouse[VOICE_CREDITS].insert_new(union_all([credits, cleaning.rejected(castings)]), self.run)
 
@@ -151,11 +158,8 @@ LOADS = {
 
 
 def with_prerequisites(tables: Iterable[TableSpec]) -> list[TableSpec]:
-    """``tables`` and every table that must be loaded before them."""
-    needed = set()
-    for spec in tables:
-        needed |= {spec, *with_prerequisites(LOADS[spec].after)}
-    return [spec for spec in TABLES if spec in needed]
+    """``tables``, each once and preceded by those that must be loaded before it."""
+    return list(dict.fromkeys(needed for spec in tables for needed in (*with_prerequisites(LOADS[spec].after), spec)))
 
 
 def feeds_of(tables: Iterable[TableSpec]) -> list[Feed]:

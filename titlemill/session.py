@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_THREADS = 16
+
 
 def start_session(name: str = "titlemill") -> SparkSession:
     """A session with ``SETTINGS``. Master, memory and folders come from Spark's own configuration."""
@@ -40,11 +44,27 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions at the same time, so that one's tail does not idle the cluster.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a call on a thread of its own, with the caller's job settings.
 
-    Results keep the order of ``calls``. If one fails, the others finish before its error is raised.
+    Spark actions that overlap keep the cluster busy through each other's tails. The block ends when all
+    calls have, and then raises the first error among them.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
-        return [future.result() for future in futures]
+    started: list[Future] = []
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+
+        def start(call: Callable, *arguments: Any) -> Future:
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(call), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of independent calls, run ``side_by_side``."""
+    with side_by_side(spark) as start:
+        futures = [start(call) for call in calls]
+    return [future.result() for future in futures]

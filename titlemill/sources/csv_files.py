@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,9 +39,13 @@ def load_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return reader.csv(VersionedFolder(spark, folder).latest())
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, columns: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as text columns.
 
-    ``multi_line`` allows line breaks in quoted cells, at the price that one task reads each file.
+    ``multi_line`` allows line breaks in quoted cells, at the price that one task reads each file. Given
+    ``columns``, cells are bound to them by position, and the header is skipped whatever it says.
     """
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=bool(columns))
+    if columns:
+        reader = reader.schema(", ".join(f"{name} string" for name in columns))
+    return reader.csv(path)

@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from titlemill.functions.parsing import parse_as
 from titlemill.functions.text import null_tokens
@@ -33,6 +32,11 @@ class Feed:
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in self.schema.split(","))
 
+    @property
+    def file_columns(self) -> list[str]:
+        """The columns of a plain file of this feed, in their usual order."""
+        return [name for name in self.types if name not in ("line_no", "export_date")]
+
     @property
     def id_columns(self) -> list[str]:
         return [name for name in self.types if name.endswith("_id")]
@@ -71,17 +75,24 @@ UPLOAD_FEED = Feed("csv_uploads", "upload_id bigint, feed string, content string
 CATALOG_FEEDS = (TITLE_FEED, GENRE_FEED, ENTITY_FEED, CREDIT_FEED, APPEARANCE_FEED, CASTING_FEED)
 
 
+def rows_of_export(rows: DataFrame, export_date: date) -> DataFrame:
+    """The rows that belong to one export, also those that came late among another's."""
+    return rows.where(f"export_date = DATE '{export_date}'")
+
+
 class Exports:
     """A folder of feeds. ``exports[feed]`` is the feed under its declared schema, not yet cleaned.
 
     Any feed may lack ``export_date``, and a CSV feed also ``line_no``, which is then its file order.
-    Numbers in a CSV feed that cannot be read become null, or fail the job if ``strict``.
+    Numbers in a CSV feed that cannot be read become null, or fail the job if ``strict``. Its cells are
+    found by their header, or ``by_position`` whatever the header says.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False, by_position: bool = False):
         self.spark = spark
         self.folder = str(folder)
         self.strict = strict
+        self.by_position = by_position
         self._names = filesystem.list_names(spark, self.folder)
         self._stored: dict[Feed, DataFrame] = {}
         self._declared: dict[Feed, DataFrame] = {}
@@ -128,9 +139,9 @@ class Exports:
             raise ValueError("Loading export by export needs an export_date on every row")
         return sorted(found)
 
-    def of_date(self, export_date: date, feeds: Sequence[Feed] = CATALOG_FEEDS) -> dict[Feed, DataFrame]:
-        """The feeds with the rows of one export, late ones included."""
-        return {feed: self[feed].where(f"export_date = DATE '{export_date}'") for feed in feeds}
+    def of_date(self, export_date: date) -> dict[Feed, DataFrame]:
+        """The catalogue's feeds with the rows of one export."""
+        return {feed: rows_of_export(self[feed], export_date) for feed in CATALOG_FEEDS}
 
     def _check_columns(self, feed: Feed) -> None:
         optional = {"export_date", *feed.optional_columns}
@@ -147,7 +158,9 @@ class Exports:
         path = self.path(feed)
         if path is None:
             return small_frame(self.spark, [], feed.schema)
-        return scan_csv(self.spark, path, feed.free_text) if self._is_csv(feed) else self.spark.read.parquet(path)
+        if self._is_csv(feed):
+            return scan_csv(self.spark, path, feed.free_text, feed.file_columns if self.by_position else ())
+        return self.spark.read.parquet(path)
 
     def _parse_csv(self, feed: Feed) -> DataFrame:
         text = self.as_stored(feed)

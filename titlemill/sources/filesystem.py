@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +24,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Fetched as one text, "{path,path}", because name by name takes three calls into the JVM for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    prefix = join(paths[0].getParent().toString(), "") if len(paths) else "/"
+    return f",{listing[1:-1]}".split(f",{prefix}")[1:]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -29,15 +37,27 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Refuses a path that already exists."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder of a new name that lasts until the application ends.
+
+    Gives its path, and a function that removes it sooner. Nothing else in this package removes files.
+    """
+    path = join(parent, f"titlemill-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return path, remove
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.session import concurrently, is_local, small_frame
 from titlemill.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,12 +25,21 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared scratch space, which lasts until the application ends."""
-    folder = filesystem.join(scratch_root(spark), f"titlemill-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
+    """A new folder in the shared scratch space, which lasts as long as the application or ``scratch_scope``."""
+    folder, remove = filesystem.make_temporary_folder(spark, scratch_root(spark))
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that long runs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output: str | None, *subfolders: str) -> str:
     """Where a job stores a result: below ``output``, or in scratch space if the caller named no folder."""
     return filesystem.join(output or scratch_folder(spark), *subfolders)

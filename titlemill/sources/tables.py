@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import REASON, TableSpec
-from titlemill.operators.merge import last_per_key, unseen, upsert
+from titlemill.operators.merge import last_per_key, matching, unseen, upsert
 from titlemill.session import small_frame
 from titlemill.sources import filesystem
 from titlemill.sources.versions import Change, Version, VersionedFolder
@@ -74,7 +74,7 @@ class KeyedTable:
         writes = self._writes()
         rows = self._scan(writes)
         if any(version.change is not Change.APPEND for version in writes):
-            rows = rows.groupBy(*self.spec.keys).agg(F.expr("min(version) AS version"))
+            rows = rows.groupBy(*self.spec.keys).agg(F.min("version").alias("version"))
         runs = ", ".join(f"{version.number}, '{version.run}'" for version in writes) or "0, ''"
         return rows.selectExpr(*self.spec.keys, f"map({runs})[version] AS run")
 
@@ -83,6 +83,10 @@ class KeyedTable:
         with self.folder.writing(Change.RESET) as path:
             small_frame(self.spark, [], self.spec.schema).write.parquet(filesystem.join(path, f"part={_STORED}"))
 
+    def runs(self) -> list[str]:
+        """The runs that have written to the table, oldest first."""
+        return list(dict.fromkeys(version.run for version in self._writes()))
+
     def has_run(self, run: str) -> bool:
         return self.folder.has_run(run)
 
@@ -90,9 +94,15 @@ class KeyedTable:
         """Store ``rows``, one per key, in place of the stored rows of their keys. Nulls overwrite too."""
         self._commit(rows, Change.UPSERT if self._live() else Change.APPEND, run)
 
-    def insert_new(self, rows: DataFrame, run: str = "") -> None:
-        """Store those of ``rows``, one per key, whose key is not stored yet."""
-        self._commit(unseen(rows, self.keys(), self.spec.keys) if self._live() else rows, Change.APPEND, run)
+    def insert_new(self, rows: DataFrame, run: str = "", few: bool = False) -> None:
+        """Store those of ``rows``, one per key, whose key is not stored yet.
+
+        Rows that are ``few`` beside the table are computed twice, so that the table need not be shuffled.
+        """
+        if self._live():
+            stored = matching(self.keys(), rows, self.spec.keys) if few else self.keys()
+            rows = unseen(rows, stored, self.spec.keys)
+        self._commit(rows, Change.APPEND, run)
 
     def append(self, rows: DataFrame, run: str = "") -> None:
         """Store ``rows``, whose keys the caller knows to be new."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.operators.frames import union_all
 from titlemill.sources import filesystem
 from titlemill.sources.exports import Feed
+from titlemill.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ def for_each_batch(streams: Sequence[DataFrame], apply: Callable[..., None], fol
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            apply(f"batch-{batch_id}", *(batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names))
+            with scratch_scope():
+                apply(f"batch-{batch_id}", *(batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names))
         finally:
             batch.unpersist()
 

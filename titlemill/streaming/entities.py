@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.operators.constraints import REASON, Field
-from titlemill.operators.frames import stack
+from titlemill.operators.constraints import REASON
 from titlemill.operators.merge import last_per_key, superseding
 from titlemill.plans import cleaning
-from titlemill.plans.schema import ENTITIES, MASTER_TYPES
-from titlemill.session import concurrently
+from titlemill.plans.loads import stack_masters
+from titlemill.plans.schema import ENTITIES, MASTER_TYPES, POSITION
+from titlemill.session import side_by_side
 from titlemill.sources.exports import ENTITY_FEED
 from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
-MASTERS = tuple(
-    replace(spec, fields=(*spec.fields, Field("export_date", "date"), Field("line_no", "bigint"))) for spec in MASTER_TYPES
-)
+MASTERS = tuple(replace(spec, fields=(*spec.fields, *POSITION)) for spec in MASTER_TYPES)
 
 _PRECEDENCE = "struct(export_date, line_no)"
 
@@ -41,12 +38,12 @@ def stream_entity_masters(
         master.upsert(superseding(latest, master.read(), master.spec.keys, _PRECEDENCE), run)
 
     def apply(run: str, listings: DataFrame) -> None:
-        updates = [partial(update, master, cleaning.accepted(listings), run) for master in masters]
-        set_aside = partial(KeyedTable(spark, folder, ENTITIES).append, cleaning.rejected(listings), run)
-        concurrently(spark, [*updates, set_aside])
+        with side_by_side(spark) as start:
+            for master in masters:
+                start(update, master, cleaning.accepted(listings), run)
+            start(KeyedTable(spark, folder, ENTITIES).append, cleaning.rejected(listings), run)
 
     unroutable = F.when(F.isnull(cleaning.master_name()), "entity_type: no master")
     rows = cleaning.entity_rows(arrivals(spark, source, ENTITY_FEED, pace))
     for_each_batch([rows.withColumn(REASON, F.coalesce(REASON, unroutable))], apply, folder, pace)
-    stored = {m.spec.name: m.read().withColumnRenamed(m.spec.keys[0], "master_id") for m in masters}
-    return stack(stored, "master").select("master", "master_id", "name", "image_url", "export_date")
+    return stack_masters(masters).select("master", "master_id", "name", "image_url", "export_date")

@@ -3,41 +3,49 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.operators.constraints import Field, TableSpec
+from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import stack, union_all
 from titlemill.operators.joins import flag_known, lookup_join, only_known
 from titlemill.operators.merge import first_per_key, superseding
 from titlemill.plans import cleaning, schema
 from titlemill.plans.loads import load_companies
-from titlemill.session import concurrently
+from titlemill.session import side_by_side
 from titlemill.sources.exports import APPEARANCE_FEED, CASTING_FEED, CREDIT_FEED, GENRE_FEED, TITLE_FEED
 from titlemill.sources.scratch import materialize, output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
-_ANIME_ID, _CHARACTER_ID, _PERSON_ID = map(schema.VOICE_CREDITS.field, ("anime_id", "character_id", "person_id"))
-_LINE_NO = Field("line_no", "bigint")
-_IS_JAPANESE = Field("is_japanese", "boolean")
-_EXPORT = (Field("table_name"), Field("export_date", "date"))
-_INTAKE_COUNTS = ("received_rows", "records", "resent_rows", "incomplete_records")
-
-ARRIVED_TITLES = TableSpec("arrived_titles", (_ANIME_ID,), keys=("anime_id",))
-STORED_CREDITS = replace(schema.CREDITS, fields=(*schema.CREDITS.fields, _LINE_NO))
-HELD_CREDITS = TableSpec("held_credits", (*STORED_CREDITS.fields, Field("status")), STORED_CREDITS.keys)
+ARRIVED_TITLES = TableSpec("arrived_titles", fields(anime_id="bigint"), keys=("anime_id",))
+STORED_CREDITS = replace(schema.CREDITS, fields=(*schema.CREDITS.fields, *fields(line_no="bigint")))
+HELD_CREDITS = TableSpec("held_credits", (*STORED_CREDITS.fields, *fields(status="string")), STORED_CREDITS.keys)
 
-ARRIVED_APPEARANCES = TableSpec("arrived_appearances", (_ANIME_ID, _CHARACTER_ID), schema.APPEARANCES.keys)
-ARRIVED_VOICES = TableSpec("arrived_voices", (_CHARACTER_ID, _PERSON_ID, _IS_JAPANESE), ("character_id", "person_id"))
-CAST_CREDITS = TableSpec("cast_credits", (_ANIME_ID, *ARRIVED_VOICES.fields), ("anime_id", *ARRIVED_VOICES.keys))
+ARRIVED_APPEARANCES = TableSpec(
+    "arrived_appearances", fields(anime_id="bigint", character_id="bigint"), keys=("anime_id", "character_id")
+)
+ARRIVED_VOICES = TableSpec(
+    "arrived_voices",
+    fields(character_id="bigint", person_id="bigint", is_japanese="boolean"),
+    keys=("character_id", "person_id"),
+)
+CAST_CREDITS = TableSpec(
+    "cast_credits", (*fields(anime_id="bigint"), *ARRIVED_VOICES.fields), keys=("anime_id", *ARRIVED_VOICES.keys)
+)
 
-SEEN_RECORDS = TableSpec("seen_records", (*_EXPORT, _LINE_NO, Field("incomplete", "boolean")), ("table_name", "line_no"))
+SEEN_RECORDS = TableSpec(
+    "seen_records",
+    fields(table_name="string", export_date="date", line_no="bigint", incomplete="boolean"),
+    keys=("table_name", "line_no"),
+)
+_INTAKE_COUNTS = ("received_rows", "records", "resent_rows", "incomplete_records")
 INTAKE_AUDIT = TableSpec(
-    "intake_audit", (*_EXPORT, *(Field(name, "bigint") for name in _INTAKE_COUNTS)), ("table_name", "export_date")
+    "intake_audit",
+    fields(table_name="string", export_date="date", **dict.fromkeys(_INTAKE_COUNTS, "bigint")),
+    keys=("table_name", "export_date"),
 )
 
 
@@ -52,18 +60,19 @@ def stream_genres(spark: SparkSession, source: str, output: str | None = None, p
     def apply(run: str, labels: DataFrame) -> None:
         spellings = labels.select("genre_key", "genre_name").distinct()
         stored = dictionary.read()
-        smallest = spellings.groupBy("genre_key").agg(F.expr("min(genre_name) AS smallest"))
+        smallest = spellings.groupBy("genre_key").agg(F.min("genre_name").alias("smallest"))
         respelled = stored.join(smallest, "genre_key").where("smallest < genre_name")
         entries = [
             new_entries(spellings, stored, "genre_key", "genre_name", "genre_id"),
             respelled.selectExpr("genre_id", "smallest AS genre_name", "genre_key"),
         ]
         dictionary.upsert(union_all(entries), run)
-        links.insert_new(lookup_join(labels, dictionary.read(), "genre_key").select(*links.spec.keys).distinct(), run)
+        numbered = lookup_join(labels.drop("genre_name").distinct(), dictionary.read(), "genre_key")
+        links.insert_new(numbered.select("anime_id", "genre_id"), run, few=True)
 
     rows = arrivals(spark, source, GENRE_FEED, pace).where("anime_id IS NOT NULL").drop("export_date")
     for_each_batch([cleaning.genre_labels(rows)], apply, folder, pace)
-    titles = links.read().groupBy("genre_id").agg(F.expr("count(*) AS titles"))
+    titles = links.read().groupBy("genre_id").agg(F.count("*").alias("titles"))
     return dictionary.read().join(titles, "genre_id").select("genre_name", "genre_id", "titles")
 
 
@@ -76,18 +85,15 @@ def stream_credits(spark: SparkSession, source: str, output: str | None = None,
     companies, titles, stored, held = (
         KeyedTable(spark, folder, spec) for spec in (schema.COMPANIES, ARRIVED_TITLES, STORED_CREDITS, HELD_CREDITS)
     )
-    if not companies.folder.versions():
+    if not companies.runs():
         load_companies(spark, source, folder)
     keys = STORED_CREDITS.keys
 
     def apply(run: str, listed: DataFrame, arrived: DataFrame) -> None:
-        titles.insert_new(listed.distinct(), run)
+        titles.insert_new(listed.distinct(), run, few=True)
         released = only_known(held.read(before=run).where("status = 'waiting'"), titles.written(run), "anime_id")
         credits = first_per_key(union_all([arrived, released]).select(*STORED_CREDITS.columns), keys, "line_no")
-        credits = flag_known(credits, companies.keys(), "company_id", "has_company")
-        credits = flag_known(credits, titles.keys(), "anime_id", "has_title")
-        status = "CASE WHEN NOT has_company THEN 'unknown_company' WHEN has_title THEN 'stored' ELSE 'waiting' END"
-        credits = materialize(credits.selectExpr(*STORED_CREDITS.columns, f"{status} AS status"))
+        credits = materialize(_with_status(credits, companies.keys(), titles.keys()))
 
         # A credit is stored before it is marked as released, so a stop in between loses nothing.
         ready, not_ready = credits.where("status = 'stored'").drop("status"), credits.where("status <> 'stored'")
@@ -100,8 +106,8 @@ def stream_credits(spark: SparkSession, source: str, output: str | None = None,
         cleaning.accepted(cleaning.credit_rows(arrivals(spark, source, CREDIT_FEED, pace))),
     ]
     for_each_batch(streams, apply, folder, pace)
-    credits = union_all([stored.read().selectExpr("*", "'stored' AS status"), held.read().where("status <> 'released'")])
-    return credits.select("anime_id", "company_id", "role", "status")
+    credits = union_all([stored.read().withColumn("status", F.lit("stored")), held.read()])
+    return credits.where("status <> 'released'").select("anime_id", "company_id", "role", "status")
 
 
 def stream_castings(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -115,11 +121,10 @@ def stream_castings(spark: SparkSession, source: str, output: str | None = None,
     )
 
     def apply(run: str, pairs: DataFrame, castings: DataFrame) -> None:
-        heard = castings.groupBy(*ARRIVED_VOICES.keys).agg(F.expr(f"bool_or({schema.IS_JAPANESE}) AS is_japanese"))
-        concurrently(spark, [
-            partial(appearances.insert_new, pairs.distinct(), run),
-            partial(voices.upsert, superseding(heard, voices.read(), ARRIVED_VOICES.keys, "is_japanese"), run),
-        ])
+        changed = superseding(cleaning.voices(castings), voices.read(), ARRIVED_VOICES.keys, "is_japanese")
+        with side_by_side(spark) as start:
+            start(voices.upsert, changed, run)
+            appearances.insert_new(pairs.distinct(), run, few=True)
         matches = [
             cleaning.credit_voices(appearances.written(run), voices.read()),
             cleaning.credit_voices(appearances.read(before=run), voices.written(run)),
@@ -141,10 +146,9 @@ def stream_intake_audit(
     """Count, as link rows arrive, how many each export delivered, sent twice or left incomplete."""
     folder = output_folder(spark, output, "stream_intake_audit")
     seen, audit = KeyedTable(spark, folder, SEEN_RECORDS), KeyedTable(spark, folder, INTAKE_AUDIT)
-    cleaners = {CREDIT_FEED: cleaning.credit_rows, APPEARANCE_FEED: cleaning.appearance_rows, CASTING_FEED: cleaning.casting_rows}
 
     def apply(run: str, rows: DataFrame) -> None:
-        seen.insert_new(rows.distinct(), run)
+        seen.insert_new(rows.distinct(), run, few=True)
         # Every row counts as resent, until its record is found to be new.
         changes = union_all([
             audit.read(),
@@ -156,7 +160,19 @@ def stream_intake_audit(
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _INTAKE_COUNTS]
         audit.replace(changes.groupBy(*INTAKE_AUDIT.keys).agg(*sums), run)
 
-    cleaned = stack({feed.name: clean(arrivals(spark, source, feed, pace)) for feed, clean in cleaners.items()}, "table_name")
-    records = cleaned.selectExpr("table_name", "export_date", "line_no", f"{cleaning.IS_REJECTED} AS incomplete")
+    feeds = {
+        CREDIT_FEED.name: cleaning.credit_rows(arrivals(spark, source, CREDIT_FEED, pace)),
+        APPEARANCE_FEED.name: cleaning.appearance_rows(arrivals(spark, source, APPEARANCE_FEED, pace)),
+        CASTING_FEED.name: cleaning.casting_rows(arrivals(spark, source, CASTING_FEED, pace)),
+    }
+    records = stack(feeds, "table_name").selectExpr(
+        "table_name", "export_date", "line_no", f"{cleaning.IS_REJECTED} AS incomplete"
+    )
     for_each_batch([records], apply, folder, pace)
     return audit.read()
+
+
+def _with_status(credits: DataFrame, companies: DataFrame, titles: DataFrame) -> DataFrame:
+    flagged = flag_known(flag_known(credits, companies, "company_id", "has_company"), titles, "anime_id", "has_title")
+    status = "CASE WHEN NOT has_company THEN 'unknown_company' WHEN has_title THEN 'stored' ELSE 'waiting' END"
+    return flagged.selectExpr(*credits.columns, f"{status} AS status")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemill.models.encoding import with_indicators
 from titlemill.models.saving import load_linear_model, save_linear_model
-from titlemill.operators.constraints import Field, TableSpec
+from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import lookup_join
 from titlemill.operators.merge import last_per_key, matching, superseding
@@ -15,7 +15,7 @@ from titlemill.plans import cleaning
 from titlemill.plans.dataset import Dataset
 from titlemill.plans.features import COUNT_COLUMNS, FEATURES, title_features
 from titlemill.plans.reports import TOTALS, type_report, type_totals
-from titlemill.plans.schema import TITLES
+from titlemill.plans.schema import POSITION, TITLES
 from titlemill.sources import filesystem
 from titlemill.sources.exports import TITLE_FEED
 from titlemill.sources.scratch import output_folder
@@ -23,24 +23,24 @@ from titlemill.sources.tables import KeyedTable
 from titlemill.sources.versions import VersionedFolder
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
-_POSITION = (Field("export_date", "date"), Field("line_no", "bigint"))
-
-CURRENT_TITLES = TableSpec("current_titles", (*TITLES.fields, *_POSITION), TITLES.keys)
+CURRENT_TITLES = TableSpec("current_titles", (*TITLES.fields, *POSITION), TITLES.keys)
 REPORTED_TITLES = TableSpec(
-    "reported_titles", (*map(TITLES.field, ("anime_id", "type", "score", "members")), *_POSITION), TITLES.keys
+    "reported_titles", (*map(TITLES.field, ("anime_id", "type", "score", "members")), *POSITION), TITLES.keys
 )
 TYPE_TOTALS = TableSpec(
     "type_totals",
-    (Field("type"), *(Field(name, "decimal(38,0)" if name == "members" else "bigint") for name in TOTALS)),
+    fields(
+        type="string", cnt="bigint", scored="bigint", score_hundredths="bigint", counted="bigint", members="decimal(38)"
+    ),
     keys=("type",),
 )
 TYPE_REPORT = TableSpec(
     "type_report",
-    (Field("place", "int"), Field("type"), Field("cnt", "bigint"), Field("avg_score", "double"), Field("avg_members", "double")),
+    fields(place="int", type="string", cnt="bigint", avg_score="double", avg_members="double"),
     keys=("place",),
 )
 PREDICTIONS = TableSpec(
-    "predictions", (Field("line_no", "bigint"), Field("anime_id", "bigint"), Field("prediction", "double")), keys=("line_no",)
+    "predictions", fields(line_no="bigint", anime_id="bigint", prediction="double"), keys=("line_no",)
 )
 
 # A title's current listing is the first one of the latest export that lists it acceptably.
@@ -54,9 +54,10 @@ def stream_titles(spark: SparkSession, source: str, output: str | None = None, p
     titles = KeyedTable(spark, folder, CURRENT_TITLES)
 
     def apply(run: str, listings: DataFrame) -> None:
-        titles.upsert(union_all([_newer_listings(cleaning.accepted(listings), titles), cleaning.rejected(listings)]), run)
+        winners = _newer_listings(cleaning.accepted(listings), titles)
+        titles.upsert(union_all([winners, cleaning.rejected(listings)]), run)
 
-    for_each_batch([_listings(spark, source, pace).drop("raw_start_date")], apply, folder, pace)
+    for_each_batch([_listings(spark, source, pace)], apply, folder, pace)
     return titles.read().drop("line_no")
 
 
@@ -76,11 +77,12 @@ def stream_type_report(
         displaced = matching(titles.read(before=run), winners, TITLES.keys)
         withdrawn = type_totals(displaced).selectExpr("type", *(f"-{name} AS {name}" for name in TOTALS))
         changes = union_all([totals.read(), type_totals(winners), withdrawn])
-        summed = changes.groupBy("type").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+        summed = changes.groupBy("type").agg(*(F.sum(name).alias(name) for name in TOTALS))
         totals.replace(summed.where("cnt > 0"), run)
         report.replace(type_report(totals.read()), run)
 
-    for_each_batch([cleaning.accepted(_listings(spark, source, pace)).select(*REPORTED_TITLES.columns)], apply, folder, pace)
+    accepted = cleaning.accepted(_listings(spark, source, pace))
+    for_each_batch([accepted.select(*REPORTED_TITLES.columns)], apply, folder, pace)
     return report.read()
 
 
