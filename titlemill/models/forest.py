@@ -21,7 +21,7 @@ _GROVES = 8
 _DEPTHS = range(7, 13)
 
 # Each task builds histograms for all open nodes, so it only pays off with many rows.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 5_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class Forest:
         self, rows: DataFrame, n: int, key: str, label: str, settings: ForestSettings
     ) -> list[RandomForestRegressionModel]:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(n // _MIN_TASK_ROWS, cores), math.ceil(n / _MAX_TASK_ROWS))
+        tasks = max(min(math.ceil(n / _MIN_TASK_ROWS), cores), math.ceil(n / _MAX_TASK_ROWS))
         # Resamples are drawn in row order, so a partition that is computed again must keep that order.
         arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
         # Measured from its minimum, a constant label is exactly 0 and rounding cannot make a tree split.

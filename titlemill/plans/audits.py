@@ -78,12 +78,7 @@ def orphan_links(spark: SparkSession, source: str) -> DataFrame:
     """Find the ids that link rows name but no master holds, and whether their own export listed them."""
     exports = Exports(spark, source)
     catalog = ExportCatalog(exports)
-    masters = {
-        "anime_id": catalog.titles,
-        "company_id": catalog.companies,
-        "character_id": catalog.characters,
-        "person_id": catalog.voice_actors,
-    }
+    masters = {"anime_id": catalog.titles} | {master.keys[0]: catalog.ids(master) for master in schema.MASTERS}
     held = stack({name: rows.selectExpr(f"{name} AS missing_id") for name, rows in masters.items()}, "column_name")
     named = stack(
         {feed.name: exports[feed].unpivot([], feed.id_columns, "column_name", "missing_id") for feed in LINK_FEEDS},
@@ -109,24 +104,21 @@ def link_load_funnel(spark: SparkSession, source: str) -> DataFrame:
     exports = Exports(spark, source)
     catalog = ExportCatalog(exports)
     titles = {"anime_id": catalog.titles}
-    genres = cleaning.genre_rows(exports[GENRE_FEED]).selectExpr(
-        "*", f"IF(anime_id IS NULL OR genre = '', 'incomplete', NULL) AS {REASON}"
-    )
+    companies = {"company_id": catalog.ids(schema.COMPANIES)}
+    characters = {"character_id": catalog.ids(schema.CHARACTERS)}
+    characters_with_titles = {"character_id": catalog.appearances.select("character_id").distinct()}
+    people = {"person_id": catalog.ids(schema.VOICE_ACTORS)}
+
+    incomplete = F.expr("IF(anime_id IS NULL OR genre = '', 'incomplete', NULL)")
+    genres = cleaning.genre_rows(exports[GENRE_FEED]).withColumn(REASON, incomplete)
+    credits = cleaning.credit_rows(exports[CREDIT_FEED])
+    appearances = cleaning.appearance_rows(exports[APPEARANCE_FEED])
+    castings = cleaning.casting_rows(exports[CASTING_FEED])
     funnels = {
         GENRE_FEED.name: _funnel(genres, ("anime_id", "genre_key"), titles),
-        CREDIT_FEED.name: _funnel(
-            cleaning.credit_rows(exports[CREDIT_FEED]), schema.CREDITS.keys, titles | {"company_id": catalog.companies}
-        ),
-        APPEARANCE_FEED.name: _funnel(
-            cleaning.appearance_rows(exports[APPEARANCE_FEED]),
-            schema.APPEARANCES.keys,
-            titles | {"character_id": catalog.characters},
-        ),
-        CASTING_FEED.name: _funnel(
-            cleaning.casting_rows(exports[CASTING_FEED]),
-            cleaning.CASTING_KEYS,
-            {"person_id": catalog.voice_actors, "character_id": catalog.appearances.select("character_id").distinct()},
-        ),
+        CREDIT_FEED.name: _funnel(credits, schema.CREDITS.keys, titles | companies),
+        APPEARANCE_FEED.name: _funnel(appearances, schema.APPEARANCES.keys, titles | characters),
+        CASTING_FEED.name: _funnel(castings, cleaning.CASTING_KEYS, people | characters_with_titles),
     }
     return stack(funnels, "table_name")
 

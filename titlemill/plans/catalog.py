@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import REASON, TableSpec
 from titlemill.operators.joins import only_known
-from titlemill.operators.merge import first_per_key, upsert
+from titlemill.operators.merge import first_per_key, matching, upsert
 from titlemill.plans import cleaning, schema
 from titlemill.plans.warehouse import Warehouse
 from titlemill.sources import filesystem
@@ -85,8 +85,8 @@ class StoredCatalog:
 class ExportCatalog:
     """What loading the exports into an empty warehouse would store, as lazy plans.
 
-    A job pays only for the feeds and columns that it uses. Just the ids and names of entities are put in
-    scratch space, as most links are checked against them.
+    A job pays only for the feeds and columns that it uses. Just the ids of entities are put in scratch
+    space, as most links are checked against them.
     """
 
     def __init__(self, exports: Exports, check_titles: bool = True):
@@ -130,32 +130,45 @@ class ExportCatalog:
 
     @cached_property
     def credits(self) -> DataFrame:
-        rows = cleaning.credit_rows(self._exports[CREDIT_FEED])
-        return self._of_titles(only_known(_first_links(rows, schema.CREDITS.keys), self.companies, "company_id"))
+        links = _first_links(cleaning.credit_rows(self._exports[CREDIT_FEED]), schema.CREDITS.keys)
+        return self._of_titles(self._of_known(schema.COMPANIES, links))
 
     @cached_property
     def appearances(self) -> DataFrame:
-        rows = cleaning.appearance_rows(self._exports[APPEARANCE_FEED])
-        return self._of_titles(only_known(_first_links(rows, schema.APPEARANCES.keys), self.characters, "character_id"))
+        links = _first_links(cleaning.appearance_rows(self._exports[APPEARANCE_FEED]), schema.APPEARANCES.keys)
+        return self._of_titles(self._of_known(schema.CHARACTERS, links))
 
     @cached_property
     def castings(self) -> DataFrame:
-        rows = cleaning.casting_rows(self._exports[CASTING_FEED])
-        return only_known(_first_links(rows, cleaning.CASTING_KEYS), self.voice_actors, "person_id")
+        links = _first_links(cleaning.casting_rows(self._exports[CASTING_FEED]), cleaning.CASTING_KEYS)
+        return self._of_known(schema.VOICE_ACTORS, links)
 
     @cached_property
     def casts(self) -> DataFrame:
         voices = cleaning.voices(cleaning.accepted(cleaning.casting_rows(self._exports[CASTING_FEED])))
-        return cleaning.credit_voices(self.appearances, only_known(voices, self.voice_actors, "person_id"))
+        return cleaning.credit_voices(self.appearances, self._of_known(schema.VOICE_ACTORS, voices))
 
-    @cached_property
-    def _staged(self) -> dict[str, DataFrame]:
-        entities = cleaning.accepted(cleaning.current_entities(self._exports[ENTITY_FEED]))
-        routed = entities.select("entity_id", "name", cleaning.master_name().alias("master"))
-        return materialize_apart(routed, "master", [spec.name for spec in schema.MASTER_TYPES])
+    def ids(self, master: TableSpec) -> DataFrame:
+        """The ids that a master would hold, each once. Much cheaper than the master with its names."""
+        ids = self._winners[schema.MASTERS.index(master)].selectExpr(f"entity_id AS {master.keys[0]}")
+        if master is not schema.COMPANIES:
+            return ids
+        listed = cleaning.accepted(cleaning.company_rows(self._exports[ENTITY_FEED]))
+        return ids.union(listed.select("company_id")).distinct()
 
-    def _master(self, spec: TableSpec) -> DataFrame:
-        return self._staged[spec.name].withColumnRenamed("entity_id", spec.keys[0])
+    @cached_property
+    def _winners(self) -> list[DataFrame]:
+        """For each master, its entities' ids and the ``line_no`` of their winning listings."""
+        entities = cleaning.current_entities(self._exports[ENTITY_FEED]).where("master_no IS NOT NULL")
+        return materialize_apart(entities.select("entity_id", "line_no", "master_no"), "master_no", len(schema.MASTERS))
+
+    def _master(self, master: TableSpec) -> DataFrame:
+        listings = cleaning.entity_values(self._exports[ENTITY_FEED])
+        winning = matching(listings, self._winners[schema.MASTERS.index(master)], ["line_no"])
+        return winning.selectExpr(f"entity_id AS {master.keys[0]}", "name")
+
+    def _of_known(self, master: TableSpec, links: DataFrame) -> DataFrame:
+        return only_known(links, self.ids(master), master.keys[0])
 
     def _of_titles(self, links: DataFrame) -> DataFrame:
         return only_known(links, self.titles, "anime_id") if self._check_titles else links

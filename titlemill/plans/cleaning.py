@@ -24,6 +24,7 @@ from titlemill.plans.schema import (
     GENRES,
     IS_JAPANESE,
     MASTER_TYPES,
+    MASTERS,
     TITLES,
     VOICE_CREDITS,
 )
@@ -86,7 +87,9 @@ def entity_values(entities: DataFrame) -> DataFrame:
 
 
 def entity_rows(entities: DataFrame) -> DataFrame:
-    return entity_values(entities).withColumn(REASON, first_violation(ENTITIES))
+    """Cleaned entity listings. Accepted ones have the ``master_no`` of their type, if a master takes it."""
+    checked = entity_values(entities).withColumn(REASON, first_violation(ENTITIES))
+    return checked.withColumn("master_no", F.when(F.isnull(REASON), _master_number()))
 
 
 def current_entities(entities: DataFrame) -> DataFrame:
@@ -94,27 +97,25 @@ def current_entities(entities: DataFrame) -> DataFrame:
     return last_new_version(entity_rows(entities).drop("export_date"), ENTITIES.keys, "line_no", apart=IS_REJECTED)
 
 
-def master_name() -> Column:
-    """The master that a cleaned ``entity_type`` belongs in; null for a type that has none."""
-    routes = ", ".join(f"'{kind}', '{spec.name}'" for spec, kinds in MASTER_TYPES.items() for kind in kinds)
-    return F.try_element_at(F.expr(f"map({routes})"), fold("entity_type"))
-
-
 def route(entities: DataFrame, master: TableSpec) -> DataFrame:
-    """The cleaned entities that belong in ``master``, in its columns."""
-    routed = entities.where(F.equal_null(master_name(), F.lit(master.name)))
+    """The staged entities that belong in one of the ``MASTERS``, in its columns."""
+    routed = entities.where(F.equal_null(_master_number(), F.lit(MASTERS.index(master))))
     return routed.withColumnRenamed("entity_id", master.keys[0]).selectExpr(*master.columns)
 
 
+def company_rows(entities: DataFrame) -> DataFrame:
+    """The listings whose raw type is exactly a company type. They stay unstripped and may lack a name."""
+    listed = without_markers(entities.where(f"entity_type IN {MASTER_TYPES[COMPANIES]}"))
+    return listed.withColumnRenamed("entity_id", "company_id").withColumn(REASON, first_violation(COMPANIES))
+
+
 def listed_companies(entities: DataFrame) -> DataFrame:
-    """As ``current_entities``, for the listings whose raw type is exactly a company type.
+    """As ``current_entities``, for the ``company_rows``.
 
-    They stay unstripped and may lack a name. The cleaned companies are upserted over them, so a company
-    survives without a name, or after an entity of another type has taken its id.
+    The cleaned companies are upserted over these. A company thus survives without a name, or after an
+    entity of another type has taken its id.
     """
-    listed = without_markers(entities.where(f"entity_type IN {MASTER_TYPES[COMPANIES]}").drop("export_date"))
-    checked = listed.withColumnRenamed("entity_id", "company_id").withColumn(REASON, first_violation(COMPANIES))
-    return last_new_version(checked, COMPANIES.keys, "line_no", apart=IS_REJECTED)
+    return last_new_version(company_rows(entities).drop("export_date"), COMPANIES.keys, "line_no", apart=IS_REJECTED)
 
 
 def credit_rows(anime_companies: DataFrame) -> DataFrame:
@@ -160,6 +161,12 @@ def latest_fixes(date_fixes: DataFrame) -> DataFrame:
     return last_per_key(usable, ["anime_id"], "fix_no").drop("fix_no")
 
 
+def _master_number() -> Column:
+    """The place in ``MASTERS`` of the master for a cleaned ``entity_type``; null for a type that has none."""
+    routes = ", ".join(f"'{kind}', {number}" for number, spec in enumerate(MASTERS) for kind in MASTER_TYPES[spec])
+    return F.try_element_at(F.expr(f"map({routes})"), fold("entity_type"))
+
+
 def _cut(text: Column, spec: TableSpec, name: str) -> Column:
     """Text cut to the length that the table's column can hold."""
     return F.substring(text, 1, spec.field(name).max_length)

@@ -89,7 +89,11 @@ def stored_features(warehouse: Warehouse) -> DataFrame:
 def title_features(spark: SparkSession, source: str) -> DataFrame:
     """The feature table of a warehouse or of raw exports, without storing anything."""
     catalog = open_catalog(spark, source, check_titles=False)
-    return feature_table(catalog.titles, catalog.genre_links, catalog.credits, catalog.casts)
+    with side_by_side(spark) as start:
+        # From raw exports, these two wait for a job that settles the entities' ids.
+        entity_links = start(lambda: (catalog.credits, catalog.casts))
+        titles, genre_links = catalog.titles, catalog.genre_links
+    return feature_table(titles, genre_links, *entity_links.result())
 
 
 def corrected_features(spark: SparkSession, source: str) -> DataFrame:
@@ -99,8 +103,10 @@ def corrected_features(spark: SparkSession, source: str) -> DataFrame:
 
 def with_corrections(titles: DataFrame, source: str) -> DataFrame:
     """Apply the date corrections in ``source``, if it has any, and add ``year`` and ``log_members``."""
-    fixes = cleaning.latest_fixes(Exports(titles.sparkSession, source)[DATE_FIX_FEED])
-    patched = patch_values(titles, fixes, "anime_id")
+    exports = Exports(titles.sparkSession, source)
+    if exports.path(DATE_FIX_FEED) is None:
+        log.warning("%s holds no %s, so start dates stay uncorrected", source, DATE_FIX_FEED.name)
+    patched = patch_values(titles, cleaning.latest_fixes(exports[DATE_FIX_FEED]), "anime_id")
     return patched.selectExpr("*", "year(start_date) AS year", f"{LOG_MEMBERS} AS log_members")
 
 

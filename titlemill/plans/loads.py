@@ -99,9 +99,9 @@ def load_entity_masters(spark: SparkSession, source: str, output: str | None = N
     warehouse = _loaded(spark, source, output, schema.ENTITIES)
     staging = warehouse[schema.ENTITIES]
     with side_by_side(spark) as start:
-        for spec in schema.MASTER_TYPES:
+        for spec in schema.MASTERS:
             start(warehouse[spec].upsert, cleaning.route(staging.read(), spec), f"{staging.runs()[-1]}-routed")
-    masters = stack_masters([warehouse[spec] for spec in schema.MASTER_TYPES])
+    masters = stack_masters([warehouse[spec] for spec in schema.MASTERS])
     return masters.select("master", "master_id", "entity_type", "name", "image_url")
 
 

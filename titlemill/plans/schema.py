@@ -94,6 +94,7 @@ TABLES = (
 
 # The entity types, in lower case, that each master takes.
 MASTER_TYPES = {CHARACTERS: ("character",), VOICE_ACTORS: ("voice_actor",), COMPANIES: ("studio", "producer")}
+MASTERS = tuple(MASTER_TYPES)
 
 IS_STUDIO = "role_key = 'studio'"
 IS_PRODUCER = "role_key = 'producer'"

@@ -14,7 +14,7 @@ from titlemill.operators.frames import union_all
 from titlemill.operators.merge import first_per_key
 from titlemill.plans import cleaning
 from titlemill.plans.catalog import ExportCatalog
-from titlemill.plans.schema import APPEARANCES
+from titlemill.plans.schema import APPEARANCES, CHARACTERS
 from titlemill.sources.csv_text import cell_named, split_records
 from titlemill.sources.exports import APPEARANCE_FEED, ENTITY_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
 from titlemill.sources.parquet_files import save_parquet
@@ -76,7 +76,7 @@ def bulk_load_characters(spark: SparkSession, source: str, output: str | None =
     catalog = ExportCatalog(exports)
     records = materialize(_appearances_by_position(spark, source))
     pairs = first_per_key(records.where(f"{REASON} IS NULL"), APPEARANCES.keys, "struct(upload_id, record_no)")
-    checked = materialize(mark_orphans(pairs, {"anime_id": catalog.titles, "character_id": catalog.characters}))
+    checked = materialize(mark_orphans(pairs, {"anime_id": catalog.titles, "character_id": catalog.ids(CHARACTERS)}))
     skipped = cleaning.rejected(records)
     links = KeyedTable(spark, output_folder(spark, output), APPEARANCES)
     links.insert_new(union_all([checked, skipped]), exports.fingerprint([UPLOAD_FEED, TITLE_FEED, ENTITY_FEED]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -61,8 +61,8 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
-def materialize_apart(rows: DataFrame, by: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """``materialize`` in one pass a table for each of the plain ``names`` that the column ``by`` may hold.
+def materialize_apart(rows: DataFrame, by: str, parts: int) -> list[DataFrame]:
+    """``materialize`` in one pass a table for each of the ``parts`` that the column ``by`` numbers from 0.
 
     Spark then knows the size of each on its own, and can plan to broadcast the small ones.
     """
@@ -70,9 +70,10 @@ def materialize_apart(rows: DataFrame, by: str, names: Sequence[str]) -> dict[st
     path = filesystem.join(scratch_folder(spark), "rows")
     rows.write.partitionBy(by).parquet(path)
     written = filesystem.list_names(spark, path)
-    return {
-        name: spark.read.schema(schema).parquet(filesystem.join(path, f"{by}={name}"))
-        if f"{by}={name}" in written
-        else small_frame(spark, [], schema.toDDL())
-        for name in names
-    }
+
+    def read(subfolder: str) -> DataFrame:
+        if subfolder not in written:
+            return small_frame(spark, [], schema.toDDL())
+        return spark.read.schema(schema).parquet(filesystem.join(path, subfolder))
+
+    return [read(f"{by}={number}") for number in range(parts)]

@@ -11,14 +11,14 @@ from titlemill.operators.constraints import REASON
 from titlemill.operators.merge import last_per_key, superseding
 from titlemill.plans import cleaning
 from titlemill.plans.loads import stack_masters
-from titlemill.plans.schema import ENTITIES, MASTER_TYPES, POSITION
+from titlemill.plans.schema import ENTITIES, MASTERS, POSITION
 from titlemill.session import side_by_side
 from titlemill.sources.exports import ENTITY_FEED
 from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 
-MASTERS = tuple(replace(spec, fields=(*spec.fields, *POSITION)) for spec in MASTER_TYPES)
+CURRENT_MASTERS = tuple(replace(spec, fields=(*spec.fields, *POSITION)) for spec in MASTERS)
 
 _PRECEDENCE = "struct(export_date, line_no)"
 
@@ -31,19 +31,20 @@ def stream_entity_masters(
     Listings that are rejected or belong in no master go to the quarantine of the table ``entities``.
     """
     folder = output_folder(spark, output, "stream_entity_masters")
-    masters = [KeyedTable(spark, folder, spec) for spec in MASTERS]
+    masters = [KeyedTable(spark, folder, spec) for spec in CURRENT_MASTERS]
 
     def update(master: KeyedTable, listings: DataFrame, run: str) -> None:
-        latest = last_per_key(cleaning.route(listings, master.spec), master.spec.keys, _PRECEDENCE)
-        master.upsert(superseding(latest, master.read(), master.spec.keys, _PRECEDENCE), run)
+        keys = master.spec.keys
+        rows = listings.withColumnRenamed("entity_id", keys[0]).select(*master.spec.columns)
+        master.upsert(superseding(last_per_key(rows, keys, _PRECEDENCE), master.read(), keys, _PRECEDENCE), run)
 
     def apply(run: str, listings: DataFrame) -> None:
         with side_by_side(spark) as start:
-            for master in masters:
-                start(update, master, cleaning.accepted(listings), run)
+            for number, master in enumerate(masters):
+                start(update, master, listings.where(f"master_no = {number}"), run)
             start(KeyedTable(spark, folder, ENTITIES).append, cleaning.rejected(listings), run)
 
-    unroutable = F.when(F.isnull(cleaning.master_name()), "entity_type: no master")
+    unroutable = F.when(F.isnull("master_no"), "entity_type: no master")
     rows = cleaning.entity_rows(arrivals(spark, source, ENTITY_FEED, pace))
     for_each_batch([rows.withColumn(REASON, F.coalesce(REASON, unroutable))], apply, folder, pace)
     return stack_masters(masters).select("master", "master_id", "name", "image_url", "export_date")
