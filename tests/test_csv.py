@@ -94,7 +94,9 @@ def test_csv_feeds_keep_file_order_across_files_and_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    found = Exports(session, tmp_path, strict=True)[CASTING_FEED]
+    exports = Exports(session, tmp_path, strict=True)
+    assert exports.as_stored(CASTING_FEED).select("_metadata.file_block_start").distinct().count() > 3
+    found = exports[CASTING_FEED]
     assert_same_rows(found, [(n, None, n, None, None) for n in range(1, 3200)])
 
 

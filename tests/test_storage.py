@@ -103,7 +103,7 @@ def test_a_table_that_a_retry_doubled_is_sent_again(spark, batch, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     database, rows = Database.embedded(spark), {-(2**63): "a", 5: "a ", 9: "Á"}
-    assert database.publish(batch(rows), "notes", "note VARCHAR(9)") == 3
+    assert database.publish(batch(rows), "notes", {"note": "VARCHAR(9)"}) == 3
     assert len(sends) == 2
     assert_same_rows(database.read(spark, "notes", "id", [5, 5, 7]), rows.items())
 

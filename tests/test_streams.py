@@ -1,6 +1,7 @@
 """Streams end in the same result however their rows are batched, ordered and interrupted."""
 
 import random
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests.catalogue import FEBRUARY, FEEDS, as_table, awkward_feeds, title
 from tests.support import assert_same_rows, query, rows_of, selected_jobs, stopping_before
 from titlemill.jobs import JOBS
+from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace
+from titlemill.streaming.titles import CURRENT_TITLES
 
 # For each job, a write in the middle of its second batch, before which it is stopped.
 STOPS = {
@@ -25,10 +28,11 @@ STOPS = {
 
 
 def deliver(folder, name, rows) -> None:
-    """Add one file to a feed's folder."""
+    """Add one file to a feed's folder, where it appears only once it is whole."""
     arrivals = folder / f"{name}.parquet"
     arrivals.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(FEEDS[name], rows), arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
+    pq.write_table(as_table(FEEDS[name], rows), folder / "incoming")
+    (folder / "incoming").rename(arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +101,19 @@ def test_later_listings_are_scored_once_and_by_the_same_model(spark, tmp_path):
         JOBS["stream_predictions"](spark, tmp_path, tmp_path)
     after = JOBS["stream_predictions"](spark, tmp_path, tmp_path).collect()
     assert Counter((row.anime_id % 100, row.prediction) for row in after) == dict.fromkeys(before.items(), 2)
+
+
+def test_with_an_interval_a_job_keeps_taking_in_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    table = KeyedTable(session, tmp_path / "stream_titles", CURRENT_TITLES)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_titles"], session, tmp_path, tmp_path, Pace(interval="100 milliseconds"))
+        deadline = time.monotonic() + 120
+        for anime_id in (1, 2):
+            deliver(tmp_path, "anime", [title(anime_id)])
+            while len(table.runs()) < anime_id and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for stream in session.streams.active:
+            stream.processAllAvailable()
+            stream.stop()
+        assert_same_rows(running.result().select("anime_id"), [(1,), (2,)])

@@ -9,10 +9,11 @@ from tests.catalogue import FEEDS, entity, title, write_parquet
 from tests.support import assert_same_rows, finished_writes, query, rows_of, selected_jobs, start_jobs, stopping_before
 from titlemill.functions.text import MISSING_MARKERS
 from titlemill.operators.constraints import ConstraintError
-from titlemill.plans import audits, loads, refresh, schema, stored
+from titlemill.plans import audits, handover, loads, refresh, schema, stored
 from titlemill.plans.features import FEATURES, stored_features
 from titlemill.plans.warehouse import Warehouse
 from titlemill.session import small_frame
+from titlemill.sources.database import Database
 from titlemill.sources.exports import CATALOG_FEEDS
 from titlemill.sources.parquet_files import load_parquet
 
@@ -67,6 +68,14 @@ def test_hand_written_sql_ignores_case_and_accents(spark, awkward, loaded):
     assert_same_rows(stored.run_sql(spark.newSession(), loaded, statement), query(awkward, "studio_credits"))
 
 
+def test_the_whole_warehouse_reaches_a_database(spark, awkward, loaded):
+    database = Database.embedded(spark)
+    published = dict(handover.publish_warehouse(spark, loaded, database=database).collect())
+    expected = dict(query(awkward, "load_warehouse").project("table_name, stored_rows").fetchall())
+    assert published == expected | {"feature_anime": expected["anime_dim"]}
+    assert_same_rows(database.read(spark, "anime_dim"), query(awkward, "load_titles"))
+
+
 def test_the_check_finds_rows_written_around_the_loads(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.recreate()

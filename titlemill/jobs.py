@@ -63,6 +63,7 @@ _JOBS = (
     uploads.bulk_load_characters,
     handover.export_titles_csv,
     handover.publish_to_database,
+    handover.publish_warehouse,
     explore.describe_features,
     explore.popularity_box,
     explore.popularity_box_by_type,

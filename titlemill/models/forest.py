@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.binning import sql_double
-from titlemill.session import concurrently
+from titlemill.session import cached, concurrently
 
 _GROVES = 8
 _DEPTHS = range(7, 13)
@@ -99,4 +99,5 @@ class Forest:
             )
             for grove in range(min(_GROVES, settings.trees))
         ]
-        return concurrently(rows.sparkSession, [partial(trainer.fit, examples) for trainer in trainers])
+        with cached(examples):
+            return concurrently(rows.sparkSession, [partial(trainer.fit, examples) for trainer in trainers])

@@ -29,10 +29,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 
 def only_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``known``."""
+    """The rows whose ``key`` occurs in ``known``, which has it once."""
     return lookup_join(rows, known.select(key), key, "left_semi")
 
 
+def only_named(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is named by ``links``, any number of times."""
+    return only_known(rows, links.select(key).distinct(), key)
+
+
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with a boolean ``flag`` for whether their ``key`` occurs in ``known``, which has it once."""
     flagged = lookup_join(rows, known.selectExpr(key, f"true AS {flag}"), key, "left")

@@ -46,16 +46,13 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys), list(keys), "left_anti").selectExpr(*rows.columns)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``others``."""
-    return rows.join(others.select(*keys), list(keys), "left_semi")
+def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A keyed table's rows for the keys of ``batch``. If that is small, the table is scanned but not shuffled."""
+    return rows.join(batch.select(*keys), list(keys), "left_semi")
 
 
 def superseding(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows of ``batch``, one per key, that are new or have a higher ``order`` than the stored row.
-
-    ``stored`` is first narrowed to the batch's keys, so a small batch scans it without shuffling it.
-    """
+    """The rows of ``batch``, one per key, that are new or have a higher ``order`` than the stored row."""
     rivals = matching(stored, batch, keys).selectExpr(*keys, f"{order} AS stored_order")
     joined = batch.join(rivals, list(keys), "left")
     return joined.where(f"stored_order IS NULL OR {order} > stored_order").drop("stored_order")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import REASON, TableSpec
 from titlemill.operators.joins import only_known
-from titlemill.operators.merge import first_per_key, matching, upsert
+from titlemill.operators.merge import first_per_key, upsert
 from titlemill.plans import cleaning, schema
 from titlemill.plans.warehouse import Warehouse
 from titlemill.sources import filesystem
@@ -164,7 +164,7 @@ class ExportCatalog:
 
     def _master(self, master: TableSpec) -> DataFrame:
         listings = cleaning.entity_values(self._exports[ENTITY_FEED])
-        winning = matching(listings, self._winners[schema.MASTERS.index(master)], ["line_no"])
+        winning = only_known(listings, self._winners[schema.MASTERS.index(master)], "line_no")
         return winning.selectExpr(f"entity_id AS {master.keys[0]}", "name")
 
     def _of_known(self, master: TableSpec, links: DataFrame) -> DataFrame:

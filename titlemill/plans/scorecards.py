@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.text import fold
 from titlemill.operators.components import connected_components
-from titlemill.operators.joins import lookup_join, only_known
+from titlemill.operators.joins import lookup_join, only_named
 from titlemill.operators.pairs import frequent_pairs
 from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import top_k
@@ -116,7 +116,7 @@ def voice_actor_scorecard(spark: SparkSession, source: str) -> DataFrame:
         catalog.appearances.select("anime_id", "character_id", _is_main().alias("is_main")),
         catalog.castings.drop("language"),
     )
-    parts = only_known(castings, appearances.select("character_id").distinct(), "character_id")
+    parts = only_named(castings, appearances, "character_id")
     repertoire = parts.groupBy("person_id").agg(
         F.count_distinct("character_id").alias("characters"),
         F.count_distinct(F.nullif("language_key", F.lit(""))).alias("languages"),
@@ -138,7 +138,7 @@ def dub_coverage(spark: SparkSession, source: str) -> DataFrame:
     appearances, castings = materialize_all(
         lookup_join(catalog.appearances.drop("role"), years, "anime_id"), catalog.castings.where("language <> ''")
     )
-    credited = only_known(castings, appearances.select("character_id").distinct(), "character_id")
+    credited = only_named(castings, appearances, "character_id")
     spellings = credited.groupBy("language_key").agg(F.min("language").alias("language"))
     dubs = credit_voices(appearances.where("year IS NOT NULL"), castings).groupBy("year", "language_key").agg(
         F.count_distinct("anime_id").alias("titles"), F.count_distinct("person_id").alias("people")

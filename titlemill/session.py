@@ -44,6 +44,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` cached within the block. Their lineage stays, so lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a function that starts a call on a thread of its own, with the caller's job settings.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemill.sources.versions import VersionedFolder
@@ -39,13 +40,18 @@ def load_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return reader.csv(VersionedFolder(spark, folder).latest())
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True, columns: Sequence[str] = ()) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as text columns.
 
-    ``multi_line`` allows line breaks in quoted cells, at the price that one task reads each file. Given
-    ``columns``, cells are bound to them by position, and the header is skipped whatever it says.
+    Given ``columns``, cells are bound to them by position, and the header is skipped whatever it says.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=bool(columns))
+    reader = spark.read.options(**_DIALECT, multiLine=_has_multi_line_cells(spark, path), enforceSchema=bool(columns))
     if columns:
         reader = reader.schema(", ".join(f"{name} string" for name in columns))
     return reader.csv(path)
+
+
+def _has_multi_line_cells(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open. Only then must each file be read by one task instead of in splits."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()

@@ -26,7 +26,6 @@ class Feed:
     schema: str
     optional_columns: tuple[str, ...] = ()
     optional: bool = False
-    free_text: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -47,13 +46,10 @@ TITLE_FEED = Feed(
     "line_no bigint, anime_id bigint, title string, score double, rank bigint, popularity bigint, "
     "members bigint, synopsis string, start_date string, end_date string, type string, episodes string, "
     "image_url string, export_date date",
-    free_text=True,
 )
 GENRE_FEED = Feed("anime_genres", "anime_id bigint, genre string, export_date date")
 ENTITY_FEED = Feed(
-    "entities",
-    "line_no bigint, entity_id bigint, entity_type string, name string, image_url string, export_date date",
-    free_text=True,
+    "entities", "line_no bigint, entity_id bigint, entity_type string, name string, image_url string, export_date date"
 )
 CREDIT_FEED = Feed(
     "anime_companies", "line_no bigint, anime_id bigint, company_id bigint, role string, export_date date"
@@ -70,7 +66,7 @@ CASTING_FEED = Feed(
     optional_columns=("language",),
 )
 DATE_FIX_FEED = Feed("date_fixes", "fix_no bigint, anime_id bigint, start_date string", optional=True)
-UPLOAD_FEED = Feed("csv_uploads", "upload_id bigint, feed string, content string", free_text=True)
+UPLOAD_FEED = Feed("csv_uploads", "upload_id bigint, feed string, content string")
 
 CATALOG_FEEDS = (TITLE_FEED, GENRE_FEED, ENTITY_FEED, CREDIT_FEED, APPEARANCE_FEED, CASTING_FEED)
 
@@ -159,7 +155,7 @@ class Exports:
         if path is None:
             return small_frame(self.spark, [], feed.schema)
         if self._is_csv(feed):
-            return scan_csv(self.spark, path, feed.free_text, feed.file_columns if self.by_position else ())
+            return scan_csv(self.spark, path, feed.file_columns if self.by_position else ())
         return self.spark.read.parquet(path)
 
     def _parse_csv(self, feed: Feed) -> DataFrame:

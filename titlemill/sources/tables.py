@@ -32,6 +32,7 @@ class KeyedTable:
     """The table ``spec`` in a subfolder of ``folder``. It reads as empty until something is written.
 
     Each write may name its ``run``. A run that has already written to the table is not applied again.
+    Columns beyond those of ``spec``, such as a row's ``line_no``, stay in the files as provenance.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):

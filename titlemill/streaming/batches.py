@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.frames import union_all
+from titlemill.session import cached
 from titlemill.sources import filesystem
 from titlemill.sources.exports import Feed
 from titlemill.sources.scratch import scratch_scope
@@ -44,12 +45,8 @@ def for_each_batch(streams: Sequence[DataFrame], apply: Callable[..., None], fol
     names = [f"stream_{number}" for number in range(len(streams))]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            with scratch_scope():
-                apply(f"batch-{batch_id}", *(batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names))
-        finally:
-            batch.unpersist()
+        with cached(batch), scratch_scope():
+            apply(f"batch-{batch_id}", *(batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names))
 
     together = union_all(stream.selectExpr(f"struct(*) AS {name}") for name, stream in zip(names, streams))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

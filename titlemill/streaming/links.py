@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import stack, union_all
-from titlemill.operators.joins import flag_known, lookup_join, only_known
+from titlemill.operators.joins import flag_known, lookup_join, only_known, only_named
 from titlemill.operators.merge import first_per_key, superseding
 from titlemill.plans import cleaning, schema
 from titlemill.plans.loads import load_companies
@@ -125,9 +125,10 @@ def stream_castings(spark: SparkSession, source: str, output: str | None = None,
         with side_by_side(spark) as start:
             start(voices.upsert, changed, run)
             appearances.insert_new(pairs.distinct(), run, few=True)
+        new_parts, new_voices = appearances.written(run), voices.written(run)
         matches = [
-            cleaning.credit_voices(appearances.written(run), voices.read()),
-            cleaning.credit_voices(appearances.read(before=run), voices.written(run)),
+            cleaning.credit_voices(new_parts, only_named(voices.read(), new_parts, "character_id")),
+            cleaning.credit_voices(only_named(appearances.read(before=run), new_voices, "character_id"), new_voices),
         ]
         credits.upsert(union_all(matches), run)
 
@@ -173,6 +174,7 @@ def stream_intake_audit(
 
 
 def _with_status(credits: DataFrame, companies: DataFrame, titles: DataFrame) -> DataFrame:
-    flagged = flag_known(flag_known(credits, companies, "company_id", "has_company"), titles, "anime_id", "has_title")
+    flagged = flag_known(credits, only_named(companies, credits, "company_id"), "company_id", "has_company")
+    flagged = flag_known(flagged, only_named(titles, credits, "anime_id"), "anime_id", "has_title")
     status = "CASE WHEN NOT has_company THEN 'unknown_company' WHEN has_title THEN 'stored' ELSE 'waiting' END"
     return flagged.selectExpr(*credits.columns, f"{status} AS status")

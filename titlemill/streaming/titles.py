@@ -9,7 +9,7 @@ from titlemill.models.encoding import with_indicators
 from titlemill.models.saving import load_linear_model, save_linear_model
 from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import lookup_join
+from titlemill.operators.joins import lookup_join, only_named
 from titlemill.operators.merge import last_per_key, matching, superseding
 from titlemill.plans import cleaning
 from titlemill.plans.dataset import Dataset
@@ -104,8 +104,8 @@ def stream_predictions(
     counts = features.read().select("anime_id", *COUNT_COLUMNS)
 
     def apply(run: str, listings: DataFrame) -> None:
-        counted = lookup_join(listings, counts, "anime_id", "left").fillna(0, COUNT_COLUMNS)
-        rows = with_indicators(counted, "type", model_features)
+        counted = lookup_join(listings, only_named(counts, listings, "anime_id"), "anime_id", "left")
+        rows = with_indicators(counted.fillna(0, COUNT_COLUMNS), "type", model_features)
         predictions.append(rows.select("line_no", "anime_id", model.prediction().alias("prediction")), run)
 
     complete = cleaning.accepted(_listings(spark, source, pace)).dropna(subset=["score", "start_date", "type"])
