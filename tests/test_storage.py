@@ -1,5 +1,6 @@
 """Keyed tables, saved outputs, databases and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -69,19 +70,32 @@ def test_readers_never_see_an_unfinished_write(spark, notes, batch):
     assert content(notes.read()) == {1: "B"}
 
 
-def test_compaction_keeps_rows_runs_and_earlier_reads(notes, batch, monkeypatch):
+@pytest.mark.parametrize(("share", "rewritten"), [(0, {1, 2, 3}), (100, {1, 3})], ids=["whole", "changes only"])
+def test_compaction_keeps_rows_runs_and_earlier_reads(spark, notes, batch, monkeypatch, share, rewritten):
     monkeypatch.setattr(tables, "MAX_LIVE_UPSERTS", 1)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     notes.upsert(batch({1: "A", 2: "B"}), "first")
     opened_early = notes.read()
     notes.upsert(batch({1: "C"}), "second")
     notes.upsert(batch({1: "D", 3: "E"}), "third")
-    assert notes.folder.versions()[-1].change is Change.COMPACT
+    assert {row.id for row in spark.read.parquet(notes.folder.latest()).collect()} == rewritten
     assert content(notes.read()) == {1: "D", 2: "B", 3: "E"}
     assert content(notes.additions()) == {1: "first", 2: "first", 3: "third"}
     assert content(notes.written("second")) == {1: "C"}
     assert content(opened_early) == {1: "A", 2: "B"}
 
 
+def test_any_series_of_writes_behaves_like_a_dictionary(notes, batch, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 3)
+    rng, expected = random.Random(6), {}
+    for step, is_upsert in enumerate([0, 0, 0, 0, 1, 0, 1, 1, 0, 1, 1, 0, 1]):
+        monkeypatch.setattr(tables, "REWRITE_SHARE", 0 if step == 9 else 100)
+        rows = {key: rng.choice([None, f"step {step}"]) for key in rng.sample(range(30), 6)}
+        (notes.upsert if is_upsert else notes.insert_new)(batch(rows))
+        expected = expected | rows if is_upsert else rows | expected
+        assert content(notes.read()) == expected
+
+
 def test_rows_with_a_reason_go_to_quarantine(spark, notes):
     notes.upsert(
         small_frame(

@@ -112,17 +112,17 @@ def run_study(
 ) -> DataFrame:
     """Go from raw exports to model reports, and give a manifest of the stored outputs.
 
-    Each stage reads what the one before stored, and is skipped if it has already finished for these
-    files. Settings, feeds and columns are checked before anything is written.
+    Each stage reads what the one before stored, and is skipped if it has already finished on that
+    input. Settings, feeds and columns are checked before anything is written.
     """
     scratch_root(spark)
     exports = Exports(spark, source)
     exports.validate()
-    run = exports.fingerprint()
     folder = output_folder(spark, output)
 
     warehouse = Warehouse(spark, folder)
     loaded = load_tables(exports, warehouse, TABLES)
+    run = warehouse.state()
     warehouse[FEATURES].replace(stored_features(warehouse), run)
     dataset = save_dataset(warehouse[FEATURES].read(), folder, run)
     if not VersionedFolder(spark, filesystem.join(folder, "model_scores")).has_run(run):

@@ -56,6 +56,11 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable(self.spark, self.folder, spec)
 
+    def state(self) -> str:
+        """A name that changes with every write to the ten tables, for the runs that derive something from them."""
+        newest = [version.number for spec in TABLES for version in self[spec].folder.versions()[-1:]]
+        return f"warehouse-{sum(newest)}"
+
     def recreate(self) -> None:
         """Start all ten tables again, empty."""
         concurrently(self.spark, [self[spec].create for spec in TABLES])

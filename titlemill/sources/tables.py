@@ -2,7 +2,8 @@
 
 Parquet has no ``MERGE``, and rewriting a large table for every small batch is too dear. A write therefore
 stores only its own rows as a new version, and reading lets upserted rows hide older ones with an anti
-join. Every so often the versions are compacted into one, which keeps that join small.
+join. Every so often the later versions are compacted into one, and into the first once they are a
+sizeable share of it, which keeps that join small.
 
 Rows that carry a non-null ``reason`` go to the version's quarantine instead of the table. One pass over
 a batch thus fills both, and both appear together or not at all.
@@ -23,7 +24,9 @@ from titlemill.sources.versions import Change, Version, VersionedFolder
 
 MAX_LIVE_UPSERTS = 8
 MAX_LIVE_VERSIONS = 64
+REWRITE_SHARE = 0.1
 
+_COMPACTION = "compaction"
 _STORED = "stored"
 _QUARANTINE = "quarantine"
 
@@ -42,21 +45,13 @@ class KeyedTable:
 
     def read(self, before: str | None = None, after: str | None = None) -> DataFrame:
         """The stored rows: as they are now, or as they stood right ``before`` or ``after`` a run wrote."""
-        live = self._live(before, after)
-        upserts = [version for version in live if version.change is Change.UPSERT]
-        rows = self._scan([version for version in live if version not in upserts]).drop("version")
-        if not upserts:
-            return rows
-        newest = self._scan(upserts)
-        if len(upserts) > 1:
-            newest = last_per_key(newest, self.spec.keys, "version")
-        return upsert(rows, newest.drop("version"), self.spec.keys)
+        return self._resolve(self._live(before, after))
 
     def keys(self) -> DataFrame:
         """The stored keys, each once. Cheaper than ``read``, as it needn't work out which row is newest."""
         live = self._live()
         keys = self._scan(live).select(*self.spec.keys)
-        return keys.distinct() if any(version.change is Change.UPSERT for version in live) else keys
+        return keys.distinct() if _upserts(live) else keys
 
     def written(self, run: str | None = None, extra: str = "") -> DataFrame:
         """The rows that one run, or all runs, put into the table, whether or not they are still current.
@@ -113,18 +108,20 @@ class KeyedTable:
         """Store ``rows`` in place of the whole table."""
         self._commit(rows, Change.REPLACE, run)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one version. The content does not change."""
-        self._write(self.read(), Change.COMPACT, "")
-
     def _commit(self, rows: DataFrame, change: Change, run: str) -> None:
         if self.has_run(run):
             return
         self._write(rows, change, run)
         live = self._live()
-        upserts = sum(version.change is Change.UPSERT for version in live)
-        if upserts > MAX_LIVE_UPSERTS or len(live) > MAX_LIVE_VERSIONS:
-            self.compact()
+        if len(_upserts(live)) > MAX_LIVE_UPSERTS or len(live) > MAX_LIVE_VERSIONS:
+            self._compact(live)
+
+    def _compact(self, live: list[Version]) -> None:
+        sizes = [filesystem.size_in_bytes(self.spark, self.folder.subfolder(version.number)) for version in live]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            self._write(self._resolve(live), Change.REPLACE, _COMPACTION)
+        else:
+            self._write(self._resolve(live[1:]), Change.UPSERT if _upserts(live) else Change.APPEND, _COMPACTION)
 
     def _write(self, rows: DataFrame, change: Change, run: str) -> None:
         extra = [name for name in rows.columns if name not in self.spec.columns]
@@ -137,19 +134,34 @@ class KeyedTable:
                 typed.write.parquet(filesystem.join(path, f"part={_STORED}"))
 
     def _live(self, before: str | None = None, after: str | None = None) -> list[Version]:
-        """The versions that make up the table: the last whole one and everything after it."""
+        """The versions that make up the table: the last whole one and the changes since."""
         live: list[Version] = []
         for version in self.folder.versions():
             if version.run == before:
                 break
-            live = [version] if version.change in (Change.REPLACE, Change.COMPACT) else [*live, version]
+            if version.change is Change.REPLACE:
+                live.clear()
+            elif version.run == _COMPACTION:
+                del live[1:]
+            live.append(version)
             if version.run == after:
                 break
         return live
 
     def _writes(self, run: str | None = None) -> list[Version]:
         versions = self.folder.versions()
-        return [v for v in versions if v.change is not Change.COMPACT and run in (None, v.run)]
+        return [version for version in versions if version.run != _COMPACTION and run in (None, version.run)]
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        """The newest row of each key among ``versions``."""
+        upserts = _upserts(versions)
+        rows = self._scan([version for version in versions if version not in upserts]).drop("version")
+        if not upserts:
+            return rows
+        newest = self._scan(upserts)
+        if len(upserts) > 1:
+            newest = last_per_key(newest, self.spec.keys, "version")
+        return upsert(rows, newest.drop("version"), self.spec.keys)
 
     def _scan(self, versions: Sequence[Version], part: str = _STORED, extra: str = "") -> DataFrame:
         schema = ", ".join(filter(None, (self.spec.schema, extra, "version int")))
@@ -158,3 +170,7 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{schema}, part string").option("basePath", self.folder.path)
         rows = reader.parquet(*(self.folder.subfolder(version.number) for version in versions))
         return rows.where(f"part = '{part}'").drop("part")
+
+
+def _upserts(versions: Sequence[Version]) -> list[Version]:
+    return [version for version in versions if version.change is Change.UPSERT]

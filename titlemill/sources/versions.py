@@ -30,7 +30,6 @@ class Change(StrEnum):
     REPLACE = "replace"
     APPEND = "append"
     UPSERT = "upsert"
-    COMPACT = "compact"
 
 
 @dataclass(frozen=True, order=True)
