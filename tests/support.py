@@ -38,7 +38,7 @@ def start_jobs(spark: SparkSession, source: str, names: Iterable[str]) -> dict[s
         frame = JOBS[name](spark.newSession(), source)
         return Result(frame.columns, rows_of(frame))
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

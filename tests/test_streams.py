@@ -55,7 +55,7 @@ def results(request, spark, scattered, tmp_path_factory):
             JOBS[job](spark, scattered, output, Pace(files_per_batch=1))
         return rows_of(JOBS[job](spark, scattered, output, Pace(files_per_batch=1)))
 
-    with stopping_before(*(f"{job}/{STOPS[job]}/.*batch-1" for job in jobs)), ThreadPoolExecutor(3) as pool:
+    with stopping_before(*(f"{job}/{STOPS[job]}/.*batch-1" for job in jobs)), ThreadPoolExecutor(6) as pool:
         return {job: pool.submit(stop_and_resume, job) for job in jobs}
 
 
