@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import catalogue
-from titlemill.session import SETTINGS
+from titlemill.runtime.session import SETTINGS
 
 
 def pytest_addoption(parser):

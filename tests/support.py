@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.catalogue import FEEDS
 from titlemill.jobs import JOBS
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
 from titlemill.sql_specs import duckdb_sql
 
 Rows = DataFrame | duckdb.DuckDBPyRelation | Iterable[Sequence]

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, query, rows_of
 from titlemill.functions.text import MISSING_MARKERS
 from titlemill.plans import uploads
 from titlemill.plans.schema import APPEARANCES
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import load_csv, save_csv
 from titlemill.sources.csv_text import split_records
 from titlemill.sources.exports import APPEARANCE_FEED, CASTING_FEED, CREDIT_FEED, ENTITY_FEED, TITLE_FEED, Exports

@@ -11,7 +11,7 @@ from tests.catalogue import ACUTE, NBSP, STAR, WIDE_SPACE
 from titlemill.functions import parsing, text
 from titlemill.functions.binning import EqualBins, bucketize
 from titlemill.functions.distributions import f_upper_tail, normal_quantile, t_critical, t_two_sided
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 TEXT_CASES = {
     text.null_tokens: {"": None, "N/A": None, "#N/A N/A": None, "NAN": "NAN", " nan": " nan"},

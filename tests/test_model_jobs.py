@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, selected_jobs, start_jobs
 from titlemill.jobs import JOBS
 from titlemill.models.encoding import numeric_features
 from titlemill.plans.dataset import Dataset
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 MODEL_JOBS = [name for name in JOBS if hasattr(Study, name)]
 

@@ -12,7 +12,7 @@ from titlemill.models.linear import LeastSquares, LinearModel, fit_ridge, predic
 from titlemill.models.moments import moments_of, pairwise_correlations
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
 from titlemill.models.trend import fit_planes
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,7 @@ from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import number_rows, top_k
 from titlemill.operators.rollup import Relation, count_members
 from titlemill.operators.sketches import heavy_hitters
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 
 @pytest.fixture

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, rows_of
 from titlemill.operators.constraints import Field, TableSpec
-from titlemill.session import concurrently, small_frame
-from titlemill.sources import filesystem, tables
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import scratch_folder, scratch_root, scratch_scope
+from titlemill.runtime.session import concurrently, small_frame
+from titlemill.sources import tables
 from titlemill.sources.database import Database
-from titlemill.sources.scratch import scratch_folder, scratch_root, scratch_scope
 from titlemill.sources.tables import KeyedTable
 from titlemill.sources.versions import Change
 

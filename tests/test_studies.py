@@ -14,7 +14,7 @@ from titlemill.models.forest import Forest, ForestSettings
 from titlemill.plans import dataset, prediction, regression, residuals, studies
 from titlemill.plans.features import FEATURES
 from titlemill.plans.schema import TABLES
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import load_csv
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=3)

@@ -3,16 +3,17 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.catalogue import FEEDS, entity, title, write_parquet
+from tests.catalogue import FEEDS, as_table, entity, title, write_parquet
 from tests.support import assert_same_rows, finished_writes, query, rows_of, selected_jobs, start_jobs, stopping_before
 from titlemill.functions.text import MISSING_MARKERS
 from titlemill.operators.constraints import ConstraintError
-from titlemill.plans import audits, handover, loads, refresh, schema, stored
+from titlemill.plans import audits, handover, loads, refresh, schema, stored, uploads
 from titlemill.plans.features import FEATURES, stored_features
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 from titlemill.sources.database import Database
 from titlemill.sources.exports import CATALOG_FEEDS
 from titlemill.sources.parquet_files import load_parquet
@@ -129,6 +130,25 @@ def test_a_backfill_never_overwrites_a_title(spark, tmp_path):
     assert_same_rows(staged.select("line_no", "anime_id"), [(0, 7), (7, 7), (1, 1)])
 
 
+def test_a_bulk_load_into_a_warehouse_needs_the_parents_there(spark, tmp_path):
+    feeds = {
+        "anime": [title(1)],
+        "entities": [entity(9, "character")],
+        "csv_uploads": [{"upload_id": 1, "feed": "anime_characters", "content": "header\n1,9,Main\n2,9,Main"}],
+    }
+    loads.load_characters(spark, write_parquet(feeds, tmp_path / "first"), tmp_path)
+    uploads.bulk_load_characters(spark, write_parquet(feeds | {"anime": [title(2)]}, tmp_path / "later"), tmp_path)
+    assert rows_of(Warehouse(spark, tmp_path)[schema.APPEARANCES].read()) == [(1, 9, "Main")]
+
+
+def test_a_missing_column_stops_the_load_before_it_writes(spark, tmp_path):
+    source = write_parquet({"anime": [title(1)]}, tmp_path / "exports")
+    pq.write_table(as_table(FEEDS["entities"], []).drop_columns("name"), f"{source}/entities.parquet")
+    with pytest.raises(ValueError, match="lacks the columns name"):
+        loads.load_warehouse(spark, source, tmp_path / "warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_valid_and_rejected_rows_together_are_the_input(spark, awkward, tmp_path):
     with pytest.raises(ConstraintError):
         audits.constraint_violations(spark, awkward, tmp_path, strict=True)

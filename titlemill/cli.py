@@ -15,13 +15,16 @@ from pathlib import Path
 from typing import Any, get_args, get_type_hints
 
 from titlemill.jobs import JOBS
-from titlemill.session import start_session
+from titlemill.runtime.session import start_session
 from titlemill.sources.csv_files import save_csv
 from titlemill.sources.database import Database
 
 _HELP = {
     "source": "folder of raw exports or, for analyses, a loaded warehouse",
     "output": "folder for what the job stores; without it nothing outlasts the run",
+    "files_per_batch": "files of each feed to take in at a time; default: all that are new",
+    "interval": "keep running and look for files this often, such as '1 minute'",
+    "max_depth": "levels of each tree; default: 7 to 12, by the number of rows",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.binning import sql_double
-from titlemill.session import cached, concurrently
+from titlemill.runtime.session import cached, concurrently
 
 _GROVES = 8
 _DEPTHS = range(7, 13)

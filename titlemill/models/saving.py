@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from titlemill.models.encoding import Feature
 from titlemill.models.linear import INTERCEPT, LinearModel
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 from titlemill.sources.parquet_files import load_parquet, save_parquet
 
 _TERMS = "position int, name string, column string, level string, weight double"

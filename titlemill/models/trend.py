@@ -15,7 +15,7 @@ from titlemill.functions.binning import sql_double
 from titlemill.functions.distributions import t_critical
 from titlemill.models.linear import NEGLIGIBLE_SHARE, LeastSquares
 from titlemill.models.moments import moments_of
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 _BAND_SCHEMA = "point_no int, x double, fitted double, band_low double, band_high double"
 

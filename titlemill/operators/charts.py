@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.binning import EqualBins, sql_double
 from titlemill.operators.quantiles import Distribution
-from titlemill.session import small_frame
+from titlemill.runtime.session import small_frame
 
 # Beyond this many bandwidths a Gaussian kernel is below 2e-22 of its peak, far under double precision.
 _KERNEL_REACH = 10

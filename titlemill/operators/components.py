@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup_join
-from titlemill.sources.scratch import materialize
+from titlemill.runtime.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
 

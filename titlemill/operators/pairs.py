@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.frames import union_all
 from titlemill.operators.joins import fanout_join, flag_known, lookup_join, only_known, side_sizes
-from titlemill.sources.scratch import materialize
+from titlemill.runtime.scratch import materialize
 
 CROWDED_PAIRS = 10_000
 

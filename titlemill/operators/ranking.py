@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.sources.scratch import materialize
+from titlemill.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -17,8 +17,9 @@ from titlemill.operators.joins import lookup_join
 from titlemill.operators.profile import head, profile_columns
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog
-from titlemill.session import concurrently, side_by_side
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import concurrently, side_by_side
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,
@@ -31,7 +32,6 @@ from titlemill.sources.exports import (
     Exports,
 )
 from titlemill.sources.parquet_files import save_parquet
-from titlemill.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,8 @@ from titlemill.operators.joins import only_known
 from titlemill.operators.merge import first_per_key, upsert
 from titlemill.plans import cleaning, schema
 from titlemill.plans.warehouse import Warehouse
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize_apart
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,
@@ -23,7 +24,6 @@ from titlemill.sources.exports import (
     TITLE_FEED,
     Exports,
 )
-from titlemill.sources.scratch import materialize_apart
 
 
 class Catalog(Protocol):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,12 +27,14 @@ from titlemill.models.moments import Moments, moments_by
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
 from titlemill.plans.features import define_view, title_features
 from titlemill.plans.measures import LOG_MEMBERS
-from titlemill.session import side_by_side, small_frame
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize, output_folder
+from titlemill.runtime.session import side_by_side, small_frame
 from titlemill.sources.csv_files import save_report
-from titlemill.sources.scratch import materialize, output_folder
 from titlemill.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 KEY = "anime_id"
 LABEL = "log_members"
 BASE_FEATURES = ("score", "genre_count", "producer_count", "studio_count", "voice_actor_count", "year")
@@ -45,6 +48,17 @@ SAVED_SETS = "dataset"
 _FEATURE_LIST = "position int, name string, column string, level string"
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """The share of titles that is held out for testing, rounded up, and the seed that picks them."""
+
+    test_share: float = 0.2
+    seed: int = 42
+
+    def test_rows(self, rows: int) -> int:
+        return math.ceil(rows * Fraction(str(self.test_share)))
+
+
 class SplitMoments(NamedTuple):
     train: Moments
     test: Moments
@@ -62,9 +76,7 @@ class Dataset:
     all_features: Sequence[Feature]
 
     @classmethod
-    def of(
-        cls, features: DataFrame, also: Sequence[str] = (), test_share: Fraction = Fraction(1, 5), seed: int = 42
-    ) -> Dataset:
+    def of(cls, features: DataFrame, also: Sequence[str] = (), holdout: Holdout = Holdout()) -> Dataset:
         """Encode and split the titles of a feature table that have a score, date, type and audience.
 
         ``also`` names further numeric columns to keep.
@@ -72,7 +84,7 @@ class Dataset:
         usable = features.where(IS_USABLE).withColumns({
             "year": F.year("start_date"),
             LABEL: F.expr(LOG_MEMBERS),
-            SHUFFLE_HASH: shuffle_hash(KEY, seed),
+            SHUFFLE_HASH: shuffle_hash(KEY, holdout.seed),
         })
         numbers = [f"double({name}) AS {name}" for name in (*BASE_FEATURES, *also, LABEL)]
         rows = materialize(usable.selectExpr(KEY, SHUFFLE_HASH, "type", *numbers))
@@ -80,7 +92,7 @@ class Dataset:
         with side_by_side(rows.sparkSession) as start:
             indicators = start(find_indicators, rows, "type")
             order = ShuffledOrder(rows, KEY)
-            split = F.when(order.is_among_first(math.ceil(order.size * test_share)), "test").otherwise("train")
+            split = F.when(order.is_among_first(holdout.test_rows(order.size)), "test").otherwise("train")
         encoded = with_indicators(rows, "type", indicators.result())
         return cls(encoded.withColumn("split", split), [*numeric_features(BASE_FEATURES), *indicators.result()])
 
@@ -145,12 +157,14 @@ class Dataset:
         return next((feature.name for feature in self.all_features if feature.column == column), column)
 
 
-def make_dataset(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def make_dataset(
+    spark: SparkSession, source: str, output: str | None = None, holdout: Holdout = Holdout()
+) -> DataFrame:
     """Turn the feature view into saved training and test sets, and give their rows as read back.
 
     The model jobs accept ``output`` as their source, and then skip all work up to the sets.
     """
-    saved = save_dataset(title_features(spark, source), output_folder(spark, output))
+    saved = save_dataset(title_features(spark, source), output_folder(spark, output), holdout=holdout)
     indicators = [feature for feature in saved.features if feature.level is not None]
     names = [F.when(F.expr(f"{feature.column} = 1"), feature.name) for feature in indicators]
     type_feature = F.coalesce(*names, F.expr("string(NULL)")).alias("type_feature")
@@ -177,14 +191,15 @@ def open_dataset(spark: SparkSession, source: str, also: Sequence[str] = ()) ->
     ``also`` names those of the ``FURTHER_CANDIDATES`` that the caller needs.
     """
     if has_saved_sets(spark, source):
+        log.info("Using the sets saved in %s; make_dataset renews them", source)
         return Dataset.load(spark, filesystem.join(source, SAVED_SETS))
     return Dataset.of(title_features(spark, source), also)
 
 
-def save_dataset(features: DataFrame, output: str, run: str = "") -> Dataset:
+def save_dataset(features: DataFrame, output: str, run: str = "", holdout: Holdout = Holdout()) -> Dataset:
     """Save the sets of a feature table in ``output``, unless this run already has, and read them back."""
     folder = VersionedFolder(features.sparkSession, filesystem.join(output, SAVED_SETS))
     view = define_view(features)
     if not folder.has_run(run):
-        Dataset.of(view, FURTHER_CANDIDATES).save(folder.path, run)
+        Dataset.of(view, FURTHER_CANDIDATES, holdout).save(folder.path, run)
     return Dataset.load(folder.spark, folder.path)

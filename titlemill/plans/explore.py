@@ -15,8 +15,8 @@ from titlemill.operators.rollup import count_members
 from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.features import COUNT_COLUMNS, company_counts, corrected_features, genre_counts, with_corrections
 from titlemill.plans.measures import LOG_MEMBERS, avg_log_members
-from titlemill.session import small_frame
-from titlemill.sources.scratch import materialize
+from titlemill.runtime.scratch import materialize
+from titlemill.runtime.session import small_frame
 
 DESCRIBED = ("score", "members", "episodes", "popularity", *COUNT_COLUMNS, "year", "log_members")
 CORRELATED = ("score", "log_members", *COUNT_COLUMNS, "year")

@@ -14,11 +14,11 @@ from titlemill.plans.catalog import casts_of, open_catalog
 from titlemill.plans.loads import open_warehouse
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import side_by_side
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import side_by_side
 from titlemill.sources.csv_files import load_csv, save_csv
 from titlemill.sources.exports import DATE_FIX_FEED, Exports
-from titlemill.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,20 +9,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.constraints import TableSpec, fields
 from titlemill.operators.frames import count_rows, stack
+from titlemill.operators.joins import lookup_join
 from titlemill.operators.merge import backfill, last_per_key
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog, is_warehouse
 from titlemill.plans.warehouse import LOADS, Warehouse, feeds_of
-from titlemill.session import concurrently, side_by_side, small_frame
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import side_by_side, small_frame
 from titlemill.sources.exports import CASTING_FEED, TITLE_FEED, Exports
-from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,6 @@ def load_titles(spark: SparkSession, source: str, output: str | None = None) ->
 def load_titles_last_wins(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert titles in file order instead, so that the last acceptable listing of each wins."""
     exports = Exports(spark, source)
-    exports.validate([TITLE_FEED])
     rows = cleaning.title_rows(exports[TITLE_FEED])
     winners = last_per_key(rows, schema.TITLES.keys, "line_no", apart=cleaning.IS_REJECTED)
     titles = KeyedTable(spark, output_folder(spark, output), schema.TITLES)
@@ -80,7 +79,7 @@ def load_titles_last_wins(spark: SparkSession, source: str, output: str | None =
 def load_genres(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean genre labels, give unseen ones an id, and link stored titles to them."""
     warehouse = _loaded(spark, source, output, schema.GENRE_LINKS)
-    links = warehouse[schema.GENRE_LINKS].read().join(warehouse[schema.GENRES].read(), "genre_id")
+    links = lookup_join(warehouse[schema.GENRE_LINKS].read(), warehouse[schema.GENRES].read(), "genre_id")
     return links.select("anime_id", "genre_id", "genre_name")
 
 
@@ -123,11 +122,12 @@ def load_voice_actors(spark: SparkSession, source: str, output: str | None = Non
 def backfill_casting_titles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stage castings as they came, then give each one that lacks a title its character's smallest."""
     exports = Exports(spark, source)
-    exports.validate(feeds_of([schema.VOICE_CREDITS]))
+    run = _checked_run(exports, [schema.VOICE_CREDITS])
     complete = exports[CASTING_FEED].dropna(subset=["character_id", "person_id"]).drop("export_date")
     staged = KeyedTable(spark, output_folder(spark, output), STAGED_CASTINGS)
-    staged.insert_new(complete.distinct().selectExpr("*", "bigint(NULL) AS anime_id"))
-    staged.upsert(backfill(staged.read(), ExportCatalog(exports).appearances, "character_id", "anime_id"))
+    staged.insert_new(complete.distinct().selectExpr("*", "bigint(NULL) AS anime_id"), f"{run}-staged")
+    filled = backfill(staged.read(), ExportCatalog(exports).appearances, "character_id", "anime_id")
+    staged.upsert(filled, f"{run}-filled")
     return staged.read()
 
 
@@ -148,8 +148,7 @@ def load_tables(
     exports: Exports, warehouse: Warehouse, tables: Sequence[TableSpec], recreate: bool = False
 ) -> dict[TableSpec, LoadCounts]:
     """Check the feeds, load ``tables``, and log and return their row counts."""
-    feeds = feeds_of(tables)
-    _, run = concurrently(exports.spark, [partial(exports.validate, feeds), partial(exports.fingerprint, feeds)])
+    run = _checked_run(exports, tables)
     if recreate:
         warehouse.recreate()
     warehouse.load(exports, run, tables)
@@ -166,6 +165,14 @@ def load_tables(
     return counts
 
 
+def _checked_run(exports: Exports, tables: Sequence[TableSpec]) -> str:
+    """Validate the feeds behind ``tables``, and name the run after their files."""
+    feeds = feeds_of(tables)
+    with side_by_side(exports.spark) as start:
+        start(exports.validate, feeds)
+        return exports.fingerprint(feeds)
+
+
 def _loaded(spark: SparkSession, source: str, output: str | None, *tables: TableSpec) -> Warehouse:
     warehouse = Warehouse(spark, output_folder(spark, output))
     load_tables(Exports(spark, source), warehouse, tables)

@@ -12,9 +12,9 @@ from titlemill.models.linear import fit_ridge
 from titlemill.plans.dataset import KEY, LABEL, Dataset, open_dataset
 from titlemill.plans.regression import RIDGE_ALPHA
 from titlemill.plans.residuals import agreement_grid
-from titlemill.session import small_frame
+from titlemill.runtime.scratch import materialize, output_folder
+from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import save_report
-from titlemill.sources.scratch import materialize, output_folder
 
 STANDARD_FOREST = ForestSettings(trees=200, min_leaf_rows=1)
 LARGE_FOREST = ForestSettings(trees=400, min_leaf_rows=2)

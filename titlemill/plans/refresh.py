@@ -21,9 +21,9 @@ from titlemill.plans import cleaning
 from titlemill.plans.features import FEATURE_INPUTS, FEATURES, features_of_tables
 from titlemill.plans.schema import APPEARANCES, GENRES, TABLES, TITLES
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import small_frame
+from titlemill.runtime.scratch import materialize, output_folder, scratch_scope
+from titlemill.runtime.session import small_frame
 from titlemill.sources.exports import APPEARANCE_FEED, GENRE_FEED, TITLE_FEED, Exports, rows_of_export
-from titlemill.sources.scratch import materialize, output_folder, scratch_scope
 from titlemill.sources.tables import KeyedTable
 
 CHARACTER_LINKS = TableSpec("character_links", (*APPEARANCES.fields, Field("export_date", "date")), APPEARANCES.keys)

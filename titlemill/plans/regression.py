@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
 
@@ -26,13 +27,12 @@ from titlemill.plans.catalog import open_catalog
 from titlemill.plans.dataset import BASE_FEATURES, FURTHER_CANDIDATES, IS_USABLE, KEY, LABEL, Dataset, open_dataset
 from titlemill.plans.features import company_counts
 from titlemill.plans.measures import LOG_MEMBERS
-from titlemill.session import small_frame
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import save_report
-from titlemill.sources.scratch import output_folder
 
 RIDGE_ALPHA = 10.0
 RIDGE_ALPHAS = (0.1, 1.0, 10.0, 50.0, 100.0)
-FOLDS = 5
 
 # Effects that a straight line in each feature would miss.
 NON_LINEAR_TERMS = {
@@ -147,11 +147,11 @@ def prune_collinear_features(spark: SparkSession, source: str) -> DataFrame:
     return small_frame(spark, rows, "feature string, dropped_in_round int, vif double")
 
 
-def search_ridge(dataset: Dataset) -> RidgeSearch:
+def search_ridge(dataset: Dataset, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5) -> RidgeSearch:
     """Cross-validate the ridge penalties on consecutive folds of the training set, from one pass."""
-    fold = ShuffledOrder(dataset.train, KEY).fold_number(FOLDS)
+    fold = ShuffledOrder(dataset.train, KEY).fold_number(folds)
     by_fold = moments_by(dataset.train, [*dataset.columns, LABEL], fold)
-    return RidgeSearch([by_fold[number] for number in range(1, FOLDS + 1)], dataset.columns, LABEL, RIDGE_ALPHAS)
+    return RidgeSearch([by_fold[number] for number in range(1, folds + 1)], dataset.columns, LABEL, alphas)
 
 
 def coefficient_table(dataset: Dataset, fit: LeastSquares) -> DataFrame:

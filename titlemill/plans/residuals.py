@@ -12,9 +12,9 @@ from titlemill.operators.joins import lookup_join
 from titlemill.plans.catalog import open_catalog
 from titlemill.plans.dataset import KEY, LABEL, Dataset, open_dataset
 from titlemill.plans.schema import IS_STUDIO
-from titlemill.session import small_frame
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import save_report
-from titlemill.sources.scratch import output_folder
 
 
 def ols_residuals(spark: SparkSession, source: str) -> DataFrame:

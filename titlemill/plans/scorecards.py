@@ -15,7 +15,7 @@ from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.cleaning import credit_voices
 from titlemill.plans.measures import avg_log_members, avg_score
 from titlemill.plans.schema import IS_PRODUCER, IS_STUDIO
-from titlemill.sources.scratch import materialize, materialize_all
+from titlemill.runtime.scratch import materialize, materialize_all
 
 
 def genre_scorecard(spark: SparkSession, source: str) -> DataFrame:

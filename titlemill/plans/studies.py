@@ -20,11 +20,11 @@ from titlemill.plans.regression import RIDGE_ALPHA, coefficient_table, inflation
 from titlemill.plans.residuals import residual_test_table, training_residuals
 from titlemill.plans.schema import TABLES
 from titlemill.plans.warehouse import Warehouse
-from titlemill.session import side_by_side, small_frame
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize, output_folder, scratch_root
+from titlemill.runtime.session import side_by_side, small_frame
 from titlemill.sources.csv_files import save_csv, save_report, scan_csv
 from titlemill.sources.exports import Exports
-from titlemill.sources.scratch import materialize, output_folder, scratch_root
 from titlemill.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from titlemill.functions.parsing import decimal_number, parse_as, plain_integer, whole_number
 from titlemill.functions.text import null_tokens
 from titlemill.operators.constraints import REASON, first_missing, mark_orphans
-from titlemill.operators.frames import union_all
 from titlemill.operators.merge import first_per_key
 from titlemill.plans import cleaning
-from titlemill.plans.catalog import ExportCatalog
-from titlemill.plans.schema import APPEARANCES, CHARACTERS
+from titlemill.plans.catalog import ExportCatalog, is_warehouse
+from titlemill.plans.schema import APPEARANCES, CHARACTERS, TITLES
+from titlemill.plans.warehouse import Warehouse
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize, output_folder
 from titlemill.sources.csv_text import cell_named, split_records
-from titlemill.sources.exports import APPEARANCE_FEED, ENTITY_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
+from titlemill.sources.exports import APPEARANCE_FEED, TITLE_FEED, UPLOAD_FEED, Exports, Feed
 from titlemill.sources.parquet_files import save_parquet
-from titlemill.sources.scratch import materialize, output_folder
-from titlemill.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -70,16 +70,21 @@ def read_character_uploads(spark: SparkSession, source: str, output: str | None
 def bulk_load_characters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Bulk-load character uploads into the link table, taking cells by position whatever the header says.
 
-    Gives the first record of each pair of ids, and whether both its parents exist so that it is stored.
+    Gives the first record of each pair of ids, and whether both its parents exist so that it is stored. If
+    ``output`` is a warehouse, the parents are those it holds; otherwise those that the exports would give.
     """
-    exports = Exports(spark, source)
-    catalog = ExportCatalog(exports)
+    exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
+    if is_warehouse(spark, warehouse.folder):
+        parents = {"anime_id": warehouse[TITLES].keys(), "character_id": warehouse[CHARACTERS].keys()}
+    else:
+        catalog = ExportCatalog(exports)
+        parents = {"anime_id": catalog.titles, "character_id": catalog.ids(CHARACTERS)}
+
     records = materialize(_appearances_by_position(spark, source))
     pairs = first_per_key(records.where(f"{REASON} IS NULL"), APPEARANCES.keys, "struct(upload_id, record_no)")
-    checked = materialize(mark_orphans(pairs, {"anime_id": catalog.titles, "character_id": catalog.ids(CHARACTERS)}))
-    skipped = cleaning.rejected(records)
-    links = KeyedTable(spark, output_folder(spark, output), APPEARANCES)
-    links.insert_new(union_all([checked, skipped]), exports.fingerprint([UPLOAD_FEED, TITLE_FEED, ENTITY_FEED]))
+    checked, skipped = materialize(mark_orphans(pairs, parents)), cleaning.rejected(records)
+    warehouse[APPEARANCES].insert_new(cleaning.accepted(checked))
+    save_parquet(skipped, filesystem.join(warehouse.folder, "skipped_uploads"))
     log.info("%d records were skipped, as an id is no whole number", skipped.count())
     return checked.selectExpr(*APPEARANCES.columns, "upload_id", f"{REASON} IS NULL AS is_stored")
 

@@ -29,7 +29,7 @@ from titlemill.plans.schema import (
     VOICE_ACTORS,
     VOICE_CREDITS,
 )
-from titlemill.session import concurrently, side_by_side
+from titlemill.runtime.session import concurrently, side_by_side
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,

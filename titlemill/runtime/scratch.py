@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.session import concurrently, is_local, small_frame
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.session import concurrently, is_local, small_frame
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

@@ -13,8 +13,8 @@ from titlemill.functions.parsing import parse_as
 from titlemill.functions.text import null_tokens
 from titlemill.operators.frames import ensure_columns, union_all
 from titlemill.operators.ranking import number_scanned_rows
-from titlemill.session import concurrently, small_frame
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.session import concurrently, small_frame
 from titlemill.sources.csv_files import scan_csv
 
 

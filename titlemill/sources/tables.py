@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import REASON, TableSpec
 from titlemill.operators.merge import last_per_key, matching, unseen, upsert
-from titlemill.session import small_frame
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.session import small_frame
 from titlemill.sources.versions import Change, Version, VersionedFolder
 
 MAX_LIVE_UPSERTS = 8

@@ -17,7 +17,7 @@ from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
 
 _MARKER = re.compile(r"_done\.(\d+)\.([a-z]+)\.run=([\w-]*)")
 _SUBFOLDER = re.compile(r"version=(\d+)")

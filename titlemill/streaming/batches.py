@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.frames import union_all
-from titlemill.session import cached
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import scratch_scope
+from titlemill.runtime.session import cached
 from titlemill.sources.exports import Feed
-from titlemill.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)

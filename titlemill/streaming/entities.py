@@ -12,9 +12,9 @@ from titlemill.operators.merge import last_per_key, superseding
 from titlemill.plans import cleaning
 from titlemill.plans.loads import stack_masters
 from titlemill.plans.schema import ENTITIES, MASTERS, POSITION
-from titlemill.session import side_by_side
+from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.session import side_by_side
 from titlemill.sources.exports import ENTITY_FEED
-from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 

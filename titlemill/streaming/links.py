@@ -14,9 +14,9 @@ from titlemill.operators.joins import flag_known, lookup_join, only_known, only_
 from titlemill.operators.merge import first_per_key, superseding
 from titlemill.plans import cleaning, schema
 from titlemill.plans.loads import load_companies
-from titlemill.session import side_by_side
+from titlemill.runtime.scratch import materialize, output_folder
+from titlemill.runtime.session import side_by_side
 from titlemill.sources.exports import APPEARANCE_FEED, CASTING_FEED, CREDIT_FEED, GENRE_FEED, TITLE_FEED
-from titlemill.sources.scratch import materialize, output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
 

@@ -16,9 +16,9 @@ from titlemill.plans.dataset import Dataset
 from titlemill.plans.features import COUNT_COLUMNS, FEATURES, title_features
 from titlemill.plans.reports import TOTALS, type_report, type_totals
 from titlemill.plans.schema import POSITION, TITLES
-from titlemill.sources import filesystem
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import output_folder
 from titlemill.sources.exports import TITLE_FEED
-from titlemill.sources.scratch import output_folder
 from titlemill.sources.tables import KeyedTable
 from titlemill.sources.versions import VersionedFolder
 from titlemill.streaming.batches import Pace, arrivals, for_each_batch
