@@ -4,12 +4,14 @@ import math
 
 import pytest
 
-from tests.brute_force import Study
+from tests.brute_force import BASE, Study
 from tests.support import assert_same_rows, selected_jobs, start_jobs
 from titlemill.jobs import JOBS
 from titlemill.models.encoding import numeric_features
-from titlemill.plans.dataset import Dataset
+from titlemill.models.saving import load_scales
+from titlemill.plans.dataset import Dataset, Holdout
 from titlemill.runtime.session import small_frame
+from titlemill.sources.csv_files import load_csv
 
 MODEL_JOBS = [name for name in JOBS if hasattr(Study, name)]
 
@@ -29,13 +31,34 @@ def test_job_matches_brute_force(results, study, job):
     assert_same_rows(results[job].result().rows, getattr(study, job)(), tolerance=1e-7)
 
 
-def test_saved_sets_give_the_same_results_without_the_exports(spark, populated, study, tmp_path):
-    JOBS["make_dataset"](spark, populated, tmp_path)
+@pytest.fixture(scope="module")
+def saved_sets(spark, populated, tmp_path_factory):
+    """A folder whose sets were saved twice, the second time with the usual holdout."""
+    folder = tmp_path_factory.mktemp("sets")
+    halves = JOBS["make_dataset"](spark, populated, folder, Holdout(test_share=0.5, seed=1))
+    assert halves.where("split = 'test'").count() == math.ceil(halves.count() / 2)
+    JOBS["make_dataset"](spark, populated, folder)
+    return folder
+
+
+def test_saved_sets_give_the_same_results_without_the_exports(spark, saved_sets, study):
     jobs = ["variance_inflation", "backward_elimination", "ridge_grid_search", "residual_tests", "error_by_segment"]
-    for name, result in start_jobs(spark, tmp_path, jobs).items():
+    for name, result in start_jobs(spark, saved_sets, jobs).items():
         assert_same_rows(result.result().rows, getattr(study, name)(), tolerance=1e-7)
 
 
+@pytest.mark.parametrize("report", ["ols_coefficients", "ols_fit_stats", "residual_tests"])
+def test_reports_are_written_as_they_are_returned(spark, saved_sets, tmp_path, report):
+    returned = JOBS[report](spark, saved_sets, tmp_path)
+    assert load_csv(spark, tmp_path / report, returned.schema).collect() == returned.collect()
+
+
+def test_saved_scales_come_from_the_training_set(spark, saved_sets, study, tmp_path):
+    JOBS["standardize_features"](spark, saved_sets, tmp_path)
+    expected = [(name, study.train[name].mean(), study.train[name].std(ddof=0)) for name in BASE]
+    assert_same_rows(load_scales(spark, tmp_path / "scales"), expected)
+
+
 def test_reloading_zeroes_unreadable_features_but_not_labels(spark, tmp_path):
     rows = [("train", "7.5", 1.0), ("train", "high", math.nan), ("test", None, None)]
     frame = small_frame(spark, rows, "split string, score string, log_members double")

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.catalogue import FEBRUARY, FEEDS, as_table, awkward_feeds, title
 from tests.support import assert_same_rows, query, rows_of, selected_jobs, stopping_before
 from titlemill.jobs import JOBS
+from titlemill.plans.schema import ENTITIES
 from titlemill.sources.tables import KeyedTable
 from titlemill.streaming.batches import Pace
 from titlemill.streaming.titles import CURRENT_TITLES
@@ -47,8 +48,13 @@ def scattered(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, scattered, tmp_path_factory):
-    output, jobs = tmp_path_factory.mktemp("streams"), selected_jobs(request)
+def output(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, scattered, output):
+    jobs = selected_jobs(request)
 
     def stop_and_resume(job):
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -64,6 +70,19 @@ def test_shuffled_batches_with_a_stop(results, scattered, job):
     assert_same_rows(results[job].result(), query(scattered, job))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows", "unfit"),
+    [
+        ("stream_titles", CURRENT_TITLES, "title_rows", "NOT accepted"),
+        ("stream_entity_masters", ENTITIES, "entity_rows", "NOT accepted OR master IS NULL"),
+    ],
+)
+def test_unfit_rows_are_set_aside_exactly_once(spark, results, scattered, output, job, table, rows, unfit):
+    results[job].result()
+    set_aside = KeyedTable(spark, output / job, table).quarantined()
+    assert_same_rows(set_aside.select("line_no"), query(scattered, rows).filter(unfit).project("line_no"))
+
+
 def test_genres_keep_their_ids_while_their_spelling_improves(spark, tmp_path):
     rows = sorted(awkward_feeds()["anime_genres"], key=lambda row: row["genre"] or "", reverse=True)
     deliver(tmp_path, "anime_genres", rows[:150])

@@ -16,6 +16,7 @@ from titlemill.plans.features import FEATURES
 from titlemill.plans.schema import TABLES
 from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import load_csv
+from titlemill.sources.exports import DATE_FIX_FEED
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
 DATASET_JOBS = [
@@ -74,6 +75,25 @@ def test_a_study_without_its_inputs_writes_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_refinement_delivers_its_tables_and_the_fixes_it_could_not_use(spark, awkward, tmp_path):
+    studies.refine_ols(spark, awkward, tmp_path)
+    study = Study(awkward, "export_features")
+    tests = "std_err double, t_value double, p_value double, ci_low double, ci_high double"
+    delivered = {
+        "refined_coefficients": (f"place int, term string, coef double, {tests}", study.ols_coefficients()),
+        "variance_inflation": ("feature string, vif double, is_high boolean", study.variance_inflation()),
+        "refined_residuals": (
+            f"anime_id bigint, {LABEL} double, fitted double, residual double", study.ols_residuals()
+        ),
+    }
+    for name, (columns, expected) in delivered.items():
+        assert_same_rows(load_csv(spark, tmp_path / name, columns), expected, tolerance=1e-7)
+
+    unusable = "anime_id IS NULL OR coalesce(start_date, '') NOT IN ('2009-04-01', '1999-1-2')"
+    set_aside = load_csv(spark, tmp_path / "unusable_date_fixes", f"{DATE_FIX_FEED.schema}, reason string")
+    assert_same_rows(set_aside.drop("reason"), query(awkward, "date_fixes").filter(unusable))
+
+
 def test_the_comparison_ranks_the_predictions_that_it_saves(spark, awkward, tmp_path):
     ranking = sorted(studies.compare_models(spark, awkward, tmp_path, SMALL_FOREST).collect())
     columns = f"anime_id bigint, {LABEL} double, ols double, ridge double, random_forest double"

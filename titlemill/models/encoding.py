@@ -48,10 +48,20 @@ def with_indicators(rows: DataFrame, category: str, features: Iterable[Feature])
     return rows.withColumns({f.column: F.equal_null(category, F.lit(f.level)).cast("double") for f in indicators})
 
 
-def standardized(training: Moments, columns: Sequence[str]) -> list[Column]:
-    """``<column>_z`` for each column, scaled by the training rows' figures; null if there were none."""
+class Scale(NamedTuple):
+    """What standardizes a feature. Learnt from no rows, both figures are ``None``."""
+
+    feature: str
+    mean: float | None = None
+    deviation: float | None = None
+
+    def standardized(self) -> Column:
+        if self.mean is None:
+            return F.expr("double(NULL)")
+        return F.expr(f"({self.feature} - {sql_double(self.mean)}) / {sql_double(self.deviation)}")
+
+
+def learn_scales(training: Moments, columns: Sequence[str]) -> list[Scale]:
+    """Each column's mean and population deviation, which is taken as 1 for a constant column."""
     learnt = training.select(columns)
-    return [
-        F.expr(f"IF({training.n} > 0, ({name} - {sql_double(mean)}) / {sql_double(scale)}, NULL) AS {name}_z")
-        for name, mean, scale in zip(columns, learnt.mean, learnt.scale)
-    ]
+    return list(map(Scale, columns, learnt.mean.tolist(), learnt.scale.tolist()) if learnt.n else map(Scale, columns))

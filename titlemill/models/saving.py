@@ -1,4 +1,4 @@
-"""Saving a linear model together with the ordered features that it expects."""
+"""Saving what later scoring needs: a linear model with its ordered features, and feature scales."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from titlemill.models.encoding import Feature
+from titlemill.models.encoding import Feature, Scale
 from titlemill.models.linear import INTERCEPT, LinearModel
 from titlemill.runtime.session import small_frame
+from titlemill.sources.csv_files import load_csv, save_report
 from titlemill.sources.parquet_files import load_parquet, save_parquet
 
 _TERMS = "position int, name string, column string, level string, weight double"
+_SCALES = "feature string, mean double, deviation double"
 
 
 def save_linear_model(
@@ -27,3 +29,11 @@ def load_linear_model(spark: SparkSession, folder: str) -> tuple[LinearModel, li
     intercept, *terms = sorted(load_parquet(spark, folder, _TERMS).collect())
     weights = {term.column: term.weight for term in terms if term.weight is not None}
     return LinearModel(intercept.weight, weights), [Feature(term.name, term.column, term.level) for term in terms]
+
+
+def save_scales(spark: SparkSession, scales: Sequence[Scale], folder: str) -> None:
+    save_report(small_frame(spark, scales, _SCALES), folder)
+
+
+def load_scales(spark: SparkSession, folder: str) -> list[Scale]:
+    return [Scale(*row) for row in load_csv(spark, folder, _SCALES).collect()]

@@ -18,19 +18,19 @@ from titlemill.models.encoding import (
     Feature,
     columns_of,
     find_indicators,
+    learn_scales,
     numeric_features,
-    standardized,
     with_indicators,
 )
 from titlemill.models.linear import LeastSquares
 from titlemill.models.moments import Moments, moments_by
+from titlemill.models.saving import save_scales
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
 from titlemill.plans.features import define_view, title_features
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.runtime import filesystem
 from titlemill.runtime.scratch import materialize, output_folder
 from titlemill.runtime.session import side_by_side, small_frame
-from titlemill.sources.csv_files import save_report
 from titlemill.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -174,11 +174,9 @@ def make_dataset(
 def standardize_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Scale both sets' numeric features by the training set's means and deviations, which are saved."""
     dataset = open_dataset(spark, source)
-    learnt = dataset.moments.train.select(BASE_FEATURES)
-    figures = zip(BASE_FEATURES, learnt.mean, learnt.scale) if learnt.n else []
-    scaler = small_frame(spark, figures, "feature string, mean double, deviation double")
-    save_report(scaler, output_folder(spark, output, "scaler"))
-    return dataset.rows.select(KEY, "split", *standardized(learnt, BASE_FEATURES))
+    scales = learn_scales(dataset.moments.train, BASE_FEATURES)
+    save_scales(spark, scales, output_folder(spark, output, "scales"))
+    return dataset.rows.select(KEY, "split", *(scale.standardized().alias(f"{scale.feature}_z") for scale in scales))
 
 
 def has_saved_sets(spark: SparkSession, folder: str) -> bool:

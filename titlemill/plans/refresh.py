@@ -54,7 +54,7 @@ def refresh_features(spark: SparkSession, source: str, output: str | None = None
         if not features.has_run(run):
             with scratch_scope():
                 features.upsert(_changed_features(warehouse, run).withColumn("export_date", F.lit(export_date)), run)
-    changes = features.written(extra="export_date date, outcome string")
+    changes = features.written(export_date="date", outcome="string")
     return changes.where("outcome IS NOT NULL").select("export_date", "outcome", *FEATURES.columns)
 
 
@@ -66,7 +66,7 @@ def title_upsert_log(spark: SparkSession, source: str, output: str | None = None
     for run, export_date in _runs(exports.export_dates([TITLE_FEED])).items():
         listings = cleaning.first_listings(rows_of_export(rows, export_date))
         titles.upsert(classify_changes(listings, titles.read(), TITLES.keys), run)
-    log = titles.written(extra="export_date date, outcome string, changed_columns int").where("outcome IS NOT NULL")
+    log = titles.written(export_date="date", outcome="string", changed_columns="int").where("outcome IS NOT NULL")
     return log.select("export_date", "anime_id", "outcome", "changed_columns", "score", "members")
 
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Settings that suit these jobs. None of them changes a result.
 SETTINGS = {
+    # Link rows are a few ids each, so even a small shuffle partition is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs run many similar stages, which can share their generated and already optimized code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -53,17 +53,16 @@ class KeyedTable:
         keys = self._scan(live).select(*self.spec.keys)
         return keys.distinct() if _upserts(live) else keys
 
-    def written(self, run: str | None = None, extra: str = "") -> DataFrame:
+    def written(self, run: str | None = None, **extra: str) -> DataFrame:
         """The rows that one run, or all runs, put into the table, whether or not they are still current.
 
-        ``extra`` declares further columns that the writes carried beside those of the table.
+        ``extra`` gives the types of further columns that the writes carried.
         """
-        return self._scan(self._writes(run), extra=extra).drop("version")
+        return self._scan(self._writes(run), **extra).drop("version")
 
-    def quarantined(self, run: str | None = None, extra: str = "line_no bigint") -> DataFrame:
-        """The rows that one run, or all runs, set aside, with their ``reason``."""
-        declared = ", ".join(filter(None, (extra, f"{REASON} string")))
-        return self._scan(self._writes(run), _QUARANTINE, declared).drop("version")
+    def quarantined(self, run: str | None = None) -> DataFrame:
+        """The rows that one run, or all runs, set aside, with their ``line_no`` and ``reason``."""
+        return self._scan(self._writes(run), _QUARANTINE, line_no="bigint", reason="string").drop("version")
 
     def additions(self) -> DataFrame:
         """One row per stored key, with the ``run`` that first stored it."""
@@ -163,8 +162,9 @@ class KeyedTable:
             newest = last_per_key(newest, self.spec.keys, "version")
         return upsert(rows, newest.drop("version"), self.spec.keys)
 
-    def _scan(self, versions: Sequence[Version], part: str = _STORED, extra: str = "") -> DataFrame:
-        schema = ", ".join(filter(None, (self.spec.schema, extra, "version int")))
+    def _scan(self, versions: Sequence[Version], part: str = _STORED, **extra: str) -> DataFrame:
+        further = [f"{name} {kind}" for name, kind in extra.items() if name not in self.spec.columns]
+        schema = ", ".join([self.spec.schema, *further, "version int"])
         if not versions:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, part string").option("basePath", self.folder.path)
