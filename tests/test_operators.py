@@ -73,14 +73,16 @@ def test_members_count_once_in_total_and_once_per_condition(table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, how):
+@pytest.mark.parametrize("key", ["key", "string(key)", "struct(key)"])
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, key, how):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    lookup = session.range(60_000).groupBy(F.expr("id AS key")).count()
+    rows = rows.withColumn("key", F.expr(key))
+    lookup = session.range(60_000).toDF("key").groupBy(F.expr(key).alias("key")).count()
 
     def is_split(joined):
         return "skew=true" in final_plan(joined.groupBy("key").max())

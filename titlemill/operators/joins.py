@@ -20,12 +20,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Spark broadcasts ``lookup`` if it measures it to be small. Otherwise adaptive execution cuts oversized
     partitions into pieces, but only when the join has both of its shuffles to itself. An aggregation on
     the same key before or after it would share one, and the hot key would stay in a single task. Joining
-    on the key's hash as well gives the join a partitioning that nothing else shares.
+    on a reversible recoding of the key gives the same rows, under a partitioning that nothing else shares.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(keys)}) AS key_hash"
-    joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [*keys, "key_hash"], how)
-    return joined.drop("key_hash")
+    renamed = {key: f"lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    types = dict(lookup.dtypes)
+    matches = [f"{_recoded(key, types[key])} = {_recoded(other, types[key])}" for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def only_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -89,3 +89,10 @@ def fanout_join(
 
     left_tiles, right_tiles = tiled(left, left_by, "left", "right"), tiled(right, right_by, "right", "left")
     return left_tiles.join(right_tiles, [on, "left_slice", "right_slice"]).drop("left_slice", "right_slice")
+
+
+def _recoded(key: str, data_type: str) -> str:
+    """An expression that is equal where the key is. Integers stay integers, which sort and hash the fastest."""
+    if data_type in ("int", "bigint"):
+        return f"~{key}"
+    return f"reverse({key})" if data_type == "string" else f"IF({key} IS NULL, NULL, array({key}))"
