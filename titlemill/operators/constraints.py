@@ -54,7 +54,7 @@ def fields(**types: str) -> tuple[Field, ...]:
 
 def first_violation(spec: TableSpec) -> Column:
     """The first constraint that a row breaks, such as ``title: too_long``; null if it breaks none."""
-    branches = " ".join(f"WHEN {broken} THEN '{name}: {reason}'" for name, reason, broken in _checks(spec))
+    branches = " ".join(f"WHEN {broken} THEN '{name}: {reason}'" for name, reason, broken in _rules(spec))
     return F.expr(f"CASE {branches} END")
 
 
@@ -66,7 +66,7 @@ def first_missing(*names: str) -> Column:
 def all_violations(spec: TableSpec) -> Column:
     """An array of ``(column_name, reason, found_length)`` for every constraint that a row breaks."""
     entries = []
-    for name, reason, broken in _checks(spec):
+    for name, reason, broken in _rules(spec):
         length = f"length({name})" if reason == "too_long" else "CAST(NULL AS INT)"
         entry = f"named_struct('column_name', '{name}', 'reason', '{reason}', 'found_length', {length})"
         entries.append(f"IF({broken}, {entry}, NULL)")
@@ -84,7 +84,7 @@ def mark_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     return rows
 
 
-def _checks(spec: TableSpec) -> Iterator[tuple[str, str, str]]:
+def _rules(spec: TableSpec) -> Iterator[tuple[str, str, str]]:
     """Each constraint as its column, its reason and the SQL condition under which it is broken."""
     for field in spec.fields:
         name = field.name
