@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -42,6 +49,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it already exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
     """Create a folder of a new name that lasts until the application ends.
 
