@@ -97,3 +97,10 @@ def test_t_limits_match_published_tables(degrees, limit):
 def test_tails_match_closed_forms(value):
     assert t_two_sided(value, 1) == pytest.approx(1 - 2 * math.atan(value) / math.pi)
     assert f_upper_tail(value, 2, 50_000) == pytest.approx((1 + value / 25_000) ** -25_000, rel=1e-8, abs=0)
+
+
+@pytest.mark.parametrize("degrees", [10**8, 10**9, 10**12])
+@pytest.mark.parametrize("value", [0.5, 2, 6.5])
+def test_tails_keep_their_digits_at_huge_degrees(value, degrees):
+    expansion = math.erfc(value / math.sqrt(2)) + NormalDist().pdf(value) * (value**3 + value) / (2 * degrees)
+    assert t_two_sided(value, degrees) == pytest.approx(expansion, rel=1e-10, abs=0)

@@ -35,8 +35,8 @@ _FAR_TAIL = (
      7.8686913114561326e-4, 1.8463183175100547e-5, 1.4215117583164459e-7, 2.0442631033899398e-15),
 )
 
-# Beyond this the distributions no longer change measurably, while lgamma starts to lose digits.
-_MAX_DEGREES = 10_000_000
+# From here on, the first correction to Stirling's formula is exact to double precision.
+_STIRLING_FROM = 5_000
 
 
 def normal_quantile(name: str) -> Column:
@@ -54,8 +54,7 @@ def normal_quantile(name: str) -> Column:
 
 def f_upper_tail(value: float, numerator_degrees: int, denominator_degrees: int) -> float:
     """The probability that an F-distributed variable exceeds ``value``."""
-    degrees = min(denominator_degrees, _MAX_DEGREES)
-    scaled = numerator_degrees * value
+    degrees, scaled = denominator_degrees, numerator_degrees * value
     return _beta_cdf(degrees / (degrees + scaled), scaled / (degrees + scaled), degrees / 2, numerator_degrees / 2)
 
 
@@ -97,9 +96,20 @@ def _beta_cdf(x: float, rest: float, a: float, b: float) -> float:
     if x * (b + 1) > rest * (a + 1):
         return 1 - _beta_cdf(rest, x, b, a)
     fraction = 1.0
-    for m in range(100 + int(2 * math.sqrt(a + b)), -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        fraction = 1 + odd / (1 + even / fraction)
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)
+    for m in range(200 + int(4 * math.sqrt(min(a, b))), -1, -1):
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)) / fraction
+        above, below = (a + m) * (a + b + m), (a + 2 * m) * (a + 2 * m + 1)
+        # Both are ``below - above * x``. Near 1, only the second form keeps its digits.
+        odd = below - above * x if x < 0.5 else a * (2 * m + 1 - b) + m * (3 * m + 2 - b) + above * rest
+        fraction = (odd / below + even) / (1 + even)
+    log_x, log_rest = (math.log(x), math.log1p(-x)) if x < 0.5 else (math.log1p(-rest), math.log(rest))
+    return math.exp(a * log_x + b * log_rest - _log_beta(a, b)) / (a * fraction)
+
+
+def _log_beta(a: float, b: float) -> float:
+    """The logarithm of the beta function, without subtracting two huge log-gammas."""
+    small, large = sorted((a, b))
+    if large < _STIRLING_FROM:
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    rise = (large - 0.5) * math.log1p(small / large) + small * (math.log(a + b) - 1) - small / (12 * large * (a + b))
+    return math.lgamma(small) - rise

@@ -12,9 +12,6 @@ from titlemill.functions.binning import EqualBins, sql_double
 from titlemill.operators.quantiles import Distribution
 from titlemill.runtime.session import small_frame
 
-# Beyond this many bandwidths a Gaussian kernel is below 2e-22 of its peak, far under double precision.
-_KERNEL_REACH = 10
-
 
 def value_ranges(rows: DataFrame, *names: str) -> dict[str, tuple[float, float]]:
     """The smallest and largest value of each named column; ``(0, 0)`` for a column without values."""
@@ -52,8 +49,8 @@ def histogram(rows: DataFrame, name: str, count: str) -> DataFrame:
 def kernel_density(rows: DataFrame, name: str, points: int = 200) -> DataFrame:
     """The Gaussian ``density`` at evenly spaced ``x`` over the values' range, with Scott's bandwidth.
 
-    Each value adds to the points within its kernel's reach, which are the fewer the more values there are.
-    There are no rows unless the values vary.
+    Every value adds to every point, and each task sends on one sum per point. There are no rows unless the
+    values vary.
     """
     spark = rows.sparkSession
     values = rows.where(f"{name} IS NOT NULL")
@@ -62,16 +59,12 @@ def kernel_density(rows: DataFrame, name: str, points: int = 200) -> DataFrame:
         return small_frame(spark, [], "point_no int, x double, density double")
     grid = EqualBins(low, high, points - 1)
     bandwidth = deviation * n**-0.2
-    reach = math.ceil(_KERNEL_REACH * bandwidth / grid.width) + 1
 
-    nearby = f"explode(sequence(greatest(nearest - {reach}, 0), least(nearest + {reach}, {grid.count}))) AS point_no"
     kernels = (
-        values.select(name, grid.number_of(name).alias("nearest"))
-        .selectExpr(name, nearby)
+        values.selectExpr(name, f"explode(sequence(0, {grid.count})) AS point_no")
         .withColumn("x", grid.edge("point_no"))
         .selectExpr("point_no", f"exp(-0.5D * pow((x - {name}) / {sql_double(bandwidth)}, 2)) AS kernel")
     )
-    every_point = spark.range(points).selectExpr("int(id) AS point_no", "0D AS kernel")
     density = F.expr(f"sum(kernel) / {sql_double(n * bandwidth * math.sqrt(2 * math.pi))} AS density")
-    curve = kernels.union(every_point).groupBy("point_no").agg(density)
+    curve = kernels.groupBy("point_no").agg(density)
     return curve.select("point_no", grid.edge("point_no").alias("x"), "density")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.binning import sql_double
 from titlemill.operators.joins import lookup_join
 from titlemill.operators.ranking import running_total
+from titlemill.runtime.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
@@ -72,7 +73,7 @@ class Distribution:
         return self._values.groupBy("grp").agg(F.max("total").alias("n"), *figures)
 
     def _fences(self) -> DataFrame:
+        """Stored, so that Spark knows their size and joins a few fences to the values without shuffling those."""
         reach = f"{sql_double(FENCE_FACTOR)} * (q3 - q1)"
-        return self._quantiles(QUARTILES).selectExpr(
-            "grp", *QUARTILES, f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
-        )
+        fences = f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
+        return materialize(self._quantiles(QUARTILES).selectExpr("grp", *QUARTILES, *fences))
