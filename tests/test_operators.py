@@ -14,7 +14,7 @@ from titlemill.operators import merge
 from titlemill.operators.charts import histogram, kernel_density
 from titlemill.operators.components import connected_components
 from titlemill.operators.dictionary import new_entries
-from titlemill.operators.joins import fanout_join, lookup_join
+from titlemill.operators.joins import TILE_ROWS, fanout_join, lookup_join
 from titlemill.operators.pairs import frequent_pairs
 from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import number_rows, top_k
@@ -102,6 +102,16 @@ def test_fanout_join_spreads_a_hot_product_without_losing_a_pair(table, tile_row
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+@pytest.mark.parametrize("rights", [10_000, 300])
+def test_a_hot_product_stays_spread_when_spark_may_merge_and_broadcast(spark, rights):
+    left = spark.range(30_000).selectExpr("IF(id < 20000, 0, id) AS key", "id AS a")
+    right = spark.range(rights + 5).selectExpr(f"IF(id < {rights}, 0, 25000) AS key", "id AS b")
+    per_task = fanout_join(left, right, "key", "a", "b").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 20_000 * rights + 5
+    assert max(sizes) <= max(sum(sizes) / 4, 2.2 * TILE_ROWS**2)
+
+
 @pytest.mark.parametrize("crowded_pairs", [0, 12, 10_000])
 def test_frequent_pairs_are_exact_however_many_groups_are_crowded(table, crowded_pairs):
     rng = random.Random(3)

@@ -1,17 +1,32 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest import mock
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import final_plan
 from titlemill.plans.features import title_features
 
 
-def test_features_stay_in_the_jvm_and_skip_the_free_text(cluster_like, awkward):
-    plan = final_plan(title_features(cluster_like, awkward))
-    assert not re.search("Python|Arrow|Expand|Cartesian|NestedLoop|Window|SinglePartition|synopsis", plan)
+@pytest.fixture(scope="module")
+def feature_plans(cluster_like, awkward) -> str:
+    """The plans of the feature table and of every scratch table on the way to it."""
+    cluster_like.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        features = title_features(cluster_like, awkward)
+    return "\n".join(map(final_plan, [features, *(call.args[0]._df for call in write.call_args_list)]))
+
+
+def test_features_stay_in_the_jvm_and_skip_the_free_text(feature_plans):
+    assert not re.search("Python|Arrow|Expand|Cartesian|NestedLoop|Window|SinglePartition|synopsis", feature_plans)
+
+
+def test_features_force_no_broadcast(feature_plans):
+    assert "Broadcast" not in feature_plans
 
 
-def test_all_that_features_force_to_broadcast_is_the_bounded_list_of_hot_keys(cluster_like, awkward):
-    plan = title_features(cluster_like, awkward)._jdf.queryExecution().executedPlan().toString()
-    broadcast = re.findall(r"BroadcastExchange .*\n(?:\W*Filter .*\n)?\W*(\w+)", plan)
-    assert set(broadcast) == {"TakeOrderedAndProject"}
+@pytest.mark.parametrize("feed", ["anime_genres", "anime_companies", "anime_characters", "anime_voice_actors"])
+def test_features_scan_each_link_feed_once(feature_plans, feed):
+    assert feature_plans.count(f"/{feed}.parquet") == 1

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 2_000
-MAX_SLICES = 4_096
-MAX_HOT_KEYS = 10_000
+from titlemill.runtime.scratch import materialize
 
-_SAMPLED_PER_TILE = 8
+TILE_ROWS = 1_000
+
+# A key whose product is this many times its rows is more work than Spark can tell from their bytes.
+_HOT_EXPANSION = 100
+_TILE_TASKS_PER_PARTITION = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,42 +56,37 @@ def side_sizes(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 def fanout_join(
     left: DataFrame, right: DataFrame, on: str, left_by: str, right_by: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Inner join in which both sides may hold many rows per key.
+    """Inner join in which both sides may hold many rows per key. Both are read again, so they should be stored.
 
     Such a key yields the product of its two row counts, which Spark cannot foresee from the size of the
-    input. Its product is therefore cut into tiles of about ``tile_rows`` rows a side: each side is sliced
-    by the hash of ``left_by`` or ``right_by``, and repeated once for each slice of the other side. Every
-    pair of rows meets in exactly one tile.
+    input. Its product is therefore cut into tiles of about ``tile_rows`` squared: each side is sliced by the
+    hash of ``left_by`` or ``right_by``, and repeated once for each slice of the other side. Every pair of
+    rows meets in exactly one tile. All other keys are joined plainly.
 
-    The counts are estimated from a hashed sample, which only steers the tiling and never the result. Just
-    the ``MAX_HOT_KEYS`` largest products are tiled, which bounds the broadcast. All other keys are joined
-    whole, and none of them holds much more than one part in ``MAX_HOT_KEYS`` of the result.
+    Tiles are dealt out to a number of tasks that follows their output. Adaptive execution neither merges
+    such partitions nor replaces a hinted join by a broadcast, either of which would gather the tiles again.
     """
-    per_tile = min(_SAMPLED_PER_TILE, tile_rows)
-    highest_hash = 2**64 * per_tile // tile_rows - 2**63 - 1
-    left_sample = left.where(f"xxhash64({on}, {left_by}) <= {highest_hash}")
-    right_sample = right.where(f"xxhash64({on}, {right_by}) <= {highest_hash}")
-    hot = (
-        side_sizes(left_sample, right_sample, on)
-        .where(f"greatest(lefts, rights) > {per_tile}")
-        .orderBy(F.expr("-(lefts + 1D) * (rights + 1D)"), on)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            on,
-            f"int(least(ceil(lefts / {per_tile}), {MAX_SLICES})) AS left_slices",
-            f"int(least(ceil(rights / {per_tile}), {MAX_SLICES})) AS right_slices",
-        )
-    )
+    tile = tile_rows**2
+    sizes = side_sizes(left, right, on).selectExpr("*", "double(lefts) * rights AS pairs")
+    crowded = sizes.where(f"{on} IS NOT NULL AND pairs > least({tile}, {_HOT_EXPANSION} * (lefts + rights))")
+    pairs = crowded.agg(F.sum("pairs")).first()[0]
+    if not pairs:
+        return lookup_join(left, right, on)
+    sides = ("left", "right"), ("right", "left")
+    slices = [f"ceil({own}s * least({other}s, {tile_rows}) / {tile}) AS {own}_slices" for own, other in sides]
+    hot = materialize(crowded.selectExpr(on, *slices))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions + 2 * math.ceil(pairs / tile), _TILE_TASKS_PER_PARTITION * partitions)
+    tile_key = [on, "left_slice", "right_slice"]
 
     def tiled(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(hot), on, "left").selectExpr(
-            *rows.columns,
-            f"pmod(hash({by}), greatest({own}_slices, 1)) AS {own}_slice",
-            f"explode(sequence(0, greatest({other}_slices, 1) - 1)) AS {other}_slice",
-        )
-
-    left_tiles, right_tiles = tiled(left, left_by, "left", "right"), tiled(right, right_by, "right", "left")
-    return left_tiles.join(right_tiles, [on, "left_slice", "right_slice"]).drop("left_slice", "right_slice")
+        own_slice = f"pmod(xxhash64({by}), {own}_slices) AS {own}_slice"
+        other_slices = f"explode(sequence(0L, {other}_slices - 1)) AS {other}_slice"
+        sliced = lookup_join(rows, hot, on).selectExpr(*rows.columns, own_slice, other_slices)
+        return sliced.repartition(tasks, *tile_key).hint("merge")
+
+    tiles = tiled(left, left_by, *sides[0]).join(tiled(right, right_by, *sides[1]), tile_key).drop(*tile_key[1:])
+    return lookup_join(*(lookup_join(rows, hot, on, "left_anti") for rows in (left, right)), on).unionByName(tiles)
 
 
 def _recoded(key: str, data_type: str) -> str:

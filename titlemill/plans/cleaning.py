@@ -28,6 +28,7 @@ from titlemill.plans.schema import (
     TITLES,
     VOICE_CREDITS,
 )
+from titlemill.runtime.scratch import materialize_all
 
 CASTING_KEYS = ("character_id", "person_id", "language_key")
 IS_REJECTED = f"{REASON} IS NOT NULL"
@@ -79,6 +80,12 @@ def genre_labels(anime_genres: DataFrame) -> DataFrame:
     return genre_rows(anime_genres).where("genre <> ''").drop("genre")
 
 
+def genre_link_rows(anime_genres: DataFrame) -> DataFrame:
+    """The ``genre_rows`` as links, which need both a title and a label."""
+    unlabelled = F.expr("IF(genre = '', 'genre: required', NULL)")
+    return genre_rows(anime_genres).withColumn(REASON, F.coalesce(first_missing("anime_id"), unlabelled))
+
+
 def entity_values(entities: DataFrame) -> DataFrame:
     """Entity listings with type and name stripped, and null for every way of writing "missing"."""
     texts = ("entity_type", "name")
@@ -143,8 +150,13 @@ def voices(castings: DataFrame) -> DataFrame:
     return castings.groupBy("character_id", "person_id").agg(F.bool_or(F.expr(IS_JAPANESE)).alias("is_japanese"))
 
 
-def credit_voices(appearances: DataFrame, castings: DataFrame) -> DataFrame:
-    """Castings name no title, so each is credited on every title that its character appears in."""
+def credit_voices(appearances: DataFrame, castings: DataFrame, stored: bool = False) -> DataFrame:
+    """Castings name no title, so each is credited on every title that its character appears in.
+
+    Both are put in scratch space first, unless they are ``stored`` already.
+    """
+    if not stored:
+        appearances, castings = materialize_all(appearances, castings)
     return fanout_join(appearances, castings, "character_id", left_by="anime_id", right_by="person_id")
 
 

@@ -121,7 +121,7 @@ def voice_actor_scorecard(spark: SparkSession, source: str) -> DataFrame:
         F.count_distinct("character_id").alias("characters"),
         F.count_distinct(F.nullif("language_key", F.lit(""))).alias("languages"),
     )
-    credited = credit_voices(appearances, castings.select("character_id", "person_id").distinct())
+    credited = credit_voices(appearances, castings.select("character_id", "person_id").distinct(), stored=True)
     titles = credited.groupBy("person_id", "anime_id").agg(F.bool_or("is_main").alias("is_main"))
     work = _with_titles(titles, catalog).groupBy("person_id").agg(
         F.count("*").alias("titles"), F.count_if("is_main").alias("main_titles"), avg_score(), avg_log_members()
@@ -140,7 +140,8 @@ def dub_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
     credited = only_named(castings, appearances, "character_id")
     spellings = credited.groupBy("language_key").agg(F.min("language").alias("language"))
-    dubs = credit_voices(appearances.where("year IS NOT NULL"), castings).groupBy("year", "language_key").agg(
+    voiced = credit_voices(appearances.where("year IS NOT NULL"), castings, stored=True)
+    dubs = voiced.groupBy("year", "language_key").agg(
         F.count_distinct("anime_id").alias("titles"), F.count_distinct("person_id").alias("people")
     )
     releases = years.groupBy("year").agg(F.count("*").alias("released"))
