@@ -1,103 +1,154 @@
-"""Random-forest regression with MLlib's distributed trainer."""
+"""Random-forest regression with fully grown trees, on any number of rows (after Gieseke and Igel 2018).
+
+MLlib keeps every node in one process, which rules out deep trees. Here it only grows the *trunks*: the first levels,
+which cut the rows into cells that a task can hold. Each *grove* of trees shares a trunk. Tasks then grow each cell's
+part of those trees to full depth, and score the rows of that cell as they go, so no tree is ever stored or collected.
+"""
 
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.binning import sql_double
-from titlemill.runtime.session import cached, concurrently
+from titlemill.models.trees import TreeGrower
+from titlemill.operators.frames import union_all
+from titlemill.operators.joins import lookup_join
+from titlemill.runtime.scratch import materialize
+from titlemill.runtime.shipping import ship_package
 
-_GROVES = 8
-_DEPTHS = range(7, 13)
+CELL_VALUES = 2_000_000
 
-# Each task builds histograms for all open nodes, so it only pays off with many rows.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 5_000_000
+_GROVES = 8
+_MLLIB_MAX_DEPTH = 30
+_TRUNK_THRESHOLDS = 128
+_GROWN = "row_no bigint, total double, tree int, gains array<double>"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each tree gets its own bootstrap resample and considers all features at every split."""
+    """Each tree gets its own bootstrap resample, considers all features at every split, and has no depth limit."""
 
     trees: int = 200
     min_leaf_rows: int = 1
     seed: int = 42
-    max_thresholds: int = 64
-    max_depth: int | None = None
-
-    def depth_for(self, rows: int) -> int:
-        """``max_depth``, or by default one more level for every fourfold of rows, from 7 up to 12.
 
-        Deeper trees mostly fit noise, while their cost and the size of the model double with each level.
-        """
-        suited = round(math.log(6 * rows, 4))
-        return self.max_depth or min(max(suited, _DEPTHS[0]), _DEPTHS[-1])
+    def __str__(self) -> str:
+        return f"trees-{self.trees}-leaf-{self.min_leaf_rows}-seed-{self.seed}"
 
 
 class Forest:
-    """A forest trained on all of ``rows``, which ``key`` tells apart. Without rows it predicts null.
+    """A forest on all of ``rows``, which ``key`` tells apart. Without rows it predicts null.
 
-    MLlib prepares each level of all its trees on one thread while the cluster waits. The trees are
-    independent, so they are grown as a few groves side by side, each distributed over all rows.
+    It depends on the rows and the settings alone, not on their partitions or on the cluster. Each call of ``predict``
+    grows the same trees again, so ask for all predictions at once, and for the importances after them.
     """
 
     def __init__(self, rows: DataFrame, key: str, features: Sequence[str], label: str, settings: ForestSettings):
-        self._features = list(features)
-        self._assembler = VectorAssembler(inputCols=self._features, outputCol="features")
-        n, self._low, self._high = rows.agg(F.count(label), F.min(label), F.max(label)).first()
-        self._groves = self._grow(rows.where(f"{label} IS NOT NULL"), n, key, label, settings) if n else []
+        self._features, self._settings, self._groves = list(features), settings, min(_GROVES, settings.trees)
+        self._x = F.expr(f"array({', '.join(f'double({name})' for name in features)}) AS x")
+        labelled = rows.where(f"{label} IS NOT NULL")
+        self._examples = labelled.select(F.xxhash64(key).alias("row_no"), self._x, F.expr(f"double({label}) AS y"))
+        self._size, self._low, self._high = self._examples.agg(F.count("y"), F.min("y"), F.max("y")).first()
+        self._cell_rows = max(CELL_VALUES // len(features), 4 * settings.min_leaf_rows)
+        self._tasks = math.ceil(self._size / self._cell_rows)
+        self._trunks = self._grow_trunks() if self._tasks > 1 else None
+        self._grown: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the trees' mean ``prediction``, which stays within the range of the training labels."""
-        if not self._groves:
+        if not self._size:
             return rows.selectExpr("*", "double(NULL) AS prediction")
-        scored = self._assembler.transform(rows)
-        for grove in self._groves:
-            scored = grove.transform(scored)
-        total = " + ".join(f"{grove.getPredictionCol()} * {grove.getNumTrees}" for grove in self._groves)
-        mean = f"{sql_double(self._low)} + ({total}) / {sum(grove.getNumTrees for grove in self._groves)}"
-        bounded = f"least(greatest({mean}, {sql_double(self._low)}), {sql_double(self._high)})"
-        return scored.selectExpr(*rows.columns, f"{bounded} AS prediction")
+        numbered = materialize(rows.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no"))
+        self._grown = self._grow(numbered.select("row_no", "row.*").select("row_no", self._x))
+        # Summed in order of size, so that equal features give equal predictions down to the last bit.
+        mean = f"aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b) / {self._settings.trees}"
+        bounded = F.expr(f"least(greatest({mean}, {sql_double(self._low)}), {sql_double(self._high)}) AS prediction")
+        predictions = self._grown.where("row_no IS NOT NULL").groupBy("row_no").agg(bounded)
+        return numbered.join(predictions, "row_no").select("row.*", "prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction of squared error, averaged over the trees."""
-        shares = np.zeros(len(self._features))
-        for grove in self._groves:
-            shares += grove.featureImportances.toArray() * grove.getNumTrees
+        gains = np.zeros((self._settings.trees, len(self._features)))
+        if self._size:
+            self._grown = self._grown or self._grow()
+            parts = self._grown.select("tree", F.posexplode("gains")).groupBy("tree", "pos").sum("col").toArrow()
+            tree, feature, gain = (column.to_numpy() for column in parts.columns)
+            gains[tree, feature] = gain
+        for grove, gain in self._trunk_gains().items():
+            gains[grove :: self._groves] += gain
+        totals = gains.sum(axis=1, keepdims=True)
+        shares = (gains / np.where(totals > 0, totals, 1)).sum(axis=0)
         return dict(zip(self._features, (shares / (shares.sum() or 1)).tolist()))
 
-    def _grow(
-        self, rows: DataFrame, n: int, key: str, label: str, settings: ForestSettings
-    ) -> list[RandomForestRegressionModel]:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(n / _MIN_TASK_ROWS), cores), math.ceil(n / _MAX_TASK_ROWS))
+    def _grow_trunks(self) -> RandomForestRegressionModel:
         # Resamples are drawn in row order, so a partition that is computed again must keep that order.
-        arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
-        # Measured from its minimum, a constant label is exactly 0 and rounding cannot make a tree split.
-        examples = self._assembler.transform(arranged).selectExpr(
-            "features", f"{label} - {sql_double(self._low)} AS label"
+        arranged = self._examples.repartition(self._tasks, "row_no").sortWithinPartitions("row_no")
+        trainer = RandomForestRegressor(
+            labelCol="y",
+            leafCol="leaves",
+            numTrees=self._groves,
+            minInstancesPerNode=self._cell_rows // 4,
+            maxDepth=_MLLIB_MAX_DEPTH,
+            maxBins=_TRUNK_THRESHOLDS,
+            featureSubsetStrategy="all",
+            seed=self._settings.seed,
         )
-        seeds = random.Random(settings.seed)
-        trainers = [
-            RandomForestRegressor(
-                numTrees=len(range(grove, settings.trees, _GROVES)),
-                minInstancesPerNode=settings.min_leaf_rows,
-                maxDepth=settings.depth_for(n),
-                maxBins=settings.max_thresholds,
-                featureSubsetStrategy="all",
-                seed=seeds.getrandbits(62),
-                predictionCol=f"grove_{grove}",
-            )
-            for grove in range(min(_GROVES, settings.trees))
-        ]
-        with cached(examples):
-            return concurrently(rows.sparkSession, [partial(trainer.fit, examples) for trainer in trainers])
+        return trainer.fit(arranged.withColumn("features", array_to_vector("x")))
+
+    def _in_leaves(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``grove``, with the ``leaf`` of its trunk that it falls into."""
+        if not self._trunks:
+            return rows.selectExpr("*", f"explode(sequence(0, {self._groves - 1})) AS grove", "0D AS leaf")
+        routed = self._trunks.transform(rows.withColumn("features", array_to_vector("x")))
+        return routed.select(*rows.columns, F.posexplode(vector_to_array("leaves")).alias("grove", "leaf"))
+
+    @cached_property
+    def _leaves(self) -> DataFrame:
+        leaves = self._in_leaves(self._examples).groupBy("grove", "leaf")
+        return materialize(leaves.agg(F.count("*").alias("size"), F.avg("y").alias("mean")))
+
+    def _trunk_gains(self) -> dict[int, np.ndarray]:
+        """For each grove, the squared error between the leaves of its trunk, shared out among the features."""
+        if not self._trunks:
+            return {}
+        between = F.expr("greatest(sum(size * mean * mean) - pow(sum(size * mean), 2) / sum(size), 0)")
+        shares = [trunk.featureImportances.toArray() for trunk in self._trunks.trees]
+        return {grove: gain * shares[grove] for grove, gain in self._leaves.groupBy("grove").agg(between).collect()}
+
+    def _grow(self, *asked: DataFrame) -> DataFrame:
+        """Rows of ``_GROWN``: a grove's ``total`` prediction for an asked row, or a tree's ``gains`` in one cell."""
+        rows = self._in_leaves(union_all([self._examples, *asked])).withColumn("part", F.lit(0))
+        if self._trunks:
+            # A leaf that no split can shrink, such as a heap of equal rows, is dealt out over several cells.
+            part = f"pmod(IF(y IS NULL, xxhash64(grove, x), xxhash64(grove, row_no)), ceil(size / {self._cell_rows}))"
+            rows = lookup_join(rows, self._leaves, ["grove", "leaf"]).withColumn("part", F.expr(part))
+        task = F.expr(f"int(pmod(xxhash64(leaf, part), {self._tasks})) * {self._groves} + grove")
+        # Placed explicitly, since Spark would merge these partitions for their few bytes.
+        placed = rows.withColumn("task", task).repartitionById(self._tasks * self._groves, "task")
+        cells, settings, groves = placed.groupBy("task", "leaf", "part"), self._settings, self._groves
+        ship_package(rows.sparkSession)
+        return materialize(cells.applyInArrow(lambda cell: _grow_cell(cell, settings, groves), _GROWN))
+
+
+def _grow_cell(cell: pa.Table, settings: ForestSettings, groves: int) -> pa.Table:
+    cell = cell.sort_by("row_no")
+    grove, leaf, part = (int(cell[name][0].as_py()) for name in ("grove", "leaf", "part"))
+    x, is_asked = cell["x"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1), cell["y"].is_null().to_numpy()
+    grower = TreeGrower(x[~is_asked].T.copy(), cell["y"].drop_null().to_numpy(), settings.min_leaf_rows)
+    points, trees, totals, gains = x[is_asked].T, range(grove, settings.trees, groves), 0, []
+    for tree in trees:
+        predictions, gain = grower.grow(points, np.random.default_rng([settings.seed % 2**63, tree, leaf, part]))
+        totals += predictions
+        gains.append(gain)
+    scored = pa.table({"row_no": cell["row_no"].filter(is_asked), "total": totals})
+    return pa.concat_tables([scored, pa.table({"tree": np.int32(trees), "gains": gains})], promote_options="default")
