@@ -5,11 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from titlemill.models import encoding, selection
 from titlemill.models.linear import LeastSquares, LinearModel, fit_ridge, prediction_accuracy
-from titlemill.models.moments import moments_of, pairwise_correlations
+from titlemill.models.moments import LevelledMoments, moments_of, pairwise_correlations
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
 from titlemill.models.trend import fit_planes
 from titlemill.runtime.session import small_frame
@@ -120,13 +121,24 @@ def test_equal_hashes_are_ordered_by_key(spark):
     assert sorted(row.id for row in rows.where(ShuffledOrder(rows, "id").is_among_first(2)).collect()) == [-3, -2]
 
 
-def test_indicators_tell_case_apart_and_refuse_free_text(spark, monkeypatch):
+def test_indicators_tell_case_apart(spark):
     rows = small_frame(spark, [("tv",), ("TV",), ("Movie",), (None,)], "kind string")
     indicators = encoding.find_indicators(rows, "kind")
     assert [feature.name for feature in indicators] == ["kind_TV", "kind_tv"]
     assert rows_of(encoding.with_indicators(rows, "kind", indicators)) == [
         ("tv", 0, 1), ("TV", 1, 0), ("Movie", 0, 0), (None, 0, 0)
     ]
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 2)
-    with pytest.raises(ValueError, match="too many"):
-        encoding.find_indicators(rows, "kind")
+
+
+def test_moments_by_level_equal_those_of_200_indicator_columns(spark):
+    rng = np.random.default_rng(0)
+    levels, x = rng.integers(200, size=4000), rng.normal(2000, 9, 4000)
+    y = x / 100 + np.sin(levels) + rng.normal(size=4000)
+    rows = small_frame(spark, zip(map(str, levels), x, y), "kind string, x double, y double").repartition(3)
+    indicators = {str(level): f"is_{level}" for level in range(1, 201)}
+    moments = LevelledMoments(rows, ["x", "y"], F.lit(0), "kind", indicators)[0]
+    design = np.column_stack([np.ones(4000), x, levels[:, None] == np.arange(1, 200)])
+    fit = LeastSquares(moments, ["x", *indicators.values()], "y")
+    assert [fit.model.intercept, *fit.model.weights.values()] == pytest.approx(np.linalg.lstsq(design, y)[0])
+    factors = np.diag(np.linalg.inv(np.corrcoef(design[:, 1:].T)))
+    assert list(selection.inflation_factors(moments, fit.features).values()) == pytest.approx([*factors, None])

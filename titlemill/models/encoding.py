@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from titlemill.functions.binning import sql_double
 from titlemill.models.moments import Moments
 
-MAX_LEVELS = 1_000
-
 
 class Feature(NamedTuple):
     """A feature's ``name`` in reports and its ``column``; for an indicator also the ``level`` it stands for.
@@ -36,9 +34,7 @@ def columns_of(features: Iterable[Feature]) -> list[str]:
 def find_indicators(rows: DataFrame, category: str) -> list[Feature]:
     """An indicator for each value of a text column but the first, the baseline, in code-point order."""
     values = rows.select(category).where(f"{category} IS NOT NULL").distinct()
-    levels = [level for (level,) in values.orderBy(category).limit(MAX_LEVELS + 1).collect()]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{category} has over {MAX_LEVELS} values, too many for one model term each")
+    levels = sorted(level for (level,) in values.collect())
     return [Feature(f"{category}_{level}", f"{category}_{at}", level) for at, level in enumerate(levels) if at]
 
 

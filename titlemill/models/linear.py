@@ -66,6 +66,11 @@ class LinearModel:
         terms = [f"{sql_double(weight)} * `{name}`" for name, weight in self.weights.items()]
         return F.expr(_balanced_sum([sql_double(self.intercept), *terms]))
 
+    def mean_error(self, rows: Moments, label: str) -> float:
+        """The mean of label minus prediction."""
+        *means, actual = rows.select([*self.weights, label]).mean
+        return float(actual - self.intercept - np.dot(list(self.weights.values()), means))
+
     def accuracy(self, rows: Moments, label: str) -> Accuracy:
         """R² about the rows' own mean, and the root mean squared error.
 
@@ -75,8 +80,7 @@ class LinearModel:
             return Accuracy(rows.n)
         used = rows.select([*self.weights, label])
         error = np.array([*self.weights.values(), -1.0])
-        bias = self.intercept + error @ used.mean
-        mean_square = float(max(error @ used.scatter @ error, 0) / rows.n + bias**2)
+        mean_square = float(max(error @ used.scatter @ error, 0) / rows.n + self.mean_error(rows, label) ** 2)
         variance = float(used.scatter[-1, -1] / rows.n)
         is_perfect = math.sqrt(mean_square) <= NEGLIGIBLE_SHARE * max(abs(used.mean[-1]), 1)
         return Accuracy(rows.n, 1 - mean_square / variance if variance else float(is_perfect), math.sqrt(mean_square))
@@ -200,12 +204,13 @@ def prediction_accuracy(rows: DataFrame, prediction: str, label: str) -> Accurac
 def independent_columns(rows: Moments, columns: Sequence[str]) -> list[str]:
     """Those of ``columns`` that are neither constant nor a linear combination of earlier ones."""
     scatter = rows.select(columns).scatter
-    unexplained = scatter.copy()
-    kept = []
+    factor, kept = np.zeros_like(scatter), []
     for index, name in enumerate(columns):
-        if unexplained[index, index] > NEGLIGIBLE_SHARE * scatter[index, index] and len(kept) < rows.n - 1:
+        earlier = factor[: len(kept), index:]
+        unexplained = scatter[index, index:] - earlier[:, 0] @ earlier
+        if unexplained[0] > NEGLIGIBLE_SHARE * scatter[index, index] and len(kept) < rows.n - 1:
+            factor[len(kept), index:] = unexplained / math.sqrt(unexplained[0])
             kept.append(name)
-            unexplained -= np.outer(unexplained[index], unexplained[index]) / unexplained[index, index]
     return kept
 
 

@@ -7,7 +7,7 @@ their errors on other rows, and all variance inflation factors. Only the k-by-k
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +47,8 @@ class Moments:
         )
 
     def select(self, columns: Sequence[str]) -> Moments:
-        at = [self.columns.index(name) for name in columns]
+        places = {name: place for place, name in enumerate(self.columns)}
+        at = [places[name] for name in columns]
         return Moments(tuple(columns), self.n, self.mean[at], self.scatter[np.ix_(at, at)], self.low[at], self.high[at])
 
     @property
@@ -88,6 +89,42 @@ def moments_by(rows: DataFrame, columns: Sequence[str], group: Column | str) ->
     return defaultdict(lambda: Moments.empty(columns), found)
 
 
+class LevelledMoments:
+    """For each of a few ``groups``, the moments of ``columns`` and of 0/1 indicators for the levels of a category.
+
+    Indicators exclude each other, so their moments follow from each level's count and means. Only ``columns`` are
+    aggregated, and the cost per row does not depend on the number of levels. ``indicators`` names each level's.
+    """
+
+    def __init__(
+        self, rows: DataFrame, columns: Sequence[str], group: Column, category: str, indicators: Mapping[str, str]
+    ):
+        self._columns, self._indicators = columns, indicators
+        self._parts: dict[Hashable, dict[str, Moments]] = defaultdict(dict)
+        for (group_value, level), part in moments_by(rows, columns, F.struct(group, category)).items():
+            self._parts[group_value][level] = part
+        self.groups = sorted(self._parts)
+
+    def __getitem__(self, group: Hashable) -> Moments:
+        """An absent group reads as empty."""
+        nothing, names = Moments.empty(self._columns), (*self._columns, *self._indicators.values())
+        whole = sum(self._parts[group].values(), nothing)
+        if not whole.n:
+            return Moments.empty(names)
+        parts = [self._parts[group].get(level, nothing) for level in self._indicators]
+        counts = np.array([part.n for part in parts], float)
+        mixed = np.array([part.n * (part.mean - whole.mean) for part in parts]).reshape(-1, len(self._columns))
+        among = np.diag(counts) - np.outer(counts, counts / whole.n)
+        return Moments(
+            names,
+            whole.n,
+            np.append(whole.mean, counts / whole.n),
+            np.block([[whole.scatter, mixed.T], [mixed, among]]),
+            np.append(whole.low, counts == whole.n),
+            np.append(whole.high, counts > 0),
+        )
+
+
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
     """``(a, b, n, r)`` for every ordered pair of a few columns, over the n rows that have both values.
 

@@ -27,8 +27,15 @@ SIGNIFICANCE = 0.05
 
 def inflation_factors(rows: Moments, features: Sequence[str]) -> dict[str, float | None]:
     """Each feature's variance inflation factor; ``None`` if it is constant or the others explain it fully."""
-    fits = {name: LeastSquares(rows, [other for other in features if other != name], name) for name in features}
-    return {name: fit.sst / fit.ssr if fit.ssr else None for name, fit in fits.items()}
+    independent = independent_columns(rows, features)
+    size, ordered = len(independent), rows.select(list(dict.fromkeys([*independent, *features])))
+    correlations = ordered.scatter / np.outer(ordered.scale, ordered.scale) / max(rows.n, 1)
+    inverse = np.linalg.inv(correlations[:size, :size])
+    factors = np.maximum(np.diag(inverse) * np.diag(correlations)[:size], 1)
+    # A feature without which a redundant one cannot be explained is itself explained by that one and the rest.
+    needed = (inverse @ correlations[:size, size:]) ** 2 > NEGLIGIBLE_SHARE * factors[:, None]
+    found = {name: factor for name, factor, uses in zip(independent, factors.tolist(), needed) if not uses.any()}
+    return {name: found.get(name) for name in features}
 
 
 def intercept_inflation(rows: Moments, features: Sequence[str]) -> float | None:
