@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from tests.catalogue import NBSP, STAR, csv_text
 from tests.support import assert_same_rows, query, rows_of
 from titlemill.functions.text import MISSING_MARKERS
-from titlemill.plans import uploads
-from titlemill.plans.schema import APPEARANCES
+from titlemill.plans import loads, uploads
+from titlemill.plans.schema import APPEARANCES, TITLES
 from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import load_csv, save_csv
 from titlemill.sources.csv_text import split_records
@@ -114,6 +114,29 @@ def test_feeds_that_are_absent_incomplete_or_unreadable(spark, tmp_path):
         Exports(spark, tmp_path, strict=True)[ENTITY_FEED].collect()
 
 
+def test_corrupt_records_are_set_aside_and_padded_numbers_read(spark, tmp_path):
+    records = [
+        ",".join(TITLE_FEED.file_columns),
+        '1,Padded, 7.5 ,1,2,\t5000,"two, or\nmore lines",2011-04-07,,TV,12,',
+        "2,Hello, world,7.5,1,2,5000,text,2011-04-07,,TV,12,",
+        "3,Endless,-Infinity,1,2,5000,text,2011-04-07,,TV,12,",
+        "4,Wordy,7.5,1,2,many,text,2011-04-07,,TV,12,",
+        '5,"Short, but, quoted,,,,,,,,,,",NaN',
+    ]
+    (tmp_path / "anime.csv").write_text("\n".join(records))
+    titles = loads.load_titles(spark, tmp_path, tmp_path).selectExpr("anime_id", "double(score)", "members")
+    assert_same_rows(titles, [(1, 7.5, 5000), (5, None, None)])
+    set_aside = KeyedTable(spark, tmp_path, TITLES).quarantined().select("line_no", "reason")
+    assert_same_rows(set_aside, [(2, "record: malformed"), (3, "score: out_of_range"), (4, "members: unreadable")])
+
+
+def test_a_stray_quote_spoils_one_line_of_a_link_feed(spark, tmp_path):
+    (tmp_path / "anime_companies.csv").write_text('anime_id,company_id,role\n1,"2,Studio\n3,4,Studio\n5,6,a,,\n')
+    exports = Exports(spark, tmp_path)
+    assert rows_of(exports[CREDIT_FEED]) == [(2, 3, 4, "Studio", None)]
+    assert_same_rows(*exports.unreadable(CREDIT_FEED), [(1, "record: malformed"), (3, "record: malformed")])
+
+
 def test_a_csv_feed_can_be_bound_by_position(spark, tmp_path):
     (tmp_path / "anime_voice_actors.csv").write_text("person_id,whatever\n1,2,Japanese,extra\n3,4\n")
     found = Exports(spark, tmp_path, by_position=True)[CASTING_FEED]

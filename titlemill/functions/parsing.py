@@ -56,6 +56,11 @@ def parse_as(name: str, data_type: str, strict: bool = False) -> Column:
     return parsers[data_type](name, strict)
 
 
+def as_written_by_programs(name: str) -> Column:
+    """The named text without padding, and with an infinity spelt as a decimal number too large for a double."""
+    return F.regexp_replace(F.expr(f"btrim(`{name}`, ' \\t')"), r"(?i)^([+-]?)inf(inity)?$", "$11e999")
+
+
 def _parse(name: str, spelling: str, conversion: str, strict: bool) -> Column:
     value = f"IF(`{name}` RLIKE r'^{spelling}\\z', {conversion}, NULL)"
     if strict:

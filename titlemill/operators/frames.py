@@ -31,6 +31,12 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+    """Raise ``ValueError`` if ``rows``, which ``what`` describes, lack any of the named columns."""
+    if missing := sorted(set(names) - set(rows.columns)):
+        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
+
+
 def count_rows(frames: Mapping[Label, DataFrame]) -> dict[Label, int]:
     """The number of rows of each frame, counted in a single job."""
     numbered = union_all(rows.selectExpr(f"{index} AS frame") for index, rows in enumerate(frames.values()))

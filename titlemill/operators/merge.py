@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.joins import lookup_join
@@ -22,6 +22,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, apart: str =
     return _pick(rows, keys, order, apart, "min_by")
 
 
+def first_and_count(rows: DataFrame, keys: Sequence[str], order: str, count: str) -> DataFrame:
+    """``first_per_key``, with the number of the key's rows in the column ``count``."""
+    return rows.groupBy(*keys).agg(*_picked(rows, keys, order, "min_by"), F.count("*").alias(count))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, apart: str = "") -> DataFrame:
     """As ``first_per_key``, but the highest ``order`` wins."""
     return _pick(rows, keys, order, apart, "max_by")
@@ -91,7 +96,11 @@ def backfill(rows: DataFrame, source: DataFrame, on: str, column: str) -> DataFr
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: str, apart: str, pick: str) -> DataFrame:
-    values = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
+    values = _picked(rows, keys, order, pick)
     if not apart:
         return rows.groupBy(*keys).agg(*values)
     return rows.groupBy(*keys, F.expr(f"IF({apart}, {order}, NULL) AS own_group")).agg(*values).drop("own_group")
+
+
+def _picked(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> list[Column]:
+    return [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]

@@ -2,27 +2,28 @@
 
 Every job first loads the tables that its own builds on, and returns what is stored afterwards. Rejected
 rows and orphan links go to their table's quarantine with a reason. Running a job again on the same files
-finishes what a stop left undone and otherwise changes nothing.
+finishes what a stop left undone and otherwise changes nothing, whichever job loaded them first.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.constraints import TableSpec, fields
-from titlemill.operators.frames import count_rows, stack
+from titlemill.operators.frames import count_rows, stack, union_all
 from titlemill.operators.joins import lookup_join
 from titlemill.operators.merge import backfill, last_per_key
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog, is_warehouse
-from titlemill.plans.warehouse import LOADS, Warehouse, feeds_of
+from titlemill.plans.warehouse import LOADS, Warehouse, feeds_of, with_prerequisites
 from titlemill.runtime.scratch import output_folder
-from titlemill.runtime.session import side_by_side, small_frame
-from titlemill.sources.exports import CASTING_FEED, TITLE_FEED, Exports
+from titlemill.runtime.session import concurrently, side_by_side, small_frame
+from titlemill.sources.exports import CASTING_FEED, DATE_FIX_FEED, ENTITY_FEED, TITLE_FEED, Exports, Feed
 from titlemill.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def load_warehouse(
     """Load all six exports into the ten tables, and give each table's source and stored row counts.
 
     With ``recreate``, the tables start again empty. For CSV feeds, ``strict`` makes an unreadable number
-    fail the load instead of counting as missing, and ``by_position`` ignores what the headers say.
+    fail the load instead of setting its record aside, and ``by_position`` ignores what the headers say.
     """
     warehouse = Warehouse(spark, output_folder(spark, output))
     counts = load_tables(Exports(spark, source, strict, by_position), warehouse, schema.TABLES, recreate)
@@ -72,7 +73,8 @@ def load_titles_last_wins(spark: SparkSession, source: str, output: str | None =
     rows = cleaning.title_rows(exports[TITLE_FEED])
     winners = last_per_key(rows, schema.TITLES.keys, "line_no", apart=cleaning.IS_REJECTED)
     titles = KeyedTable(spark, output_folder(spark, output), schema.TITLES)
-    titles.upsert(winners, f"{exports.fingerprint([TITLE_FEED])}-last-wins")
+    run = titles.run_for(f"{exports.fingerprint([TITLE_FEED])}-last-wins")
+    titles.upsert(union_all([winners, *exports.unreadable(TITLE_FEED)]), run)
     return titles.read()
 
 
@@ -96,10 +98,11 @@ def load_companies(spark: SparkSession, source: str, output: str | None = None)
 def load_entity_masters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the staged entities by type into the character, voice-actor and company masters."""
     warehouse = _loaded(spark, source, output, schema.ENTITIES)
-    staging = warehouse[schema.ENTITIES]
+    staged, files = warehouse[schema.ENTITIES].read(), Exports(spark, source).fingerprint([ENTITY_FEED])
     with side_by_side(spark) as start:
-        for spec in schema.MASTERS:
-            start(warehouse[spec].upsert, cleaning.route(staging.read(), spec), f"{staging.runs()[-1]}-routed")
+        for master in (warehouse[spec] for spec in schema.MASTERS):
+            if not master.has_run(master.run_for(files)):
+                start(master.upsert, cleaning.route(staged, master.spec), master.run_for(f"{files}-routed"))
     masters = stack_masters([warehouse[spec] for spec in schema.MASTERS])
     return masters.select("master", "master_id", "entity_type", "name", "image_url")
 
@@ -122,7 +125,9 @@ def load_voice_actors(spark: SparkSession, source: str, output: str | None = Non
 def backfill_casting_titles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stage castings as they came, then give each one that lacks a title its character's smallest."""
     exports = Exports(spark, source)
-    run = _checked_run(exports, [schema.VOICE_CREDITS])
+    feeds = feeds_of([schema.VOICE_CREDITS])
+    exports.validate(feeds)
+    run = exports.fingerprint(feeds)
     complete = exports[CASTING_FEED].dropna(subset=["character_id", "person_id"]).drop("export_date")
     staged = KeyedTable(spark, output_folder(spark, output), STAGED_CASTINGS)
     staged.insert_new(complete.distinct().selectExpr("*", "bigint(NULL) AS anime_id"), f"{run}-staged")
@@ -148,29 +153,40 @@ def load_tables(
     exports: Exports, warehouse: Warehouse, tables: Sequence[TableSpec], recreate: bool = False
 ) -> dict[TableSpec, LoadCounts]:
     """Check the feeds, load ``tables``, and log and return their row counts."""
-    run = _checked_run(exports, tables)
+    feeds = feeds_of(tables)
+    with side_by_side(exports.spark) as start:
+        start(exports.validate, feeds)
+        exports.files([*feeds, DATE_FIX_FEED])
     if recreate:
         warehouse.recreate()
-    warehouse.load(exports, run, tables)
+    runs = {spec: warehouse[spec].run_for(exports.fingerprint(feeds_of([spec]))) for spec in with_prerequisites(tables)}
 
-    stages = {}
-    for spec in tables:
-        stages[spec, "attempted"] = exports[LOADS[spec].feed]
-        stages[spec, "quarantined"] = warehouse[spec].quarantined(run)
-        stages[spec, "stored"] = warehouse[spec].keys()
-    rows = count_rows(stages)
-    counts = {spec: LoadCounts(*(rows[spec, stage] for stage in LoadCounts._fields)) for spec in tables}
+    def records(feed: Feed) -> DataFrame:
+        return union_all([exports[feed], *exports.unreadable(feed)])
+
+    opened = concurrently(exports.spark, [partial(records, feed) for feed in feeds])
+    with side_by_side(exports.spark) as start:
+        # Counting Parquet rows reads no column, only the files' footers.
+        attempted = start(count_rows, dict(zip(feeds, opened)))
+        if schema.TITLES in runs:
+            start(warehouse.keep_date_fixes, exports)
+        warehouse.load(exports, runs)
+
+    outcomes = _count_outcomes(warehouse, {spec: runs[spec] for spec in tables})
+    counts = {spec: LoadCounts(attempted.result()[LOADS[spec].feed], *outcomes[spec.name]) for spec in tables}
     for spec in tables:
         log.info("%s: %d rows attempted, %d dropped or rejected, %d now stored", spec.name, *counts[spec])
     return counts
 
 
-def _checked_run(exports: Exports, tables: Sequence[TableSpec]) -> str:
-    """Validate the feeds behind ``tables``, and name the run after their files."""
-    feeds = feeds_of(tables)
-    with side_by_side(exports.spark) as start:
-        start(exports.validate, feeds)
-        return exports.fingerprint(feeds)
+def _count_outcomes(warehouse: Warehouse, runs: Mapping[TableSpec, str]) -> dict[str, Sequence[int]]:
+    """By table name, the rows that its run set aside and those that it now holds, from one job."""
+    outcomes = {}
+    for spec, run in runs.items():
+        stored = warehouse[spec].keys().selectExpr("0L AS set_aside", "1L AS stored")
+        outcomes[spec.name] = stored.union(warehouse.set_aside(spec, run).selectExpr("row_count", "0L"))
+    sums = stack(outcomes, "name").groupBy("name").sum().collect()
+    return dict.fromkeys(outcomes, (0, 0)) | {name: figures for name, *figures in sums}
 
 
 def _loaded(spark: SparkSession, source: str, output: str | None, *tables: TableSpec) -> Warehouse:

@@ -1,13 +1,15 @@
 """Jobs that merge a series of exports into stored tables, one run per export date, oldest first.
 
-An export is merged once. A job that is started again skips the finished runs and resumes at the first
-table that is not.
+A file is merged once. A job that is started again resumes at the first table that is not finished, and
+then takes in the files that are new. Rows in those that belong to an export already merged get a further
+run. Such late rows add titles, labels and links as usual. One that would overwrite a newer export's row, or
+its own export's first listing of a title, goes to the quarantine as superseded.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from titlemill.operators.merge import classify_changes, first_per_key
 from titlemill.plans import cleaning
 from titlemill.plans.features import FEATURE_INPUTS, FEATURES, features_of_tables
 from titlemill.plans.schema import APPEARANCES, GENRES, TABLES, TITLES
-from titlemill.plans.warehouse import Warehouse
+from titlemill.plans.warehouse import Precedence, Warehouse, mark_superseded
 from titlemill.runtime.scratch import materialize, output_folder, scratch_scope
 from titlemill.runtime.session import small_frame
-from titlemill.sources.exports import APPEARANCE_FEED, GENRE_FEED, TITLE_FEED, Exports, rows_of_export
+from titlemill.sources.deliveries import ExportRun, export_runs
+from titlemill.sources.exports import APPEARANCE_FEED, CATALOG_FEEDS, GENRE_FEED, TITLE_FEED, Exports
 from titlemill.sources.tables import KeyedTable
 
 CHARACTER_LINKS = TableSpec("character_links", (*APPEARANCES.fields, Field("export_date", "date")), APPEARANCES.keys)
@@ -36,9 +39,9 @@ def refresh_warehouse(spark: SparkSession, source: str, output: str | None = Non
     A link is stored only if its parents are by then, and is not tried again unless it is listed again.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
-    runs = _runs(exports.export_dates())
-    for run, export_date in runs.items():
-        warehouse.load(exports.of_date(export_date), run)
+    runs = _take_delivery(exports, warehouse)
+    for run in runs:
+        _merge(warehouse, run)
     return _growth(warehouse, runs)
 
 
@@ -49,23 +52,25 @@ def refresh_features(spark: SparkSession, source: str, output: str | None = None
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
     features = warehouse[FEATURES]
-    for run, export_date in _runs(exports.export_dates()).items():
-        warehouse.load(exports.of_date(export_date), run)
-        if not features.has_run(run):
+    for run in _take_delivery(exports, warehouse):
+        _merge(warehouse, run)
+        if not features.has_run(run.name):
             with scratch_scope():
-                features.upsert(_changed_features(warehouse, run).withColumn("export_date", F.lit(export_date)), run)
+                changed = _changed_features(warehouse, run.name)
+                features.upsert(changed.withColumn("export_date", F.lit(run.export_date)), run.name)
     changes = features.written(export_date="date", outcome="string")
     return changes.where("outcome IS NOT NULL").select("export_date", "outcome", *FEATURES.columns)
 
 
 def title_upsert_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert each title export, and log for every title whether it was inserted, updated or unchanged."""
-    exports = Exports(spark, source)
-    titles = KeyedTable(spark, output_folder(spark, output), TITLES)
-    rows = cleaning.title_rows(exports[TITLE_FEED])
-    for run, export_date in _runs(exports.export_dates([TITLE_FEED])).items():
-        listings = cleaning.first_listings(rows_of_export(rows, export_date))
-        titles.upsert(classify_changes(listings, titles.read(), TITLES.keys), run)
+    exports, folder = Exports(spark, source), output_folder(spark, output)
+    titles = KeyedTable(spark, folder, TITLES)
+    for run in _unfinished(export_runs(exports, [TITLE_FEED], folder, TITLES.name), titles):
+        listings = cleaning.first_listings(cleaning.title_rows(run.rows[TITLE_FEED]))
+        listings = mark_superseded(listings, titles, _precedence(run).over_titles)
+        logged = classify_changes(listings, titles.read(), TITLES.keys)
+        titles.upsert(union_all([logged, *run.rows.unreadable(TITLE_FEED)]), run.name)
     log = titles.written(export_date="date", outcome="string", changed_columns="int").where("outcome IS NOT NULL")
     return log.select("export_date", "anime_id", "outcome", "changed_columns", "score", "members")
 
@@ -75,12 +80,14 @@ def append_character_links(spark: SparkSession, source: str, output: str | None
 
     Parents are not checked. ``conflicting_rows`` are the ignored rows that gave another role.
     """
-    exports = Exports(spark, source)
-    links = KeyedTable(spark, output_folder(spark, output), CHARACTER_LINKS)
-    rows = cleaning.accepted(cleaning.appearance_rows(exports[APPEARANCE_FEED]))
-    for run, export_date in _runs(exports.export_dates([APPEARANCE_FEED])).items():
-        links.insert_new(first_per_key(rows_of_export(rows, export_date), CHARACTER_LINKS.keys, "line_no"), run)
+    exports, folder = Exports(spark, source), output_folder(spark, output)
+    links = KeyedTable(spark, folder, CHARACTER_LINKS)
+    for run in _unfinished(export_runs(exports, [APPEARANCE_FEED], folder, CHARACTER_LINKS.name), links):
+        arrived = cleaning.accepted(cleaning.appearance_rows(run.rows[APPEARANCE_FEED]))
+        firsts = first_per_key(arrived, CHARACTER_LINKS.keys, "line_no")
+        links.insert_new(union_all([firsts, *run.rows.unreadable(APPEARANCE_FEED)]), run.name)
 
+    rows = cleaning.accepted(cleaning.appearance_rows(exports[APPEARANCE_FEED]))
     listed = (
         rows.withColumnRenamed("role", "listed_role")
         .groupBy(*CHARACTER_LINKS.keys, "listed_role")
@@ -94,34 +101,50 @@ def append_character_links(spark: SparkSession, source: str, output: str | None
 
 def extend_genre_dictionary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Grow the genre dictionary export by export. New labels get the next ids, and old ones never change."""
-    exports = Exports(spark, source)
-    dictionary = KeyedTable(spark, output_folder(spark, output), GENRE_HISTORY)
-    labels = materialize(cleaning.genre_labels(exports[GENRE_FEED].groupBy("export_date", "genre").count()))
-    for run, export_date in _runs(exports.export_dates([GENRE_FEED])).items():
-        if not dictionary.has_run(run):
-            export = rows_of_export(labels, export_date)
-            entries = new_entries(export, dictionary.read(), "genre_key", "genre_name", "genre_id")
-            dictionary.append(entries.withColumn("first_export", F.lit(export_date)), run)
+    exports, folder = Exports(spark, source), output_folder(spark, output)
+    dictionary = KeyedTable(spark, folder, GENRE_HISTORY)
+    for run in _unfinished(export_runs(exports, [GENRE_FEED], folder, GENRE_HISTORY.name), dictionary):
+        arrived = cleaning.genre_labels(run.rows[GENRE_FEED].select("genre").distinct())
+        entries = new_entries(arrived, dictionary.read(), "genre_key", "genre_name", "genre_id")
+        dated = entries.withColumn("first_export", F.lit(run.export_date))
+        dictionary.append(union_all([dated, *run.rows.unreadable(GENRE_FEED)]), run.name)
+    labels = cleaning.genre_labels(exports[GENRE_FEED].groupBy("genre").count())
     usage = labels.groupBy("genre_key").agg(F.sum("count").alias("label_rows"))
     return dictionary.read().join(usage, "genre_key").select("genre_id", "genre_name", "first_export", "label_rows")
 
 
-def _runs(export_dates: list[date]) -> dict[str, date]:
-    """Each export date by the name under which its merge is committed."""
-    return {f"export-{export_date}": export_date for export_date in export_dates}
+def _take_delivery(exports: Exports, warehouse: Warehouse) -> list[ExportRun]:
+    runs = export_runs(exports, CATALOG_FEEDS, warehouse.folder, "warehouse")
+    warehouse.keep_date_fixes(exports)
+    return runs
+
+
+def _merge(warehouse: Warehouse, run: ExportRun) -> None:
+    warehouse.load(run.rows, dict.fromkeys(TABLES, run.name), _precedence(run))
+
+
+def _precedence(run: ExportRun) -> Precedence:
+    """Within an export, a title's first listing wins and an entity's last."""
+    return Precedence(over_titles=[*run.same_date, *run.newer], over_entities=run.newer)
+
+
+def _unfinished(runs: Sequence[ExportRun], table: KeyedTable) -> list[ExportRun]:
+    finished = set(table.runs())
+    return [run for run in runs if run.name not in finished]
 
 
-def _growth(warehouse: Warehouse, runs: dict[str, date]) -> DataFrame:
-    """Each table's size and growth after ``runs``, counted from its stored versions in one job."""
+def _growth(warehouse: Warehouse, runs: Sequence[ExportRun]) -> DataFrame:
+    """Each table's size and growth by export date, late rows included, from its stored versions in one job."""
     additions = stack({spec.name: warehouse[spec].additions().select("run") for spec in TABLES}, "table_name")
-    added = Counter({(name, run): rows for name, run, rows in additions.groupBy("table_name", "run").count().collect()})
+    date_of, added = {run.name: run.export_date for run in runs}, Counter()
+    for name, run, rows in additions.groupBy("table_name", "run").count().collect():
+        added[name, date_of.get(run)] += rows
     audit = []
     for spec in TABLES:
-        stored = 0
-        for run in warehouse[spec].runs():
-            stored += added[spec.name, run]
-            if run in runs:
-                audit.append((runs[run], spec.name, stored, added[spec.name, run]))
+        stored = added[spec.name, None]
+        for export_date in sorted(set(date_of.values())):
+            stored += added[spec.name, export_date]
+            audit.append((export_date, spec.name, stored, added[spec.name, export_date]))
     columns = "export_date date, table_name string, stored_rows bigint, added_rows bigint"
     return small_frame(warehouse.spark, sorted(audit), columns)
 

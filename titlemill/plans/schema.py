@@ -92,6 +92,9 @@ TABLES = (
     TITLES, GENRES, GENRE_LINKS, ENTITIES, COMPANIES, CHARACTERS, VOICE_ACTORS, CREDITS, APPEARANCES, VOICE_CREDITS,
 )
 
+# Analysts' corrections, as they were entered. They are kept beside the ten tables and never change those.
+DATE_FIXES = TableSpec("date_fixes", fields(fix_no="bigint", anime_id="bigint", start_date="string"), keys=("fix_no",))
+
 # The entity types, in lower case, that each master takes.
 MASTER_TYPES = {CHARACTERS: ("character",), VOICE_ACTORS: ("voice_actor",), COMPANIES: ("studio", "producer")}
 MASTERS = tuple(MASTER_TYPES)

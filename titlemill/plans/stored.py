@@ -23,13 +23,15 @@ def check_warehouse(spark: SparkSession, source: str, output: str | None = None)
 
 
 def quarantine_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Count what the loads have set aside, by table and reason, with a first line to look up in the export."""
+    """Count what the loads have set aside, by table and reason, with a first line to look up in the export.
+
+    Incomplete links count row by row, and orphans once per link, as in ``link_load_funnel``.
+    """
     warehouse = open_warehouse(spark, source, output)
-    set_aside = {spec.name: warehouse[spec].quarantined().select(REASON, "line_no") for spec in TABLES}
     return (
-        stack(set_aside, "table_name")
+        stack({spec.name: warehouse.set_aside(spec) for spec in TABLES}, "table_name")
         .groupBy("table_name", REASON)
-        .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
+        .agg(F.sum("row_count").alias("row_count"), F.min("line_no").alias("first_line_no"))
     )
 
 

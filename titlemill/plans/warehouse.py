@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from titlemill.operators.constraints import REASON, TableSpec, first_missing, mark_orphans
+from titlemill.operators.constraints import REASON, TableSpec, mark_orphans
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import union_all
-from titlemill.operators.joins import lookup_join
-from titlemill.operators.merge import first_per_key, upsert
+from titlemill.operators.joins import flag_known, lookup_join
+from titlemill.operators.merge import first_and_count, matching, upsert
 from titlemill.plans import cleaning
 from titlemill.plans.schema import (
     APPEARANCES,
     CHARACTERS,
     COMPANIES,
     CREDITS,
+    DATE_FIXES,
     ENTITIES,
     GENRE_LINKS,
     GENRES,
@@ -29,21 +31,34 @@ from titlemill.plans.schema import (
     VOICE_ACTORS,
     VOICE_CREDITS,
 )
+from titlemill.runtime.scratch import materialize, scratch_scope
 from titlemill.runtime.session import concurrently, side_by_side
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,
     CREDIT_FEED,
+    DATE_FIX_FEED,
     ENTITY_FEED,
     GENRE_FEED,
     TITLE_FEED,
+    DatedExport,
     Exports,
     Feed,
 )
 from titlemill.sources.tables import KeyedTable
 
 # Raw rows by feed: a whole folder of exports, or the share of one export date.
-Delivery = Exports | Mapping[Feed, DataFrame]
+Delivery = Exports | DatedExport
+
+# Equal incomplete links are set aside as one row, and this column says how many they were.
+COPIES = "copies"
+
+
+class Precedence(NamedTuple):
+    """The earlier runs whose rows a late delivery must not overwrite."""
+
+    over_titles: Sequence[str] = ()
+    over_entities: Sequence[str] = ()
 
 
 class Warehouse:
@@ -62,84 +77,130 @@ class Warehouse:
         return f"warehouse-{sum(newest)}"
 
     def recreate(self) -> None:
-        """Start all ten tables again, empty."""
-        concurrently(self.spark, [self[spec].create for spec in TABLES])
+        """Start all ten tables again, empty and without corrections."""
+        concurrently(self.spark, [self[spec].create for spec in (*TABLES, DATE_FIXES)])
 
-    def load(self, delivery: Delivery, run: str, tables: Iterable[TableSpec] = TABLES) -> None:
-        """Merge a delivery into ``tables`` and the tables they build on, parents before links.
+    def load(self, delivery: Delivery, runs: Mapping[TableSpec, str], precedence: Precedence = Precedence()) -> None:
+        """Merge a delivery into the tables that ``runs`` names, which include their prerequisites.
 
-        Each table is committed on its own under the name ``run``. Loading the same run again therefore
-        does only what a stop left undone.
+        Parents go before links, and each table is committed on its own under the name of its run. Loading
+        the same runs again therefore does only what a stop left undone.
         """
-        loader = _Loader(self, delivery, run)
+        loader = _Loader(self, delivery, runs, precedence)
 
         def load_table(spec: TableSpec, prerequisites: list[Future]) -> None:
             for prerequisite in prerequisites:
                 prerequisite.result()
-            if not self[spec].has_run(run):
+            if not self[spec].has_run(runs[spec]):
                 LOADS[spec].step(loader)
 
         with side_by_side(self.spark) as start:
             loading: dict[TableSpec, Future] = {}
-            for spec in with_prerequisites(tables):
+            for spec in with_prerequisites(runs):
                 loading[spec] = start(load_table, spec, [loading[other] for other in LOADS[spec].after])
 
+    def set_aside(self, spec: TableSpec, *runs: str) -> DataFrame:
+        """The ``reason``, first ``line_no`` and ``row_count`` of each entry of a table's quarantine."""
+        entries = self[spec].quarantined(*runs, **{COPIES: "bigint"})
+        return entries.selectExpr(REASON, "line_no", f"coalesce({COPIES}, 1) AS row_count")
+
+    def keep_date_fixes(self, exports: Exports) -> None:
+        """Store the corrections that came with the exports, if any, so that analyses find them here too."""
+        if DATE_FIX_FEED in exports:
+            fixes = self[DATE_FIXES]
+            rows = union_all([exports[DATE_FIX_FEED], *exports.unreadable(DATE_FIX_FEED)])
+            fixes.upsert(rows, fixes.run_for(exports.fingerprint([DATE_FIX_FEED])))
+
+
+def mark_superseded(rows: DataFrame, table: KeyedTable, runs: Sequence[str]) -> DataFrame:
+    """Give a ``reason`` to the rows whose key one of ``runs`` has written, so that they overwrite nothing."""
+    if not runs:
+        return rows
+    (key,) = table.spec.keys
+    flagged = flag_known(rows, table.written(*runs).select(key).distinct(), key, "is_superseded")
+    reason = F.expr(f"coalesce({REASON}, IF(is_superseded, '{key}: superseded', NULL))")
+    return flagged.withColumn(REASON, reason).drop("is_superseded")
+
 
 @dataclass(frozen=True)
 class _Loader:
-    """One run's step for each table."""
+    """One load's step for each table."""
 
     warehouse: Warehouse
     delivery: Delivery
-    run: str
+    runs: Mapping[TableSpec, str]
+    precedence: Precedence
 
     def titles(self) -> None:
-        rows = cleaning.title_rows(self.delivery[TITLE_FEED])
-        self.warehouse[TITLES].upsert(cleaning.first_listings(rows), self.run)
+        listings = cleaning.first_listings(cleaning.title_rows(self.delivery[TITLE_FEED]))
+        rows = mark_superseded(listings, self.warehouse[TITLES], self.precedence.over_titles)
+        self.warehouse[TITLES].upsert(self._and_unreadable(TITLES, rows), self.runs[TITLES])
 
     def genres(self) -> None:
         dictionary = self.warehouse[GENRES]
         labels = cleaning.genre_labels(self.delivery[GENRE_FEED].select("genre").distinct())
-        dictionary.append(new_entries(labels, dictionary.read(), "genre_key", "genre_name", "genre_id"), self.run)
+        entries = new_entries(labels, dictionary.read(), "genre_key", "genre_name", "genre_id")
+        dictionary.append(entries, self.runs[GENRES])
 
     def genre_links(self) -> None:
-        links = cleaning.genre_labels(self.delivery[GENRE_FEED]).select("anime_id", "genre_key").distinct()
-        numbered = lookup_join(links, self.warehouse[GENRES].read(), "genre_key").select(*GENRE_LINKS.columns)
-        checked = self._check_parents(numbered.withColumn(REASON, first_missing("anime_id")), [TITLES])
-        self.warehouse[GENRE_LINKS].insert_new(checked, self.run)
+        rows = cleaning.genre_link_rows(self.delivery[GENRE_FEED]).select("anime_id", "genre_key", REASON)
+        links = _distinct_links(rows, ["anime_id", "genre_key"])
+        numbered = lookup_join(links, self.warehouse[GENRES].read(), "genre_key", "left")
+        self._insert(GENRE_LINKS, self._check_parents(numbered.drop("genre_key", "genre_name"), [TITLES]))
 
     def entities(self) -> None:
-        self.warehouse[ENTITIES].upsert(cleaning.current_entities(self.delivery[ENTITY_FEED]), self.run)
+        current = cleaning.current_entities(self.delivery[ENTITY_FEED])
+        rows = mark_superseded(current, self.warehouse[ENTITIES], self.precedence.over_entities)
+        self.warehouse[ENTITIES].upsert(self._and_unreadable(ENTITIES, rows), self.runs[ENTITIES])
 
     def companies(self) -> None:
+        table, staging = self.warehouse[COMPANIES], self.warehouse[ENTITIES]
         listed = cleaning.listed_companies(self.delivery[ENTITY_FEED])
-        staged = cleaning.route(self.warehouse[ENTITIES].read(), COMPANIES)
-        companies = upsert(cleaning.accepted(listed).drop("line_no"), staged, COMPANIES.keys)
-        self.warehouse[COMPANIES].upsert(union_all([companies, cleaning.rejected(listed)]), self.run)
+        listed = mark_superseded(listed, table, self.precedence.over_entities)
+        staged = staging.read()
+        if table.runs():
+            staged = matching(staged, self.delivery[ENTITY_FEED], ENTITIES.keys)
+        companies = upsert(cleaning.accepted(listed).drop("line_no"), cleaning.route(staged, COMPANIES), COMPANIES.keys)
+        table.upsert(union_all([companies, cleaning.rejected(listed)]), self.runs[COMPANIES])
 
     def master(self, spec: TableSpec) -> None:
-        self.warehouse[spec].upsert(cleaning.route(self.warehouse[ENTITIES].written(self.run), spec), self.run)
+        staged = self.warehouse[ENTITIES].written(self.runs[ENTITIES])
+        self.warehouse[spec].upsert(cleaning.route(staged, spec), self.runs[spec])
 
     def credits(self) -> None:
-        self._insert_links(CREDITS, cleaning.credit_rows(self.delivery[CREDIT_FEED]))
+        links = _distinct_links(cleaning.credit_rows(self.delivery[CREDIT_FEED]), CREDITS.keys)
+        self._insert(CREDITS, self._check_parents(links, CREDITS.parents))
 
     def appearances(self) -> None:
-        self._insert_links(APPEARANCES, cleaning.appearance_rows(self.delivery[APPEARANCE_FEED]))
+        links = _distinct_links(cleaning.appearance_rows(self.delivery[APPEARANCE_FEED]), APPEARANCES.keys)
+        self._insert(APPEARANCES, self._check_parents(links, APPEARANCES.parents))
 
     def voice_credits(self) -> None:
-        rows = cleaning.casting_rows(self.delivery[CASTING_FEED])
-        castings = self._check_parents(first_per_key(rows, cleaning.CASTING_KEYS, "line_no"), [VOICE_ACTORS])
-        credits = cleaning.credit_voices(self.warehouse[APPEARANCES].keys(), cleaning.accepted(castings))
-        self.warehouse[VOICE_CREDITS].insert_new(union_all([credits, cleaning.rejected(castings)]), self.run)
+        """A casting's character counts as unknown unless it appears in a stored title."""
+        links = _distinct_links(cleaning.casting_rows(self.delivery[CASTING_FEED]), cleaning.CASTING_KEYS)
+        parts = self.warehouse[APPEARANCES].keys()
+        known = {"person_id": self.warehouse[VOICE_ACTORS].keys(), "character_id": parts.drop("anime_id").distinct()}
+        with scratch_scope():
+            castings = materialize(mark_orphans(links, known))
+            credits = cleaning.credit_voices(parts, cleaning.accepted(castings), stored=True)
+            self._insert(VOICE_CREDITS, union_all([credits, cleaning.rejected(castings)]))
+
+    def _insert(self, spec: TableSpec, links: DataFrame) -> None:
+        self.warehouse[spec].insert_new(self._and_unreadable(spec, links), self.runs[spec])
 
-    def _insert_links(self, spec: TableSpec, rows: DataFrame) -> None:
-        links = first_per_key(rows, [*spec.keys, REASON], "line_no")
-        self.warehouse[spec].insert_new(self._check_parents(links, spec.parents), self.run)
+    def _and_unreadable(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return union_all([rows, *self.delivery.unreadable(LOADS[spec].feed)])
 
     def _check_parents(self, rows: DataFrame, parents: Iterable[TableSpec]) -> DataFrame:
         return mark_orphans(rows, {parent.keys[0]: self.warehouse[parent].keys() for parent in parents})
 
 
+def _distinct_links(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each link. Repeats of a complete link are no loss, so only incomplete ones are counted."""
+    links = first_and_count(rows, [*keys, REASON], "line_no", COPIES)
+    return links.withColumn(COPIES, F.expr(f"IF({cleaning.IS_REJECTED}, {COPIES}, NULL)"))
+
+
 class TableLoad(NamedTuple):
     """The feed that fills a table, the step that does it, and the tables that must be loaded first."""
 

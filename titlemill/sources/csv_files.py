@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from titlemill.sources.csv_text import cells_of
 from titlemill.sources.versions import VersionedFolder
 
 # RFC 4180: quotes are doubled, and backslashes and surrounding white space are plain text.
@@ -22,6 +23,8 @@ _DIALECT = {
 # Naming the line end keeps the reader from rewriting carriage returns inside quoted cells.
 _OWN_DIALECT = {**_DIALECT, "lineSep": "\n"}
 
+_MISFIT = "_misfit_record"
+
 
 def save_csv(rows: DataFrame, folder: str, run: str = "") -> None:
     """Write ``rows`` as the new version of ``folder``, which replaces the earlier one once it is whole."""
@@ -40,18 +43,27 @@ def load_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return reader.csv(VersionedFolder(spark, folder).latest())
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as text columns.
+def scan_csv(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str] = (), multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with the same header as text columns, and whether each record ``is_malformed``.
+
+    It is if it has more cells than the header, or fewer because a quote stays open. Other short records are padded.
+    Given ``columns``, cells are bound to them by position, further ones are ignored, and so is the header.
 
-    Given ``columns``, cells are bound to them by position, and the header is skipped whatever it says.
+    Files whose cells may hold line breaks are ``multi_line``. Each is read by one task, and other files in splits.
+    Only a header is read before the rows are used.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=_has_multi_line_cells(spark, path), enforceSchema=bool(columns))
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=bool(columns))
     if columns:
-        reader = reader.schema(", ".join(f"{name} string" for name in columns))
-    return reader.csv(path)
+        return reader.schema(_as_text(columns)).csv(path).withColumn("is_malformed", F.lit(False))
+    # Spark counts a record's cells only if it parses all of them.
+    schema = _as_text([*reader.csv(path).columns, _MISFIT])
+    rows = reader.schema(schema).options(columnNameOfCorruptRecord=_MISFIT, columnPruning=False).csv(path)
+    too_long = F.size(cells_of(_MISFIT)) >= len(schema)
+    left_open = F.regexp_count(_MISFIT, F.lit('"')) % 2 == 1
+    return rows.withColumn("is_malformed", F.isnotnull(_MISFIT) & (too_long | left_open)).drop(_MISFIT)
 
 
-def _has_multi_line_cells(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. Only then must each file be read by one task instead of in splits."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+def _as_text(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns])

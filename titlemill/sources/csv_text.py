@@ -22,7 +22,7 @@ def split_files(files: DataFrame, content: str = "content") -> DataFrame:
     """
     lines = files.withColumn("lines", F.regexp_extract_all(content, F.lit(_NON_EMPTY_RECORD), 0))
     return lines.withColumns(
-        {"header": _cells("get(lines, 0)"), "records": F.expr("slice(lines, 2, greatest(size(lines), 0))")}
+        {"header": cells_of("get(lines, 0)"), "records": F.expr("slice(lines, 2, greatest(size(lines), 0))")}
     ).drop(content, "lines")
 
 
@@ -35,7 +35,7 @@ def split_records(files: DataFrame, content: str = "content", keep_empty: bool =
     records = split_files(files, content).select("*", explode).drop("records")
     if not keep_empty:
         records = records.where("record IS NOT NULL")
-    return records.withColumns({"record_no": F.expr("record_no + 1"), "cells": _cells("record")}).drop("record")
+    return records.withColumns({"record_no": F.expr("record_no + 1"), "cells": cells_of("record")}).drop("record")
 
 
 def cell_named(name: str) -> Column:
@@ -43,7 +43,8 @@ def cell_named(name: str) -> Column:
     return F.expr(f"get(cells, CAST(array_position(header, '{name}') AS INT) - 1)")
 
 
-def _cells(record: str) -> Column:
+def cells_of(record: str) -> Column:
+    """The unquoted cells of the record that a SQL expression gives."""
     unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
     return F.expr(
         f"""transform(

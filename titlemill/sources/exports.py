@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from titlemill.functions.parsing import parse_as
+from titlemill.functions.parsing import as_written_by_programs, parse_as
 from titlemill.functions.text import null_tokens
-from titlemill.operators.frames import ensure_columns, union_all
+from titlemill.operators.constraints import REASON
+from titlemill.operators.frames import ensure_columns, require_columns, stack, union_all
 from titlemill.operators.ranking import number_scanned_rows
 from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize
 from titlemill.runtime.session import concurrently, small_frame
 from titlemill.sources.csv_files import scan_csv
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One raw input, found as ``<name>.parquet`` or ``<name>.csv``: a file or a folder of files."""
+    """One raw input, found as ``<name>.parquet`` or ``<name>.csv``: a file or a folder of files.
+
+    Only a feed with ``free_text`` may have line breaks inside CSV cells. The others' files are read in splits.
+    """
 
     name: str
     schema: str
     optional_columns: tuple[str, ...] = ()
     optional: bool = False
+    free_text: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -46,10 +55,13 @@ TITLE_FEED = Feed(
     "line_no bigint, anime_id bigint, title string, score double, rank bigint, popularity bigint, "
     "members bigint, synopsis string, start_date string, end_date string, type string, episodes string, "
     "image_url string, export_date date",
+    free_text=True,
 )
 GENRE_FEED = Feed("anime_genres", "anime_id bigint, genre string, export_date date")
 ENTITY_FEED = Feed(
-    "entities", "line_no bigint, entity_id bigint, entity_type string, name string, image_url string, export_date date"
+    "entities",
+    "line_no bigint, entity_id bigint, entity_type string, name string, image_url string, export_date date",
+    free_text=True,
 )
 CREDIT_FEED = Feed(
     "anime_companies", "line_no bigint, anime_id bigint, company_id bigint, role string, export_date date"
@@ -65,12 +77,19 @@ CASTING_FEED = Feed(
     "line_no bigint, character_id bigint, person_id bigint, language string, export_date date",
     optional_columns=("language",),
 )
-DATE_FIX_FEED = Feed("date_fixes", "fix_no bigint, anime_id bigint, start_date string", optional=True)
-UPLOAD_FEED = Feed("csv_uploads", "upload_id bigint, feed string, content string")
+DATE_FIX_FEED = Feed("date_fixes", "fix_no bigint, anime_id bigint, start_date string", optional=True, free_text=True)
+UPLOAD_FEED = Feed("csv_uploads", "upload_id bigint, feed string, content string", free_text=True)
 
 CATALOG_FEEDS = (TITLE_FEED, GENRE_FEED, ENTITY_FEED, CREDIT_FEED, APPEARANCE_FEED, CASTING_FEED)
 
 
+class FeedFile(NamedTuple):
+    feed: str
+    path: str
+    length: int
+    modified: int
+
+
 def rows_of_export(rows: DataFrame, export_date: date) -> DataFrame:
     """The rows that belong to one export, also those that came late among another's."""
     return rows.where(f"export_date = DATE '{export_date}'")
@@ -80,28 +99,50 @@ class Exports:
     """A folder of feeds. ``exports[feed]`` is the feed under its declared schema, not yet cleaned.
 
     Any feed may lack ``export_date``, and a CSV feed also ``line_no``, which is then its file order.
-    Numbers in a CSV feed that cannot be read become null, or fail the job if ``strict``. Its cells are
-    found by their header, or ``by_position`` whatever the header says.
+    CSV cells are found by their header, or ``by_position`` whatever the header says. An id that cannot be read
+    counts as missing. A record that is malformed or has any other unreadable value is left out, and listed by
+    ``unreadable``. If ``strict``, an unreadable value fails the job instead.
+
+    Given ``only`` some of its ``files``, the folder reads as if it had no others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, strict: bool = False, by_position: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        strict: bool = False,
+        by_position: bool = False,
+        only: Sequence[FeedFile] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self.strict = strict
         self.by_position = by_position
+        self._only = only
         self._names = filesystem.list_names(spark, self.folder)
+        self._files: dict[Feed, list[FeedFile]] = {}
         self._stored: dict[Feed, DataFrame] = {}
-        self._declared: dict[Feed, DataFrame] = {}
+        self._parsed: dict[Feed, DataFrame] = {}
 
     def __getitem__(self, feed: Feed) -> DataFrame:
-        if feed not in self._declared:
-            self._check_columns(feed)
-            rows = self._parse_csv(feed) if self._is_csv(feed) else self.as_stored(feed)
-            self._declared[feed] = ensure_columns(rows, feed.types)
-        return self._declared[feed]
+        self._check_columns(feed)
+        rows = self._parse_csv(feed).where(f"{REASON} IS NULL") if self._is_csv(feed) else self.as_stored(feed)
+        return ensure_columns(rows, feed.types)
+
+    def __contains__(self, feed: Feed) -> bool:
+        return any(f"{feed.name}.{kind}" in self._names for kind in ("parquet", "csv"))
+
+    def unreadable(self, feed: Feed) -> list[DataFrame]:
+        """For a CSV feed, a frame with the ``line_no`` and ``reason`` of each record that is left out; else none."""
+        if not self._is_csv(feed):
+            return []
+        left_out = self._parse_csv(feed).where(f"{REASON} IS NOT NULL")
+        return [ensure_columns(left_out, {"line_no": "bigint", REASON: "string"})]
 
     def path(self, feed: Feed) -> str | None:
-        """Where the feed lies; ``None`` for an optional feed that is absent."""
+        """Where the feed lies; ``None`` for an optional feed that is absent, or one that has no file to read."""
+        if self._only is not None and not self._chosen_paths(feed):
+            return None
         for name in (f"{feed.name}.parquet", f"{feed.name}.csv"):
             if name in self._names:
                 return filesystem.join(self.folder, name)
@@ -111,20 +152,26 @@ class Exports:
 
     def as_stored(self, feed: Feed) -> DataFrame:
         """The feed with the columns and types that its files have."""
-        if feed not in self._stored:
-            self._stored[feed] = self._scan(feed)
-        return self._stored[feed]
+        return self._scan(feed).drop("is_malformed") if self._is_csv(feed) else self._scan(feed)
 
     def validate(self, feeds: Sequence[Feed] = CATALOG_FEEDS) -> None:
         """Fail if a required feed or column is absent. Reads headers only and writes nothing."""
         concurrently(self.spark, [partial(self._check_columns, feed) for feed in feeds])
 
+    def files(self, feeds: Sequence[Feed] = CATALOG_FEEDS) -> list[FeedFile]:
+        """The feeds' files, as they were when first asked for. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        paths = {feed.name: self.path(feed) for feed in feeds if feed not in self._files}
+        unlisted = {name: reader.load(path) for name, path in paths.items() if path}
+        columns = "feed", "path", "length", "unix_millis(modificationTime)"
+        found = sorted(stack(unlisted, "feed").selectExpr(*columns).collect()) if unlisted else []
+        for feed in feeds:
+            self._files.setdefault(feed, [FeedFile(*row) for row in found if row.feed == feed.name])
+        return [file for feed in feeds for file in self._files[feed]]
+
     def fingerprint(self, feeds: Sequence[Feed] = CATALOG_FEEDS) -> str:
         """A name for this delivery that changes when one of its files is added, removed or rewritten."""
-        paths = [path for feed in feeds if (path := self.path(feed))]
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        digest = files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))")
-        return f"files-{digest.first()[0].lower()}"
+        return f"files-{hashlib.sha256(repr(sorted(self.files(feeds))).encode()).hexdigest()[:16]}"
 
     def export_dates(self, feeds: Sequence[Feed] = CATALOG_FEEDS) -> list[date]:
         """Validate the feeds, and give the dates of the exports that they hold, ascending."""
@@ -135,34 +182,58 @@ class Exports:
             raise ValueError("Loading export by export needs an export_date on every row")
         return sorted(found)
 
-    def of_date(self, export_date: date) -> dict[Feed, DataFrame]:
-        """The catalogue's feeds with the rows of one export."""
-        return {feed: rows_of_export(self[feed], export_date) for feed in CATALOG_FEEDS}
-
     def _check_columns(self, feed: Feed) -> None:
         optional = {"export_date", *feed.optional_columns}
         if self._is_csv(feed):
             optional.add("line_no")
-        missing = sorted(set(feed.types) - optional - set(self.as_stored(feed).columns))
-        if missing:
-            raise ValueError(f"Feed {feed.name} in {self.folder} lacks the columns {', '.join(missing)}")
+        require_columns(self.as_stored(feed), feed.types.keys() - optional, f"Feed {feed.name} in {self.folder}")
 
     def _is_csv(self, feed: Feed) -> bool:
         return (self.path(feed) or "").endswith(".csv")
 
+    def _chosen_paths(self, feed: Feed) -> list[str]:
+        return [file.path for file in self._only or () if file.feed == feed.name]
+
     def _scan(self, feed: Feed) -> DataFrame:
-        path = self.path(feed)
-        if path is None:
-            return small_frame(self.spark, [], feed.schema)
+        if feed not in self._stored:
+            path = self.path(feed)
+            self._stored[feed] = self._open(feed, path) if path else small_frame(self.spark, [], feed.schema)
+        return self._stored[feed]
+
+    def _open(self, feed: Feed, path: str) -> DataFrame:
+        paths = self._chosen_paths(feed) or [path]
         if self._is_csv(feed):
-            return scan_csv(self.spark, path, feed.file_columns if self.by_position else ())
-        return self.spark.read.parquet(path)
+            return scan_csv(self.spark, paths, feed.file_columns if self.by_position else (), feed.free_text)
+        # Chosen files of a partitioned folder keep the columns that their subfolders name.
+        is_part = paths[0].startswith(filesystem.join(filesystem.qualified(self.spark, path), ""))
+        return self.spark.read.options(**({"basePath": path} if is_part else {})).parquet(*paths)
 
     def _parse_csv(self, feed: Feed) -> DataFrame:
-        text = self.as_stored(feed)
-        if "line_no" in feed.types and "line_no" not in text.columns:
-            text = number_scanned_rows(text, "line_no")
-        typed = [name for name, kind in text.dtypes if kind == "string" and feed.types.get(name, kind) != kind]
-        return text.withColumns({name: null_tokens(name) for name in typed}).withColumns(
-            {name: parse_as(name, feed.types[name], self.strict) for name in typed}
-        )
+        """The feed in its types, with a ``reason`` where a record cannot be used. The files are parsed once."""
+        if feed not in self._parsed:
+            text = self._scan(feed)
+            text = materialize(text) if "line_no" in text.columns else number_scanned_rows(text, "line_no")
+            typed = [name for name, kind in text.dtypes if kind == "string" and feed.types.get(name, kind) != kind]
+            for clean in (as_written_by_programs, null_tokens):
+                text = text.withColumns({name: clean(name) for name in typed})
+            values = {name: parse_as(name, feed.types[name], self.strict) for name in typed}
+            reason = F.when(F.col("is_malformed"), "record: malformed")
+            for name in (name for name in typed if name not in feed.id_columns):
+                reason = reason.when(F.isnotnull(name) & F.isnull(values[name]), f"{name}: unreadable")
+            self._parsed[feed] = text.withColumns(values | {REASON: reason})
+        return self._parsed[feed]
+
+
+@dataclass(frozen=True)
+class DatedExport:
+    """The rows of some exports that bear one date. Unreadable records may have none, and go with the ``first``."""
+
+    exports: Exports
+    export_date: date
+    first: bool
+
+    def __getitem__(self, feed: Feed) -> DataFrame:
+        return rows_of_export(self.exports[feed], self.export_date)
+
+    def unreadable(self, feed: Feed) -> list[DataFrame]:
+        return self.exports.unreadable(feed) if self.first else []

@@ -53,16 +53,16 @@ class KeyedTable:
         keys = self._scan(live).select(*self.spec.keys)
         return keys.distinct() if _upserts(live) else keys
 
-    def written(self, run: str | None = None, **extra: str) -> DataFrame:
-        """The rows that one run, or all runs, put into the table, whether or not they are still current.
+    def written(self, *runs: str, **extra: str) -> DataFrame:
+        """The rows that some runs, or all, put into the table, whether or not they are still current.
 
         ``extra`` gives the types of further columns that the writes carried.
         """
-        return self._scan(self._writes(run), **extra).drop("version")
+        return self._scan(self._writes(runs), **extra).drop("version")
 
-    def quarantined(self, run: str | None = None) -> DataFrame:
-        """The rows that one run, or all runs, set aside, with their ``line_no`` and ``reason``."""
-        return self._scan(self._writes(run), _QUARANTINE, line_no="bigint", reason="string").drop("version")
+    def quarantined(self, *runs: str, **extra: str) -> DataFrame:
+        """As ``written``, the rows that were set aside, with their ``line_no`` and ``reason``."""
+        return self._scan(self._writes(runs), _QUARANTINE, line_no="bigint", reason="string", **extra).drop("version")
 
     def additions(self) -> DataFrame:
         """One row per stored key, with the ``run`` that first stored it."""
@@ -85,6 +85,15 @@ class KeyedTable:
     def has_run(self, run: str) -> bool:
         return self.folder.has_run(run)
 
+    def run_for(self, inputs: str) -> str:
+        """A name for a run on the named inputs: that of the latest run if it had the same, otherwise a new one.
+
+        Repeating a load thus changes nothing, while going back to earlier inputs applies them again.
+        """
+        runs = self.runs()
+        repeats = runs[-1:] == [f"{inputs}-{len(runs)}"]
+        return runs[-1] if repeats else f"{inputs}-{len(runs) + 1}"
+
     def upsert(self, rows: DataFrame, run: str = "") -> None:
         """Store ``rows``, one per key, in place of the stored rows of their keys. Nulls overwrite too."""
         self._commit(rows, Change.UPSERT if self._live() else Change.APPEND, run)
@@ -147,9 +156,9 @@ class KeyedTable:
                 break
         return live
 
-    def _writes(self, run: str | None = None) -> list[Version]:
-        versions = self.folder.versions()
-        return [version for version in versions if version.run != _COMPACTION and run in (None, version.run)]
+    def _writes(self, runs: Sequence[str] = ()) -> list[Version]:
+        writes = [version for version in self.folder.versions() if version.run != _COMPACTION]
+        return [version for version in writes if version.run in runs] if runs else writes
 
     def _resolve(self, versions: Sequence[Version]) -> DataFrame:
         """The newest row of each key among ``versions``."""

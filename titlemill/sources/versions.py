@@ -54,6 +54,10 @@ class VersionedFolder:
         """Whether the named run has finished a version. An unnamed run never counts as done."""
         return bool(run) and any(version.run == run for version in self.versions())
 
+    def latest_run(self) -> str | None:
+        """The run that wrote the newest finished version, if there is one."""
+        return next((version.run for version in reversed(self.versions())), None)
+
     def latest(self) -> str:
         """The subfolder of the newest finished version."""
         versions = self.versions()
