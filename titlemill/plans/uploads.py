@@ -56,13 +56,14 @@ def infer_upload_schemas(spark: SparkSession, source: str) -> DataFrame:
 
 def read_title_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read title uploads into the feed's columns by header name, saving bad records apart with their status."""
-    records = _save_records(_bind_by_header(spark, source, TITLE_FEED), output, TITLE_FEED)
+    records = _save_records(bind_by_header(Exports(spark, source)[UPLOAD_FEED], TITLE_FEED), output, TITLE_FEED)
     return records.where("part = 'good'").select("upload_id", "record_no", *TITLE_FEED.file_columns)
 
 
 def read_character_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read character uploads by header name, and give every record a status. Only good ones keep values."""
-    records = _save_records(_bind_by_header(spark, source, APPEARANCE_FEED), output, APPEARANCE_FEED)
+    bound = bind_by_header(Exports(spark, source)[UPLOAD_FEED], APPEARANCE_FEED)
+    records = _save_records(bound, output, APPEARANCE_FEED)
     values = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in APPEARANCE_FEED.file_columns]
     return records.selectExpr("upload_id", "record_no", "status", *values)
 
@@ -80,7 +81,7 @@ def bulk_load_characters(spark: SparkSession, source: str, output: str | None =
         catalog = ExportCatalog(exports)
         parents = {"anime_id": catalog.titles, "character_id": catalog.ids(CHARACTERS)}
 
-    records = materialize(_appearances_by_position(spark, source))
+    records = materialize(_appearances_by_position(exports[UPLOAD_FEED]))
     pairs = first_per_key(records.where(f"{REASON} IS NULL"), APPEARANCES.keys, "struct(upload_id, record_no)")
     checked, skipped = materialize(mark_orphans(pairs, parents)), cleaning.rejected(records)
     warehouse[APPEARANCES].insert_new(cleaning.accepted(checked))
@@ -89,14 +90,10 @@ def bulk_load_characters(spark: SparkSession, source: str, output: str | None =
     return checked.selectExpr(*APPEARANCES.columns, "upload_id", f"{REASON} IS NULL AS is_stored")
 
 
-def _records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    return split_records(Exports(spark, source)[UPLOAD_FEED].where(f"feed = '{feed.name}'").drop("feed"))
-
-
-def _bind_by_header(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+def bind_by_header(uploads: DataFrame, feed: Feed) -> DataFrame:
     """The feed's records in its declared types, with a ``status``. Bad records also keep their ``cells``."""
     names = feed.file_columns
-    records = _records(spark, source, feed).withColumns({name: cell_named(name) for name in names})
+    records = _records(uploads, feed).withColumns({name: cell_named(name) for name in names})
     texts = records.withColumns({name: null_tokens(name) for name in names})
     lacks_id = " OR ".join(f"{name} IS NULL" for name in feed.id_columns)
     # An id that is null only after parsing was there, but unreadable.
@@ -114,12 +111,16 @@ def _bind_by_header(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     )
 
 
-def _appearances_by_position(spark: SparkSession, source: str) -> DataFrame:
+def _records(uploads: DataFrame, feed: Feed) -> DataFrame:
+    return split_records(uploads.where(f"feed = '{feed.name}'").drop("feed"))
+
+
+def _appearances_by_position(uploads: DataFrame) -> DataFrame:
     """The character records with their cells taken in order, and a ``reason`` where an id cannot be read."""
     cells = {name: F.get("cells", at) for at, name in enumerate(APPEARANCE_FEED.file_columns)}
     typed = {name: whole_number(name) for name in APPEARANCES.keys}
     return (
-        _records(spark, source, APPEARANCE_FEED)
+        _records(uploads, APPEARANCE_FEED)
         .withColumns(cells)
         .withColumns(typed | {"role": F.substring("role", 1, APPEARANCES.field("role").max_length)})
         .select("upload_id", "record_no", *cells, first_missing(*APPEARANCES.keys).alias(REASON))
