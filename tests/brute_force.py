@@ -262,6 +262,16 @@ class Study:
                 figures = [*map(fit.coef.get, ["const", "score", "producer_count"]), fit.r2]
             yield kind, int(year), len(rows), *figures
 
+    def backtest_by_year(self):
+        for year, rows in self.rows.groupby("year"):
+            earlier, figures = self.rows[self.rows.year < year], [None] * 5
+            if len(earlier) >= 100:
+                fit = Fit(earlier, self.features)
+                errors, blind = rows[LABEL] - fit.predict(rows), rows[LABEL] - earlier[LABEL].mean()
+                r2 = r2_and_rmse(rows[LABEL], fit.predict(rows))[0] if rows[LABEL].nunique() > 1 else 0.0
+                figures = [fit.k, errors.mean(), math.sqrt(np.mean(errors**2)), r2, math.sqrt(np.mean(blind**2))]
+            yield int(year), len(earlier), len(rows), *figures
+
     def backward_elimination(self):
         candidates = list(
             dict.fromkeys([*self.features, *self.all_features, "company_count", "japanese_va_count", "episodes"])

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tests.brute_force import BASE, Study
+from tests.catalogue import title, write_parquet
 from tests.support import assert_same_rows, selected_jobs, start_jobs
 from titlemill.jobs import JOBS
 from titlemill.models.encoding import numeric_features
@@ -53,6 +54,22 @@ def test_reports_are_written_as_they_are_returned(spark, saved_sets, tmp_path, r
     assert load_csv(spark, tmp_path / report, returned.schema).collect() == returned.collect()
 
 
+def test_the_grid_search_saves_its_refit(spark, saved_sets, study, tmp_path):
+    JOBS["ridge_grid_search"](spark, saved_sets, tmp_path)
+    refit = load_csv(spark, tmp_path / "tuned_ridge_coefficients", "place int, term string, coef double")
+    assert_same_rows(refit, [row[:3] for row in study.tuned_ridge_coefficients()], tolerance=1e-7)
+
+
+def test_fifteen_hundred_types_each_get_a_term(spark, tmp_path):
+    titles = [title(n, type=f"kind {n // 3:04}", members=n // 3) for n in range(4500)]
+    sets = JOBS["make_dataset"](spark, write_parquet({"anime": titles}, tmp_path / "exports"), tmp_path)
+    assert sets.select("type_feature").distinct().count() == 1500
+    terms = {row.term: row.coef for row in JOBS["ols_coefficients"](spark, tmp_path).collect()}
+    fitted = {int(term[-4:]): coef for term, coef in terms.items() if term.startswith("type_") and coef is not None}
+    assert len(terms) == 1 + len(BASE) + 1499 and len(fitted) > 1450
+    assert fitted == pytest.approx({kind: math.log1p(kind) for kind in fitted})
+
+
 def test_saved_scales_come_from_the_training_set(spark, saved_sets, study, tmp_path):
     JOBS["standardize_features"](spark, saved_sets, tmp_path)
     expected = [(name, study.train[name].mean(), study.train[name].std(ddof=0)) for name in BASE]

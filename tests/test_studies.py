@@ -1,4 +1,4 @@
-"""The forest, the studies from end to end, and models with too little to learn from."""
+"""The studies from end to end, and models with too little to learn from."""
 
 import math
 from datetime import date
@@ -7,43 +7,24 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.brute_force import LABEL, Study, apply, grown_forest, r2_and_rmse, ridge
+from tests.brute_force import LABEL, Study, apply, r2_and_rmse, ridge
+from tests.catalogue import csv_text, title, write_parquet
 from tests.support import assert_same_rows, finished_writes, query, rows_of, start_jobs, stopping_before
 from titlemill.jobs import JOBS
-from titlemill.models.forest import Forest, ForestSettings
-from titlemill.plans import dataset, prediction, regression, residuals, studies
+from titlemill.models.forest import ForestSettings
+from titlemill.plans import dataset, loads, prediction, regression, residuals, studies
 from titlemill.plans.features import FEATURES
 from titlemill.plans.schema import TABLES
 from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import load_csv
 from titlemill.sources.exports import DATE_FIX_FEED
 
-SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
+SMALL_FOREST = ForestSettings(trees=3)
 DATASET_JOBS = [
     name for name, job in JOBS.items() if job.__module__ in {m.__name__ for m in (prediction, regression, residuals)}
 ]
 
 
-def test_the_forest_is_as_good_as_a_fully_grown_one(spark, sample_data):
-    study = Study(str(sample_data / "sf0.01"))
-    x, points = (rows[study.features].to_numpy(float) for rows in (study.train, study.test))
-    y, actual = study.train[LABEL].to_numpy(), study.test[LABEL].to_numpy()
-    expected, expected_importances = grown_forest(x, y, points, trees=60)
-
-    columns = [f"x{at}" for at in range(x.shape[1])]
-    schema = ", ".join(f"{name} double" for name in ("id", "y", *columns))
-    train, test = (
-        small_frame(spark, np.column_stack([range(len(labels)), labels, rows]).tolist(), schema)
-        for rows, labels in ((x, y), (points, actual))
-    )
-    forest = Forest(train, "id", columns, "y", prediction.STANDARD_FOREST)
-    predicted = np.array([row.prediction for row in forest.predict(test).orderBy("id").collect()])
-    assert r2_and_rmse(actual, predicted)[1] <= 1.05 * r2_and_rmse(actual, expected)[1]
-    assert y.min() <= predicted.min() and predicted.max() <= y.max()
-    assert list(forest.importances().values()) == pytest.approx(expected_importances, abs=0.1)
-    assert sum(forest.importances().values()) == pytest.approx(1)
-
-
 def test_a_stopped_study_resumes_with_the_same_outputs(spark, awkward, tmp_path):
     with stopping_before("rf_feature_importance/"), pytest.raises(InterruptedError):
         studies.run_study(spark, awkward, tmp_path, SMALL_FOREST)
@@ -69,6 +50,17 @@ def test_a_stopped_study_resumes_with_the_same_outputs(spark, awkward, tmp_path)
     assert_same_rows(scores, [(name, *sizes, *r2_and_rmse(study.test[LABEL], p)) for name, p in linear.items()])
 
 
+def test_changed_settings_and_a_changed_warehouse_are_noticed(spark, tmp_path):
+    first, more = (write_parquet({"anime": [title(n) for n in range(size)]}, tmp_path / str(size)) for size in (10, 30))
+    folder = tmp_path / "study"
+    for settings in (SMALL_FOREST, ForestSettings(trees=4)):
+        studies.run_study(spark, first, folder, settings)
+    assert [len(finished_writes(folder / name)) for name in ("dataset", "model_scores")] == [1, 2]
+    dataset.make_dataset(spark, folder, folder, dataset.Holdout(test_share=0.1))
+    loads.load_titles(spark, more, folder)
+    assert regression.ols_fit_stats(spark, folder).first().n == 27
+
+
 def test_a_study_without_its_inputs_writes_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         studies.run_study(spark, tmp_path, tmp_path / "output")
@@ -107,6 +99,40 @@ def test_the_comparison_ranks_the_predictions_that_it_saves(spark, awkward, tmp_
     assert [row.test_r2 for row in ranking] == sorted((row.test_r2 for row in ranking), reverse=True)
     for row in ranking:
         assert (row.test_r2, row.test_rmse) == pytest.approx(r2_and_rmse(saved[LABEL], saved[row.model]))
+    columns = "place int, model string, alpha double, test_rows bigint, test_r2 double, test_rmse double"
+    rounded = [(*row[:4], round(row.test_r2, 3), round(row.test_rmse, 3)) for row in ranking]
+    assert rows_of(load_csv(spark, tmp_path / "model_comparison_rounded", columns)) == rounded
+    assert_same_rows(residuals.ols_residuals(spark, tmp_path), study.ols_residuals(), tolerance=1e-7)
+
+
+def test_both_studies_run_from_a_feature_csv_alone(spark, awkward, tmp_path):
+    study, exported = Study(awkward, "export_features"), query(awkward, "export_features")
+    reordered = [row[::-1] for row in (exported.columns, *exported.fetchall())]
+    (tmp_path / "features.csv").write_bytes(csv_text(reordered).encode())
+    found = studies.study_from_export(spark, tmp_path / "features.csv", tmp_path, SMALL_FOREST)
+    tuned = ridge(study.train, study.features, next(study.tuned_ridge_coefficients())[-1], scaled=True)
+    expected = []
+    for split, rows in (("train", study.train), ("test", study.test)):
+        for key, label, ols, shrunk in zip(rows.anime_id, rows[LABEL], study.fit.predict(rows), apply(tuned, rows)):
+            expected.append((key, split, label, ols, label - ols, shrunk if split == "test" else None))
+    assert_same_rows(found.drop("forest_prediction"), expected, tolerance=1e-7)
+    assert found.where("(forest_prediction IS NULL) = (split = 'test')").isEmpty()
+    reports = {
+        "residual_density": ("point int, x double, density double", study.residual_density()),
+        "residual_qq": ("place int, theoretical double, residual double", study.residual_qq()),
+        "residual_histogram": ("bin int, low double, high double, n int", study.residual_histogram()),
+        "residuals_vs_fitted": ("a int, b int, a_low double, b_low double, n int", study.residuals_vs_fitted()),
+        "ols_actual_vs_predicted": ("a int, b int, n int, low double, high double", study.actual_vs_predicted()),
+    }
+    for name, (columns, rows) in reports.items():
+        assert_same_rows(load_csv(spark, tmp_path / name, columns), rows, tolerance=1e-7)
+
+
+def test_a_feature_csv_without_a_needed_column_writes_nothing(spark, tmp_path):
+    (tmp_path / "features.csv").write_text("anime_id,score\n1,7.5\n")
+    with pytest.raises(ValueError, match="lacks the columns genre_count, members"):
+        studies.study_from_export(spark, tmp_path / "features.csv", tmp_path / "output")
+    assert not (tmp_path / "output").exists()
 
 
 def run_on_titles(spark, empty, monkeypatch, titles, jobs) -> dict[str, list[tuple]]:

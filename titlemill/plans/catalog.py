@@ -19,6 +19,7 @@ from titlemill.sources.exports import (
     APPEARANCE_FEED,
     CASTING_FEED,
     CREDIT_FEED,
+    DATE_FIX_FEED,
     ENTITY_FEED,
     GENRE_FEED,
     TITLE_FEED,
@@ -50,6 +51,17 @@ def is_warehouse(spark: SparkSession, source: str) -> bool:
     return filesystem.exists(spark, filesystem.join(source, schema.TITLES.name))
 
 
+def has_catalog(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a warehouse or a folder of raw exports."""
+    return is_warehouse(spark, source) or TITLE_FEED in Exports(spark, source)
+
+
+def date_fixes_in(spark: SparkSession, source: str) -> DataFrame:
+    """The corrections that lie in ``source`` as a feed, or else those that a warehouse there has stored."""
+    exports = Exports(spark, source)
+    return exports[DATE_FIX_FEED] if DATE_FIX_FEED in exports else Warehouse(spark, source)[schema.DATE_FIXES].read()
+
+
 def open_catalog(spark: SparkSession, source: str, check_titles: bool = True) -> Catalog:
     """The catalogue in ``source``, which is a warehouse or a folder of raw exports.
 
@@ -146,7 +158,8 @@ class ExportCatalog:
     @cached_property
     def casts(self) -> DataFrame:
         voices = cleaning.voices(cleaning.accepted(cleaning.casting_rows(self._exports[CASTING_FEED])))
-        return cleaning.credit_voices(self.appearances, self._of_known(schema.VOICE_ACTORS, voices))
+        parts = self.appearances.select(*schema.APPEARANCES.keys)
+        return cleaning.credit_voices(parts, self._of_known(schema.VOICE_ACTORS, voices))
 
     def ids(self, master: TableSpec) -> DataFrame:
         """The ids that a master would hold, each once. Much cheaper than the master with its names."""

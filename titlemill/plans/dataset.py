@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.parsing import nan_to_null
@@ -23,11 +24,13 @@ from titlemill.models.encoding import (
     with_indicators,
 )
 from titlemill.models.linear import LeastSquares
-from titlemill.models.moments import Moments, moments_by
+from titlemill.models.moments import LevelledMoments, Moments
 from titlemill.models.saving import save_scales
 from titlemill.models.shuffle import SHUFFLE_HASH, ShuffledOrder, shuffle_hash
-from titlemill.plans.features import define_view, title_features
+from titlemill.plans.catalog import has_catalog, is_warehouse
+from titlemill.plans.features import define_view, read_feature_export, title_features
 from titlemill.plans.measures import LOG_MEMBERS
+from titlemill.plans.warehouse import Warehouse
 from titlemill.runtime import filesystem
 from titlemill.runtime.scratch import materialize, output_folder
 from titlemill.runtime.session import side_by_side, small_frame
@@ -39,6 +42,7 @@ KEY = "anime_id"
 LABEL = "log_members"
 BASE_FEATURES = ("score", "genre_count", "producer_count", "studio_count", "voice_actor_count", "year")
 FURTHER_CANDIDATES = ("company_count", "japanese_va_count", "episodes")
+MODELLED_COLUMNS = (KEY, "score", "members", "type", "start_date", *BASE_FEATURES[1:-1])
 IS_USABLE = "score IS NOT NULL AND start_date IS NOT NULL AND type IS NOT NULL AND members >= 0"
 
 # This type's audience does not differ significantly from the baseline's, so it gets no term of its own.
@@ -58,6 +62,15 @@ class Holdout:
     def test_rows(self, rows: int) -> int:
         return math.ceil(rows * Fraction(str(self.test_share)))
 
+    def __str__(self) -> str:
+        share = Fraction(str(self.test_share))
+        return f"holdout-{share.numerator}-of-{share.denominator}-seed-{self.seed}"
+
+    @classmethod
+    def named_in(cls, run: str) -> Holdout:
+        found = re.search(r"holdout-(\d+)-of-(\d+)-seed-(-?\d+)", run)
+        return cls(int(found[1]) / int(found[2]), int(found[3])) if found else cls()
+
 
 class SplitMoments(NamedTuple):
     train: Moments
@@ -144,9 +157,15 @@ class Dataset:
     @cached_property
     def moments(self) -> SplitMoments:
         """The moments of all numeric columns of both sets, from one pass."""
-        by_split = moments_by(self.rows, [name for name, kind in self.rows.dtypes if kind == "double"], "split")
+        by_split = self.moments_by(F.col("split"))
         return SplitMoments(by_split["train"], by_split["test"])
 
+    def moments_by(self, group: Column) -> LevelledMoments:
+        """The moments of all numeric columns for each value of ``group``, from one pass."""
+        indicators = {feature.level: feature.column for feature in self.all_features if feature.level is not None}
+        numbers = [name for name, kind in self.rows.drop(*indicators.values()).dtypes if kind == "double"]
+        return LevelledMoments(self.rows, numbers, group, "type", indicators)
+
     @cached_property
     def least_squares(self) -> LeastSquares:
         """The linear model of log audience, fitted on the training set."""
@@ -164,10 +183,9 @@ def make_dataset(
 
     The model jobs accept ``output`` as their source, and then skip all work up to the sets.
     """
-    saved = save_dataset(title_features(spark, source), output_folder(spark, output), holdout=holdout)
-    indicators = [feature for feature in saved.features if feature.level is not None]
-    names = [F.when(F.expr(f"{feature.column} = 1"), feature.name) for feature in indicators]
-    type_feature = F.coalesce(*names, F.expr("string(NULL)")).alias("type_feature")
+    saved = save_dataset(title_features(spark, source), output_folder(spark, output), holdout)
+    levels = [feature.level for feature in saved.features if feature.level is not None]
+    type_feature = F.when(F.col("type").isin(levels), F.concat(F.lit("type_"), "type")).alias("type_feature")
     return saved.rows.select(KEY, "split", *BASE_FEATURES, type_feature, LABEL)
 
 
@@ -179,25 +197,50 @@ def standardize_features(spark: SparkSession, source: str, output: str | None =
     return dataset.rows.select(KEY, "split", *(scale.standardized().alias(f"{scale.feature}_z") for scale in scales))
 
 
-def has_saved_sets(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, filesystem.join(folder, SAVED_SETS))
+def saved_sets(spark: SparkSession, source: str) -> Dataset | None:
+    """The sets saved in ``source``, unless there are none or the warehouse beside them has changed since."""
+    run = _sets_in(spark, source).latest_run()
+    if run is None:
+        return None
+    if is_warehouse(spark, source) and run != sets_run(spark, source, Holdout.named_in(run)):
+        log.warning("The sets saved in %s are older than its warehouse and are not used", source)
+        return None
+    return Dataset.load(spark, _sets_in(spark, source).path)
+
+
+def saved_holdout(spark: SparkSession, source: str) -> Holdout:
+    """The holdout of the sets last saved in ``source``, or the usual one."""
+    return Holdout.named_in(_sets_in(spark, source).latest_run() or "")
+
+
+def model_features(spark: SparkSession, source: str, also: Sequence[str] = ()) -> DataFrame:
+    """The feature table of the catalogue in ``source``. Any other source is read as a feature CSV."""
+    if has_catalog(spark, source):
+        return title_features(spark, source)
+    return read_feature_export(spark, source, [*MODELLED_COLUMNS, *also])
 
 
 def open_dataset(spark: SparkSession, source: str, also: Sequence[str] = ()) -> Dataset:
-    """The sets saved in ``source``; without any, those of its catalogue, kept in scratch space.
+    """The ``saved_sets`` of ``source``; without any, those of its ``model_features``, kept in scratch space.
 
     ``also`` names those of the ``FURTHER_CANDIDATES`` that the caller needs.
     """
-    if has_saved_sets(spark, source):
-        log.info("Using the sets saved in %s; make_dataset renews them", source)
-        return Dataset.load(spark, filesystem.join(source, SAVED_SETS))
-    return Dataset.of(title_features(spark, source), also)
-
-
-def save_dataset(features: DataFrame, output: str, run: str = "", holdout: Holdout = Holdout()) -> Dataset:
-    """Save the sets of a feature table in ``output``, unless this run already has, and read them back."""
-    folder = VersionedFolder(features.sparkSession, filesystem.join(output, SAVED_SETS))
-    view = define_view(features)
-    if not folder.has_run(run):
-        Dataset.of(view, FURTHER_CANDIDATES, holdout).save(folder.path, run)
-    return Dataset.load(folder.spark, folder.path)
+    saved = saved_sets(spark, source)
+    return saved or Dataset.of(model_features(spark, source, also), also, saved_holdout(spark, source))
+
+
+def save_dataset(features: DataFrame, output: str, holdout: Holdout = Holdout()) -> Dataset:
+    """Save the sets of a feature table in ``output``, and read them back."""
+    spark, also = features.sparkSession, [name for name in FURTHER_CANDIDATES if name in features.columns]
+    path = _sets_in(spark, output).path
+    Dataset.of(define_view(features), also, holdout).save(path, sets_run(spark, output, holdout))
+    return Dataset.load(spark, path)
+
+
+def sets_run(spark: SparkSession, folder: str, holdout: Holdout) -> str:
+    """The name for sets saved in ``folder`` now, which tells later whether its warehouse has changed."""
+    return f"{Warehouse(spark, folder).state()}-{holdout}" if is_warehouse(spark, folder) else str(holdout)
+
+
+def _sets_in(spark: SparkSession, folder: str) -> VersionedFolder:
+    return VersionedFolder(spark, filesystem.join(folder, SAVED_SETS))

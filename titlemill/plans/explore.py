@@ -7,19 +7,33 @@ from pyspark.sql import functions as F
 
 from titlemill.models.moments import pairwise_correlations
 from titlemill.models.trend import TrendLine
+from titlemill.operators.frames import stack
 from titlemill.operators.joins import lookup_join
 from titlemill.operators.profile import describe
 from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import with_place
 from titlemill.operators.rollup import count_members
-from titlemill.plans.catalog import Catalog, open_catalog
-from titlemill.plans.features import COUNT_COLUMNS, company_counts, corrected_features, genre_counts, with_corrections
+from titlemill.plans import reports
+from titlemill.plans.catalog import StoredCatalog, date_fixes_in, open_catalog
+from titlemill.plans.features import (
+    COUNT_COLUMNS,
+    company_counts,
+    corrected_features,
+    feature_table,
+    genre_counts,
+    save_feature_export,
+    with_corrections,
+)
+from titlemill.plans.loads import open_warehouse
 from titlemill.plans.measures import LOG_MEMBERS, avg_log_members
-from titlemill.runtime.scratch import materialize
-from titlemill.runtime.session import small_frame
+from titlemill.runtime import filesystem
+from titlemill.runtime.scratch import materialize, output_folder
+from titlemill.runtime.session import side_by_side, small_frame
+from titlemill.sources.csv_files import load_csv, save_csv
 
 DESCRIBED = ("score", "members", "episodes", "popularity", *COUNT_COLUMNS, "year", "log_members")
 CORRELATED = ("score", "log_members", *COUNT_COLUMNS, "year")
+BIN_HEIGHT = 0.25
 
 
 def describe_features(spark: SparkSession, source: str) -> DataFrame:
@@ -29,24 +43,22 @@ def describe_features(spark: SparkSession, source: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Correlate score, log audience, year and the six counts, each pair over the titles that have both."""
-    pairs = pairwise_correlations(corrected_features(spark, source), CORRELATED)
-    return small_frame(spark, pairs, "column_a string, column_b string, n bigint, r double")
+    return _correlations(corrected_features(spark, source))
 
 
 def popularity_box(spark: SparkSession, source: str) -> DataFrame:
     """The box-plot figures of log audience over all titles."""
-    return Distribution(_with_audience(open_catalog(spark, source)), "log_members").box()
+    return _box(open_catalog(spark, source).titles)
 
 
 def popularity_box_by_type(spark: SparkSession, source: str) -> DataFrame:
     """The box-plot figures of log audience for each type of title, as spelled."""
-    titles = _with_audience(open_catalog(spark, source)).where("type IS NOT NULL")
-    return Distribution(titles, "log_members", ["type"]).box()
+    return _box(open_catalog(spark, source).titles, "type")
 
 
 def popularity_outliers(spark: SparkSession, source: str) -> DataFrame:
     """The titles whose audience is unusually small or large for their type, with the fence they crossed."""
-    titles = _with_audience(open_catalog(spark, source)).where("type IS NOT NULL")
+    titles = _with_audience(open_catalog(spark, source).titles).where("type IS NOT NULL")
     fenced = lookup_join(titles, Distribution(titles, "log_members", ["type"]).fences(), "type")
     return fenced.where("log_members NOT BETWEEN fence_low AND fence_high").selectExpr(
         *titles.columns,
@@ -57,18 +69,14 @@ def popularity_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 def popularity_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Mean log audience by year of first release, with corrected dates."""
-    dated = with_corrections(open_catalog(spark, source).titles, source).where("year IS NOT NULL")
-    return with_place(dated.groupBy("year").agg(F.count("*").alias("titles"), avg_log_members()), ["year"])
+    return _by_year(with_corrections(open_catalog(spark, source).titles, date_fixes_in(spark, source)))
 
 
-def popularity_scatter(spark: SparkSession, source: str, bin_height: float = 0.25) -> DataFrame:
+def popularity_scatter(spark: SparkSession, source: str, bin_height: float = BIN_HEIGHT) -> DataFrame:
     """Count titles on a grid of log audience against genre count, and against producer count."""
     catalog = open_catalog(spark, source, check_titles=False)
     relations = [genre_counts(catalog.genre_links), company_counts(catalog.credits)]
-    titles = count_members(_with_audience(catalog), "anime_id", relations)
-    points = titles.unpivot("log_members", ["genre_count", "producer_count"], "feature", "x")
-    y_bin = F.expr(f"int(floor(log_members / {bin_height})) AS y_bin")
-    return points.groupBy("feature", "x", y_bin).agg(F.count("*").alias("titles"))
+    return _scatter(count_members(_with_audience(catalog.titles), "anime_id", relations), bin_height)
 
 
 def producer_trend_line(spark: SparkSession, source: str) -> DataFrame:
@@ -82,12 +90,78 @@ def bootstrap_trend_band(spark: SparkSession, source: str, resamples: int = 1000
     return TrendLine(titles, "producer_count", "log_members").bootstrap_band("anime_id", resamples)
 
 
-def _with_audience(catalog: Catalog) -> DataFrame:
-    titles = catalog.titles.where("members >= 0")
-    return titles.selectExpr("anime_id", "title", "type", "members", f"{LOG_MEMBERS} AS log_members")
+def run_exploration(
+    spark: SparkSession, source: str, output: str | None = None, corrections: str | None = None
+) -> DataFrame:
+    """Save the five reports, the whole exploration and the feature export as CSV, and give a manifest of them.
+
+    A warehouse is only read, and raw exports are first loaded into one in ``output``. ``corrections`` is a folder
+    with ``date_fixes`` to use instead of the source's. All outputs share one reading of the warehouse and one
+    feature table. The manifest counts what was saved: its rows, and the sum of its column of counts.
+    """
+    folder = output_folder(spark, output)
+    catalog = StoredCatalog(open_warehouse(spark, source, folder))
+    features = materialize(feature_table(catalog.titles, catalog.genre_links, catalog.credits, catalog.casts))
+    fixes = materialize(date_fixes_in(spark, corrections or source))
+    corrected = materialize(with_corrections(features, fixes))
+    measured = corrected.where("members >= 0")
+    tables = {
+        "report_by_type": lambda: reports.type_report(reports.type_totals(features)),
+        "report_by_genre_count": lambda: reports.genre_count_report(features),
+        "report_by_cast_size": lambda: reports.cast_size_report(features),
+        "report_top_studios": lambda: reports.busiest_studios(catalog),
+        "report_best_studios": lambda: reports.best_studios(catalog),
+        "describe_features": lambda: describe(corrected, DESCRIBED),
+        "popularity_box": lambda: _box(features),
+        "popularity_box_by_type": lambda: _box(features, "type"),
+        "popularity_by_year": lambda: _by_year(corrected),
+        "correlation_matrix": lambda: _correlations(corrected),
+        "popularity_scatter": lambda: _scatter(measured, BIN_HEIGHT),
+        "producer_trend_line": lambda: TrendLine(measured, "producer_count", "log_members").classical_band(),
+        "undated_features": lambda: features.where("start_date IS NULL"),
+    }
+
+    def save(name: str) -> DataFrame:
+        save_csv(rows := tables[name](), path := filesystem.join(folder, name))
+        return load_csv(spark, path, rows.schema)
+
+    with side_by_side(spark) as start:
+        saving = {name: start(save, name) for name in tables}
+        saving["export_features"] = start(save_feature_export, features, fixes, folder)
+    return stack({name: _manifest_entry(saved.result()) for name, saved in saving.items()}, "output_name")
+
+
+def _manifest_entry(saved: DataFrame) -> DataFrame:
+    sums = [f"coalesce(sum({name}), 0)" for name in ("cnt", "n", "titles") if name in saved.columns]
+    return saved.selectExpr("count(*) AS row_count", f"bigint({sums[0] if sums else 'NULL'}) AS count_total")
+
+
+def _correlations(corrected: DataFrame) -> DataFrame:
+    pairs = pairwise_correlations(corrected, CORRELATED)
+    return small_frame(corrected.sparkSession, pairs, "column_a string, column_b string, n bigint, r double")
+
+
+def _box(titles: DataFrame, *by: str) -> DataFrame:
+    return Distribution(_with_audience(titles).dropna(subset=["log_members", *by]), "log_members", by).box()
+
+
+def _by_year(corrected: DataFrame) -> DataFrame:
+    years = corrected.where("year IS NOT NULL").groupBy("year")
+    return with_place(years.agg(F.count("*").alias("titles"), avg_log_members()), ["year"])
+
+
+def _scatter(titles: DataFrame, bin_height: float) -> DataFrame:
+    points = titles.unpivot("log_members", ["genre_count", "producer_count"], "feature", "x")
+    y_bin = F.expr(f"int(floor(log_members / {bin_height})) AS y_bin")
+    return points.groupBy("feature", "x", y_bin).agg(F.count("*").alias("titles"))
+
+
+def _with_audience(titles: DataFrame) -> DataFrame:
+    columns = "anime_id", "title", "type", "members", f"{LOG_MEMBERS} AS log_members"
+    return titles.where("members >= 0").selectExpr(*columns)
 
 
 def _producers_and_audience(spark: SparkSession, source: str) -> DataFrame:
     catalog = open_catalog(spark, source, check_titles=False)
-    titles = count_members(_with_audience(catalog), "anime_id", [company_counts(catalog.credits)])
+    titles = count_members(_with_audience(catalog.titles), "anime_id", [company_counts(catalog.credits)])
     return titles.select("anime_id", "producer_count", "log_members")

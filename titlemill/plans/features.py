@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.functions.parsing import parse_as
+from titlemill.functions.text import null_tokens
 from titlemill.operators.constraints import Field, TableSpec
+from titlemill.operators.frames import require_columns
 from titlemill.operators.merge import patch_values
 from titlemill.operators.rollup import Relation, count_members
 from titlemill.plans import cleaning, schema
-from titlemill.plans.catalog import casts_of, open_catalog
+from titlemill.plans.catalog import casts_of, date_fixes_in, open_catalog
 from titlemill.plans.loads import open_warehouse
 from titlemill.plans.measures import LOG_MEMBERS
 from titlemill.plans.warehouse import Warehouse
 from titlemill.runtime import filesystem
 from titlemill.runtime.scratch import output_folder
 from titlemill.runtime.session import side_by_side
-from titlemill.sources.csv_files import load_csv, save_csv
-from titlemill.sources.exports import DATE_FIX_FEED, Exports
+from titlemill.sources.csv_files import load_csv, save_csv, scan_csv
+from titlemill.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,7 @@ FEATURES = TableSpec(
     keys=("anime_id",),
 )
 FEATURE_INPUTS = (schema.TITLES, schema.GENRE_LINKS, schema.CREDITS, schema.VOICE_CREDITS)
+FEATURE_EXPORT = "feature_export"
 EXPORT_SCHEMA = f"{FEATURES.schema}, year int, log_members double"
 
 
@@ -49,11 +54,33 @@ def export_features(spark: SparkSession, source: str, output: str | None = None)
     Corrections that cannot be used are counted in the log and saved beside the export.
     """
     folder = output_folder(spark, output)
-    export_folder = filesystem.join(folder, "feature_export")
-    with side_by_side(spark) as start:
-        start(_set_aside_unusable_fixes, Exports(spark, source), filesystem.join(folder, "unusable_date_fixes"))
-        save_csv(corrected_features(spark, source), export_folder)
-    return load_csv(spark, export_folder, EXPORT_SCHEMA)
+    return save_feature_export(title_features(spark, source), date_fixes_in(spark, source), folder)
+
+
+def save_feature_export(features: DataFrame, fixes: DataFrame, folder: str) -> DataFrame:
+    """Write the corrected ``features`` and the unusable ``fixes`` below ``folder``, and read the former back."""
+    export_folder = filesystem.join(folder, FEATURE_EXPORT)
+    with side_by_side(features.sparkSession) as start:
+        start(_set_aside_unusable_fixes, fixes, filesystem.join(folder, "unusable_date_fixes"))
+        save_csv(with_corrections(features, fixes), export_folder)
+    return load_csv(features.sparkSession, export_folder, EXPORT_SCHEMA)
+
+
+def read_feature_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of a feature CSV: a file, a folder of files, or a folder that ``export_features`` wrote.
+
+    Text is taken as it stands. An absent column fails at once, and an unreadable record when the rows are used.
+    """
+    for folder in (VersionedFolder(spark, filesystem.join(path, FEATURE_EXPORT)), VersionedFolder(spark, path)):
+        if folder.versions():
+            return load_csv(spark, folder.path, EXPORT_SCHEMA).select(*columns)
+    text = scan_csv(spark, str(path))
+    require_columns(text, columns, f"The feature CSV {path}")
+    whole = text.where("IF(is_malformed, raise_error('The feature CSV has a malformed record'), true)")
+    kinds = {name: FEATURES.field(name).type for name in columns if FEATURES.field(name).type != "string"}
+    read_as = {"int": "bigint", FEATURES.field("score").type: "double"}
+    values = {name: parse_as(name, read_as.get(kind, kind), strict=True).cast(kind) for name, kind in kinds.items()}
+    return whole.withColumns({name: null_tokens(name) for name in kinds}).withColumns(values).select(*columns)
 
 
 def genre_counts(genre_links: DataFrame) -> Relation:
@@ -98,15 +125,12 @@ def title_features(spark: SparkSession, source: str) -> DataFrame:
 
 def corrected_features(spark: SparkSession, source: str) -> DataFrame:
     """``title_features`` with corrected start dates, ``year`` and ``log_members``."""
-    return with_corrections(title_features(spark, source), source)
+    return with_corrections(title_features(spark, source), date_fixes_in(spark, source))
 
 
-def with_corrections(titles: DataFrame, source: str) -> DataFrame:
-    """Apply the date corrections in ``source``, if it has any, and add ``year`` and ``log_members``."""
-    exports = Exports(titles.sparkSession, source)
-    if exports.path(DATE_FIX_FEED) is None:
-        log.warning("%s holds no %s, so start dates stay uncorrected", source, DATE_FIX_FEED.name)
-    patched = patch_values(titles, cleaning.latest_fixes(exports[DATE_FIX_FEED]), "anime_id")
+def with_corrections(titles: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Apply the usable date corrections, and add ``year`` and ``log_members``."""
+    patched = patch_values(titles, cleaning.latest_fixes(fixes), "anime_id")
     return patched.selectExpr("*", "year(start_date) AS year", f"{LOG_MEMBERS} AS log_members")
 
 
@@ -116,7 +140,7 @@ def define_view(features: DataFrame) -> DataFrame:
     return features.sparkSession.table(FEATURES.name)
 
 
-def _set_aside_unusable_fixes(exports: Exports, folder: str) -> None:
-    unusable = cleaning.rejected(cleaning.date_fix_rows(exports[DATE_FIX_FEED])).drop("fixed_date")
+def _set_aside_unusable_fixes(fixes: DataFrame, folder: str) -> None:
+    unusable = cleaning.rejected(cleaning.date_fix_rows(fixes)).drop("fixed_date")
     save_csv(unusable, folder)
     log.info("%d date corrections cannot be used and were set aside", unusable.count())

@@ -11,7 +11,7 @@ from titlemill.models.forest import Forest, ForestSettings
 from titlemill.models.linear import fit_ridge
 from titlemill.plans.dataset import KEY, LABEL, Dataset, open_dataset
 from titlemill.plans.regression import RIDGE_ALPHA
-from titlemill.plans.residuals import agreement_grid
+from titlemill.plans.residuals import AGREEMENT_BINS, agreement_grid
 from titlemill.runtime.scratch import materialize, output_folder
 from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import save_report
@@ -59,7 +59,7 @@ def forest_score_response(spark: SparkSession, source: str, settings: ForestSett
 
 
 def forest_actual_vs_predicted(
-    spark: SparkSession, source: str, bins: int = 30, settings: ForestSettings = STANDARD_FOREST
+    spark: SparkSession, source: str, bins: int = AGREEMENT_BINS, settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
     """Count test titles on a grid of actual log audience against the forest's prediction."""
     return agreement_grid(materialize(forest_predictions(spark, source, settings)), bins)

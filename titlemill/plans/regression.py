@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from titlemill.models.encoding import columns_of
 from titlemill.models.linear import INTERCEPT, LeastSquares, LinearModel, fit_ridge
-from titlemill.models.moments import moments_by
 from titlemill.models.selection import (
     HIGH_INFLATION,
     RidgeSearch,
@@ -130,6 +129,27 @@ def ols_by_type_and_year(spark: SparkSession, source: str, min_titles: int = 10)
     return fits.withColumnsRenamed({"n": "titles", "first_coef": "score_coef", "second_coef": "producer_coef"})
 
 
+def backtest_by_year(spark: SparkSession, source: str, min_train_rows: int = 100) -> DataFrame:
+    """Test whether the linear model can forecast: predict each year's titles from a fit on earlier years alone.
+
+    ``baseline_rmse`` is the error of predicting the earlier titles' mean instead. One pass gives the moments of
+    each year, and their running sum gives every fit.
+    """
+    dataset = open_dataset(spark, source)
+    by_year = dataset.moments_by(F.expr("int(year)"))
+    earlier, rows = by_year[None], []
+    for year in by_year.groups:
+        own, figures = by_year[year], [None] * 5
+        if earlier.n >= max(min_train_rows, 1):
+            fit, baseline = (LeastSquares(earlier, columns, LABEL) for columns in (dataset.columns, []))
+            _, r2, rmse = fit.model.accuracy(own, LABEL)
+            figures = [fit.terms, fit.model.mean_error(own, LABEL), rmse, r2, baseline.model.accuracy(own, LABEL).rmse]
+        rows.append((year, earlier.n, own.n, *figures))
+        earlier += own
+    errors = "mean_error double, test_rmse double, test_r2 double, baseline_rmse double"
+    return small_frame(spark, rows, f"year int, train_rows bigint, test_rows bigint, terms int, {errors}")
+
+
 def backward_elimination(spark: SparkSession, source: str) -> DataFrame:
     """Start from every candidate feature, and drop the least significant until all are significant."""
     dataset = open_dataset(spark, source, also=FURTHER_CANDIDATES)
@@ -150,7 +170,7 @@ def prune_collinear_features(spark: SparkSession, source: str) -> DataFrame:
 def search_ridge(dataset: Dataset, alphas: Sequence[float] = RIDGE_ALPHAS, folds: int = 5) -> RidgeSearch:
     """Cross-validate the ridge penalties on consecutive folds of the training set, from one pass."""
     fold = ShuffledOrder(dataset.train, KEY).fold_number(folds)
-    by_fold = moments_by(dataset.train, [*dataset.columns, LABEL], fold)
+    by_fold = replace(dataset, rows=dataset.train).moments_by(fold)
     return RidgeSearch([by_fold[number] for number in range(1, folds + 1)], dataset.columns, LABEL, alphas)
 
 

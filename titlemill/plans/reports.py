@@ -10,13 +10,16 @@ from titlemill.functions.text import fold
 from titlemill.operators.joins import lookup_join
 from titlemill.operators.ranking import number_rows, top_k, with_place
 from titlemill.operators.rollup import count_members
-from titlemill.plans.catalog import open_catalog
+from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.features import genre_counts, voice_counts
 from titlemill.plans.measures import avg_score
 from titlemill.plans.schema import IS_STUDIO
 
 CAST_SIZE_EDGES = (5, 10, 20)
 CAST_SIZE_LABELS = ("<5", "5-9", "10-19", "20+")
+BUSIEST_STUDIOS = 10
+BEST_STUDIOS = 15
+MIN_CREDITS = 10
 
 # The sums behind a mean score and a mean audience. Unlike the means, they can be added and withdrawn.
 TOTALS = {
@@ -37,29 +40,44 @@ def report_by_type(spark: SparkSession, source: str) -> DataFrame:
 def report_by_genre_count(spark: SparkSession, source: str) -> DataFrame:
     """How score and audience vary with the number of genres, over scored titles."""
     catalog = open_catalog(spark, source, check_titles=False)
-    titles = count_members(_scored(catalog.titles), "anime_id", [genre_counts(catalog.genre_links)])
-    return with_place(_summary(titles, "genre_count"), ["genre_count"])
+    relations = [genre_counts(catalog.genre_links)]
+    return genre_count_report(count_members(_scored(catalog.titles), "anime_id", relations))
 
 
 def report_by_cast_size(spark: SparkSession, source: str) -> DataFrame:
     """How score and audience vary with the size of the voice cast, over scored titles."""
     catalog = open_catalog(spark, source, check_titles=False)
-    titles = count_members(_scored(catalog.titles), "anime_id", [voice_counts(catalog.casts)])
-    bucket = bucketize("voice_actor_count", CAST_SIZE_EDGES, CAST_SIZE_LABELS).alias("va_bucket")
-    return with_place(_summary(titles, bucket), [F.desc("cnt"), "va_bucket"])
+    return cast_size_report(count_members(_scored(catalog.titles), "anime_id", [voice_counts(catalog.casts)]))
 
 
-def report_top_studios(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+def report_top_studios(spark: SparkSession, source: str, top: int = BUSIEST_STUDIOS) -> DataFrame:
     """The studios with the most credits. Companies of the same name count as one."""
-    catalog = open_catalog(spark, source)
+    return busiest_studios(open_catalog(spark, source), top)
+
+
+def report_best_studios(
+    spark: SparkSession, source: str, top: int = BEST_STUDIOS, min_credits: int = MIN_CREDITS
+) -> DataFrame:
+    """The best-rated studios among those with enough scored credits. Companies of the same name count as one."""
+    return best_studios(open_catalog(spark, source, check_titles=False), top, min_credits)
+
+
+def genre_count_report(features: DataFrame) -> DataFrame:
+    return with_place(_summary(features, "genre_count"), ["genre_count"])
+
+
+def cast_size_report(features: DataFrame) -> DataFrame:
+    bucket = bucketize("voice_actor_count", CAST_SIZE_EDGES, CAST_SIZE_LABELS).alias("va_bucket")
+    return with_place(_summary(features, bucket), [F.desc("cnt"), "va_bucket"])
+
+
+def busiest_studios(catalog: Catalog, top: int = BUSIEST_STUDIOS) -> DataFrame:
     per_company = catalog.credits.where(IS_STUDIO).groupBy("company_id").agg(F.count("*").alias("cnt"))
     studios = _merge_spellings(per_company.join(catalog.companies, "company_id"), "name")
     return top_k(studios, [F.desc("cnt"), F.asc_nulls_last("name")], top)
 
 
-def report_best_studios(spark: SparkSession, source: str, top: int = 15, min_credits: int = 10) -> DataFrame:
-    """The best-rated studios among those with enough scored credits. Companies of the same name count as one."""
-    catalog = open_catalog(spark, source, check_titles=False)
+def best_studios(catalog: Catalog, top: int = BEST_STUDIOS, min_credits: int = MIN_CREDITS) -> DataFrame:
     credits = lookup_join(catalog.credits.where(IS_STUDIO), _scored(catalog.titles), "anime_id")
     per_company = _totals(credits, "company_id")
     studios = _merge_spellings(per_company.join(catalog.companies, "company_id"), "name", _MEAN_SCORE)
@@ -84,7 +102,8 @@ def _scored(titles: DataFrame) -> DataFrame:
 
 
 def _summary(titles: DataFrame, by: Column | str) -> DataFrame:
-    return titles.groupBy(by).agg(F.count("*").alias("cnt"), avg_score(), F.avg("members").alias("avg_members"))
+    scored = titles.where("score IS NOT NULL")
+    return scored.groupBy(by).agg(F.count("*").alias("cnt"), avg_score(), F.avg("members").alias("avg_members"))
 
 
 def _totals(titles: DataFrame, by: str) -> DataFrame:

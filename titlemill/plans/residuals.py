@@ -16,6 +16,9 @@ from titlemill.runtime.scratch import output_folder
 from titlemill.runtime.session import small_frame
 from titlemill.sources.csv_files import save_report
 
+RESIDUAL_BINS = 40
+AGREEMENT_BINS = 30
+
 
 def ols_residuals(spark: SparkSession, source: str) -> DataFrame:
     """The fitted value and residual of every training title."""
@@ -29,12 +32,9 @@ def residual_tests(spark: SparkSession, source: str, output: str | None = None)
     return table
 
 
-def residuals_vs_fitted(spark: SparkSession, source: str, bins: int = 40) -> DataFrame:
+def residuals_vs_fitted(spark: SparkSession, source: str, bins: int = RESIDUAL_BINS) -> DataFrame:
     """Count training titles on a grid of residual against fitted value, to show curvature and unequal spread."""
-    rows = training_residuals(open_dataset(spark, source))
-    axes = {name: EqualBins(*ends, bins) for name, ends in value_ranges(rows, "fitted", "residual").items()}
-    edges = [axis.edge(f"{name}_bin - 1").alias(f"{name}_low") for name, axis in axes.items()]
-    return count_grid(rows, axes, "titles").select("fitted_bin", "residual_bin", *edges, "titles")
+    return residual_grid(training_residuals(open_dataset(spark, source)), bins)
 
 
 def residual_qq(spark: SparkSession, source: str) -> DataFrame:
@@ -61,7 +61,7 @@ def influential_titles(spark: SparkSession, source: str) -> DataFrame:
     return influential.select(KEY, "leverage", "residual", "cooks_distance")
 
 
-def actual_vs_predicted(spark: SparkSession, source: str, bins: int = 30) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, source: str, bins: int = AGREEMENT_BINS) -> DataFrame:
     """Count test titles on a grid of actual against predicted log audience, with the same range on both axes."""
     dataset = open_dataset(spark, source)
     return agreement_grid(_with_errors(dataset, dataset.test), bins)
@@ -110,7 +110,13 @@ def residual_test_table(dataset: Dataset) -> DataFrame:
     )
 
 
-def agreement_grid(predictions: DataFrame, bins: int) -> DataFrame:
+def residual_grid(rows: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
+    axes = {name: EqualBins(*ends, bins) for name, ends in value_ranges(rows, "fitted", "residual").items()}
+    edges = [axis.edge(f"{name}_bin - 1").alias(f"{name}_low") for name, axis in axes.items()]
+    return count_grid(rows, axes, "titles").select("fitted_bin", "residual_bin", *edges, "titles")
+
+
+def agreement_grid(predictions: DataFrame, bins: int = AGREEMENT_BINS) -> DataFrame:
     """Count rows by the bins of their label and their ``prediction``, over the range of both together."""
     pairs = predictions.where("prediction IS NOT NULL").selectExpr(f"{LABEL} AS actual", "prediction AS predicted")
     lows, highs = zip(*value_ranges(pairs, "actual", "predicted").values())

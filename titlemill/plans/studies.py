@@ -4,26 +4,40 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from titlemill.models.diagnostics import normal_qq
 from titlemill.models.encoding import columns_of
 from titlemill.models.forest import ForestSettings
 from titlemill.models.linear import Accuracy, LeastSquares, fit_ridge, prediction_accuracy
-from titlemill.operators.frames import count_rows
-from titlemill.plans.dataset import KEY, LABEL, Dataset, has_saved_sets, open_dataset, save_dataset
-from titlemill.plans.features import FEATURES, export_features, stored_features, title_features
+from titlemill.operators.charts import histogram, kernel_density
+from titlemill.operators.frames import count_rows, union_all
+from titlemill.plans.catalog import has_catalog
+from titlemill.plans.dataset import (
+    KEY,
+    LABEL,
+    MODELLED_COLUMNS,
+    Dataset,
+    model_features,
+    save_dataset,
+    saved_holdout,
+    saved_sets,
+    sets_run,
+)
+from titlemill.plans.features import FEATURES, export_features, read_feature_export, stored_features
 from titlemill.plans.loads import load_tables
 from titlemill.plans.prediction import LARGE_FOREST, STANDARD_FOREST, importance_table, train_forest
 from titlemill.plans.regression import RIDGE_ALPHA, coefficient_table, inflation_table, search_ridge, statistics_table
-from titlemill.plans.residuals import residual_test_table, training_residuals
+from titlemill.plans.residuals import agreement_grid, residual_grid, residual_test_table, training_residuals
 from titlemill.plans.schema import TABLES
 from titlemill.plans.warehouse import Warehouse
 from titlemill.runtime import filesystem
 from titlemill.runtime.scratch import materialize, output_folder, scratch_root
 from titlemill.runtime.session import side_by_side, small_frame
-from titlemill.sources.csv_files import save_csv, save_report, scan_csv
+from titlemill.sources.csv_files import load_csv, save_csv, save_report, scan_csv
 from titlemill.sources.exports import Exports
 from titlemill.sources.versions import VersionedFolder
 
@@ -40,40 +54,21 @@ def train_and_report(
 ) -> DataFrame:
     """Train least squares, ridge and a random forest on the saved sets, and score them on the test set.
 
-    If ``source`` holds no saved sets, those of its catalogue are first saved in ``output``.
+    If ``source`` holds no current saved sets, those of its features are first saved in ``output``.
     """
-    folder = output_folder(spark, output)
-    if has_saved_sets(spark, source):
-        dataset = open_dataset(spark, source)
-    else:
-        dataset = save_dataset(title_features(spark, source), folder)
+    folder, holdout = output_folder(spark, output), saved_holdout(spark, source)
+    dataset = saved_sets(spark, source) or save_dataset(model_features(spark, source), folder, holdout)
     return _train_models(dataset, forest, folder)
 
 
 def refine_ols(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The explanatory study: fit the exported features with every type, drop the weak one, and compare.
 
-    Saves both coefficient tables, the inflation factors, and the refined model's residuals.
+    Saves the comparison, both coefficient tables, the inflation factors, and the refined model's residuals.
+    ``source`` is a feature CSV, or a catalogue whose features are exported first.
     """
     folder = output_folder(spark, output)
-    dataset = Dataset.of(export_features(spark, source, folder))
-    initial = LeastSquares(dataset.moments.train, columns_of(dataset.all_features), LABEL)
-    refined = dataset.least_squares
-
-    reports = {
-        "initial_coefficients": coefficient_table(dataset, initial),
-        "refined_coefficients": coefficient_table(dataset, refined),
-        "variance_inflation": inflation_table(dataset),
-    }
-    _save_reports(spark, reports, folder)
-    residuals = training_residuals(dataset).select(KEY, LABEL, "fitted", "residual")
-    save_csv(residuals, filesystem.join(folder, "refined_residuals"))
-
-    comparison = []
-    for name, fit in (("initial", initial), ("refined", refined)):
-        figures = fit.statistics()
-        comparison.append((name, fit.n, fit.terms, figures.r2, figures.adj_r2, figures.aic, figures.bic))
-    return small_frame(spark, comparison, _REFINEMENT)
+    return _explain(_exported_dataset(spark, source, folder), folder)
 
 
 def compare_models(
@@ -81,30 +76,54 @@ def compare_models(
 ) -> DataFrame:
     """The predictive study: rank least squares, tuned ridge and a larger forest on one held-out set.
 
-    Saves the ranking, the forest's leading features, and every model's prediction for every test title.
+    Saves the ranking, also rounded to three places, the forest's importances, and every model's prediction for
+    every test title. ``source`` is a feature CSV, or a catalogue whose features are exported first.
     """
     folder = output_folder(spark, output)
-    dataset = Dataset.of(export_features(spark, source, folder))
-    with side_by_side(spark) as start:
-        training = start(train_forest, dataset, forest)
-        search = search_ridge(dataset)
-        linear = {"ols": dataset.least_squares.model, "ridge": search.model}
-    trees = training.result()
+    ranking, _ = _compare(_exported_dataset(spark, source, folder), forest, folder)
+    return ranking
 
-    scored = trees.predict(dataset.test).withColumns({name: model.prediction() for name, model in linear.items()})
-    predictions = materialize(scored.selectExpr(KEY, LABEL, *linear, "prediction AS random_forest"))
-    scores = {name: model.accuracy(dataset.moments.test, LABEL) for name, model in linear.items()}
-    scores = _best_first(scores | {"random_forest": prediction_accuracy(predictions, "random_forest", LABEL)})
-    _log_scores(scores, places=3)
 
-    alphas = {"ridge": search.best_alpha}
-    ranking = small_frame(
-        spark, [(place, name, alphas.get(name), *scores[name]) for place, name in enumerate(scores, 1)], _RANKING
+def study_from_export(
+    spark: SparkSession, source: str, output: str | None = None, forest: ForestSettings = LARGE_FOREST
+) -> DataFrame:
+    """Run both studies on a feature CSV alone, and give each title's predictions as saved.
+
+    Saves all that ``refine_ols`` and ``compare_models`` do, the diagnostics of the training residuals, and grids of
+    actual against predicted test values. Ridge and the forest predict only test titles. ``source`` is a CSV file or
+    folder, or a catalogue whose features are exported first.
+    """
+    folder = output_folder(spark, output)
+    dataset = _exported_dataset(spark, source, folder)
+    residuals = training_residuals(dataset)
+    diagnostics = {
+        "residual_tests": lambda: residual_test_table(dataset),
+        "residuals_vs_fitted": lambda: residual_grid(residuals),
+        "residual_qq": lambda: normal_qq(residuals, KEY, dataset.least_squares.n),
+        "residual_histogram": lambda: histogram(residuals, "residual", "titles"),
+        "residual_density": lambda: kernel_density(residuals, "residual"),
+    }
+    with side_by_side(spark) as start:
+        start(_explain, dataset, folder)
+        start(_save_tables, spark, diagnostics, folder)
+        _, tested = _compare(dataset, forest, folder)
+
+    rows = union_all([residuals.selectExpr(KEY, "split", LABEL, "fitted AS ols"), tested]).selectExpr(
+        KEY,
+        "coalesce(split, 'test') AS split",
+        LABEL,
+        "ols AS ols_prediction",
+        f"{LABEL} - ols AS residual",
+        "ridge AS ridge_prediction",
+        "random_forest AS forest_prediction",
     )
-    leading = importance_table(dataset, trees).where("in_top_ten").select("feature", "importance")
-    _save_reports(spark, {"model_comparison": ranking, "top_importances": leading}, folder)
-    save_csv(predictions, filesystem.join(folder, "test_predictions"))
-    return ranking
+    results = {
+        "ols_actual_vs_predicted": lambda: agreement_grid(tested.withColumnRenamed("ols", "prediction")),
+        "forest_actual_vs_predicted": lambda: agreement_grid(tested.withColumnRenamed("random_forest", "prediction")),
+        "title_predictions": lambda: rows,
+    }
+    _save_tables(spark, results, folder)
+    return load_csv(spark, filesystem.join(folder, "title_predictions"), rows.schema)
 
 
 def run_study(
@@ -113,7 +132,7 @@ def run_study(
     """Go from raw exports to model reports, and give a manifest of the stored outputs.
 
     Each stage reads what the one before stored, and is skipped if it has already finished on that
-    input. Settings, feeds and columns are checked before anything is written.
+    input with the same settings. Feeds and columns are checked before anything is written.
     """
     scratch_root(spark)
     exports = Exports(spark, source)
@@ -122,10 +141,11 @@ def run_study(
 
     warehouse = Warehouse(spark, folder)
     loaded = load_tables(exports, warehouse, TABLES)
-    run = warehouse.state()
-    warehouse[FEATURES].replace(stored_features(warehouse), run)
-    dataset = save_dataset(warehouse[FEATURES].read(), folder, run)
-    if not VersionedFolder(spark, filesystem.join(folder, "model_scores")).has_run(run):
+    warehouse[FEATURES].replace(stored_features(warehouse), warehouse.state())
+    holdout = saved_holdout(spark, folder)
+    dataset = saved_sets(spark, folder) or save_dataset(warehouse[FEATURES].read(), folder, holdout)
+    run = f"{sets_run(spark, folder, holdout)}-{forest}"
+    if VersionedFolder(spark, filesystem.join(folder, "model_scores")).latest_run() != run:
         _train_models(dataset, forest, folder, run)
 
     outputs = {
@@ -144,16 +164,69 @@ def run_study(
     return small_frame(spark, manifest, _MANIFEST)
 
 
+def _exported_dataset(spark: SparkSession, source: str, folder: str) -> Dataset:
+    if has_catalog(spark, source):
+        return Dataset.of(export_features(spark, source, folder))
+    return Dataset.of(read_feature_export(spark, source, MODELLED_COLUMNS))
+
+
+def _explain(dataset: Dataset, folder: str) -> DataFrame:
+    spark = dataset.rows.sparkSession
+    initial = LeastSquares(dataset.moments.train, columns_of(dataset.all_features), LABEL)
+    refined = dataset.least_squares
+    comparison = []
+    for name, fit in (("initial", initial), ("refined", refined)):
+        figures = fit.statistics()
+        comparison.append((name, fit.n, fit.terms, figures.r2, figures.adj_r2, figures.aic, figures.bic))
+
+    reports = {
+        "ols_refinement": small_frame(spark, comparison, _REFINEMENT),
+        "initial_coefficients": coefficient_table(dataset, initial),
+        "refined_coefficients": coefficient_table(dataset, refined),
+        "variance_inflation": inflation_table(dataset),
+    }
+    _save_reports(spark, reports, folder)
+    residuals = training_residuals(dataset).select(KEY, LABEL, "fitted", "residual")
+    save_csv(residuals, filesystem.join(folder, "refined_residuals"))
+    return reports["ols_refinement"]
+
+
+def _compare(dataset: Dataset, settings: ForestSettings, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Save the predictive study. Gives its ranking, and the test titles with a column for each model."""
+    spark, search, forest = dataset.rows.sparkSession, search_ridge(dataset), train_forest(dataset, settings)
+    linear = {"ols": dataset.least_squares.model, "ridge": search.model}
+    scored = forest.predict(dataset.test).withColumns({name: model.prediction() for name, model in linear.items()})
+    predictions = materialize(scored.selectExpr(KEY, LABEL, *linear, "prediction AS random_forest"))
+    scores = {name: model.accuracy(dataset.moments.test, LABEL) for name, model in linear.items()}
+    scores = _best_first(scores | {"random_forest": prediction_accuracy(predictions, "random_forest", LABEL)})
+    _log_scores(scores, places=3)
+
+    alphas = {"ridge": search.best_alpha}
+    ranking = small_frame(
+        spark, [(place, name, alphas.get(name), *scores[name]) for place, name in enumerate(scores, 1)], _RANKING
+    )
+    importances = importance_table(dataset, forest)
+    reports = {
+        "model_comparison": ranking,
+        "model_comparison_rounded": ranking.withColumns({name: F.bround(name, 3) for name in ("test_r2", "test_rmse")}),
+        "forest_importances": importances.select("feature", "importance"),
+        "top_importances": importances.where("in_top_ten").select("feature", "importance"),
+    }
+    _save_reports(spark, reports, folder)
+    save_csv(predictions, filesystem.join(folder, "test_predictions"))
+    return ranking, predictions
+
+
 def _train_models(dataset: Dataset, settings: ForestSettings, folder: str, run: str = "") -> DataFrame:
     spark = dataset.rows.sparkSession
+    forest = train_forest(dataset, settings)
     with side_by_side(spark) as start:
-        training = start(train_forest, dataset, settings)
+        forest_score = start(lambda: prediction_accuracy(forest.predict(dataset.test), "prediction", LABEL))
         summary = {
             "ols_summary": coefficient_table(dataset, dataset.least_squares),
             "ols_fit_stats": statistics_table(dataset),
             "residual_tests": residual_test_table(dataset),
         }
-    forest = training.result()
     importances = importance_table(dataset, forest).select("feature", "importance")
     _save_reports(spark, summary | {"rf_feature_importance": importances}, folder, run)
 
@@ -161,7 +234,7 @@ def _train_models(dataset: Dataset, settings: ForestSettings, folder: str, run:
     scores = {
         "ols": dataset.least_squares.model.accuracy(test, LABEL),
         "ridge": fit_ridge(train, dataset.columns, LABEL, RIDGE_ALPHA).accuracy(test, LABEL),
-        "random_forest": prediction_accuracy(forest.predict(dataset.test), "prediction", LABEL),
+        "random_forest": forest_score.result(),
     }
     _log_scores(scores, places=4)
     table = small_frame(spark, [(name, train.n, *score) for name, score in scores.items()], _SCORES)
@@ -176,6 +249,13 @@ def _save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
             start(save_report, rows, filesystem.join(folder, name), run)
 
 
+def _save_tables(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> None:
+    """Work out tables of any size side by side, and save each as CSV."""
+    with side_by_side(spark) as start:
+        for name in tables:
+            start(lambda name: save_csv(tables[name](), filesystem.join(folder, name)), name)
+
+
 def _best_first(scores: Mapping[str, Accuracy]) -> dict[str, Accuracy]:
     def standing(name: str) -> tuple[float, str]:
         return math.inf if scores[name].r2 is None else -scores[name].r2, name
