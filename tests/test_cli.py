@@ -1,6 +1,8 @@
 """The command line offers every job and passes its options on."""
 
 import functools
+import re
+from pathlib import Path
 
 import pytest
 
@@ -28,9 +30,10 @@ def test_a_result_can_be_saved(spark, awkward, tmp_path):
     ("command", "name", "value"),
     [
         ("load_warehouse --recreate", "recreate", True),
-        ("compare_models --max-depth 5", "forest", ForestSettings(trees=400, min_leaf_rows=2, max_depth=5)),
+        ("compare_models --seed 5", "forest", ForestSettings(trees=400, min_leaf_rows=2, seed=5)),
         ("stream_titles --files-per-batch 2", "pace", Pace(files_per_batch=2)),
         ("publish_to_database --jdbc-url jdbc:example", "database", Database("jdbc:example")),
+        ("publish_warehouse --jdbc-url jdbc:a --jdbc-batch-rows 9", "database", Database("jdbc:a", batch_rows=9)),
     ],
 )
 def test_options_reach_the_job(spark, monkeypatch, command, name, value):
@@ -45,3 +48,10 @@ def test_options_reach_the_job(spark, monkeypatch, command, name, value):
     monkeypatch.setitem(JOBS, job, record)
     cli.main([job, "--source", "exports", *options])
     assert (received["source"], received[name]) == ("exports", value)
+
+
+def test_the_first_example_of_the_readme_runs(spark, awkward, tmp_path, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example.replace('"exports"', repr(awkward)).replace('"warehouse"', repr(str(tmp_path))), {})
+    assert "va_bucket" in capsys.readouterr().out

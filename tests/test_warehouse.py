@@ -5,22 +5,26 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.catalogue import FEEDS, as_table, entity, title, write_parquet
+from tests.catalogue import FEEDS, as_table, awkward_feeds, csv_text, entity, title, write_parquet
 from tests.support import assert_same_rows, finished_writes, query, rows_of, selected_jobs, start_jobs, stopping_before
 from titlemill.functions.text import MISSING_MARKERS
 from titlemill.operators.constraints import ConstraintError
-from titlemill.plans import audits, handover, loads, refresh, schema, stored, uploads
+from titlemill.plans import audits, explore, handover, loads, refresh, schema, stored, uploads
+from titlemill.plans.dataset import saved_sets
 from titlemill.plans.features import FEATURES, stored_features
-from titlemill.plans.warehouse import Warehouse
+from titlemill.plans.warehouse import LOADS, Warehouse
 from titlemill.runtime.session import small_frame
+from titlemill.sources.csv_files import load_csv
 from titlemill.sources.database import Database
 from titlemill.sources.exports import CATALOG_FEEDS
 from titlemill.sources.parquet_files import load_parquet
 
 ANALYSES = [
     "build_features", "report_best_studios", "genre_scorecard", "company_scorecard", "voice_actor_scorecard",
-    "dub_coverage", "casting_fanout", "check_warehouse",
+    "dub_coverage", "casting_fanout", "check_warehouse", "export_features", "popularity_by_year",
+    "track_record_features",
 ]
 
 
@@ -30,7 +34,7 @@ def loaded(spark, awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warehouse")
     with stopping_before("anime_character/"), pytest.raises(InterruptedError):
         loads.load_warehouse(spark, awkward, folder)
-    assert len(finished_writes(folder)) == 8
+    assert len(finished_writes(folder) - finished_writes(folder / "date_fixes")) == 8
     loads.load_warehouse(spark, awkward, folder)
     return folder
 
@@ -45,23 +49,42 @@ def test_analyses_read_a_warehouse_like_its_exports(results, awkward, job):
     assert_same_rows(results[job].result().rows, query(awkward, job))
 
 
-def test_loading_again_writes_nothing(spark, awkward, loaded):
+def test_loading_again_writes_nothing_whichever_job_does_it(spark, awkward, loaded):
     assert_same_rows(loads.load_warehouse(spark, awkward, loaded), query(awkward, "load_warehouse"))
-    assert len(finished_writes(loaded)) == 10
+    for job in (loads.load_titles, loads.load_entity_masters, loads.load_credits):
+        job(spark, awkward, loaded)
+    written = Counter(marker.parent.name for marker in finished_writes(loaded))
+    assert written == {spec.name: 1 for spec in (*schema.TABLES, schema.DATE_FIXES)}
 
 
-def test_every_orphan_and_rejected_entity_is_in_quarantine(spark, awkward, loaded):
+def test_going_back_to_an_earlier_delivery_restores_its_values(spark, tmp_path):
+    first, second = (write_parquet({"anime": [title(1, members=n)]}, tmp_path / str(n)) for n in (10, 20))
+    stored_members = [loads.load_titles(spark, source, tmp_path).first().members for source in (first, second, first)]
+    assert stored_members == [10, 20, 10]
+
+
+def test_the_quarantine_holds_every_row_that_the_funnel_loses(spark, awkward, loaded):
     orphans, rejected = Counter(), Counter()
     for table, reason, rows, _ in stored.quarantine_summary(spark, loaded).collect():
         (orphans if reason.endswith("unknown") else rejected)[table] += rows
-    funnel = dict(query(awkward, "link_load_funnel").project("table_name, orphan_rows").fetchall())
-    links = {
-        "anime_genre_map": "anime_genres", "anime_company": "anime_companies", "anime_character": "anime_characters"
-    }
-    assert {table: orphans[table] for table in links} == {table: funnel[feed] for table, feed in links.items()}
+    links = [spec for spec in schema.TABLES if spec.parents]
+    assert_same_rows(
+        [(LOADS[spec].feed.name, rejected[spec.name], orphans[spec.name]) for spec in links],
+        query(awkward, "link_load_funnel").project("table_name, incomplete_rows, orphan_rows"),
+    )
     assert rejected["entities"] == len(query(awkward, "entity_rows").filter("NOT accepted").fetchall())
 
 
+def test_csv_files_load_to_the_same_rows_as_parquet(spark, loaded, tmp_path):
+    for feed in CATALOG_FEEDS:
+        rows = sorted(awkward_feeds()[feed.name], key=lambda row: row["line_no"])
+        records = [feed.file_columns, *([row.get(name) for name in feed.file_columns] for row in rows)]
+        (tmp_path / f"{feed.name}.csv").write_bytes(csv_text(records).encode())
+    loads.load_warehouse(spark, tmp_path, tmp_path / "warehouse")
+    for spec in schema.TABLES:
+        assert_same_rows(Warehouse(spark, tmp_path / "warehouse")[spec].read(), Warehouse(spark, loaded)[spec].read())
+
+
 def test_hand_written_sql_ignores_case_and_accents(spark, awkward, loaded):
     statement = """
         SELECT anime_id, company_id FROM anime_company JOIN feature_anime USING (anime_id) WHERE role = 'Studio'
@@ -69,12 +92,50 @@ def test_hand_written_sql_ignores_case_and_accents(spark, awkward, loaded):
     assert_same_rows(stored.run_sql(spark.newSession(), loaded, statement), query(awkward, "studio_credits"))
 
 
-def test_the_whole_warehouse_reaches_a_database(spark, awkward, loaded):
+def test_the_whole_warehouse_reaches_a_database_and_the_features_come_back(spark, awkward, loaded, tmp_path):
     database = Database.embedded(spark)
     published = dict(handover.publish_warehouse(spark, loaded, database=database).collect())
     expected = dict(query(awkward, "load_warehouse").project("table_name, stored_rows").fetchall())
     assert published == expected | {"feature_anime": expected["anime_dim"]}
     assert_same_rows(database.read(spark, "anime_dim"), query(awkward, "load_titles"))
+    copied = handover.dataset_from_database(spark, output=tmp_path, database=database)
+    assert_same_rows(copied, query(awkward, "dataset_from_database"))
+    assert saved_sets(spark, tmp_path).rows.count() == copied.where("split IS NOT NULL").count()
+
+
+def test_an_incomplete_connection_or_view_fails_before_any_write(spark, tmp_path):
+    for url, properties in [(None, {"user": "a"}), ("jdbc:example", {"user": ""}), ("example", {})]:
+        with pytest.raises(ValueError, match="incomplete"):
+            Database(url, properties)
+    database = Database.embedded(spark, batch_rows=1)
+    database.publish(spark.range(3).toDF("ANIME_ID"), "feature_anime", {})
+    with pytest.raises(ValueError, match="lacks the columns company_count"):
+        handover.dataset_from_database(spark, output=tmp_path, database=database)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_exploration_saves_what_its_jobs_return_and_only_reads_the_warehouse(spark, awkward, loaded, tmp_path):
+    writes = finished_writes(loaded)
+    manifest = {name: figures for name, *figures in explore.run_exploration(spark, loaded, tmp_path).collect()}
+    assert finished_writes(loaded) == writes and len(manifest) == 14
+    undated = query(awkward, "build_features").filter("start_date IS NULL").fetchall()
+    assert manifest.pop("undated_features") == [len(undated), None]
+    assert manifest.pop("producer_trend_line") == [100, None]
+    for name, figures in manifest.items():
+        expected = query(awkward, name).to_arrow_table()
+        counts = [sum(expected[own].to_pylist()) for own in ("cnt", "n", "titles") if own in expected.column_names]
+        assert figures == [len(expected), counts[0] if counts else None]
+        folder = tmp_path / name.replace("export_features", "feature_export")
+        saved = load_csv(spark, folder, from_arrow_schema(expected.schema))
+        assert_same_rows(saved, [row.values() for row in expected.to_pylist()])
+
+
+def test_a_strict_run_stops_at_an_unreadable_date_but_not_at_a_corrected_or_blank_one(spark, tmp_path):
+    feeds = {"anime": [title(1, start_date="2011-02-30"), title(2, start_date="N/A")]}
+    with pytest.raises(ConstraintError, match="anime, record 3: '2011-02-30'"):
+        audits.validate_start_dates(spark, write_parquet(feeds, tmp_path / "raw"), strict=True)
+    feeds["date_fixes"] = [{"fix_no": 1, "anime_id": 1, "start_date": "2011-3-2"}, {"fix_no": 2, "anime_id": 2}]
+    assert audits.validate_start_dates(spark, write_parquet(feeds, tmp_path / "fixed"), strict=True).count() == 3
 
 
 def test_the_check_finds_rows_written_around_the_loads(spark, tmp_path):
@@ -110,7 +171,7 @@ def test_a_stopped_refresh_resumes_and_equals_a_rebuild(spark, awkward, tmp_path
         refresh.refresh_features(spark, awkward, tmp_path)
     for job in (refresh.refresh_warehouse, refresh.refresh_features):
         assert_same_rows(job(spark, awkward, tmp_path), query(awkward, job.__name__))
-    assert len(finished_writes(tmp_path)) == 3 * 11
+    assert {len(finished_writes(tmp_path / spec.name)) for spec in (*schema.TABLES, FEATURES)} == {3}
     warehouse = Warehouse(spark, tmp_path)
     assert_same_rows(warehouse[FEATURES].read(), stored_features(warehouse))
 

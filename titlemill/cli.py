@@ -10,30 +10,29 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any, get_args, get_type_hints
 
 from titlemill.jobs import JOBS
 from titlemill.runtime.session import start_session
 from titlemill.sources.csv_files import save_csv
-from titlemill.sources.database import Database
+from titlemill.sources.database import BATCH_ROWS, Database
 
 _HELP = {
-    "source": "folder of raw exports or, for analyses, a loaded warehouse",
+    "source": "folder of input tables; analyses also take a loaded warehouse, and models a feature CSV",
     "output": "folder for what the job stores; without it nothing outlasts the run",
     "files_per_batch": "files of each feed to take in at a time; default: all that are new",
     "interval": "keep running and look for files this often, such as '1 minute'",
-    "max_depth": "levels of each tree; default: 7 to 12, by the number of rows",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("titlemill").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result = job(start_session(f"titlemill {options.job}"), **_job_arguments(job, options))
     if options.save:
         save_csv(result, options.save)
@@ -41,15 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("titlemill", description="Load and study a catalogue of titles on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("titlemill", description="Run one job on Spark and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter, kind, default in _parameters(job):
             if kind is Database:
-                command.add_argument("--jdbc-url", help="the database to write to")
+                command.add_argument("--jdbc-url", help="the database to use")
+                command.add_argument("--jdbc-batch-rows", type=int, default=BATCH_ROWS, help="rows per insert")
                 command.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and so on")
             elif dataclasses.is_dataclass(kind):
                 for field, field_kind in get_type_hints(kind).items():
@@ -76,7 +76,8 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]
     for name, kind, _ in _parameters(job):
         if kind is Database:
             properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-            arguments[name] = Database(options.jdbc_url, properties) if options.jdbc_url else None
+            connection = options.jdbc_url, properties
+            arguments[name] = Database(*connection, batch_rows=options.jdbc_batch_rows) if any(connection) else None
         elif dataclasses.is_dataclass(kind):
             arguments[name] = kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
         else:

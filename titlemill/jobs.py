@@ -18,6 +18,8 @@ from titlemill.plans import (
     scorecards,
     stored,
     studies,
+    track_records,
+    upload_merge,
     uploads,
 )
 from titlemill.streaming import entities, links, titles
@@ -44,6 +46,7 @@ _JOBS = (
     stored.run_sql,
     features.build_features,
     features.export_features,
+    track_records.track_record_features,
     reports.report_by_type,
     reports.report_by_genre_count,
     reports.report_top_studios,
@@ -56,13 +59,16 @@ _JOBS = (
     audits.entity_conflicts,
     audits.coercion_losses,
     audits.undated_titles,
+    audits.validate_start_dates,
     audits.preview_raw_tables,
     uploads.infer_upload_schemas,
     uploads.read_title_uploads,
     uploads.read_character_uploads,
     uploads.bulk_load_characters,
+    upload_merge.apply_uploads,
     handover.export_titles_csv,
     handover.publish_to_database,
+    handover.dataset_from_database,
     handover.publish_warehouse,
     explore.describe_features,
     explore.popularity_box,
@@ -73,6 +79,7 @@ _JOBS = (
     explore.popularity_scatter,
     explore.producer_trend_line,
     explore.bootstrap_trend_band,
+    explore.run_exploration,
     dataset.make_dataset,
     dataset.standardize_features,
     regression.ols_coefficients,
@@ -83,6 +90,7 @@ _JOBS = (
     regression.score_model,
     regression.ols_interactions,
     regression.ols_by_type_and_year,
+    regression.backtest_by_year,
     regression.backward_elimination,
     regression.prune_collinear_features,
     regression.tuned_ridge_coefficients,
@@ -105,6 +113,7 @@ _JOBS = (
     studies.refine_ols,
     studies.compare_models,
     studies.run_study,
+    studies.study_from_export,
     scorecards.genre_scorecard,
     scorecards.genre_pairs,
     scorecards.top_titles_per_genre,

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.parsing import calendar_date, padded_number
-from titlemill.functions.text import fold
+from titlemill.functions.text import fold, null_tokens
 from titlemill.operators.constraints import REASON, ConstraintError, TableSpec, all_violations, mark_orphans
 from titlemill.operators.frames import stack
 from titlemill.operators.joins import lookup_join
+from titlemill.operators.merge import last_per_key
 from titlemill.operators.profile import head, profile_columns
 from titlemill.plans import cleaning, schema
 from titlemill.plans.catalog import ExportCatalog
 from titlemill.runtime import filesystem
-from titlemill.runtime.scratch import output_folder
+from titlemill.runtime.scratch import materialize, output_folder
 from titlemill.runtime.session import concurrently, side_by_side
 from titlemill.sources.exports import (
     APPEARANCE_FEED,
@@ -109,8 +110,7 @@ def link_load_funnel(spark: SparkSession, source: str) -> DataFrame:
     characters_with_titles = {"character_id": catalog.appearances.select("character_id").distinct()}
     people = {"person_id": catalog.ids(schema.VOICE_ACTORS)}
 
-    incomplete = F.expr("IF(anime_id IS NULL OR genre = '', 'incomplete', NULL)")
-    genres = cleaning.genre_rows(exports[GENRE_FEED]).withColumn(REASON, incomplete)
+    genres = cleaning.genre_link_rows(exports[GENRE_FEED])
     credits = cleaning.credit_rows(exports[CREDIT_FEED])
     appearances = cleaning.appearance_rows(exports[APPEARANCE_FEED])
     castings = cleaning.casting_rows(exports[CASTING_FEED])
@@ -167,6 +167,47 @@ def undated_titles(spark: SparkSession, source: str) -> DataFrame:
     return undated.select("anime_id", "title", "type", "members", "raw_start_date").join(fixes, "anime_id", "left")
 
 
+def validate_start_dates(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Say what becomes of each date correction, and list the loaded titles whose start date cannot be read.
+
+    Such a title is ``corrected`` or stays ``unreadable``. A correction is ``unreadable``, ``blank``, for an
+    ``unknown_title``, ``superseded`` by a later one, or ``applied``. ``final_date`` is the title's date after all
+    corrections. If ``strict``, anything that stays unreadable fails the job, which names its record and text.
+    """
+    exports = Exports(spark, source)
+    fixes = _read_dates(exports[DATE_FIX_FEED].selectExpr("fix_no AS record_no", "anime_id", "start_date AS raw_date"))
+    latest = last_per_key(fixes.where("date_text IS NOT NULL"), ["anime_id"], "record_no")
+    latest = latest.selectExpr("anime_id", "record_no AS applied_fix", "date_text AS fix_text")
+    listings = ExportCatalog(exports).loaded_listings
+    titles = _read_dates(listings.selectExpr("line_no AS record_no", "anime_id", "raw_start_date AS raw_date"))
+    titles = titles.join(latest, "anime_id", "left").withColumn("start_date", F.coalesce("fix_text", "date_text"))
+    titles = materialize(titles.withColumn("final_date", calendar_date("start_date", strict=True)))
+
+    outcomes = titles.selectExpr("anime_id", "applied_fix", "final_date", "true AS is_known")
+    fix_status = """CASE
+        WHEN fault IS NOT NULL THEN fault
+        WHEN is_known IS NULL THEN 'unknown_title'
+        WHEN record_no < applied_fix THEN 'superseded'
+        ELSE 'applied'
+    END AS status"""
+    title_status = "IF(applied_fix IS NULL, fault, 'corrected') AS status"
+    judged = {
+        TITLE_FEED.name: titles.where("fault = 'unreadable'").selectExpr("*", title_status),
+        DATE_FIX_FEED.name: lookup_join(fixes, outcomes, "anime_id", "left").selectExpr("*", fix_status),
+    }
+    report = stack(judged, "source").select("source", "record_no", "anime_id", "raw_date", "status", "final_date")
+    if strict and (found := report.where("status = 'unreadable'").orderBy("source", "record_no").first()):
+        raise ConstraintError(f"{found.source}, record {found.record_no}: {found.raw_date!r} is no start date")
+    return report
+
+
+def _read_dates(rows: DataFrame) -> DataFrame:
+    """Add the ``fault`` of each ``raw_date``, blank or unreadable, or else the cell again as ``date_text``."""
+    is_blank, is_no_date = F.isnull(null_tokens("raw_date")), F.isnull(calendar_date("raw_date"))
+    checked = rows.withColumn("fault", F.when(is_blank, "blank").when(is_no_date, "unreadable"))
+    return checked.selectExpr("*", "IF(fault IS NULL, raw_date, NULL) AS date_text")
+
+
 def _as_stored(exports: Exports) -> dict[str, DataFrame]:
     opened = concurrently(exports.spark, [partial(exports.as_stored, feed) for feed in CATALOG_FEEDS])
     return {feed.name: rows for feed, rows in zip(CATALOG_FEEDS, opened)}
