@@ -16,7 +16,7 @@ from titlemill.llm.language_id import LanguageMixture
 from titlemill.llm.language_model import LanguageModel
 from titlemill.llm.neighbours import VectorIndex
 from titlemill.llm.token_store import TokenStore
-from titlemill.llm.tokenizing import tokenize, tokenizer_file
+from titlemill.llm.tokenizing import narrowest_id_type, tokenize, tokenizer_file
 from titlemill.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules
 from titlemill.operators.joins import lookup_join
 from titlemill.runtime.scratch import output_folder
@@ -50,8 +50,10 @@ def store_tokens(
     spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, and give the place, length and checksum of each as read back from it."""
-    tokens = tokenize(read_documents(spark, source), tokenizer_file(VOCABULARY, tokenizers), STORED_END_ID)
-    stored = TokenStore.write(tokens, output_folder(spark, output)).read()
+    vocabulary = tokenizer_file(VOCABULARY, tokenizers)
+    id_type = narrowest_id_type(vocabulary)
+    tokens = tokenize(read_documents(spark, source), vocabulary, STORED_END_ID, id_type)
+    stored = TokenStore.write(tokens, output_folder(spark, output), id_type).read()
     return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 

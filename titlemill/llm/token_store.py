@@ -51,8 +51,10 @@ class TokenStore:
         return cls(spark, VersionedFolder(spark, folder).latest())
 
     @classmethod
-    def write(cls, tokens: DataFrame, folder: str, block_tokens: int = BLOCK_TOKENS) -> TokenStore:
-        """Store the ``doc_id`` and ``ids`` that ``tokenize`` gives as the new version of ``folder``.
+    def write(
+        cls, tokens: DataFrame, folder: str, id_type: np.dtype = ID_TYPE, block_tokens: int = BLOCK_TOKENS
+    ) -> TokenStore:
+        """Store the ``doc_id`` and ``ids`` of ``id_type`` that ``tokenize`` gives as the new version of ``folder``.
 
         Every row is stored, repeated ones too. Null ids come first, and rows with the same id are ordered by the
         hash of their tokens. Null ``ids`` count as none. A document longer than ``block_tokens`` makes its block
@@ -63,9 +65,9 @@ class TokenStore:
         with VersionedFolder(spark, folder).writing() as path, scratch_scope():
             store = cls(spark, path)
             tokens = stash(tokens.select(doc_id(), F.expr("coalesce(ids, X'') AS ids"), F.xxhash64("ids").alias("tie")))
-            table = rans.FrequencyTable.from_counts(_count_ids(tokens))
+            table = rans.FrequencyTable.from_counts(_count_ids(tokens, id_type))
             store._write_frequencies(table)
-            store._write_blocks(tokens.orderBy("doc_id", "tie").drop("tie"), table, block_tokens)
+            store._write_blocks(tokens.orderBy("doc_id", "tie").drop("tie"), table, id_type, block_tokens)
             before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
             shards = store._shard_sizes().withColumn("shard_start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
             shards.write.parquet(filesystem.join(path, "shards"))
@@ -76,7 +78,7 @@ class TokenStore:
         return rans.FrequencyTable(stored["frequency"].to_numpy().astype(np.uint64))
 
     def read(self, between: tuple[int, int] | None = None) -> DataFrame:
-        """Each document's ``doc_id``, ``start`` (the tokens of all documents before it) and ``ids``.
+        """Each document's ``doc_id``, ``start`` (the tokens of all before it) and ``ids`` of ``ID_TYPE``.
 
         With ``between``, only those with an id in that closed range, and only their segments are decoded.
         A missing file or a damaged block raises ``CorruptData``.
@@ -109,14 +111,14 @@ class TokenStore:
         rows = self.spark.createDataFrame(pa.table({"id": ids, "frequency": table.frequencies.astype(np.int64)}))
         rows.coalesce(1).write.parquet(filesystem.join(self.path, "frequencies"))
 
-    def _write_blocks(self, ordered: DataFrame, table: rans.FrequencyTable, block_tokens: int) -> None:
+    def _write_blocks(self, ordered: DataFrame, table: rans.FrequencyTable, id_type: np.dtype, size: int) -> None:
         shared = self.spark.sparkContext.broadcast(table)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = 0
             for batch in batches:
-                for start, end in arrays.chunk_bounds(batch["ids"], block_tokens * ID_TYPE.itemsize):
-                    row = _encode_documents(batch.slice(start, end - start), shared.value, before)
+                for start, end in arrays.chunk_bounds(batch["ids"], size * id_type.itemsize):
+                    row = _encode_documents(batch.slice(start, end - start), id_type, shared.value, before)
                     before += row["tokens"][0].as_py()
                     yield row
 
@@ -126,13 +128,13 @@ class TokenStore:
         writer.parquet(filesystem.join(self.path, "blocks"), compression="uncompressed")
 
 
-def _count_ids(tokens: DataFrame) -> np.ndarray:
+def _count_ids(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs. What is collected has one row per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            earlier, counts = counts, np.bincount(arrays.ragged(batch["ids"], ID_TYPE)[0], minlength=len(counts))
+            earlier, counts = counts, np.bincount(arrays.ragged(batch["ids"], id_type)[0], minlength=len(counts))
             counts[: len(earlier)] += earlier
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -140,8 +142,10 @@ def _count_ids(tokens: DataFrame) -> np.ndarray:
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy())
 
 
-def _encode_documents(docs: pa.RecordBatch, table: rans.FrequencyTable, before: int) -> pa.RecordBatch:
-    (ids, lengths), extremes = arrays.ragged(docs["ids"], ID_TYPE), pc.min_max(docs["doc_id"])
+def _encode_documents(
+    docs: pa.RecordBatch, id_type: np.dtype, table: rans.FrequencyTable, before: int
+) -> pa.RecordBatch:
+    (ids, lengths), extremes = arrays.ragged(docs["ids"], id_type), pc.min_max(docs["doc_id"])
     return pa.record_batch(
         {
             "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),

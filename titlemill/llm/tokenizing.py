@@ -39,8 +39,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """For every row: ``doc_id``, and the ``ids`` of its whole text and then ``end_id``, as bytes of ``ID_TYPE``.
+def narrowest_id_type(vocabulary: str) -> np.dtype:
+    """Two bytes if that holds every id of the vocabulary file, otherwise four."""
+    return np.dtype("<u2") if max(Tokenizer.from_file(vocabulary).get_vocab().values()) < 1 << 16 else ID_TYPE
+
+
+def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_type: np.dtype = ID_TYPE) -> DataFrame:
+    """For every row: ``doc_id``, and the ``ids`` of its whole text and then ``end_id``, as bytes of ``id_type``.
 
     No special tokens are added. A null or empty text gives ``end_id`` alone. Only the machine that submits the
     job needs the ``vocabulary`` file.
@@ -52,7 +57,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         encoder = _worker_encoder(definition.value)
         for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
             ids, sizes = encoder.encode(chunk["text"])
-            ended = arrays.binary_array(np.insert(ids, np.cumsum(sizes), end_id), sizes + 1)
+            ended = arrays.binary_array(np.insert(ids.astype(id_type), np.cumsum(sizes), end_id), sizes + 1)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended})
 
     return docs.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id bigint, ids binary")
