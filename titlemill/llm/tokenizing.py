@@ -22,14 +22,16 @@ CACHE_BYTES = 32 << 20
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 10 << 20
 _CALL_BYTES = 64 << 10
 _WORD_THEN_PUNCTUATION = r"([A-Za-z])([!-&*,.:;?])"
 # Latin-1 has no combining marks, and special tokens need a bracket, so such words can be lower-cased early.
 _PLAIN_WORD = r"^[!-;=-Z^-ÿ]*$"
+_SMALL_LETTERS = "".join(letter for letter in map(chr, [*range(97, 123), *range(223, 256)]) if letter.isalpha())
 _TRIAL_TEXTS = [
     " The CAT's  hat,\tit's 1,024.5%!\nDon't\r\nstop: e.g. A&B; x*y? \"Quoted\" US$ a#b c% ",
     "Éa É. J̌ ΣΟΦΟΣ 日本語。 a b <|endoftext|> <|ENDOFTEXT|> [SEP] 🙂!",
+    _SMALL_LETTERS,
     "",
 ]
 
@@ -76,6 +78,7 @@ class TextEncoder:
         trial = pa.array(_TRIAL_TEXTS)
         self._tokenizer = _load(definition)
         expected = self._encode_whole(trial)
+        self._spelling = {ord(letter): self._as_the_model_spells(letter) for letter in _SMALL_LETTERS}
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self.by_word = all(map(np.array_equal, self._encode_by_word(trial), expected))
         if not self.by_word:
@@ -105,12 +108,27 @@ class TextEncoder:
         places = np.full(len(words), -1)
         asked = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        learnt = [self._learn(new[start:end]) for start, end in arrays.chunk_bounds(new, _CALL_BYTES // 16)]
+        missing = np.flatnonzero(places < 0)
+        is_bare = np.asarray(pc.match_substring_regex(words.take(missing), f"^[{_SMALL_LETTERS}]+$"))
+        places[np.append(missing[is_bare], missing[~is_bare])] = len(self._known) + np.arange(len(missing))
+        learnt = []
+        for learn, chosen in ((self._learn_bare, is_bare), (self._learn, ~is_bare)):
+            new = words.take(missing[chosen])
+            learnt += [learn(new[start:end]) for start, end in arrays.chunk_bounds(new, _CALL_BYTES // 16)]
         self._known = pa.concat_tables([self._known, *learnt]).combine_chunks()
         return self._known["ids"].take(places).combine_chunks()
 
+    def _learn_bare(self, words: pa.Array) -> pa.Table:
+        """Words of small letters need no normalising or splitting, and go straight to the tokenizer's model."""
+        spelt, merge = "\n".join(words.to_pylist()).translate(self._spelling), self._tokenizer.model.tokenize
+        ids = _flattened([[token.id for token in merge(word)] for word in spelt.split("\n")])
+        return pa.table({"word": words, "ids": arrays.binary_array(*ids)})
+
+    def _as_the_model_spells(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
     def _learn(self, words: pa.Array) -> pa.Table:
         """Encode many words in one call, with an added token for the line break to tell them apart."""
         ids, _ = self._ask(["\n".join(words.to_pylist()) + "\n"])
@@ -119,8 +137,11 @@ class TextEncoder:
         return pa.table({"word": words, "ids": arrays.binary_array(ids[~is_break], sizes)})
 
     def _ask(self, texts: Sequence[str]) -> Ragged:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array([len(ids) for ids in encoded], np.int64)
+        return _flattened([text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+def _flattened(encoded: Sequence[Sequence[int]]) -> Ragged:
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
 
 def _load(definition: str) -> Tokenizer:
