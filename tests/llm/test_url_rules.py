@@ -29,7 +29,8 @@ def brute_force(rows, least, confidence):
         for size in range(1, len(own := tokens(url)) + 1):
             covered.update(combinations(own, size))
             right.update((chosen, verdict) for chosen in combinations(own, size))
-    good = {rule: n / covered[rule[0]] for rule, n in right.items() if n >= least and n / covered[rule[0]] >= confidence}
+    frequent = {rule: n / covered[rule[0]] for rule, n in right.items() if n >= least}
+    good = {rule: own for rule, own in frequent.items() if own >= confidence}
     for (chosen, verdict), own in good.items():
         if all(own > good.get((fewer, verdict), 0) for fewer in combinations(chosen, len(chosen) - 1)):
             yield own, right[chosen, verdict], verdict, list(chosen)

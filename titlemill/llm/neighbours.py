@@ -27,6 +27,8 @@ from titlemill.operators.frames import union_all
 from titlemill.runtime.session import small_frame
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
+_PAIR = np.dtype([("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
+_NO_PAIRS = np.empty(0, _PAIR)
 _BEAM = 16
 _QUERY_BLOCK = 4096
 _ROUNDING = 1e-12
@@ -36,7 +38,7 @@ _ROUNDING = 1e-12
 class IndexPlan:
     """Centroids are fitted on a sample of about ``sample_values`` numbers, and the search is tuned on ``trials`` rows.
 
-    There are as many lists as the square root of the rows, up to ``max_lists``, in shards of about ``shard_size``.
+    Lists number four times the square root of the rows, up to ``max_lists``, in shards of about ``shard_size``.
     A vector goes to at most ``replicas`` lists, whose centroids are within ``boundary`` times its nearest distance.
     """
 
@@ -68,7 +70,7 @@ class Router:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has ``list``, ``shard``, ``vec_id`` and the ``unit`` vector as bytes. An empty index has no router."""
+    """``postings`` has ``list``, ``shard``, ``vec_id`` and the ``unit`` vector as bytes. No rows, no ``router``."""
 
     postings: DataFrame
     router: Router | None
@@ -82,7 +84,7 @@ class VectorIndex:
         if not rows:
             return cls(points.selectExpr("0L AS list", "0L AS shard", "*"), None, dimensions)
         sample = _matrix(_collect_sample(points, max(1, plan.sample_values // dimensions), rows, seed=0))
-        graph = CentroidGraph.of(balanced_centroids(sample, min(math.isqrt(rows), plan.max_lists)))
+        graph = CentroidGraph.of(balanced_centroids(sample, min(4 * math.isqrt(rows), plan.max_lists)))
         posted = stash(_with_lists(points, _Poster(graph, plan)))
 
         entries = posted.select("vec_id", "unit", F.posexplode("lists").alias("choice", "list"))
@@ -115,7 +117,7 @@ class VectorIndex:
         asking = tiled(probes.join(tiles, "list"), "pmod(xxhash64(vec_id), blocks)")
         stored = tiled(postings.join(tiles, ["list", "shard"]), "explode(sequence(0L, blocks - 1))")
         together = asking.groupBy("list", "shard", "block").cogroup(stored.groupBy("list", "shard", "block"))
-        return _ranked(together.applyInArrow(lambda left, right: pa.table(_nearest(left, right, k)), _PAIRS), k)
+        return _ranked(together.applyInArrow(lambda left, right: _as_table(_nearest(left, right, k)), _PAIRS), k)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -210,35 +212,52 @@ def _tune(router: Router, posted: DataFrame, trials: pa.Table, k: int, target: f
         needed = sorted(ratios[row_of[query], lists].min() for query, _, lists in wanted)
         if math.isfinite(ratio := needed[math.ceil(target * len(needed)) - 1]):
             return replace(router, beam=beam, ratio=ratio + _ROUNDING)
-        beam *= 2
+        beam += beam // 3
 
 
 def _scan(points: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """The exact nearest of all ``points`` for one bounded block of queries."""
     shared = points.sparkSession.sparkContext.broadcast(queries)
-    return _ranked(points.mapInArrow(lambda batches: (_nearest(shared.value, rows, k) for rows in batches), _PAIRS), k)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _NO_PAIRS
+        for rows in batches:
+            best = _best_pairs(np.concatenate((best, _nearest(shared.value, rows, k))), k)
+        yield from _as_table(best).to_batches()
 
-def _nearest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
+    return _ranked(points.mapInArrow(scan, _PAIRS), k)
+
+
+def _nearest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> np.ndarray:
     """Each query's ``k`` nearest candidates.
 
     A matrix product may round equal vectors differently. It only shortlists, and the scores are then worked out
     pair by pair, so that copies tie exactly wherever they are stored.
     """
+    if not len(queries) or not len(candidates):
+        return _NO_PAIRS
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    found = [(query_ids[:0], ids[:0], np.empty(0))]
-    if len(queries) and len(candidates):
-        asked, offered = _matrix(queries), _matrix(candidates)
-        keep = min(k + len(ids) - len(np.unique(ids)), len(ids))
-        for rows in blocks(np.arange(len(asked)), len(ids)):
-            rough = np.where(query_ids[rows, None] == ids, -np.inf, asked[rows] @ offered.T)
-            cut = np.partition(rough, -keep, axis=1)[:, [-keep]]
-            left, right = np.nonzero(rough > cut - _ROUNDING)
-            pairs = blocks(np.column_stack((rows[left], right)), asked.shape[1])
-            scores = np.concatenate([(asked[pair[:, 0]] * offered[pair[:, 1]]).sum(axis=1) for pair in pairs])
-            best = np.lexsort((ids[right], -scores, left))[arrays.ranges(0, np.bincount(left)) < keep]
-            found.append((query_ids[rows[left[best]]], ids[right[best]], scores[best]))
-    return pa.record_batch([np.concatenate(part) for part in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+    asked, offered, found = _matrix(queries), _matrix(candidates), []
+    keep = min(k + len(ids) - len(np.unique(ids)), len(ids))
+    for rows in blocks(np.arange(len(asked)), len(ids)):
+        rough = np.where(query_ids[rows, None] == ids, -np.inf, asked[rows] @ offered.T)
+        shortlist = np.argwhere(rough > np.partition(rough, -keep, axis=1)[:, [-keep]] - _ROUNDING)
+        for left, right in (part.T for part in blocks(shortlist, asked.shape[1])):
+            scores = (asked[rows[left]] * offered[right]).sum(axis=1)
+            found.append(_best_pairs(np.rec.fromarrays((query_ids[rows[left]], ids[right], scores), _PAIR), k))
+    return np.concatenate(found)
+
+
+def _best_pairs(pairs: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best pairs with distinct ids."""
+    pairs = pairs[np.lexsort((-pairs["score"], pairs["vec_id"], pairs["query_id"]))]
+    pairs = pairs[arrays.run_starts(pairs["query_id"], pairs["vec_id"])]
+    pairs = pairs[np.lexsort((-pairs["score"], pairs["query_id"]))]
+    return pairs[np.arange(len(pairs)) - pairs["query_id"].searchsorted(pairs["query_id"]) < k]
+
+
+def _as_table(pairs: np.ndarray) -> pa.Table:
+    return pa.table({name: np.ascontiguousarray(pairs[name]) for name in _PAIR.names})
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
