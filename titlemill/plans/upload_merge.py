@@ -35,8 +35,8 @@ def apply_uploads(spark: SparkSession, source: str, output: str | None = None) -
 
     A title is ``inserted``, ``updated``, ``unchanged``, ``rejected``, or ``repeated`` within its file. A link is
     ``inserted``, ``ignored`` if stored already, or an ``orphan``. Either may be ``unreadable``. Unreadable, rejected
-    and orphan records go to their table's quarantine. An empty warehouse is first loaded from the exports in
-    ``source``, if it has any.
+    and orphan records go to their table's quarantine. A warehouse whose links were never loaded is first loaded
+    from the exports in ``source``, if it has any.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, output_folder(spark, output))
     uploads, log = exports[UPLOAD_FEED], warehouse[UPLOAD_LOG]
