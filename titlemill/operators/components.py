@@ -23,22 +23,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     In each pass, every task merges what its own share of the edges connects, each node follows one of the
     merged groups it belongs to, and the edges are redrawn between those groups. The choice is a hash, so
     even a long chain shrinks by a constant factor, and edges are shared out by hash, so a hub does not
-    load any one task. The passes end when no edge is left.
+    load any one task. The last pass is the one whose edges are few enough for a single task.
     """
     steps: list[DataFrame] = []
     for pass_no in count():
         edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         remaining = edges.count()
-        if remaining == 0:
+        if remaining <= edges_per_task:
+            labels = materialize(_roots_within_tasks(edges.coalesce(1)).toDF("node", "component"))
             break
         roots = _roots_within_tasks(edges.repartition(math.ceil(remaining / edges_per_task), "a", "b"))
         leader = F.expr(f"min_by(root, xxhash64(root, {pass_no})) AS component")
         steps.append(materialize(roots.groupBy("node").agg(leader)))
         edges = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
 
-    if not steps:
-        return edges.toDF("node", "component")
-    labels = steps.pop()
     for step in reversed(steps):
         labels = materialize(_follow(step, "component", labels))
     return labels
