@@ -51,6 +51,14 @@ EXPECTED = {
     "report_by_cast_size": [(1, "<5", 2, 7.0, 54.0)],
     "report_top_studios": [(1, "North", 2), (2, "South", 1)],
     "popularity_by_year": [(1, 2001, 1, math.log(10)), (2, 2002, 2, 2.5 * math.log(10))],
+    "genre_scorecard": [
+        ("Action", 1, 1, 8.0, math.log(10), 9.0, 1 / 3),
+        ("Drama", 2, 2, 7.0, 1.5 * math.log(10), 54.0, 2 / 3),
+    ],
+    "company_scorecard": [
+        (10, "North", 2, 2, 1, 2001, 2002, 7.0, 1.5 * math.log(10), 2),
+        (11, "South", 1, 1, 0, 2002, 2002, 6.0, 2 * math.log(10), 2),
+    ],
     "voice_actor_scorecard": [
         (30, "Aoi", 2, 1, 2, 1, 7.0, 1.5 * math.log(10)),
         (31, "Bo", 2, 1, 1, 1, 7.0, 1.5 * math.log(10)),
