@@ -9,19 +9,21 @@ some drawn by frequency (Mnih and Teh 2012).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 
 from titlemill.llm import arrays
 
-_BATCH = 1024
-_SCORED_CELLS = 1 << 17
+_GROUP = 16
+_GROUPS_PER_STEP = 64
+_SCORED_CELLS = 1 << 16
+_SAFE_EXPONENT = 90
 _NOISE_CLASSES = 8
 _NOISE_SYMBOLS = 2
-_NOISE_TABLE = 4096
 _LEARNING_RATE = 0.15
 _MATRIX_LEARNING_RATE = 0.01
 
@@ -31,7 +33,8 @@ class LogBilinear:
     """Symbols are numbered so that each class is a range of them, between two ``class_bounds``.
 
     ``parameters`` has a row for each symbol as context, each symbol as outcome, each class, and each row of the
-    context matrices. The last column holds the outcomes' biases, on top of their log ``frequencies``.
+    context matrices. The last column holds the outcomes' biases, on top of their log ``frequencies``, and
+    is zero in the other rows.
     """
 
     frequencies: np.ndarray
@@ -46,8 +49,9 @@ class LogBilinear:
         classes = (reached / np.sqrt(counts).sum() * np.sqrt(len(counts)) / 2).astype(int)
         bounds = np.append(np.flatnonzero(arrays.run_starts(classes)), len(counts))
         vectors = np.random.default_rng(0).normal(0, 0.1, (2 * len(counts) + len(bounds) - 1, dimensions))
-        rows = np.vstack((vectors, np.tile(np.eye(dimensions) / np.sqrt(context), (context, 1))))
-        return cls(counts / counts.sum(), bounds, context, np.pad(rows, ((0, 0), (0, 1))).astype(np.float32))
+        matrix = np.eye(dimensions + 1, dimensions) / np.sqrt(context)
+        rows = np.pad(np.vstack((vectors, *[matrix] * context)), ((0, 0), (0, 1)))
+        return cls(counts / counts.sum(), bounds, context, rows.astype(np.float32))
 
     def with_parameters(self, parameters: np.ndarray) -> LogBilinear:
         return replace(self, parameters=parameters.astype(np.float32).reshape(self.parameters.shape))
@@ -68,93 +72,118 @@ class LogBilinear:
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after its row of ``histories``, latest first."""
         projected, symbol_rows, class_rows = self._scoring_tables
-        classes, result = self.class_of[symbols].astype(np.uint16), np.empty(len(symbols))
+        classes, result = self.class_of.astype(np.uint16).take(symbols), np.empty(len(symbols))
         order = np.argsort(classes, kind="stable")
-        for number, (start, end) in enumerate(pairwise(arrays.offsets_of(np.bincount(classes)))):
-            first, last = self.class_bounds[number : number + 2]
+        before, symbols = histories.take(order, axis=0).T, symbols.take(order)
+        for number, (start, end) in enumerate(pairwise(arrays.offsets_of(np.bincount(classes)).tolist())):
+            first, last = self.class_bounds[number : number + 2].tolist()
             step = max(1, _SCORED_CELLS // max(last - first, len(class_rows)))
-            for batch in np.split(order[start:end], range(step, end - start, step)):
-                before = histories.take(batch, axis=0).T
-                predicted = sum(table.take(column, axis=0) for table, column in zip(projected, before, strict=True)).T
-                of_class = _log_softmax(class_rows @ predicted, number)
-                result[batch] = of_class + _log_softmax(symbol_rows[first:last] @ predicted, symbols[batch] - first)
-        return result
+            for batch in (slice(at, min(at + step, end)) for at in range(start, end, step)):
+                predicted = reduce(np.add, map(partial(np.take, axis=0), projected, before[:, batch])).T
+                of_symbol = _log2_softmax(symbol_rows[first:last] @ predicted, symbols[batch] - first)
+                result[order[batch]] = of_symbol + _log2_softmax(class_rows @ predicted, number)
+        return result * math.log(2)
 
     @cached_property
     def _scoring_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context vectors after each matrix, adding up to 1 in the last column, and outcomes with whole biases."""
+        """Context vectors after each matrix, adding up to 1 in the last column, and whole outcomes in base 2."""
         inputs, symbol_rows, class_rows, matrices = (table.copy() for table in self.tables())
-        projected = inputs[:, :-1] @ matrices.reshape(self.context, -1, matrices.shape[1])
+        projected = inputs @ matrices.reshape(self.context, -1, matrices.shape[1])
         projected[0, :, -1] = 1
         symbol_rows[:, -1] += np.log(self.frequencies)
         class_rows[:, -1] += np.log(self.class_frequencies)
-        return projected, symbol_rows, class_rows
+        return projected, symbol_rows / math.log(2), class_rows / math.log(2)
 
 
 class NoiseContrastiveTrainer:
     """Improves its own copy of a model by AdaGrad, with one step size per row of parameters.
 
     The noise is the frequencies that the biases start from, so they cancel out of the odds of "true, not noise".
+    A small *group* of examples of one class shares its noise (Zoph et al. 2016), which makes that a matrix product.
     """
 
     def __init__(self, model: LogBilinear, seed: list[int]):
         self.model = model.with_parameters(model.parameters)
         self._random = np.random.default_rng(seed)
         self._squares = np.full(len(model.parameters), 0.1, np.float32)
-        within = (np.arange(_NOISE_TABLE) + 0.5) / _NOISE_TABLE
-        shares = np.cumsum(model.class_frequencies)[:, None] - np.outer(model.class_frequencies, within)
-        self._noise_symbols = np.cumsum(model.frequencies)[:-1].searchsorted(shares).astype(np.int32)
-        self._noise_classes = np.cumsum(model.class_frequencies)[:-1].searchsorted(within)
+        self._matrices = self.model.tables()[-1]
+        # A group's rivals are its true class, the noise classes and the noise symbols.
+        noise = np.float32([_NOISE_CLASSES, _NOISE_SYMBOLS])
+        self._log_noise = np.log(noise).repeat([1 + _NOISE_CLASSES, _NOISE_SYMBOLS])
+        # Scattered additions cost the same per element whatever its size, so two columns go as one complex number.
+        self._elements = self.model.parameters.view(np.float32 if model.parameters.shape[1] % 2 else np.complex64)
+        self._columns = np.tile(np.arange(self._elements.shape[1]), _GROUPS_PER_STEP * _GROUP * model.context)
 
     def learn(self, histories: np.ndarray, symbols: np.ndarray) -> None:
-        """One pass over the examples, in random order."""
-        order = self._random.permutation(len(symbols))
-        for batch in np.split(order, range(_BATCH, len(order), _BATCH)):
-            self._step(histories.take(batch, axis=0), symbols[batch])
-
-    def _step(self, histories: np.ndarray, symbols: np.ndarray) -> None:
-        inputs, symbol_rows, class_rows, matrices = self.model.tables()
-        size, classes = len(symbols), self.model.class_of[symbols]
-        seen = inputs.take(histories, axis=0)[..., :-1].reshape(size, -1)
+        """One pass over the examples, in random order. Empty seats in a class's last group get weight 0."""
+        classes, order = self.model.class_of.astype(np.uint16)[symbols], self._random.permutation(len(symbols))
+        sizes = np.bincount(classes)
+        room = -(-sizes // _GROUP) * _GROUP
+        seats = np.full(room.sum(), -1)
+        seats[arrays.ranges(arrays.offsets_of(room)[:-1], sizes)] = order[np.argsort(classes[order], kind="stable")]
+        seats = seats.reshape(-1, _GROUP)[self._random.permutation(len(seats) // _GROUP)]
+        rivals, weights = self._draw_rivals(classes[seats[:, 0]].astype(np.intp)), (seats >= 0).astype(np.float32)
+        columns = histories.take(seats, axis=0), symbols[seats] + len(self.model.frequencies), rivals, weights
+        for start in range(0, len(seats), _GROUPS_PER_STEP):
+            self._step(*(column[start : start + _GROUPS_PER_STEP] for column in columns))
+
+    def _draw_rivals(self, classes: np.ndarray) -> np.ndarray:
+        """For groups of these classes, the rows of their rivals."""
+        symbols, shares = len(self.model.frequencies), self.model.class_frequencies
+        reached, draws = np.cumsum(shares), self._random.random((len(classes), _NOISE_CLASSES + _NOISE_SYMBOLS))
+        within = reached[classes, None] - shares[classes, None] * draws[:, _NOISE_CLASSES:]
+        noise_classes = reached[:-1].searchsorted(draws[:, :_NOISE_CLASSES])
+        noise_symbols = np.cumsum(self.model.frequencies)[:-1].searchsorted(within)
+        return np.column_stack((2 * symbols + classes, 2 * symbols + noise_classes, symbols + noise_symbols))
+
+    def _step(self, histories: np.ndarray, own: np.ndarray, rivals: np.ndarray, weights: np.ndarray) -> None:
+        parameters, matrices = self.model.parameters, self._matrices
+        seen = parameters.take(histories, axis=0).reshape(own.size, -1)
         predicted = seen @ matrices
         predicted[:, -1] = 1
+        grouped = predicted.reshape(*own.shape, -1)
+        own_rows, rival_rows = parameters.take(own.ravel(), axis=0), parameters.take(rivals, axis=0)
+
+        own_errors = _chance_of_noise(_products(own_rows, predicted) - math.log(_NOISE_SYMBOLS)) * weights.ravel()
+        errors = _chance_of_noise(rival_rows @ grouped.swapaxes(1, 2) - self._log_noise[:, None])
+        errors[:, 1:] -= 1
+        errors *= weights[:, None]
+        pull = (errors.swapaxes(1, 2) @ rival_rows).reshape(own.size, -1) + _scaled(own_rows, own_errors)
+        pull[:, -1] = 0
 
-        noise = self._noise_symbols[classes, self._random.integers(_NOISE_TABLE, size=(_NOISE_SYMBOLS, size))]
-        rivals = np.vstack((symbols, noise))
-        rival_rows = symbol_rows.take(rivals, axis=0)
-        symbol_errors = _contrast(np.einsum("kbd,bd->kb", rival_rows, predicted))
+        self._move(own, _scaled(predicted, own_errors))
+        self._move(rivals, errors @ grouped)
+        self._move(histories, pull @ matrices.T)
+        gradients, squares = seen.T @ pull, self._squares[-len(matrices) :]
+        squares += _products(gradients, gradients)
+        matrices += _scaled(gradients, _MATRIX_LEARNING_RATE / np.sqrt(squares))
 
-        noise = self._noise_classes[self._random.integers(_NOISE_TABLE, size=(_NOISE_CLASSES, size))]
-        cells = np.vstack((classes, noise)) + np.arange(size) * len(class_rows)
-        class_errors = np.zeros((size, len(class_rows)), np.float32)
-        np.add.at(class_errors.ravel(), cells.ravel(), _contrast((predicted @ class_rows.T).take(cells)).ravel())
+    def _move(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Move ``rows``, which may repeat, along their gradients."""
+        rows, gradients, width = rows.ravel().astype(np.intp), gradients.reshape(rows.size, -1), self._elements.shape[1]
+        np.add.at(self._squares, rows, _products(gradients, gradients))
+        steps = _scaled(gradients, _LEARNING_RATE / np.sqrt(self._squares.take(rows)))
+        places = (rows * width).repeat(width)
+        places += self._columns[: len(places)]
+        np.add.at(self._elements.ravel(), places, steps.ravel().view(self._elements.dtype))
 
-        pull = np.einsum("kb,kbd->bd", symbol_errors, rival_rows) + class_errors @ class_rows
-        pull[:, -1] = 0
-        self._nudge(histories.ravel(), (pull @ matrices.T).reshape(histories.size, -1))
-        self._nudge(len(inputs) + rivals.ravel(), (symbol_errors[..., None] * predicted).reshape(rivals.size, -1))
-        dense = np.arange(2 * len(inputs), len(self._squares))
-        self._nudge(dense[: len(class_rows)], class_errors.T @ predicted)
-        self._nudge(dense[len(class_rows) :], seen.T @ pull, _MATRIX_LEARNING_RATE)
-
-    def _nudge(self, rows: np.ndarray, gradients: np.ndarray, rate: float = _LEARNING_RATE) -> None:
-        """Move the leading columns of ``rows``, which may repeat, along their gradients."""
-        parameters = self.model.parameters
-        np.add.at(self._squares, rows, np.einsum("nd,nd->n", gradients, gradients))
-        gradients *= (rate / np.sqrt(self._squares[rows]))[:, None]
-        cells = rows[:, None] * np.int64(parameters.shape[1]) + np.arange(gradients.shape[1])
-        np.add.at(parameters.ravel(), cells.ravel(), gradients.ravel())
-
-
-def _contrast(scores: np.ndarray) -> np.ndarray:
-    """The slope of the log-likelihood of "the first row is true and the others are noise" in each score."""
-    errors = -0.5 - 0.5 * np.tanh((scores - np.float32(np.log(len(scores) - 1))) / 2)
-    errors[0] += 1
-    return errors
-
-
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column, the log-probability of its ``chosen`` row. Uses up ``scores``."""
-    scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(scores.shape[1])]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+def _products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("nd,nd->n", vectors, others)
+
+
+def _scaled(vectors: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("nd,n->nd", vectors, factors)
+
+
+def _chance_of_noise(odds: np.ndarray) -> np.ndarray:
+    return 0.5 - 0.5 * np.tanh(0.5 * odds)
+
+
+def _log2_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each column of base-2 scores, the log-probability of its ``chosen`` row. Uses up ``scores``."""
+    own = scores.take(chosen * scores.shape[1] + np.arange(scores.shape[1]))
+    if scores.max() > _SAFE_EXPONENT or own.min() < -_SAFE_EXPONENT:
+        highest = scores.max(axis=0)
+        scores, own = scores - highest, own - highest
+    return own - np.log2(np.ones(len(scores), np.float32) @ np.exp2(scores, out=scores))
