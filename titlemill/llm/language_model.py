@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.llm import arrays
-from titlemill.llm.corpus import doc_id, prepare_workers, stash, stashed, whole_text
+from titlemill.llm.corpus import doc_id, prepare_workers, shuffle_partitions, stash, stashed, whole_text
 from titlemill.llm.grouping import PARCELS, summand, total
 from titlemill.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from titlemill.operators.joins import lookup_join
@@ -34,6 +34,7 @@ PSEUDO_COUNT = 0.1
 _ENDINGS = 251
 _COUNTED_BYTES = 8 << 20
 _TOKENS_PER_TRAINER = 250_000
+_HASHED_WORDS = 1_000_000
 _PARTIAL = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<string>"
 
 
@@ -151,7 +152,10 @@ def _score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     partial = docs.select(doc_id(), whole_text()).mapInArrow(score, _PARTIAL)
     partial = stash(partial.withColumn("row_no", F.monotonically_increasing_id()))
-    found = lookup_join(partial.select("row_no", F.explode("rare").alias("word")), model.rare_counts, "word")
+    # Where a partition's words fit in memory, hashing them spares sorting all their occurrences.
+    fits = model.distinct_tokens <= _HASHED_WORDS * shuffle_partitions(docs.sparkSession)
+    counts = model.rare_counts.hint("shuffle_hash") if fits else model.rare_counts
+    found = lookup_join(partial.select("row_no", F.explode("rare").alias("word")), counts, "word")
     gain = F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)).alias("gain")
     return partial.join(found.groupBy("row_no").agg(gain, F.count("*").alias("found")), "row_no", "left").selectExpr(
         "doc_id",
@@ -205,7 +209,8 @@ def _vocabulary(frequent: pa.Table, ending_counts: np.ndarray, ends: int, archit
     unlisted = ending_counts - np.bincount(frequent["ending"].to_numpy()[: len(listed)], listed, _ENDINGS)
     smoothed = np.concatenate((listed, np.maximum(unlisted, 0) + PSEUDO_COUNT, [ends + PSEUDO_COUNT])).round(1)
     order = np.argsort(-smoothed, kind="stable")
-    return Vocabulary(frequent["word"].combine_chunks(), counts, ends, order.argsort().astype(np.int32), smoothed[order])
+    symbol_of = order.argsort().astype(np.int32)
+    return Vocabulary(frequent["word"].combine_chunks(), counts, ends, symbol_of, smoothed[order])
 
 
 def _train(texts: DataFrame, vocabulary: Vocabulary, architecture: Architecture, tokens: int) -> LogBilinear:
