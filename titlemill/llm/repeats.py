@@ -78,7 +78,12 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     prepare_workers(docs.sparkSession)
-    return wrapped(docs).join(_find_spans(docs.select(*row_key(), whole_text()), window), KEY, "left")
+    return _attach(wrapped(docs), _find_spans(docs.select(*row_key(), whole_text()), window), "left")
+
+
+def _attach(texts: DataFrame, positions: DataFrame, how: str) -> DataFrame:
+    """Lists of positions grow with the corpus, and compress too well for Spark to judge a broadcast by their files."""
+    return texts.join(positions.hint("merge"), KEY, how)
 
 
 @stashed
@@ -86,7 +91,7 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
     hits = _find_hits(texts, window)
     extensions = (hits.agg(F.sum(F.size("hits"))).first()[0] or 0) * (window // 2 + 1)
     search = _Search(window, _bucket_count(texts, extensions))
-    extended = texts.join(hits, KEY).mapInArrow(search.extend, PARCELS)
+    extended = _attach(texts, hits, "inner").mapInArrow(search.extend, PARCELS)
     confirmed = extended.groupBy("bucket").applyInArrow(lambda rows: search.confirm(rows), PARCELS)
     spans = "key bigint, variant int, spans array<struct<start: int, end: int>>"
     return confirmed.groupBy("bucket").applyInArrow(lambda rows: search.chain(rows), spans)
