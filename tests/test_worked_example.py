@@ -8,6 +8,7 @@ import pytest
 
 from tests.catalogue import entity, title, write_parquet
 from tests.support import assert_same_rows, selected_jobs, start_jobs
+from titlemill.plans.reports import report_best_studios
 
 
 def links(columns: str, *rows) -> list[dict]:
@@ -86,3 +87,23 @@ def results(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, job):
     assert_same_rows(results[job].result().rows, EXPECTED[job])
+
+
+def test_best_studios_need_ten_scored_credits_and_merge_namesakes(spark, tmp_path):
+    scores = dict.fromkeys(range(1, 6), 9.0) | dict.fromkeys(range(6, 11), 6.0) | {11: None}
+    credited = {
+        (20, "West", "Studio"): range(1, 11),
+        (21, "East", "STUDIO"): range(1, 12),
+        (22, "North", "Studio"): range(1, 6),
+        (23, "nórth", "Studio"): range(1, 6),
+        (24, "One short", "Studio"): range(2, 12),
+        (25, "Backer", "Producer"): range(1, 11),
+    }
+    credits = [(anime_id, company, role) for (company, _, role), titles in credited.items() for anime_id in titles]
+    feeds = {
+        "anime": [title(anime_id, score=score) for anime_id, score in scores.items()],
+        "entities": [entity(company, "studio", name) for company, name, _ in credited],
+        "anime_companies": links("anime_id company_id role", *credits),
+    }
+    report = report_best_studios(spark, write_parquet(feeds, tmp_path))
+    assert sorted(map(tuple, report.collect())) == [(1, "North", 10, 9.0), (2, "East", 10, 7.5), (3, "West", 10, 7.5)]
