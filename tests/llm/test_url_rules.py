@@ -6,7 +6,7 @@ from itertools import combinations
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_same_rows
 from titlemill.llm.jobs import SITE_RULES
-from titlemill.llm.url_rules import Pruning, judge_urls, mine_rules
+from titlemill.llm.url_rules import judge_urls, mine_rules
 from titlemill.runtime.session import small_frame
 
 
@@ -80,6 +80,31 @@ def test_rules_and_verdicts_are_those_of_trying_every_combination(cluster_like):
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     deep = "http://deep.test/" + "/".join(f"part{number}" for number in range(60))
     rows = [(f"{deep}/{n}", "block") for n in range(30)] + [(f"http://flat.test/{n}", "allow") for n in range(30)]
-    mined = mine_rules(examples(spark, rows), Pruning(tokens_per_example=6))
+    mined = mine_rules(examples(spark, rows))
+    assert mined.where("verdict = 'block'").count() == 61
     judged = judge_urls(pages(spark, [(1, f"{deep}/new"), (2, "http://flat.test/new")]), (), mined, default="block")
     assert_same_rows(judged.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
+
+
+def test_long_urls_give_the_rules_of_trying_every_combination(cluster_like):
+    # Made-up URLs with 13 or more frequent tokens. On the shop, colour and shape decide together and not alone.
+    draw, rows = random.Random(1), []
+    for number in range(80):
+        colour, shape = ["red", "blue"][number % 2], ["round-ish", "square"][number // 2 % 2]
+        url = f"http://shop.test/a/b/c/d/e/f/g/h/{colour}/{shape}/{number}?{draw.choice(['x', 'y', 'x&y'])}"
+        rows.append((url, "block" if number % 4 in (0, 3) or number == 1 else "allow"))
+    rows += [(f"http://shop.test/{'/'.join('abcdefgh'[: 4 + n % 5])}/n{n}?x", "allow") for n in range(60)]
+    rows += [(f"http://spam.invalid/s{n}", "block") for n in range(60)]
+    mined, expected = mine_rules(examples(cluster_like, rows)), list(brute_force(rows, 10, 0.9))
+    assert ("block", ["path:red", "path:round"]) in [rule[2:] for rule in expected]
+    covered = Counter(token for url, _ in rows for token in tokens(url))
+    anchored = [(*rule, min(rule[3], key=covered.get)) for rule in expected]
+    assert_same_rows(mined.select("confidence", "support", "verdict", "tokens", "anchor"), anchored)
+
+
+def test_long_urls_count_against_a_rule(spark):
+    # Made-up URLs: "promo" is in 100 short blocked ones and in 300 long allowed ones.
+    deep = "http://news.test/" + "/".join(f"part{number}" for number in range(12))
+    rows = [(f"http://s{n}/promo", "block") for n in range(100)] + [(f"{deep}/promo/{n}", "allow") for n in range(300)]
+    judged = judge_urls(pages(spark, [(1, "http://other/promo")]), (), mine_rules(examples(spark, rows)))
+    assert_same_rows(judged.select("verdict", "mined_rule"), [("allow", None)])

@@ -1,8 +1,10 @@
 """URL filtering by a short list of site rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that often come with a verdict. Rules with too little support or
-confidence are pruned, and so are those that a simpler rule makes redundant. The rest are put in an inverted index
-under their rarest token, so a URL is only checked against rules that it has a chance to fit.
+Pattern growth finds the combinations of URL tokens that often come with a verdict. As in FP-growth, a combination
+is extended from its conditional pattern base, but all those of one length grow together, so that the ones that can
+only lead to redundant rules are left early. Rules with too little support or confidence are pruned, and so are those
+that a simpler rule makes redundant. The rest are put in an inverted index under their rarest token, so a URL is only
+checked against rules that it has a chance to fit.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.llm.corpus import broadcast_if_small, stash, stashed
+from titlemill.operators.frames import union_all
 from titlemill.operators.joins import lookup_join
 from titlemill.runtime.session import small_frame
 
@@ -41,14 +43,12 @@ class SiteRule(NamedTuple):
 class Pruning:
     """A rule must be right for ``min_support`` of all examples and ``min_examples``, and ``min_confidence`` of its own.
 
-    A frequent URL with n tokens has 2^n frequent combinations. So an example offers only the ``tokens_per_example``
-    of its frequent tokens that say most about the verdict. Matching uses all tokens of a URL.
+    It must also be more confident than the same rule with any one token fewer.
     """
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.9
-    tokens_per_example: int = 10
 
 
 def judge_urls(
@@ -76,28 +76,23 @@ def judge_urls(
 def mine_rules(examples: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Rules from all rows of ``url`` and ``verdict``: ``tokens``, ``verdict``, ``support`` and ``confidence``.
 
-    ``anchor`` is the rule's rarest token. A repeated example counts once, and one with a null or without a token is
-    ignored. Without examples there are no rules.
+    Every token of every URL counts, so the rules are those of trying all combinations. ``anchor`` is the rule's rarest
+    token. A repeated example counts once, and one with a null or without a token is ignored. Without examples there
+    are no rules.
     """
     usable = examples.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     baskets = usable.select("verdict", url_tokens().alias("tokens")).where("size(tokens) > 0")
     baskets = stash(baskets.withColumn("example", F.monotonically_increasing_id()))
-    total, blocked = baskets.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+    total = baskets.count()
     least = max(pruning.min_examples, pruning.min_support * total, 1)
     if total < least:
         return small_frame(examples.sparkSession, [], _RULES)
 
-    transactions = stash(_transactions(baskets, least, blocked / total, pruning.tokens_per_example))
-    growth = FPGrowth(itemsCol="items", minSupport=min((least - 1e-6) / max(transactions.count(), 1), 1.0))
-    itemsets = growth.fit(transactions).freqItemsets
-    verdicts = F.lit([ALLOW, BLOCK])
-    tokens, verdict = F.sort_array(F.array_except("items", verdicts)), F.get(F.array_intersect("items", verdicts), 0)
-    counts = stash(itemsets.select(tokens.alias("tokens"), verdict.alias("verdict"), "freq"))
-
-    covered = counts.where("verdict IS NULL").selectExpr("tokens", "freq AS covered")
-    rules = counts.where("verdict IS NOT NULL").join(covered, "tokens")
-    rules = rules.selectExpr("tokens", "verdict", "freq AS support", "freq / covered AS confidence")
-    return _anchored(_without_redundant(rules.where(F.col("confidence") >= pruning.min_confidence)), covered)
+    occurrences = baskets.select("example", "verdict", F.explode("tokens").alias("token"))
+    members = broadcast_if_small(stash(_items(occurrences, least)))
+    levels = _grow_rules(stash(_pattern_base(occurrences, members)), least)
+    rules = union_all(levels).where(F.col("confidence") >= pruning.min_confidence).where("confidence > to_beat")
+    return _spelled_out(rules, members, len(levels))
 
 
 def url_host() -> Column:
@@ -127,30 +122,71 @@ def _longest_fit(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _transactions(baskets: DataFrame, least: float, block_rate: float, size: int) -> DataFrame:
-    """``items`` per example: its verdict, and its ``size`` frequent tokens whose block rate stands out the most."""
-    occurrences = baskets.select("example", "verdict", F.explode("tokens").alias("token"))
-    surprise = F.abs(F.count_if(F.col("verdict") == BLOCK) - block_rate * F.count("*")) / F.sqrt(F.count("*"))
-    tokens = occurrences.groupBy("token").agg(F.count("*").alias("examples"), surprise.alias("surprise"))
-    frequent = broadcast_if_small(stash(tokens.where(F.col("examples") >= least)))
-    ranked = F.expr("sort_array(collect_list(struct(surprise, token)), false).token AS ranked")
-    offered = lookup_join(occurrences, frequent, "token").groupBy("example", "verdict").agg(ranked)
-    return offered.selectExpr(f"array_append(slice(ranked, 1, {size}), verdict) AS items")
-
-
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    """Drop a rule if it is no more confident than the same rule with one token fewer."""
-    shortened = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS simpler")
-    simpler = rules.selectExpr("tokens AS simpler", "verdict", "confidence AS to_beat")
-    redundant = shortened.join(simpler, ["simpler", "verdict"]).where("confidence <= to_beat")
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
-
-
-def _anchored(rules: DataFrame, covered: DataFrame) -> DataFrame:
-    singles = covered.where("size(tokens) = 1").selectExpr("get(tokens, 0) AS token", "covered")
-    rated = rules.withColumn("token", F.explode("tokens")).join(singles, "token")
-    anchors = rated.groupBy(*rules.columns).agg(F.expr("min(struct(covered, token)).token AS anchor"))
-    return anchors.select("anchor", *rules.columns)
+def _items(occurrences: DataFrame, least: float) -> DataFrame:
+    """Each frequent ``token`` with the examples it has ``covered``, and its ``item``, a number that rises with those.
+
+    Tokens that always occur together, by a 128-bit fingerprint of their examples, are one item. Any of them can stand
+    for another in a rule, and a rule with two of them is redundant.
+    """
+    fingerprint = F.expr("array(bit_xor(xxhash64(1, example)), bit_xor(xxhash64(2, example))) AS fingerprint")
+    tokens = occurrences.groupBy("token").agg(F.count("*").alias("covered"), fingerprint)
+    frequent = tokens.where(F.col("covered") >= least)
+    merged = stash(frequent.groupBy("covered", "fingerprint").agg(F.collect_list("token").alias("tokens")))
+    numbered = merged.orderBy("covered", "fingerprint").withColumn("item", F.monotonically_increasing_id())
+    return numbered.select("item", "covered", F.explode("tokens").alias("token"))
+
+
+def _pattern_base(occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """No ``items`` yet, the ``rest`` that can follow, rarest first, and the ``allowed`` and ``blocked`` examples."""
+    own = F.expr("sort_array(collect_set(item)) AS rest")
+    baskets = lookup_join(occurrences, members, "token").groupBy("example", "verdict").agg(own)
+    counts = f"int(verdict = '{ALLOW}') AS allowed", f"int(verdict = '{BLOCK}') AS blocked"
+    return _summed(baskets.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", *counts), "items", "rest")
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+
+
+def _grow_rules(base: DataFrame, least: float) -> list[DataFrame]:
+    """For each length, the frequent rules without an idle item, and the confidence that each has ``to_beat``."""
+    step = "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "allowed", "blocked"
+    sides = f"stack(2, '{ALLOW}', allowed, blocked, '{BLOCK}', blocked, allowed) AS (verdict, support, wrong)"
+    levels = []
+    while True:
+        longer = base.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(*step)
+        rules = _summed(longer, "items").selectExpr("items", sides).where(F.col("support") >= least)
+        rules = rules.selectExpr("*", "support / (support + wrong) AS confidence")
+        levels.append(stash(_without_idle(rules, levels[-1]) if levels else rules.selectExpr("*", "0D AS to_beat")))
+        impure = levels[-1].where("wrong > 0").select("items")
+        if impure.isEmpty():
+            return levels
+        growing = longer.where("size(rest) > 0").join(broadcast_if_small(impure), "items", "left_semi")
+        base = stash(_summed(growing, "items", "rest"))
+
+
+def _without_idle(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules in which every item rules out a counter-example that the other items let through.
+
+    An item that rules out none cannot raise the confidence, neither of this rule nor of any longer one that holds
+    it. So all of those are redundant, which spares most of the 2^n combinations of a long URL.
+    """
+    shortened = rules.selectExpr("*", "explode(transform(items, item -> array_remove(items, item))) AS simpler")
+    simpler = shorter.selectExpr("items AS simpler", "verdict", "wrong AS let_through", "confidence AS to_beat")
+    narrowed = shortened.join(simpler, ["simpler", "verdict"]).where("wrong < let_through")
+    rated = narrowed.groupBy(*rules.columns).agg(F.count("*").alias("useful"), F.max("to_beat").alias("to_beat"))
+    return rated.where("useful = size(items)").drop("useful")
+
+
+def _spelled_out(rules: DataFrame, members: DataFrame, longest: int) -> DataFrame:
+    """A rule for every choice of one token per item, under its ``anchor``."""
+    choices = members.selectExpr("item", "struct(covered, token) AS choice")
+    rules = rules.selectExpr("*", "array() AS chosen")
+    for place in range(longest):
+        rules = lookup_join(rules.withColumn("item", F.get("items", place)), choices, "item", "left")
+        rules = rules.withColumn("chosen", F.concat("chosen", F.array("choice"))).drop("choice")
+    tokens = "array_min(chosen).token AS anchor", "sort_array(array_compact(chosen).token) AS tokens"
+    return rules.selectExpr(*tokens, "verdict", "support", "confidence")
 
 
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
