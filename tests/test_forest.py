@@ -90,6 +90,22 @@ def test_trees_that_span_many_tasks_are_as_good(points, monkeypatch):
     assert figures() == (pytest.approx(error, rel=0.05), pytest.approx(importances, abs=0.03))
 
 
+def test_rare_rows_beside_a_heap_are_predicted_from_all_their_neighbours(spark, monkeypatch):
+    """No kind is common enough for a trunk to split it off, and together they overfill a cell."""
+    kinds, names = [0] * 1000 + [*range(1, 13)] * 20, [f"is_{kind}" for kind in range(1, 13)]
+    labelled = [(number, kind, float(kind or number % 2 - 0.5)) for number, kind in enumerate(kinds)]
+    rows = small_frame(spark, labelled, "id int, kind int, y double")
+    rows = rows.selectExpr("*", *(f"int(kind = {kind}) AS {name}" for kind, name in enumerate(names, 1)))
+    importances = Forest(rows, "id", names, "y", ForestSettings(trees=48)).importances()
+
+    monkeypatch.setattr(forest, "CELL_VALUES", 12 * 210)
+    trees = Forest(rows, "id", names, "y", ForestSettings(trees=48))
+    predicted = rows_of(trees.predict(rows.where("id BETWEEN 999 AND 1011")).select("kind", "prediction"))
+    assert dict(predicted) == pytest.approx({kind: kind for kind in range(13)}, abs=0.01)
+    assert trees.importances() == pytest.approx(importances, abs=0.02)
+    assert trees._in_cells(trees._points).groupBy("grove", "leaf").count().where("count > 210").isEmpty()
+
+
 def test_predictions_depend_on_the_seed_but_not_on_partitions(points):
     def predictions(partitions, settings):
         rows = points.where("id < 600").repartition(partitions)

@@ -3,6 +3,9 @@
 MLlib keeps every node in one process, which rules out deep trees. Here it only grows the *trunks*: the first levels,
 which cut the rows into cells that a task can hold. Each *grove* of trees shares a trunk. Tasks then grow each cell's
 part of those trees to full depth, and score the rows of that cell as they go, so no tree is ever stored or collected.
+
+Where a trunk leaves too many rows together, heaps of equal features are merged into weighted rows, and *forks* split
+the rest by feature again. So a cell always holds all training rows of its region.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ CELL_VALUES = 2_000_000
 _GROVES = 8
 _MLLIB_MAX_DEPTH = 30
 _TRUNK_THRESHOLDS = 128
+_LEAF = ["grove", "leaf"]
 _GROWN = "row_no bigint, total double, tree int, gains array<double>"
 
 
@@ -86,6 +90,9 @@ class Forest:
             gains[tree, feature] = gain
         for grove, gain in self._trunk_gains().items():
             gains[grove :: self._groves] += gain
+        for forks in self._forks:
+            for grove, feature, gain in forks.groupBy("grove", "feature").sum("gain").collect():
+                gains[grove :: self._groves, feature] += gain
         totals = gains.sum(axis=1, keepdims=True)
         shares = (gains / np.where(totals > 0, totals, 1)).sum(axis=0)
         return dict(zip(self._features, (shares / (shares.sum() or 1)).tolist()))
@@ -125,29 +132,101 @@ class Forest:
         shares = [trunk.featureImportances.toArray() for trunk in self._trunks.trees]
         return {grove: gain * shares[grove] for grove, gain in self._leaves.groupBy("grove").agg(between).collect()}
 
+    @cached_property
+    def _scale(self) -> tuple[str, str]:
+        """SQL for the range of the labels, and for ``y`` as a share of that range."""
+        span = sql_double(self._high - self._low or 1.0)
+        return span, f"((y - {sql_double(self._low)}) / {span})"
+
+    @cached_property
+    def _points(self) -> DataFrame:
+        """The examples as rows that stand for ``n`` each. A heap is one, with its mean ``y`` and its ``spread``."""
+        single = self._examples.selectExpr("*", "1L AS n", "0D AS spread")
+        if not self._trunks:
+            return single
+        span, share = self._scale
+        mean, square = (f"double({_exact_sum(term)}) / count(*)" for term in (share, f"pow({share}, 2)"))
+        merged = self._examples.groupBy("x").agg(
+            F.min("row_no").alias("row_no"),
+            F.count("*").alias("n"),
+            F.expr(f"{span} * sqrt(greatest({square} - pow({mean}, 2), 0)) AS spread"),
+            F.expr(f"{sql_double(self._low)} + {span} * {mean} AS y"),
+        )
+        heaps = materialize(merged.where(F.col("n") > self._cell_rows // 4))
+        return union_all([lookup_join(single, heaps.select("x"), "x", "left_anti"), heaps])
+
+    @cached_property
+    def _forks(self) -> list[DataFrame]:
+        """Level by level, the splits of the leaves that are larger than a cell. One without a split stays whole."""
+        levels, rows = [], self._in_leaves(self._points)
+        while self._trunks:
+            crowded = materialize(rows.groupBy(*_LEAF).count().where(F.col("count") > self._cell_rows))
+            if crowded.isEmpty():
+                break
+            rows = materialize(lookup_join(rows, crowded, _LEAF, "left_semi"))
+            levels.append(materialize(self._best_forks(rows)))
+            rows = _forked(rows, levels[-1], "inner")
+        return levels
+
+    def _best_forks(self, rows: DataFrame) -> DataFrame:
+        """Each leaf's split of most ``gain`` that leaves a quarter on either side, or else its most even one."""
+        span, share = self._scale
+        values = rows.select(*_LEAF, "n", "y", F.posexplode("x").alias("feature", "value"))
+        sums = F.count("*").alias("held"), F.expr(f"{_exact_sum(f'n * {share}')} AS total"), F.sum("n").alias("size")
+        feature, names = "PARTITION BY grove, leaf, feature", ("held", "total", "size")
+        cuts = values.groupBy(*_LEAF, "feature", "value").agg(*sums)
+        cuts = cuts.selectExpr(
+            "*",
+            f"lead(value) OVER ({feature} ORDER BY value) AS above",
+            *(f"double(sum({name}) OVER ({feature} ORDER BY value)) AS left_{name}" for name in names),
+            *(f"double(sum({name}) OVER ({feature} ORDER BY value DESC) - {name}) AS right_{name}" for name in names),
+        )
+        difference = f"{span} * (left_total / left_size - right_total / right_size)"
+        fork = F.struct(
+            F.expr("least(left_held, right_held, (left_held + right_held) / 4) AS evenness"),
+            F.expr(f"pow({difference}, 2) / (1 / left_size + 1 / right_size) AS gain"),
+            "feature",
+            F.expr("IF(value / 2 + above / 2 < above, value / 2 + above / 2, value) AS threshold"),
+        )
+        allowed = cuts.where(f"least(left_size, right_size) >= {max(self._settings.min_leaf_rows, 1)}")
+        return allowed.groupBy(*_LEAF).agg(F.max(fork).alias("fork")).select(*_LEAF, "fork.*")
+
+    def _in_cells(self, rows: DataFrame) -> DataFrame:
+        """``_in_leaves``, and on through all forks."""
+        return reduce(_forked, self._forks, self._in_leaves(rows))
+
     def _grow(self, *asked: DataFrame) -> DataFrame:
         """Rows of ``_GROWN``: a grove's ``total`` prediction for an asked row, or a tree's ``gains`` in one cell."""
-        rows = self._in_leaves(union_all([self._examples, *asked])).withColumn("part", F.lit(0))
-        if self._trunks:
-            # A leaf that no split can shrink, such as a heap of equal rows, is dealt out over several cells.
-            part = f"pmod(IF(y IS NULL, xxhash64(grove, x), xxhash64(grove, row_no)), ceil(size / {self._cell_rows}))"
-            rows = lookup_join(rows, self._leaves, ["grove", "leaf"]).withColumn("part", F.expr(part))
-        task = F.expr(f"int(pmod(xxhash64(leaf, part), {self._tasks})) * {self._groves} + grove")
+        rows = self._in_cells(union_all([self._points, *asked]))
+        task = F.expr(f"int(pmod(xxhash64(leaf), {self._tasks})) * {self._groves} + grove")
         # Placed explicitly, since Spark would merge these partitions for their few bytes.
         placed = rows.withColumn("task", task).repartitionById(self._tasks * self._groves, "task")
-        cells, settings, groves = placed.groupBy("task", "leaf", "part"), self._settings, self._groves
+        cells, settings, groves = placed.groupBy("task", "leaf"), self._settings, self._groves
         ship_package(rows.sparkSession)
         return materialize(cells.applyInArrow(lambda cell: _grow_cell(cell, settings, groves), _GROWN))
 
 
+def _exact_sum(term: str) -> str:
+    """SQL for a sum that does not depend on the order of the rows."""
+    return f"sum(CAST({term} AS decimal(28, 14)))"
+
+
+def _forked(rows: DataFrame, forks: DataFrame, how: str = "left") -> DataFrame:
+    """``rows``, where those of a ``leaf`` with a fork have moved on to a new leaf for their side of it."""
+    child = "shiftrightunsigned(xxhash64(leaf, x[feature] > threshold), 1)"
+    leaf = F.expr(f"IF(feature IS NULL, bigint(leaf), {child})")
+    return lookup_join(rows, forks, _LEAF, how).withColumn("leaf", leaf).select(*rows.columns)
+
+
 def _grow_cell(cell: pa.Table, settings: ForestSettings, groves: int) -> pa.Table:
     cell = cell.sort_by("row_no")
-    grove, leaf, part = (int(cell[name][0].as_py()) for name in ("grove", "leaf", "part"))
+    grove, leaf = (int(cell[name][0].as_py()) for name in _LEAF)
     x, is_asked = cell["x"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1), cell["y"].is_null().to_numpy()
-    grower = TreeGrower(x[~is_asked].T.copy(), cell["y"].drop_null().to_numpy(), settings.min_leaf_rows)
+    y, counts, spreads = (cell[name].drop_null().to_numpy() for name in ("y", "n", "spread"))
+    grower = TreeGrower(x[~is_asked].T.copy(), y, counts, spreads, settings.min_leaf_rows)
     points, trees, totals, gains = x[is_asked].T, range(grove, settings.trees, groves), 0, []
     for tree in trees:
-        predictions, gain = grower.grow(points, np.random.default_rng([settings.seed % 2**63, tree, leaf, part]))
+        predictions, gain = grower.grow(points, np.random.default_rng([settings.seed % 2**63, tree, leaf]))
         totals += predictions
         gains.append(gain)
     scored = pa.table({"row_no": cell["row_no"].filter(is_asked), "total": totals})

@@ -12,21 +12,24 @@ class TreeGrower:
     """Grows trees on the features ``x[feature, row]`` and labels ``y``, all nodes of a level at once.
 
     Every feature is tried at every node, with a threshold half way between any two neighbouring values.
+
+    A row may stand for a large heap of ``counts`` rows with equal features, whose labels have the mean ``y`` and the
+    standard deviation ``spreads``. The mean of a resample of such a heap is drawn from its normal limit.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, min_leaf_rows: int):
-        self._x, self._y, self._min_leaf_rows = x, y, min_leaf_rows
+    def __init__(self, x: np.ndarray, y: np.ndarray, counts: np.ndarray, spreads: np.ndarray, min_leaf_rows: int):
+        self._x, self._y, self._counts, self._spreads, self._min_leaf_rows = x, y, counts, spreads, min_leaf_rows
         ranked = {feature: np.unique(values, return_inverse=True) for feature, values in enumerate(x)}
         self._ranked = {feature: (values, ranks) for feature, (values, ranks) in ranked.items() if len(values) > 1}
 
     def grow(self, points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Grow a tree on a bootstrap resample. Gives its predictions at ``points``, and each feature's gain."""
-        rows, weights = np.unique(random.integers(len(self._y), size=len(self._y)), return_counts=True)
+        rows, weights, y = self._resample(random)
         nodes, weights = np.zeros(len(rows), np.int64), weights.astype(float)
         asked, asked_nodes = np.arange(points.shape[1]), np.zeros(points.shape[1], np.int64)
         predictions, gains = np.zeros(len(asked)), np.zeros(len(self._x))
         while len(rows):
-            labels, sizes = self._y[rows], np.bincount(nodes, weights)
+            labels, sizes = y[rows], np.bincount(nodes, weights)
             # Measured from one of its own labels, a node of equal labels has no rounding noise to split on.
             origins = np.zeros(len(sizes))
             origins[nodes] = labels
@@ -47,6 +50,15 @@ class TreeGrower:
             asked_nodes = left_child[asked_nodes] + (points[feature[asked_nodes], asked] > threshold[asked_nodes])
         return predictions, gains
 
+    def _resample(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows drawn, how often each was, and the label of every row in this resample."""
+        size = self._counts.sum()
+        if size == len(self._y):
+            return *np.unique(random.integers(size, size=size), return_counts=True), self._y
+        drawn = random.multinomial(size, self._counts / size)
+        rows = np.flatnonzero(drawn)
+        return rows, drawn[rows], random.normal(self._y, self._spreads / np.sqrt(np.maximum(drawn, 1)))
+
     def _best_splits(
         self,
         rows: np.ndarray,
