@@ -69,6 +69,16 @@ def test_word_order_is_learnt(spark, model):
     assert fluent.score > 0.6 * fluent.base_score and jumbled.score < jumbled.base_score
 
 
+def test_every_word_that_reaches_the_least_count_has_its_own_symbol(spark):
+    text = " ".join(f"w{number}" for number in range(17_000))
+    docs = documents(spark, [*enumerate([text] * 5), (5, "seldom")])
+    fitted = LanguageModel.fit(docs, Architecture(broadcast_words=500))
+    assert len(set(fitted.vocabulary.read(pa.array([text])).symbols)) == 17_001
+    assert_same_rows(fitted.rare_counts.select("word", "n"), [("seldom", 1)])
+    blank = LogBilinear.untrained(fitted.vocabulary.symbol_counts, 3, 15)
+    assert (fitted.network.tables()[1] != blank.tables()[1]).any(axis=1)[:17_001].all()
+
+
 def test_training_approaches_the_true_probabilities():
     random_ = np.random.default_rng(0)
     histories = random_.integers(64, size=(300_000, 1))

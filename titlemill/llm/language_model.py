@@ -2,9 +2,10 @@
 
 A text's tokens are its words, split at ASCII white space and with A to Z in lower case, and then one end token.
 
-The network predicts *symbols*: the end, the most frequent words, and a few hundred *endings* that stand for all other
-words by their last two bytes. Such a word's probability is that of its ending, times its share of the ending by exact
-corpus counts. So every word of the corpus keeps a probability of its own, in a table that stays distributed.
+The network predicts *symbols*: the end, every word that occurs often enough to learn from, and a few hundred *endings*
+that stand for the rarer words by their last two bytes. Such a word's probability is that of its ending, times its share
+of the ending by exact corpus counts. So every word of the corpus keeps a probability of its own, in a table that stays
+distributed.
 
 Training sees every token once. In each of a few passes, every task improves the model on its part of a share of the
 documents, and their results are averaged. A task's work depends only on its rows, so a lost one is simply run again.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 
 from titlemill.llm import arrays
 from titlemill.llm.corpus import doc_id, prepare_workers, shuffle_partitions, stash, stashed, whole_text
-from titlemill.llm.grouping import PARCELS, summand, total
 from titlemill.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from titlemill.operators.joins import lookup_join
+from titlemill.runtime.scratch import scratch_scope
 
 PSEUDO_COUNT = 0.1
 
@@ -35,19 +36,22 @@ _ENDINGS = 251
 _COUNTED_BYTES = 8 << 20
 _TOKENS_PER_TRAINER = 250_000
 _HASHED_WORDS = 1_000_000
+_STRETCH_ROWS = 4096
+_CHANGES = "stretch bigint, tokens bigint, moved binary, steps binary"
 _PARTIAL = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<string>"
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The ``shortlist`` most frequent words get a symbol of their own, if they occur ``min_count`` times.
+    """Every word that occurs ``min_count`` times gets a symbol of its own, so the network grows with the corpus.
 
-    The counts of at most ``broadcast_words`` words are broadcast, and all others are looked up by a join.
+    The counts of those words are broadcast, and of rarer ones up to ``broadcast_words`` in all. All others are looked
+    up by a join. For a network of bounded size, ``shortlist`` keeps only so many of the ``broadcast_words``.
     """
 
     context: int = 3
     dimensions: int = 15
-    shortlist: int = 16_000
+    shortlist: int | None = None
     min_count: int = 5
     passes: int = 3
     broadcast_words: int = 250_000
@@ -122,6 +126,8 @@ class LanguageModel:
 
         from_level_up = np.cumsum(np.bincount(levels, words)[::-1])[::-1]
         is_frequent = level >= int((from_level_up > architecture.broadcast_words).sum())
+        if architecture.shortlist is None:
+            is_frequent |= F.col("n") >= architecture.min_count
         frequent = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         ending_counts = np.bincount(ending, tokens + PSEUDO_COUNT * words, _ENDINGS)
         vocabulary = _vocabulary(frequent, ending_counts, texts.count(), architecture)
@@ -236,8 +242,35 @@ def _training_pass(texts: DataFrame, vocabulary: Broadcast, network: LogBilinear
             trainer.learn(histories, symbols)
             seen += len(symbols)
         if seen:
-            yield summand(np.append(trainer.model.parameters, 1) * seen)
-
-    sums = total(texts.mapInArrow(train, PARCELS), network.parameters.size + 1)
-    start.unpersist()
-    return network.with_parameters(sums[:-1] / sums[-1]) if sums[-1] else network
+            yield from _changes(start.value.parameters, trainer.model.parameters, seen)
+
+    width, changes = network.parameters.shape[1], texts.mapInArrow(train, _CHANGES).repartition("stretch")
+    with scratch_scope():
+        means = stash(changes.mapInArrow(lambda batches: _mean_changes(batches, width), "stretch bigint, steps binary"))
+        start.destroy()
+        parameters = network.parameters.copy()
+        for stretch, steps in means.toLocalIterator():
+            parameters[stretch : stretch + _STRETCH_ROWS] += np.frombuffer(steps, np.float32).reshape(-1, width)
+    return replace(network, parameters=parameters)
+
+
+def _changes(before: np.ndarray, after: np.ndarray, tokens: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_CHANGES``. A task meets only part of a large vocabulary, so it sends only the rows that it moved."""
+    for stretch in range(0, len(before), _STRETCH_ROWS):
+        steps = after[stretch : stretch + _STRETCH_ROWS] - before[stretch : stretch + _STRETCH_ROWS]
+        moved = steps.any(axis=1)
+        yield pa.record_batch(
+            {"stretch": [stretch], "tokens": [tokens], "moved": [moved.tobytes()], "steps": [steps[moved].tobytes()]}
+        )
+
+
+def _mean_changes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    sums, weights = {}, {}
+    for batch in batches:
+        for stretch, tokens, moved, steps in zip(*batch.to_pydict().values(), strict=True):
+            if stretch not in sums:
+                sums[stretch], weights[stretch] = np.zeros((len(moved), width)), 0
+            sums[stretch][np.frombuffer(moved, bool)] += tokens * np.frombuffer(steps, np.float32).reshape(-1, width)
+            weights[stretch] += tokens
+    for stretch, steps in sums.items():
+        yield pa.record_batch({"stretch": [stretch], "steps": [np.float32(steps / weights[stretch]).tobytes()]})

@@ -20,6 +20,7 @@ from titlemill.llm import arrays
 
 _GROUP = 16
 _GROUPS_PER_STEP = 64
+_DRAWN_ROWS = 1 << 16
 _SCORED_CELLS = 1 << 16
 _SAFE_EXPONENT = 90
 _NOISE_CLASSES = 8
@@ -48,10 +49,12 @@ class LogBilinear:
         reached = np.cumsum(np.sqrt(counts)) - np.sqrt(counts)
         classes = (reached / np.sqrt(counts).sum() * np.sqrt(len(counts)) / 2).astype(int)
         bounds = np.append(np.flatnonzero(arrays.run_starts(classes)), len(counts))
-        vectors = np.random.default_rng(0).normal(0, 0.1, (2 * len(counts) + len(bounds) - 1, dimensions))
-        matrix = np.eye(dimensions + 1, dimensions) / np.sqrt(context)
-        rows = np.pad(np.vstack((vectors, *[matrix] * context)), ((0, 0), (0, 1)))
-        return cls(counts / counts.sum(), bounds, context, rows.astype(np.float32))
+        vectors, random = 2 * len(counts) + len(bounds) - 1, np.random.default_rng(0)
+        rows = np.zeros((vectors + context * (dimensions + 1), dimensions + 1), np.float32)
+        for block in np.split(rows[:vectors, :-1], range(_DRAWN_ROWS, vectors, _DRAWN_ROWS)):
+            block[:] = random.normal(0, 0.1, block.shape)
+        rows[vectors:, :-1] = np.tile(np.eye(dimensions + 1, dimensions) / np.sqrt(context), (context, 1))
+        return cls(counts / counts.sum(), bounds, context, rows)
 
     def with_parameters(self, parameters: np.ndarray) -> LogBilinear:
         return replace(self, parameters=parameters.astype(np.float32).reshape(self.parameters.shape))
@@ -87,7 +90,8 @@ class LogBilinear:
     @cached_property
     def _scoring_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Context vectors after each matrix, adding up to 1 in the last column, and whole outcomes in base 2."""
-        inputs, symbol_rows, class_rows, matrices = (table.copy() for table in self.tables())
+        inputs, symbol_rows, class_rows, matrices = self.tables()
+        symbol_rows, class_rows = symbol_rows.copy(), class_rows.copy()
         projected = inputs @ matrices.reshape(self.context, -1, matrices.shape[1])
         projected[0, :, -1] = 1
         symbol_rows[:, -1] += np.log(self.frequencies)
