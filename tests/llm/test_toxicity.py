@@ -8,7 +8,7 @@ from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from titlemill.llm.label_model import LabelModel
 from titlemill.llm.toxicity import THRESHOLD, ToxicityModel
-from titlemill.llm.voters import Lexicon, Panel, Pattern
+from titlemill.llm.voters import Lexicon, Panel, Pattern, mine_lexicons
 from titlemill.runtime.session import small_frame
 
 
@@ -51,6 +51,22 @@ def test_unseen_forms_of_mined_insults_are_caught(cluster_like):
     assert_same_rows(model.without_toxic(docs), docs.where("doc_id IS NULL OR doc_id >= 900 OR doc_id % 7 <> 0"))
 
 
+def test_a_rare_insult_is_mined_behind_any_number_of_better_candidates(spark):
+    # Made-up texts: an invented insult in a few toxic ones, which all share 51,000 other words.
+    common = [first + second for first in map(chr, range(0x4E00, 0x4EFF)) for second in map(chr, range(0x5000, 0x50C8))]
+    rows = [(" ".join([*common, str(number), "zorb" * (number < 3)]), True) for number in range(4)]
+    panel = mine_lexicons(small_frame(spark, [*rows, ("kind words", False)], "text string, toxic boolean"))
+    assert len({*common, "zorb", "zorb*"} ^ set(panel.terms)) == 0
+
+
+def test_long_documents_offer_their_rare_insults_to_the_lexicons(spark):
+    # Made-up texts: 80 shared stems outrank an invented insult, the only whole word that repeats.
+    texts = [" ".join(f"s{stem:03}{chr(97 + number)}" for stem in range(80)) for number in range(20)]
+    rows = [(text + " oaf" * (number < 10), True) for number, text in enumerate(texts)] + [("nothing shared", True)]
+    panel = mine_lexicons(small_frame(spark, rows, "text string, toxic boolean").repartition(21))
+    assert {term for lexicon in panel.voters if "words" in lexicon.name for term in lexicon.terms} == {"oaf"}
+
+
 def test_the_general_voters_suffice_without_labels(spark):
     # Abuse made up for this test.
     abuse = ["You idiot, shut up.", "What a pathetic moron!!!", "Worthless scum, you are a joke.", "Stupid loser."]

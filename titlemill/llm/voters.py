@@ -5,6 +5,7 @@ A *term* is a lower-case word, or a stem such as ``vermi*`` that stands for all
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,8 +23,6 @@ STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_GAIN = 2.5
 _CREDIT_LEFT = 0.4
-_CANDIDATE_TERMS = 50_000
-_TERMS_PER_DOCUMENT = 64
 _RESAMPLES = 6
 _RESAMPLED_SHARE = 0.8
 
@@ -122,27 +121,27 @@ def mine_lexicons(examples: DataFrame) -> Panel:
     Candidates are the terms that mostly occur in toxic documents. A lexicon takes, one after the other, the term
     with the most toxic documents less clean ones. A document counts for less with each of its terms already taken,
     so words that merely stand next to an insult are passed over. Each lexicon sees its own share of the documents,
-    and holds either stems or whole words.
+    and holds either stems or whole words. Every candidate counts in every document that has it, and is a feature.
     """
     counted = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ranked = totals.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND toxic > 1.5 * clean").orderBy(
         F.expr("clean - toxic"), -F.length("term"), "term"
     )
-    candidates = ranked.limit(_CANDIDATE_TERMS).toArrow()
+    candidates = ranked.toArrow()
     if not len(candidates):
         return Panel(())
     names, costs = candidates["term"].combine_chunks(), candidates["clean"].to_numpy()
-    owners, terms = _best_terms(examples.where("toxic"), names)
-    is_stem = pc.ends_with(names, "*").to_numpy(zero_copy_only=False)[terms]
+    holders, documents = _holders(examples.where("toxic"), names)
+    is_stem = pc.ends_with(names, "*").to_numpy(zero_copy_only=False)
 
     lexicons = []
     for draw in range(_RESAMPLES):
-        seen = (np.random.default_rng(draw).random(owners.max() + 1) < _RESAMPLED_SHARE)[owners]
-        for kind, usable in (("stems", seen & is_stem), ("words", seen & ~is_stem)):
-            if chosen := _cover(owners[usable], terms[usable], costs * _RESAMPLED_SHARE):
+        seen = np.random.default_rng(draw).random(documents) < _RESAMPLED_SHARE
+        for kind, usable in (("stems", is_stem), ("words", ~is_stem)):
+            if chosen := _cover(np.flatnonzero(usable).tolist(), holders, seen, costs * _RESAMPLED_SHARE):
                 lexicons.append(Lexicon(f"mined_{kind}_{draw}", names.take(chosen).to_pylist()))
-    return Panel(lexicons, names.take(np.unique(terms)).to_pylist())
+    return Panel(lexicons, names.to_pylist())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,25 +152,32 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": names, "toxic": toxic, "clean": clean})
 
 
-def _best_terms(texts: DataFrame, ranked: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and one of its highest ``ranked`` terms. Texts are numbered by hash, whatever their order."""
-    shared = texts.sparkSession.sparkContext.broadcast(ranked)
+def _holders(texts: DataFrame, names: pa.Array) -> tuple[list[np.ndarray], int]:
+    """For each term the texts that have it, and how many have any. Texts are numbered by hash, whatever their order."""
+    shared = texts.sparkSession.sparkContext.broadcast(names)
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
             _, owners, terms = find_terms(chunk["text"], shared.value)
-            best = arrays.ranges(0, np.bincount(owners)) < _TERMS_PER_DOCUMENT
-            yield pa.record_batch({"owner": chunk["owner"].take(owners[best]), "term": terms[best]})
-
-    pairs = texts.selectExpr("text", "xxhash64(text) AS owner").mapInArrow(nominate, "owner long, term long").toArrow()
-    return np.unique(pairs["owner"].to_numpy(), return_inverse=True)[1], pairs["term"].to_numpy()
-
-
-def _cover(owners: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> list[int]:
-    chosen, credit = [], np.ones(len(owners))
-    while (gains := np.bincount(terms, credit, len(costs)) - costs).max() >= _MIN_GAIN:
-        chosen.append(int(gains.argmax()))
-        taken = terms == chosen[-1]
-        credit[np.isin(owners, owners[taken])] *= _CREDIT_LEFT
-        credit[taken] = 0
+            owners, sizes = np.unique(owners, return_counts=True)
+            packed = arrays.binary_array(terms.astype(np.int32), sizes)
+            yield pa.record_batch({"owner": chunk["owner"].take(owners), "terms": packed})
+
+    found = texts.selectExpr("text", "xxhash64(text) AS owner").mapInArrow(nominate, "owner long, terms binary")
+    terms, sizes = arrays.ragged(found.toArrow().sort_by("owner")["terms"], np.int32)
+    owners = np.arange(len(sizes), dtype=np.int32).repeat(sizes)[np.argsort(terms, kind="stable")]
+    return np.split(owners, np.cumsum(np.bincount(terms, minlength=len(names)))[:-1]), len(sizes)
+
+
+def _cover(terms: list[int], holders: list[np.ndarray], seen: np.ndarray, costs: np.ndarray) -> list[int]:
+    """Gains only fall, so a term's gain is worked out again only when its last one would win."""
+    chosen, credit, queue = [], seen.astype(float), [(-np.inf, term) for term in terms]
+    while queue:
+        last, term = heapq.heappop(queue)
+        gain = credit[holders[term]].sum() - costs[term]
+        if gain == -last:
+            chosen.append(term)
+            credit[holders[term]] *= _CREDIT_LEFT
+        elif gain >= _MIN_GAIN:
+            heapq.heappush(queue, (-gain, term))
     return chosen
