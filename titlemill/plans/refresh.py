@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from titlemill.operators.constraints import Field, TableSpec
 from titlemill.operators.dictionary import new_entries
 from titlemill.operators.frames import stack, union_all
-from titlemill.operators.joins import lookup_join, only_known
+from titlemill.operators.joins import lookup_join, only_known, sieve
 from titlemill.operators.merge import classify_changes, first_per_key
 from titlemill.plans import cleaning
 from titlemill.plans.features import FEATURE_INPUTS, FEATURES, features_of_tables
@@ -153,7 +153,7 @@ def _changed_features(warehouse: Warehouse, run: str) -> DataFrame:
     """The feature rows that a run has added or changed, with their ``outcome``."""
     written = union_all(warehouse[spec].written(run).select("anime_id") for spec in FEATURE_INPUTS)
     touched = materialize(written.distinct())
-    *inputs, stored = (
-        only_known(warehouse[spec].read(after=run), touched, "anime_id") for spec in (*FEATURE_INPUTS, FEATURES)
-    )
-    return classify_changes(features_of_tables(*inputs), stored, FEATURES.keys).where("outcome <> 'unchanged'")
+    titles, *links, stored = (sieve(warehouse[spec].read(after=run), touched) for spec in (*FEATURE_INPUTS, FEATURES))
+    # The other tables are joined to the titles, which drops what else the sieve has let through.
+    titles = only_known(titles, touched, "anime_id")
+    return classify_changes(features_of_tables(titles, *links), stored, FEATURES.keys).where("outcome <> 'unchanged'")
