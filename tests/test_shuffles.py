@@ -1,10 +1,13 @@
 """How much the loads and their operators send through shuffles and write."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, final_plan, rows_of
 from titlemill.operators import joins
+from titlemill.plans import schema
+from titlemill.plans.warehouse import Warehouse
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -19,3 +22,9 @@ def test_a_sieve_keeps_every_named_row_and_shuffles_only_its_filter(cluster_like
     assert_same_rows(kept.where("id % 100 = 0"), named)
     assert len(rows_of(kept)) < 1500
     assert shuffles(kept) == 1
+
+
+def test_stored_tables_are_compact(spark, tmp_path):
+    Warehouse(spark, tmp_path)[schema.GENRE_LINKS].append(spark.range(9).selectExpr("id AS anime_id", "1 AS genre_id"))
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")}
+    assert codecs == {"ZSTD"}
