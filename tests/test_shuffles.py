@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, final_plan, rows_of
 from titlemill.operators import joins
+from titlemill.operators.constraints import mark_orphans
 from titlemill.plans import schema
 from titlemill.plans.warehouse import Warehouse
+from titlemill.runtime.session import small_frame
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -28,3 +30,14 @@ def test_stored_tables_are_compact(spark, tmp_path):
     Warehouse(spark, tmp_path)[schema.GENRE_LINKS].append(spark.range(9).selectExpr("id AS anime_id", "1 AS genre_id"))
     codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_links_are_shuffled_for_their_parents_only_if_many_ids_are_unknown(cluster_like, monkeypatch, few):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", 10 if few else 0)
+    listed = [(1, 1, None), (1, 9, None), (1, 9, None), (9, 9, None), (None, 1, None), (9, 1, "earlier")]
+    links = small_frame(cluster_like, listed, "a bigint, b bigint, reason string")
+    parents = {key: cluster_like.range(3).toDF(key) for key in "ab"}
+    marked = mark_orphans(links, parents, named=links)
+    assert_same_rows(marked, mark_orphans(links, parents))
+    assert (shuffles(marked) == 0) == few

@@ -5,6 +5,8 @@ Given raw exports as ``source``, they first load them into a warehouse in ``outp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from titlemill.plans.features import FEATURES, stored_features
 from titlemill.plans.loads import open_warehouse
 from titlemill.plans.schema import TABLES
 from titlemill.plans.warehouse import Warehouse
+from titlemill.runtime.session import concurrently
 
 
 def check_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count each stored table's invalid, repeated and orphaned rows, which Parquet itself cannot rule out."""
     warehouse = open_warehouse(spark, source, output)
-    return stack({spec.name: _integrity(warehouse, spec) for spec in TABLES}, "table_name")
+    counts = concurrently(spark, [partial(_integrity, warehouse, spec) for spec in TABLES])
+    return stack({spec.name: rows for spec, rows in zip(TABLES, counts)}, "table_name")
 
 
 def quarantine_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -53,11 +57,12 @@ def define_views(warehouse: Warehouse) -> None:
 
 
 def _integrity(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    keys = warehouse[spec].read().groupBy(*spec.keys).agg(
+    rows = warehouse[spec].read()
+    keys = rows.groupBy(*spec.keys).agg(
         F.count("*").alias("n"), F.count(first_violation(spec)).alias("invalid"), F.expr(f"string(NULL) AS {REASON}")
     )
-    parents = {parent.keys[0]: warehouse[parent].keys().distinct() for parent in spec.parents}
-    return mark_orphans(keys, parents).selectExpr(
+    parents = {parent.keys[0]: warehouse[parent].keys() for parent in spec.parents}
+    return mark_orphans(keys, parents, named=rows).selectExpr(
         "coalesce(sum(n), 0) AS stored_rows",
         "coalesce(sum(invalid), 0) AS invalid_rows",
         "coalesce(sum(n - 1), 0) AS repeated_rows",
