@@ -41,3 +41,15 @@ def test_links_are_shuffled_for_their_parents_only_if_many_ids_are_unknown(clust
     marked = mark_orphans(links, parents, named=links)
     assert_same_rows(marked, mark_orphans(links, parents))
     assert (shuffles(marked) == 0) == few
+
+
+@pytest.mark.parametrize("words", [1, joins.BROADCAST_IDS])
+def test_sieved_inserts_still_give_way_to_stored_rows(cluster_like, tmp_path, monkeypatch, words):
+    def links(first, end, role):
+        return cluster_like.range(first, end).selectExpr("id AS anime_id", "id % 7 AS character_id", f"'{role}' role")
+
+    monkeypatch.setattr(joins, "BROADCAST_IDS", words)
+    table, batch = Warehouse(cluster_like, tmp_path)[schema.APPEARANCES], links(290, 310, "new")
+    table.insert_new(links(0, 300, "old"))
+    table.insert_new(batch, named=batch.select("anime_id"))
+    assert_same_rows(table.read(), links(0, 300, "old").union(links(300, 310, "new")))
