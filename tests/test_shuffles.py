@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tests.support import assert_same_rows, final_plan, rows_of
 from titlemill.operators import joins
 from titlemill.operators.constraints import mark_orphans
+from titlemill.operators.merge import first_and_count
 from titlemill.plans import schema
 from titlemill.plans.warehouse import Warehouse
 from titlemill.runtime.session import small_frame
@@ -53,3 +54,11 @@ def test_sieved_inserts_still_give_way_to_stored_rows(cluster_like, tmp_path, mo
     table.insert_new(links(0, 300, "old"))
     table.insert_new(batch, named=batch.select("anime_id"))
     assert_same_rows(table.read(), links(0, 300, "old").union(links(300, 310, "new")))
+
+
+def test_first_rows_carry_their_order_only_once(cluster_like):
+    listed = [(1, "x", "B", 2), (1, "x", None, 1), (1, "x", "C", None), (1, None, "D", 4), (2, "x", "E", None)]
+    rows = small_frame(cluster_like, listed, "id int, kind string, value string, line int")
+    firsts = first_and_count(rows, ["id", "kind"], "line", "copies")
+    assert set(rows_of(firsts)) == {(1, "x", None, 1, 3), (1, None, "D", 4, 1), (2, "x", None, None, 1)}
+    assert "min_by" not in final_plan(firsts)
