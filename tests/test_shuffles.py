@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, final_plan, rows_of
-from titlemill.operators import joins
+from titlemill.operators import joins, rollup
 from titlemill.operators.constraints import mark_orphans
 from titlemill.operators.merge import first_and_count
 from titlemill.plans import schema
@@ -62,3 +62,11 @@ def test_first_rows_carry_their_order_only_once(cluster_like):
     firsts = first_and_count(rows, ["id", "kind"], "line", "copies")
     assert set(rows_of(firsts)) == {(1, "x", None, 1, 3), (1, None, "D", 4, 1), (2, "x", None, None, 1)}
     assert "min_by" not in final_plan(firsts)
+
+
+def test_distinct_values_are_dealt_out_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "TASK_VALUES", 10)
+    rows = spark.range(600).selectExpr("id % 2 AS kind", "id % 10 AS a", "IF(id % 2 = 0, id, NULL) AS b")
+    counted = rollup.count_distinct_each(rows, ["kind"], {"of_a": "a", "of_b": "b"}, 600)
+    assert_same_rows(counted, [(0, 5, 300), (1, 5, 0)])
+    assert f", {max(120, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in final_plan(counted)

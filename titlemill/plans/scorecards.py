@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.text import fold
 from titlemill.operators.components import connected_components
-from titlemill.operators.joins import lookup_join, only_named
+from titlemill.operators.joins import lookup_join, only_named, side_sizes
 from titlemill.operators.pairs import frequent_pairs
 from titlemill.operators.quantiles import Distribution
 from titlemill.operators.ranking import top_k
+from titlemill.operators.rollup import count_distinct_each
 from titlemill.plans.catalog import Catalog, open_catalog
 from titlemill.plans.cleaning import credit_voices
 from titlemill.plans.measures import avg_log_members, avg_score
@@ -140,10 +141,10 @@ def dub_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
     credited = only_named(castings, appearances, "character_id")
     spellings = credited.groupBy("language_key").agg(F.min("language").alias("language"))
-    voiced = credit_voices(appearances.where("year IS NOT NULL"), castings, stored=True)
-    dubs = voiced.groupBy("year", "language_key").agg(
-        F.count_distinct("anime_id").alias("titles"), F.count_distinct("person_id").alias("people")
-    )
+    dated = appearances.where("year IS NOT NULL")
+    voiced = credit_voices(dated, castings, stored=True)
+    size = side_sizes(dated, castings, "character_id").selectExpr("coalesce(sum(lefts * rights), 0)").first()[0]
+    dubs = count_distinct_each(voiced, ["year", "language_key"], {"titles": "anime_id", "people": "person_id"}, size)
     releases = years.groupBy("year").agg(F.count("*").alias("released"))
     return lookup_join(dubs.join(spellings, "language_key"), releases, "year").selectExpr(
         "year", "language", "titles", "people", "titles / released AS title_share"
