@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tests.support import assert_same_rows, final_plan, rows_of
 from titlemill.operators import joins, rollup
 from titlemill.operators.constraints import mark_orphans
-from titlemill.operators.merge import first_and_count
+from titlemill.operators.merge import first_and_count, first_per_key, last_new_version, pick_among_repeats
 from titlemill.plans import schema
 from titlemill.plans.warehouse import Warehouse
 from titlemill.runtime.session import small_frame
@@ -70,3 +70,16 @@ def test_distinct_values_are_dealt_out_to_more_tasks_as_they_grow(spark, monkeyp
     counted = rollup.count_distinct_each(rows, ["kind"], {"of_a": "a", "of_b": "b"}, 600)
     assert_same_rows(counted, [(0, 5, 300), (1, 5, 0)])
     assert f", {max(120, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in final_plan(counted)
+
+
+@pytest.mark.parametrize("choose", [first_per_key, last_new_version])
+def test_only_repeated_keys_compete(cluster_like, choose):
+    def pick(rows):
+        competing.extend(rows_of(rows))
+        return choose(rows, ["id"], "line")
+
+    repeats = [(1, "A", 1), (1, "B", 2), (1, "A", 3), (None, "C", 4), (None, "D", 5), (2, "E", None)]
+    competing, lone = [], [(n, "F", n) for n in range(6, 50)]
+    rows = small_frame(cluster_like, repeats + lone, "id int, value string, line int")
+    assert_same_rows(pick_among_repeats(rows, ["id"], "line", pick), choose(rows, ["id"], "line"))
+    assert_same_rows(competing, repeats)
