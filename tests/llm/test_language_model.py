@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,3 +87,37 @@ def test_training_approaches_the_true_probabilities():
     trainer = NoiseContrastiveTrainer(LogBilinear.untrained(np.ones(64), 1, 8), [0])
     trainer.learn(histories, symbols)
     assert trainer.model.log_probabilities(histories, symbols).mean() == pytest.approx(-math.log(16), abs=0.05)
+
+
+def test_scoring_makes_no_whole_copy_of_a_large_network():
+    network = LogBilinear.untrained(np.ones(200_000), 3, 15)
+    symbols = np.random.default_rng(0).integers(200_000, size=(1000, 4))
+    tracemalloc.start()
+    try:
+        network.log_probabilities(symbols[:, 1:], symbols[:, 0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 0.75 * network.parameters.nbytes
+
+
+def test_a_trainer_holds_only_the_rows_that_it_meets():
+    network = LogBilinear.untrained(np.ones(50_000), 3, 15)
+    before, symbols = network.parameters.copy(), np.random.default_rng(0).integers(100, size=(1000, 4))
+    trainer = NoiseContrastiveTrainer(network, [0])
+    for part in np.split(symbols, 2):
+        trainer.learn(part[:, 1:], part[:, 0])
+    is_held, steps = trainer.changes(slice(None))
+    moved = trainer.model.parameters - before
+    assert 200 <= is_held.sum() < 1000
+    assert np.array_equal(moved[is_held], steps) and steps.any() and not moved[~is_held].any()
+    assert np.array_equal(network.parameters, before)
+
+
+@pytest.mark.parametrize("bias", [-500, 500])
+def test_a_huge_bias_on_all_outcomes_changes_no_probability(bias):
+    plain, shifted = (LogBilinear.untrained(np.ones(400), 1, 15) for _ in range(2))
+    for outcomes in shifted.tables()[1:3]:
+        outcomes[:, -1] += bias
+    examples = np.zeros((400, 1), int), np.arange(400)
+    assert shifted.log_probabilities(*examples) == pytest.approx(plain.log_probabilities(*examples), abs=1e-3)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +158,7 @@ def _score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     partial = docs.select(doc_id(), whole_text()).mapInArrow(score, _PARTIAL)
     partial = stash(partial.withColumn("row_no", F.monotonically_increasing_id()))
+    shared.destroy()
     # Where a partition's words fit in memory, hashing them spares sorting all their occurrences.
     fits = model.distinct_tokens <= _HASHED_WORDS * shuffle_partitions(docs.sparkSession)
     counts = model.rare_counts.hint("shuffle_hash") if fits else model.rare_counts
@@ -226,41 +227,38 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, architecture: Architecture,
     trainers = max(1, math.ceil(tokens / architecture.passes / _TOKENS_PER_TRAINER))
     for number in range(architecture.passes):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(architecture.passes)) == number)
-        network = _training_pass(share.select("text").coalesce(trainers), shared, network, number)
+        _training_pass(share.select("text").coalesce(trainers), shared, network, number)
     shared.unpersist()
     return network
 
 
-def _training_pass(texts: DataFrame, vocabulary: Broadcast, network: LogBilinear, number: int) -> LogBilinear:
-    """The average of what each task makes of ``network``, weighted by its tokens."""
+def _training_pass(texts: DataFrame, vocabulary: Broadcast, network: LogBilinear, number: int) -> None:
+    """Move ``network``, in place, to the average of what each task makes of it, weighted by its tokens."""
     start = texts.sparkSession.sparkContext.broadcast(network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, seen = NoiseContrastiveTrainer(start.value, [number, TaskContext.get().partitionId()]), 0
         for chunk in arrays.text_chunks(batches):
-            histories, symbols = vocabulary.value.read(chunk["text"]).examples(trainer.model.context)
+            histories, symbols = vocabulary.value.read(chunk["text"]).examples(start.value.context)
             trainer.learn(histories, symbols)
             seen += len(symbols)
         if seen:
-            yield from _changes(start.value.parameters, trainer.model.parameters, seen)
+            yield from _changes(trainer, len(start.value.parameters), seen)
 
     width, changes = network.parameters.shape[1], texts.mapInArrow(train, _CHANGES).repartition("stretch")
     with scratch_scope():
         means = stash(changes.mapInArrow(lambda batches: _mean_changes(batches, width), "stretch bigint, steps binary"))
         start.destroy()
-        parameters = network.parameters.copy()
         for stretch, steps in means.toLocalIterator():
-            parameters[stretch : stretch + _STRETCH_ROWS] += np.frombuffer(steps, np.float32).reshape(-1, width)
-    return replace(network, parameters=parameters)
+            network.parameters[stretch : stretch + _STRETCH_ROWS] += np.frombuffer(steps, np.float32).reshape(-1, width)
 
 
-def _changes(before: np.ndarray, after: np.ndarray, tokens: int) -> Iterator[pa.RecordBatch]:
+def _changes(trainer: NoiseContrastiveTrainer, rows: int, tokens: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``_CHANGES``. A task meets only part of a large vocabulary, so it sends only the rows that it moved."""
-    for stretch in range(0, len(before), _STRETCH_ROWS):
-        steps = after[stretch : stretch + _STRETCH_ROWS] - before[stretch : stretch + _STRETCH_ROWS]
-        moved = steps.any(axis=1)
+    for stretch in range(0, rows, _STRETCH_ROWS):
+        moved, steps = trainer.changes(slice(stretch, stretch + _STRETCH_ROWS))
         yield pa.record_batch(
-            {"stretch": [stretch], "tokens": [tokens], "moved": [moved.tobytes()], "steps": [steps[moved].tobytes()]}
+            {"stretch": [stretch], "tokens": [tokens], "moved": [moved.tobytes()], "steps": [steps.tobytes()]}
         )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,7 @@ from titlemill.llm import arrays
 _GROUP = 16
 _GROUPS_PER_STEP = 64
 _DRAWN_ROWS = 1 << 16
+_PREDICTED_ROWS = 1 << 12
 _SCORED_CELLS = 1 << 16
 _SAFE_EXPONENT = 90
 _NOISE_CLASSES = 8
@@ -56,9 +57,6 @@ class LogBilinear:
         rows[vectors:, :-1] = np.tile(np.eye(dimensions + 1, dimensions) / np.sqrt(context), (context, 1))
         return cls(counts / counts.sum(), bounds, context, rows)
 
-    def with_parameters(self, parameters: np.ndarray) -> LogBilinear:
-        return replace(self, parameters=parameters.astype(np.float32).reshape(self.parameters.shape))
-
     @cached_property
     def class_of(self) -> np.ndarray:
         return arrays.owners_of(np.diff(self.class_bounds))
@@ -74,74 +72,101 @@ class LogBilinear:
 
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after its row of ``histories``, latest first."""
-        projected, symbol_rows, class_rows = self._scoring_tables
-        classes, result = self.class_of.astype(np.uint16).take(symbols), np.empty(len(symbols))
+        symbol_rows, class_rows = self._outcome_rows
+        inputs, _, _, matrices = self.tables()
+        matrices = np.split(matrices, self.context)
+        classes, result = self.class_of.take(symbols).astype(np.uint16), np.empty(len(symbols))
         order = np.argsort(classes, kind="stable")
-        before, symbols = histories.take(order, axis=0).T, symbols.take(order)
         for number, (start, end) in enumerate(pairwise(arrays.offsets_of(np.bincount(classes)).tolist())):
             first, last = self.class_bounds[number : number + 2].tolist()
-            step = max(1, _SCORED_CELLS // max(last - first, len(class_rows)))
-            for batch in (slice(at, min(at + step, end)) for at in range(start, end, step)):
-                predicted = reduce(np.add, map(partial(np.take, axis=0), projected, before[:, batch])).T
-                of_symbol = _log2_softmax(symbol_rows[first:last] @ predicted, symbols[batch] - first)
-                result[order[batch]] = of_symbol + _log2_softmax(class_rows @ predicted, number)
+            for batch in (order[at : min(at + _PREDICTED_ROWS, end)] for at in range(start, end, _PREDICTED_ROWS)):
+                seen = inputs.take(histories.take(batch, axis=0).T, axis=0)
+                predicted = reduce(np.add, map(np.matmul, seen, matrices))
+                predicted[:, -1] = 1
+                of_symbol = _log2_softmax(symbol_rows[first:last], predicted, symbols.take(batch) - first)
+                result[batch] = of_symbol + _log2_softmax(class_rows, predicted, np.full(len(batch), number))
         return result * math.log(2)
 
     @cached_property
-    def _scoring_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context vectors after each matrix, adding up to 1 in the last column, and whole outcomes in base 2."""
-        inputs, symbol_rows, class_rows, matrices = self.tables()
-        symbol_rows, class_rows = symbol_rows.copy(), class_rows.copy()
-        projected = inputs @ matrices.reshape(self.context, -1, matrices.shape[1])
-        projected[0, :, -1] = 1
-        symbol_rows[:, -1] += np.log(self.frequencies)
-        class_rows[:, -1] += np.log(self.class_frequencies)
-        return projected, symbol_rows / math.log(2), class_rows / math.log(2)
+    def _outcome_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The outcomes of symbols and of classes, in base 2 and with their log frequencies added to the biases."""
+        symbol_rows, class_rows = (rows.copy() for rows in self.tables()[1:3])
+        for rows, frequencies in ((symbol_rows, self.frequencies), (class_rows, self.class_frequencies)):
+            rows[:, -1] += np.log(frequencies)
+            rows /= math.log(2)
+        return symbol_rows, class_rows
 
 
 class NoiseContrastiveTrainer:
-    """Improves its own copy of a model by AdaGrad, with one step size per row of parameters.
+    """Improves on a model by AdaGrad, with one step size per row of parameters. It copies only the rows it meets.
 
     The noise is the frequencies that the biases start from, so they cancel out of the odds of "true, not noise".
     A small *group* of examples of one class shares its noise (Zoph et al. 2016), which makes that a matrix product.
     """
 
     def __init__(self, model: LogBilinear, seed: list[int]):
-        self.model = model.with_parameters(model.parameters)
-        self._random = np.random.default_rng(seed)
+        self._start, self._random = model, np.random.default_rng(seed)
+        # Filled from the front, so the part that stays unused takes no memory.
+        self._rows, self._held = np.empty(model.parameters.shape, np.float32), 0
+        self._places = np.full(len(model.parameters), -1, np.int32)
         self._squares = np.full(len(model.parameters), 0.1, np.float32)
-        self._matrices = self.model.tables()[-1]
+        self._hold(np.arange(-len(model.tables()[-1]), 0))
+        self._matrices = self._rows[: self._held]
         # A group's rivals are its true class, the noise classes and the noise symbols.
         noise = np.float32([_NOISE_CLASSES, _NOISE_SYMBOLS])
         self._log_noise = np.log(noise).repeat([1 + _NOISE_CLASSES, _NOISE_SYMBOLS])
         # Scattered additions cost the same per element whatever its size, so two columns go as one complex number.
-        self._elements = self.model.parameters.view(np.float32 if model.parameters.shape[1] % 2 else np.complex64)
+        self._elements = self._rows.view(np.float32 if model.parameters.shape[1] % 2 else np.complex64)
         self._columns = np.tile(np.arange(self._elements.shape[1]), _GROUPS_PER_STEP * _GROUP * model.context)
 
+    @property
+    def model(self) -> LogBilinear:
+        """The whole model as it stands now."""
+        parameters, is_held = self._start.parameters.copy(), self._places >= 0
+        parameters[is_held] = self._rows[self._places[is_held]]
+        return replace(self._start, parameters=parameters)
+
+    def changes(self, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these rows of parameters training has met, and how far it has moved each of those."""
+        places = self._places[rows]
+        met = np.flatnonzero(is_held := places >= 0)
+        return is_held, self._rows.take(places.take(met), axis=0) - self._start.parameters[rows].take(met, axis=0)
+
     def learn(self, histories: np.ndarray, symbols: np.ndarray) -> None:
         """One pass over the examples, in random order. Empty seats in a class's last group get weight 0."""
-        classes, order = self.model.class_of.astype(np.uint16)[symbols], self._random.permutation(len(symbols))
+        classes, order = self._start.class_of.take(symbols).astype(np.uint16), self._random.permutation(len(symbols))
         sizes = np.bincount(classes)
         room = -(-sizes // _GROUP) * _GROUP
         seats = np.full(room.sum(), -1)
         seats[arrays.ranges(arrays.offsets_of(room)[:-1], sizes)] = order[np.argsort(classes[order], kind="stable")]
         seats = seats.reshape(-1, _GROUP)[self._random.permutation(len(seats) // _GROUP)]
         rivals, weights = self._draw_rivals(classes[seats[:, 0]].astype(np.intp)), (seats >= 0).astype(np.float32)
-        columns = histories.take(seats, axis=0), symbols[seats] + len(self.model.frequencies), rivals, weights
+        rows = histories.take(seats, axis=0), symbols[seats] + len(self._start.frequencies), rivals
+        columns = *map(self._hold, rows), weights
         for start in range(0, len(seats), _GROUPS_PER_STEP):
             self._step(*(column[start : start + _GROUPS_PER_STEP] for column in columns))
 
+    def _hold(self, rows: np.ndarray) -> np.ndarray:
+        """The places of the trainer's own copies of these rows of parameters, which are made if need be."""
+        is_named = np.zeros(len(self._places), bool)
+        is_named[rows] = True
+        new = np.flatnonzero(is_named & (self._places < 0))
+        first, self._held = self._held, self._held + len(new)
+        self._places[new] = np.arange(first, self._held)
+        self._rows[first : self._held] = self._start.parameters.take(new, axis=0)
+        return self._places.take(rows)
+
     def _draw_rivals(self, classes: np.ndarray) -> np.ndarray:
         """For groups of these classes, the rows of their rivals."""
-        symbols, shares = len(self.model.frequencies), self.model.class_frequencies
+        symbols, shares = len(self._start.frequencies), self._start.class_frequencies
         reached, draws = np.cumsum(shares), self._random.random((len(classes), _NOISE_CLASSES + _NOISE_SYMBOLS))
         within = reached[classes, None] - shares[classes, None] * draws[:, _NOISE_CLASSES:]
         noise_classes = reached[:-1].searchsorted(draws[:, :_NOISE_CLASSES])
-        noise_symbols = np.cumsum(self.model.frequencies)[:-1].searchsorted(within)
+        noise_symbols = np.cumsum(self._start.frequencies)[:-1].searchsorted(within)
         return np.column_stack((2 * symbols + classes, 2 * symbols + noise_classes, symbols + noise_symbols))
 
     def _step(self, histories: np.ndarray, own: np.ndarray, rivals: np.ndarray, weights: np.ndarray) -> None:
-        parameters, matrices = self.model.parameters, self._matrices
+        parameters, matrices = self._rows, self._matrices
         seen = parameters.take(histories, axis=0).reshape(own.size, -1)
         predicted = seen @ matrices
         predicted[:, -1] = 1
@@ -158,7 +183,7 @@ class NoiseContrastiveTrainer:
         self._move(own, _scaled(predicted, own_errors))
         self._move(rivals, errors @ grouped)
         self._move(histories, pull @ matrices.T)
-        gradients, squares = seen.T @ pull, self._squares[-len(matrices) :]
+        gradients, squares = seen.T @ pull, self._squares[: len(matrices)]
         squares += _products(gradients, gradients)
         matrices += _scaled(gradients, _MATRIX_LEARNING_RATE / np.sqrt(squares))
 
@@ -184,10 +209,18 @@ def _chance_of_noise(odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * odds)
 
 
-def _log2_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column of base-2 scores, the log-probability of its ``chosen`` row. Uses up ``scores``."""
-    own = scores.take(chosen * scores.shape[1] + np.arange(scores.shape[1]))
-    if scores.max() > _SAFE_EXPONENT or own.min() < -_SAFE_EXPONENT:
-        highest = scores.max(axis=0)
-        scores, own = scores - highest, own - highest
-    return own - np.log2(np.ones(len(scores), np.float32) @ np.exp2(scores, out=scores))
+def _log2_softmax(outcomes: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the log-probability of its ``chosen`` one among these base-2 ``outcomes``."""
+    step, ones = max(1, _SCORED_CELLS // len(outcomes)), np.ones(len(outcomes), np.float32)
+    own, sums = np.empty((2, len(chosen)), np.float32)
+    columns = np.arange(min(step, len(chosen)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for batch in (slice(at, at + step) for at in range(0, len(chosen), step)):
+            scores = outcomes @ predicted[batch].T
+            own[batch] = scores[chosen[batch], columns[: scores.shape[1]]]
+            sums[batch] = ones @ np.exp2(scores, out=scores)
+    for row in np.flatnonzero(~(sums < 2.0**_SAFE_EXPONENT) | (own < -_SAFE_EXPONENT)):
+        scores = outcomes @ predicted[row]
+        scores -= scores.max()
+        own[row], sums[row] = scores[chosen[row]], np.exp2(scores).sum()
+    return own - np.log2(sums)
