@@ -1,6 +1,7 @@
 """The forest jobs against a plainly written forest of fully grown trees, on the sample titles."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -116,3 +117,27 @@ def test_predictions_depend_on_the_seed_but_not_on_partitions(points):
     assert_same_rows(first, predictions(5, settings), tolerance=0)
     assert first.where("id % 3 = 0").select("prediction").distinct().count() == 1
     assert set(rows_of(first)) != set(rows_of(predictions(1, replace(settings, seed=1))))
+
+
+@pytest.fixture
+def spread_out(points, monkeypatch):
+    """A forest of several cells a grove, on rows without a heap."""
+    monkeypatch.setattr(forest, "CELL_VALUES", 3 * 1000)
+    return Forest(points.where("id % 3 > 0 AND id < 2400"), "id", "abc", "y", ForestSettings(trees=2))
+
+
+def test_rows_without_a_heap_are_not_merged_and_are_counted_in_their_leaves_once(spread_out):
+    with (
+        mock.patch.object(forest, "_exact_sum", wraps=forest._exact_sum) as exact_sum,
+        mock.patch.object(spread_out, "_in_leaves", wraps=spread_out._in_leaves) as in_leaves,
+    ):
+        assert sum(spread_out.importances().values()) == pytest.approx(1)
+    assert (exact_sum.call_count, in_leaves.call_count) == (0, 2)
+
+
+def test_every_cell_has_a_task_and_the_largest_go_first(spread_out, points):
+    sizes = {(cell.grove, cell.leaf): cell.size for cell in spread_out._leaves.collect()}
+    assert len(sizes) > 2
+    assert [sizes[cell] for cell in spread_out._cells] == sorted(sizes.values(), reverse=True)
+    assert spread_out.predict(points).where("prediction IS NOT NULL").count() == 7000
+    assert len(spread_out._grown.inputFiles()) == len(sizes)

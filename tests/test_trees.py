@@ -23,3 +23,15 @@ def test_a_tree_fits_every_drawn_row_without_searching_lone_rows():
         predictions, _ = grower.grow(x, np.random.default_rng(1))
     assert predictions[drawn] == pytest.approx(y[drawn])
     assert all(1 not in np.bincount(call.args[0] >> 8) for call in sum_by.call_args_list)
+
+
+@pytest.mark.parametrize("rows", [3, 256, 70_000])
+def test_points_pass_once_through_the_finished_tree_to_their_nearest_drawn_row(rows):
+    x, y = np.arange(float(rows))[None], np.arange(rows) + np.random.default_rng(0).normal(size=rows)
+    grower = trees.TreeGrower(x, y, np.ones(rows, int), np.zeros(rows), 1)
+    drawn, _, _ = grower._resample(np.random.default_rng(1))
+    with mock.patch.object(trees, "_predict", wraps=trees._predict) as predict:
+        predictions, _ = grower.grow(x + 0.25, np.random.default_rng(1))
+    nearest = drawn[np.searchsorted((drawn[:-1] + drawn[1:]) / 2, x[0] + 0.25)]
+    assert np.array_equal(predictions, y[nearest])
+    assert predict.call_count == 1
