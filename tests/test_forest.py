@@ -5,9 +5,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.brute_force import LABEL, Study, grown_forest, r2_and_rmse
-from tests.support import assert_same_rows, rows_of, start_jobs
+from tests.support import assert_same_rows, final_plan, rows_of, start_jobs
 from titlemill.models import forest
 from titlemill.models.forest import Forest, ForestSettings
 from titlemill.plans import prediction, studies
@@ -141,3 +142,10 @@ def test_every_cell_has_a_task_and_the_largest_go_first(spread_out, points):
     assert [sizes[cell] for cell in spread_out._cells] == sorted(sizes.values(), reverse=True)
     assert spread_out.predict(points).where("prediction IS NOT NULL").count() == 7000
     assert len(spread_out._grown.inputFiles()) == len(sizes)
+
+
+def test_cells_reach_their_trees_without_being_sorted_into_groups(spread_out):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        grown = spread_out._grow()
+    assert sorted(row.tree for row in grown.collect()) == sorted(grove for grove, _ in spread_out._cells)
+    assert "Sort" not in final_plan(write.call_args.args[0]._df)

@@ -35,3 +35,34 @@ def test_points_pass_once_through_the_finished_tree_to_their_nearest_drawn_row(r
     nearest = drawn[np.searchsorted((drawn[:-1] + drawn[1:]) / 2, x[0] + 0.25)]
     assert np.array_equal(predictions, y[nearest])
     assert predict.call_count == 1
+
+
+@pytest.fixture(params=[1, 2], ids=["leaves of one", "leaves of two"])
+def mixed_grower(request) -> tuple[trees.TreeGrower, np.ndarray]:
+    """A grower on features with from one to thousands of values, and points to score."""
+    random = np.random.default_rng(0)
+    x = np.stack([random.integers(values, size=4000) for values in (1, 2, 13, 256, 10**9)]).astype(float)
+    y = (x[1] + x[2] / 4 + np.sin(x[3] / 20) + random.normal(size=4000)).round(1)
+    return trees.TreeGrower(x[:, :3000], y[:3000], np.ones(3000, int), np.zeros(3000), request.param), x
+
+
+def test_deep_levels_are_not_sorted_again(mixed_grower):
+    grower, points = mixed_grower
+    with mock.patch.object(trees, "_sum_by", wraps=trees._sum_by) as sum_by:
+        grower.grow(points, np.random.default_rng(1))
+    assert sum_by.called
+    assert all(span <= trees._DENSE_SPAN * len(keys) for (keys, span, _), _ in sum_by.call_args_list)
+
+
+def test_inherited_bins_give_the_tree_that_sorting_gives(mixed_grower, monkeypatch):
+    grower, points = mixed_grower
+    inherited = grower.grow(points, np.random.default_rng(1))
+    monkeypatch.setattr(trees, "_INHERITED_SPAN", 2**40)
+    assert all(map(np.array_equal, inherited, grower.grow(points, np.random.default_rng(1))))
+
+
+def test_lone_rows_get_no_bins_at_any_depth(mixed_grower):
+    grower, points = mixed_grower
+    with mock.patch.object(trees._Bins, "descend", autospec=True, side_effect=trees._Bins.descend) as descend:
+        grower.grow(points, np.random.default_rng(1))
+    assert np.concatenate([np.bincount(call.args[1].owners) for call in descend.call_args_list]).min() == 2
