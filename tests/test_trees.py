@@ -66,3 +66,41 @@ def test_lone_rows_get_no_bins_at_any_depth(mixed_grower):
     with mock.patch.object(trees._Bins, "descend", autospec=True, side_effect=trees._Bins.descend) as descend:
         grower.grow(points, np.random.default_rng(1))
     assert np.concatenate([np.bincount(call.args[1].owners) for call in descend.call_args_list]).min() == 2
+
+
+def coarse_grower(min_leaf_rows: int = 1, copies: int = 1) -> tuple[trees.TreeGrower, np.ndarray]:
+    """A grower on many rows whose features have few values and come in ``copies``, and points to score."""
+    random = np.random.default_rng(0)
+    x = np.stack([random.integers(values, size=6000) for values in (1, 2, 2, 7, 30)]).astype(float)
+    y = 3 * x[1] + 2 * x[2] + x[3] / 4 + np.sin(x[4] / 5) + random.normal(size=6000)
+    x = np.tile(x, (copies, 1))
+    return trees.TreeGrower(x, y, np.ones(6000, int), np.zeros(6000), min_leaf_rows), random.permuted(x, axis=1)
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 2, 500])
+@pytest.mark.parametrize("copies", [1, 2], ids=["clear", "tied"])
+def test_only_close_calls_and_deep_levels_need_bins(monkeypatch, min_leaf_rows, copies):
+    grower, points = coarse_grower(min_leaf_rows, copies)
+    with mock.patch.object(grower, "_best_splits", wraps=grower._best_splits) as search:
+        predictions, gains = grower.grow(points, np.random.default_rng(1))
+    first_searched = len(search.call_args_list[0].args[0].sizes)
+    assert first_searched >= 8 if copies == 1 else first_searched == 1
+
+    monkeypatch.setattr(trees, "_CLEAR_LEAD", np.inf)
+    from_bins = grower.grow(points, np.random.default_rng(1))
+    assert np.array_equal(predictions, from_bins[0])
+    assert gains == pytest.approx(from_bins[1], rel=1e-12)
+
+
+def test_features_that_no_longer_vary_are_no_longer_searched():
+    grower, points = coarse_grower()
+    with mock.patch.object(grower, "_best_splits", wraps=grower._best_splits) as search:
+        grower.grow(points, np.random.default_rng(1))
+    assert set(search.call_args_list[1].args[2]) == {3, 4}
+
+
+def test_two_valued_features_give_the_tree_that_general_bins_give(mixed_grower, monkeypatch):
+    grower, points = mixed_grower
+    shortened = grower.grow(points, np.random.default_rng(1))
+    monkeypatch.setattr(trees, "_TwoBins", trees._Bins)
+    assert all(map(np.array_equal, shortened, grower.grow(points, np.random.default_rng(1))))
