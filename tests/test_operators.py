@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of
-from titlemill.operators import merge
+from titlemill.operators import joins, merge
 from titlemill.operators.charts import histogram, kernel_density
 from titlemill.operators.components import connected_components
 from titlemill.operators.dictionary import new_entries
@@ -102,6 +103,19 @@ def test_fanout_join_spreads_a_hot_product_without_losing_a_pair(table, tile_row
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+@pytest.mark.parametrize("lefts, rights", [(1, 1), (210, 210), (2, 30_000)], ids=["none", "expanding", "large"])
+def test_a_large_fanout_counts_few_keys_to_find_the_crowded_ones(spark, monkeypatch, lefts, rights):
+    monkeypatch.setattr(joins, "_FEW_ROWS", 0)
+    left = spark.range(1 - lefts, 5000).selectExpr("int(greatest(id, 0)) AS key", "id AS a")
+    right = spark.range(1 - rights, 5000).selectExpr("greatest(id, 0) AS key", "id AS b")
+    with mock.patch.object(joins, "_crowded", wraps=joins._crowded) as crowded:
+        joined = fanout_join(left, right, "key", "a", "b", tile_rows=220, size=10_000)
+    counted, *others = crowded.call_args.args
+    assert counted.select("key").distinct().count() < 200
+    assert_same_rows(joins._crowded(counted, *others), joins._crowded(left, right, "key", 220**2))
+    assert tuple(joined.selectExpr("count(*)", "count(DISTINCT a, b)").first()) == (lefts * rights + 4999,) * 2
+
+
 @pytest.mark.parametrize("rights", [10_000, 300])
 def test_a_hot_product_stays_spread_when_spark_may_merge_and_broadcast(spark, rights):
     left = spark.range(30_000).selectExpr("IF(id < 20000, 0, id) AS key", "id AS a")
