@@ -149,3 +149,10 @@ def test_cells_reach_their_trees_without_being_sorted_into_groups(spread_out):
         grown = spread_out._grow()
     assert sorted(row.tree for row in grown.collect()) == sorted(grove for grove, _ in spread_out._cells)
     assert "Sort" not in final_plan(write.call_args.args[0]._df)
+
+
+def test_the_totals_of_the_groves_are_averaged_without_gathering_lists(spread_out, points):
+    predicted = spread_out.predict(points.where("id < 50"))
+    totals = spread_out._grown.where("row_no IS NOT NULL").groupBy("row_no").sum("total")
+    assert_same_rows(predicted.select("prediction"), [(total / 2,) for _, total in totals.collect()], tolerance=0)
+    assert not any(step in final_plan(predicted) for step in ("ObjectHashAggregate", "SortAggregate"))
